@@ -7,25 +7,30 @@ row resembles or adjoins are the non-matches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
+from placeloom.functions import geodesy
 from placeloom.functions.text import is_filled, match_form
 from placeloom.functions.wkt import has_positions
 from placeloom.operators.arrivals import stored_values, with_id_form
+from placeloom.operators.joins import look_up
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.point_tree import PointTree
 from placeloom.operators.similar_names import Likeness, listings
 from placeloom.operators.views import described_places
 from placeloom.plans.refresh import newest_rows
 from placeloom.session import concurrently
+from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise, materialise_observed
 
 _LIKENESS = Likeness(radius_m=100.0)
-_COMPARED = ["location_name", "postal_code", "operation_hours", "footprint", "brand_id", "top_category", "sub_category", "city"]
+_IS_HELD_OUT = "pmod(xxhash64(id_form), 5) = 0"
 
 # Fields that belong together come from one record: the delivered one, if it has the first of them.
 _FIELD_GROUPS = [
@@ -38,7 +43,16 @@ _FIELD_GROUPS = [
     ["operation_hours"],
     ["footprint"],
 ]
-_FIELDS = [field for group in _FIELD_GROUPS for field in group]
+_COMPARED = [
+    "location_name",
+    "postal_code",
+    "city",
+    "brand_id",
+    "top_category",
+    "sub_category",
+    "operation_hours",
+    "footprint",
+]
 
 
 class Conflation:
@@ -51,48 +65,49 @@ class Conflation:
             lambda: _records(newest_rows(rows).withColumns(stored_values())),
             lambda: _records(with_id_form(described_places(catalog))),
         )
-        is_known = self._stored.selectExpr("id_form", "true AS is_known")
-        pairs, seen = materialise_observed(
+        self._old = self._stored.selectExpr("id_form AS stored_form", "struct(*) AS old")
+        pairs, labels = materialise_observed(
             self._candidates()
             .join(self._delivered.selectExpr("id_form", "struct(*) AS new"), "id_form")
-            .join(self._stored.selectExpr("id_form AS stored_form", "struct(*) AS old"), "stored_form")
-            .join(is_known, "id_form", "left")
+            .join(self._old, "stored_form")
+            .join(self._stored.selectExpr("id_form", "true AS is_known"), "id_form", "left")
             .withColumn("features", _features())
-            .selectExpr(
-                "id_form",
-                "stored_form",
-                "features",
-                "IF(is_known, double(id_form = stored_form), NULL) AS label",
-                "pmod(xxhash64(id_form), 5) = 0 AS is_held_out",
-            ),
-            share="coalesce(avg(IF(is_held_out, NULL, label)), 0D)",
-        )
-        probability = _learn(pairs) if 0 < seen["share"] < 1 else F.lit(0.0)
-        self._best = first_per_group(
-            pairs.withColumn("probability", probability), ["id_form"], [F.desc("probability"), "stored_form"]
+            .withColumn("label", F.expr("IF(is_known, double(id_form = stored_form), NULL)"))
+            .select("id_form", "stored_form", "features", "label"),
+            mean=f"coalesce(avg(IF({_IS_HELD_OUT}, NULL, label)), 0D)",
         )
+        probability = _learn(pairs) if 0 < labels["mean"] < 1 else F.lit(0.0)
+        scored = pairs.withColumn("probability", probability).drop("features")
+        self._best = first_per_group(scored, ["id_form"], [F.desc("probability"), "stored_form"])
 
     def _candidates(self) -> DataFrame:
-        """Nearby stored places of a like name, and, for a renamed place, the nearest of any name."""
-        delivered, stored = listings(self._delivered, "id_form"), listings(self._stored, "id_form")
+        """Three ways to the stored record: of a misspelt place, a renamed one and a moved one."""
+        delivered = listings(spread(self._delivered), "id_form", "footprint")
+        stored = listings(spread(self._stored), "id_form", "footprint")
+
+        def alike() -> DataFrame:
+            return _LIKENESS.pairs(delivered.drop("footprint"), stored.drop("footprint"))
 
         def nearest() -> DataFrame:
-            spots = first_per_group(stored, ["latitude", "longitude"], ["id_form"], n=2)
-            tree = PointTree(spots.withColumnRenamed("id_form", "right_id_form"), key="right_id_form")
+            points = stored.selectExpr("id_form AS right_id_form", "latitude", "longitude")
+            spots = first_per_group(points, ["latitude", "longitude"], ["right_id_form"], n=2)
+            tree = PointTree(spots, key="right_id_form")
             return tree.nearest(delivered, "id_form", k=2, within_m=_LIKENESS.radius_m)
 
-        alike, adjoining = concurrently(stored.sparkSession, lambda: _LIKENESS.pairs(delivered, stored), nearest)
-        columns = ["id_form", "right_id_form AS stored_form", "distance_m"]
-        return alike.selectExpr(*columns).union(adjoining.selectExpr(*columns)).distinct()
+        def same_building() -> DataFrame:
+            firsts = stored.groupBy("name", "footprint").agg(F.expr("min(id_form) AS right_id_form"))
+            return look_up(delivered, firsts, ["name", "footprint"])
+
+        found = concurrently(stored.sparkSession, alike, nearest, same_building)
+        pairs = (rows.selectExpr("id_form", "right_id_form AS stored_form") for rows in found)
+        return reduce(DataFrame.union, pairs).distinct()
 
     def merged(self) -> DataFrame:
         """One best record per delivered id that isn't stored.
 
         For a match, `id` is the stored id, and stored values fill in what the delivery lacks.
         """
-        matches = self._best.where(F.col("probability") >= self.threshold).join(
-            self._stored.selectExpr("id_form AS stored_form", "struct(*) AS old"), "stored_form"
-        )
+        matches = self._best.where(F.col("probability") >= self.threshold)
         best_values = [
             f"IF(old IS NULL OR rtrim({group[0]}) != '', {field}, old.{field}) AS {field}"
             for group in _FIELD_GROUPS
@@ -100,7 +115,7 @@ class Conflation:
         ]
         return (
             self._delivered.join(self._stored, "id_form", "left_anti")
-            .join(matches, "id_form", "left")
+            .join(matches.join(self._old, "stored_form"), "id_form", "left")
             .selectExpr(
                 "id AS delivered_id",
                 "coalesce(old.id, id) AS id",
@@ -112,7 +127,7 @@ class Conflation:
 
     def report(self) -> DataFrame:
         """One row: precision and recall on held-out repeats, matched as if their id were new."""
-        repeats = self._delivered.join(self._stored, "id_form", "left_semi").where("pmod(xxhash64(id_form), 5) = 0")
+        repeats = self._delivered.where(_IS_HELD_OUT).join(self._stored, "id_form", "left_semi")
         claimed = f"probability >= {self.threshold}D"
         return repeats.join(self._best, "id_form", "left").selectExpr(
             "count(*) AS n_held_out",
@@ -122,21 +137,32 @@ class Conflation:
 
 
 def _records(places: DataFrame) -> DataFrame:
-    footprint = F.when(has_positions("footprint"), F.col("footprint"))
-    named = places.where(is_filled("location_name")).withColumn("footprint", footprint)
-    return materialise(named.select("id_form", "id", *_FIELDS))
+    return materialise(
+        places.where(is_filled("location_name"))
+        .withColumn("footprint", F.when(has_positions("footprint"), F.col("footprint")))
+        .select("id_form", "id", *(field for group in _FIELD_GROUPS for field in group))
+        .withColumns(geodesy.position())
+    )
 
 
 def _features() -> Column:
-    """Distance, and for each compared field whether both records agree on it or both differ."""
-    same = [match_form(f"new.{field}") == match_form(f"old.{field}") for field in _COMPARED]
-    flags = [test.eqNullSafe(outcome).cast("double") for test in same for outcome in (True, False)]
-    return F.array(F.log1p("distance_m"), *flags)
+    """How far apart the records `new` and `old` are, on the ground and field by field."""
+    new, old = ({name: match_form(f"{side}.{name}") for name in _COMPARED} for side in ("new", "old"))
+    metres = geodesy.chord("new.", "old.")
+    names = new["location_name"], old["location_name"]
+    features = [
+        metres < 0.01,
+        F.least(metres / _LIKENESS.radius_m, F.lit(1.0)),
+        F.levenshtein(*names) / F.greatest(*map(F.length, names)),
+        F.expr("(new.footprint = old.footprint) IS TRUE"),
+        *(new[name].eqNullSafe(old[name]) for name in _COMPARED),
+    ]
+    return F.array(*(feature.cast("double") for feature in features))
 
 
 def _learn(pairs: DataFrame) -> Column:
     """Fit a logistic regression, and return its probability as an expression on `features`."""
-    examples = pairs.where("label IS NOT NULL AND NOT is_held_out")
+    examples = pairs.where(f"label IS NOT NULL AND NOT {_IS_HELD_OUT}")
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(
         examples.select("label", array_to_vector(F.col("features")).alias("features"))
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from fractions import Fraction
+from itertools import chain, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,6 +22,8 @@ from placeloom.sources.tables import spread
 
 ship_with_tasks(__name__)
 
+Spot = tuple[Fraction, Fraction]
+
 _RING_TEXTS = r"regexp_extract_all({}, r'\(([^()]++)(?:\)|\z)', 1)"
 _IS_POSITION = rf"text RLIKE r'\A{POSITION}\z'"
 
@@ -84,66 +90,80 @@ def repaired_rows(rows: DataFrame) -> DataFrame:
 
 
 def _untangle_all(shapes: pa.Array) -> pa.Array:
-    """Positions are complex numbers from here on."""
+    """Redraw polygons with simple rings. Exact fractions make edges meet in truly one spot."""
     untangled = [
         [
-            [[{"x": p.real, "y": p.imag} for p in ring] for ring in polygon]
+            [[{"x": float(x), "y": float(y)} for x, y in ring] for ring in polygon]
             for rings in members
-            for polygon in _nested([loop for ring in rings for loop in _simple_loops(ring)])
+            for polygon in _nested(_loops(_boundary_pieces(rings)))
         ]
         for members in shapes.to_pylist()
     ]
     return pa.array(untangled, shapes.type)
 
 
-def _cross(a, b):
-    return a.real * b.imag - a.imag * b.real
-
-
-def _simple_loops(positions: list[dict]) -> list[np.ndarray]:
-    """Walk a ring, stopping at every crossing, and cut off a loop whenever a spot comes up again."""
-    ring = np.array([complex(p["x"], p["y"]) for p in positions])
-    starts, steps = ring[:-1], np.diff(ring)
-    stops = [[(0.0, start)] for start in starts]
-    for i, (start, step) in enumerate(zip(starts, steps)):
-        with np.errstate(divide="ignore", invalid="ignore"):
-            here = _cross(starts - start, steps) / _cross(step, steps)
-            there = _cross(starts - start, step) / _cross(step, steps)
-        for j in np.flatnonzero((here >= 0) & (here < 1) & (there >= 0) & (there < 1)):
-            if j > i:
-                spot = starts[j] if there[j] == 0 else start + here[j] * step
-                stops[i].append((here[j], spot))
-                stops[j].append((there[j], spot))
-
-    loops, trail = [], []
-    walk = [spot for edge in stops for _, spot in sorted(edge, key=lambda stop: stop[0])]
-    for spot in [*walk, walk[0]]:
-        if spot in trail:
-            first = trail.index(spot)
-            loops.append(np.array([*trail[first:], spot]))
-            del trail[first:]
-        trail.append(spot)
-    return [loop for loop in loops if _double_area(loop) > 0]
-
-
-def _double_area(loop: np.ndarray) -> float:
-    return abs(_cross(loop[:-1] - loop[0], loop[1:] - loop[0]).sum())
-
-
-def _enters(loop: np.ndarray, other: np.ndarray) -> bool:
+def _turn(a: Spot, b: Spot, c: Spot) -> Fraction:
+    return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+
+
+def _boundary_pieces(rings: list[list[dict]]) -> list[tuple[Spot, Spot]]:
+    """Cut the edges wherever they meet. A piece that is drawn twice bounds nothing, and goes."""
+    ends = np.array([[(p["x"], p["y"]) for p in edge] for ring in rings for edge in pairwise(ring)])
+    low, high = ends.min(axis=1), ends.max(axis=1)
+    edges = [[tuple(map(Fraction, end)) for end in edge] for edge in ends]
+    pieces = Counter()
+    for i, (a, b) in enumerate(edges):
+        stops = {a, b}
+        for j in np.flatnonzero(((low <= high[i]) & (high >= low[i])).all(axis=1)):
+            c, d = edges[j]
+            before, after = _turn(a, b, c), _turn(a, b, d)
+            if before == after == 0:
+                stops |= {c, d}
+            elif before * after <= 0:
+                stops.add(tuple(u + (v - u) * before / (before - after) for u, v in zip(c, d)))
+        pieces.update(pairwise(sorted(stop for stop in stops if min(a, b) <= stop <= max(a, b))))
+    return [piece for piece, times in pieces.items() if times % 2]
+
+
+def _loops(pieces: list[tuple[Spot, Spot]]) -> list[list[Spot]]:
+    """Walk along unused pieces, and cut off a ring whenever a spot comes up again."""
+    onward = defaultdict(list)
+    for a, b in pieces:
+        onward[a].append(b)
+        onward[b].append(a)
+    loops = []
+    for start in onward:
+        trail = [start]
+        while onward[trail[-1]]:
+            spot = onward[trail[-1]].pop(0)
+            onward[spot].remove(trail[-1])
+            if spot in trail:
+                first = trail.index(spot)
+                loops.append([*trail[first:], spot])
+                del trail[first:]
+            trail.append(spot)
+    return loops
+
+
+def _enters(loop: list[Spot], other: list[Spot]) -> bool:
     """Whether the middle of some edge of a loop lies inside another loop."""
-    for middle in (loop[:-1] + loop[1:]) / 2:
-        a, b = other[:-1] - middle, other[1:] - middle
-        if (((a.imag > 0) != (b.imag > 0)) & ((_cross(a, b) > 0) == (b.imag > a.imag))).sum() % 2:
+    for start, end in pairwise(loop):
+        x, y = (start[0] + end[0]) / 2, (start[1] + end[1]) / 2
+        spanning = [(a, b) for a, b in pairwise(other) if (a[1] > y) != (b[1] > y)]
+        if sum((_turn(a, b, (x, y)) > 0) == (b[1] > y) for a, b in spanning) % 2:
             return True
     return False
 
 
-def _nested(loops: list[np.ndarray]) -> list[list[np.ndarray]]:
+def _nested(loops: list[list[Spot]]) -> list[list[list[Spot]]]:
     """Overlapping loops share a polygon, where the even-odd rule makes holes of the inner ones."""
-    polygons: list[list[np.ndarray]] = []
-    for loop in sorted(loops, key=_double_area, reverse=True):
-        entered = [any(_enters(loop, ring) for ring in polygon) for polygon in polygons]
-        joined = [ring for polygon, hit in zip(polygons, entered) if hit for ring in polygon]
-        polygons = [polygon for polygon, hit in zip(polygons, entered) if not hit] + [[*joined, loop]]
+
+    def size(loop: list[Spot]) -> Fraction:
+        return abs(sum(_turn(loop[0], a, b) for a, b in pairwise(loop)))
+
+    polygons = []
+    for loop in sorted(loops, key=size, reverse=True):
+        entered = [polygon for polygon in polygons if any(_enters(loop, ring) for ring in polygon)]
+        polygons = [polygon for polygon in polygons if polygon not in entered]
+        polygons.append([*chain(*entered), loop])
     return polygons
