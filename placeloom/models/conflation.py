@@ -72,7 +72,7 @@ class Conflation:
             .join(self._old, "stored_form")
             .join(self._stored.selectExpr("id_form", "true AS is_known"), "id_form", "left")
             .withColumn("features", _features())
-            .withColumn("label", F.expr("IF(is_known, double(id_form = stored_form), NULL)"))
+            .withColumn("label", _label())
             .select("id_form", "stored_form", "features", "label"),
             mean=f"coalesce(avg(IF({_IS_HELD_OUT}, NULL, label)), 0D)",
         )
@@ -145,6 +145,21 @@ def _records(places: DataFrame) -> DataFrame:
     )
 
 
+def _label() -> Column:
+    """1 for a repeat and its own stored record, 0 for it and another place, else null.
+
+    The catalog itself lists some places twice. Such a twin is no example of a different place.
+    """
+    names = match_form("new.location_name"), match_form("old.location_name")
+    twins = Likeness()
+    is_twin = (
+        (F.levenshtein(*names) <= twins.max_edits)
+        & (geodesy.chord("new.", "old.") <= twins.radius_m)
+        & F.expr("new.top_category <=> old.top_category AND new.brand_id <=> old.brand_id")
+    )
+    return F.when(F.expr("id_form = stored_form"), 1.0).when(F.col("is_known") & ~is_twin, 0.0)
+
+
 def _features() -> Column:
     """How far apart the records `new` and `old` are, on the ground and field by field."""
     new, old = ({name: match_form(f"{side}.{name}") for name in _COMPARED} for side in ("new", "old"))

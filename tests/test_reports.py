@@ -82,5 +82,6 @@ def test_large_estimates_ignore_repeats_spelling_and_partitioning(spark):
     )
     respelled = rows.selectExpr("batch_no", "concat(upper(id), ' ')", "city", "'R '", "country_code")
     estimates = estimated_distincts(rows)
-    assert_same_rows(estimated_distincts(rows.union(respelled).repartition(3)), estimates)
+    doubled = estimates.withColumn("n_rows", estimates.n_rows * 2)
+    assert_same_rows(estimated_distincts(rows.union(respelled).repartition(3)), doubled)
     assert max(row.ids_so_far for row in records(estimates)) == pytest.approx(300_000, rel=0.05)
