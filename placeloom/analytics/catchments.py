@@ -61,7 +61,7 @@ def estimated_counts(centres: DataFrame, places: DataFrame, tolerance: float = 0
     """
     circles = site_circles(centres).toDF("centre_id", *_SPOT, "radius_m")
     tree = PointTree(places.select("place_key", *_SPOT), key="place_key")
-    counts = tree.counts_within(spread(circles), ["centre_id"], "radius_m", tolerance=tolerance)
+    counts = tree.counts_within(circles, ["centre_id"], "radius_m", tolerance=tolerance)
     return circles.join(counts, "centre_id", "left").selectExpr(
         "centre_id", "radius_m", "coalesce(n_near, 0) AS n_estimate"
     )

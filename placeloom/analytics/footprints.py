@@ -11,9 +11,9 @@ from placeloom.functions.binding import once
 from placeloom.functions.measures import area_m2, perimeter_m
 from placeloom.functions.wkt import has_positions, is_surface
 from placeloom.operators.geometry_columns import with_shape
-from placeloom.operators.joins import fan_out, look_up, shuffle_width
+from placeloom.operators.joins import fan_out, look_up
 from placeloom.operators.ordering import first_per_group
-from placeloom.operators.shape_join import containment_join, shape_join, with_outline
+from placeloom.operators.shape_join import containment_join, shape_join, with_box
 from placeloom.operators.views import brand_names, categorised
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
@@ -60,20 +60,12 @@ def audited_footprints(places: DataFrame) -> DataFrame:
     )
 
 
-def places_in_areas(areas: DataFrame, places: DataFrame) -> DataFrame:
-    """Every `(area_id, wkt)` and place whose `footprint` intersects it, without the two shapes."""
-    return shape_join(
-        with_outline(spread(areas), "wkt", "area").drop("wkt"),
-        with_outline(places, "footprint", "outline").drop("footprint"),
-    )
-
-
 def brand_shares(areas: DataFrame, catalog: Catalog) -> DataFrame:
     """Each brand's places in each area, with their share and rank among the area's branded places."""
     branded = spread(catalog.places).join(catalog.brands, "brand_key", "left_semi")
     in_area = Window.partitionBy("area_id")
     return (
-        places_in_areas(areas, branded.select("brand_key", "footprint"))
+        shape_join(spread(areas), branded.select("brand_key", "footprint"))
         .groupBy("area_id", "brand_key")
         .agg(F.expr("count(*) AS n_places"))
         .withColumn("share", F.col("n_places") / F.sum("n_places").over(in_area))
@@ -89,9 +81,10 @@ def overlapping_places(places: DataFrame) -> DataFrame:
     Geometry is compared once per two different footprints, however many tenants share them.
     """
     drawn = places.where(has_positions("footprint")).withColumn("digest", F.expr("unhex(sha2(footprint, 224))"))
-    distinct = drawn.select("digest", "footprint").distinct().repartition(shuffle_width(places.sparkSession))
-    outlines = materialise(with_outline(distinct, "footprint", "outline").drop("footprint"))
-    meeting = shape_join(outlines.toDF("digest_a", "area"), outlines.toDF("digest_b", "outline"), F.expr("digest_a <= digest_b"))
+    shapes = spread(materialise(drawn.select("digest", "footprint").distinct()))
+    meeting = shape_join(
+        shapes.toDF("digest_a", "wkt"), shapes.toDF("digest_b", "footprint"), F.expr("digest_a < digest_b")
+    ).union(shapes.select("digest", "digest"))
 
     def tenants(side: str) -> DataFrame:
         columns = ["digest", "id", "place_key", "parent_key"]
@@ -123,9 +116,9 @@ def suggested_parents(places: DataFrame) -> DataFrame:
         .join(known, "parent_key", "left_anti")
         .selectExpr("place_key", "id", "longitude AS x", "latitude AS y")
     )
-    box_area = "(area.xmax - area.xmin) * (area.ymax - area.ymin)"
+    box_area = "(box.xmax - box.xmin) * (box.ymax - box.ymin)"
     owned = materialise(
-        with_outline(spread(venues), "footprint", "area")
+        with_box(venues)
         .join(known, "parent_key", "left")
         .groupBy("footprint", F.expr("IF(is_linked, parent_key, place_key) AS owner"))
         .agg(F.expr("count(*) AS n_owned"), F.expr(f"min(struct({box_area} AS size, id)) AS best"))
@@ -133,9 +126,7 @@ def suggested_parents(places: DataFrame) -> DataFrame:
     )
     footprints = owned.groupBy("digest", "footprint").agg(F.expr("sum(n_owned) AS n_venues"))
     covering = materialise(
-        containment_join(
-            with_outline(footprints, "footprint", "area").drop("footprint"), unlinked.select(spot).distinct()
-        )
+        containment_join(footprints.withColumnRenamed("footprint", "wkt"), unlinked.select(spot).distinct())
     )
     contenders = (
         look_up(covering, first_per_group(owned.drop("footprint"), ["digest"], ["best"], n=2), "digest")

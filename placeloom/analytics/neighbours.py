@@ -14,7 +14,6 @@ from placeloom.operators.joins import look_up
 from placeloom.operators.ordering import lower_medians
 from placeloom.operators.point_tree import PointTree
 from placeloom.operators.views import categorised
-from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
 _SPOT = ["latitude", "longitude"]
@@ -29,7 +28,7 @@ def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
     )
     probes = tree.points.selectExpr("position AS probe", "label AS own_label", *outlet)
     rivals = (
-        tree.counts_within(spread(probes), ["probe", "own_label"], radius_m, by=["label"])
+        tree.counts_within(probes, ["probe", "own_label"], radius_m, by=["label"])
         .groupBy("probe")
         .agg(F.expr("sum(IF(label = own_label, 0, n_near)) AS n_rivals"))
     )
@@ -40,27 +39,28 @@ def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
 
 def colocation(catalog: Catalog, radius_m: float = 200.0) -> DataFrame:
     """For each two top categories: how many places of the first have a neighbour of the second."""
-    places = categorised(catalog.places, catalog.categories)
-    tree = PointTree(places.selectExpr("place_key", "top_category AS category_b", *_SPOT), key="place_key")
-    probes = tree.points.selectExpr("place_key", "category_b AS category_a", *_SPOT)
+    places = categorised(catalog.places, catalog.categories).withColumn("kind", F.xxhash64("top_category"))
+    tree = PointTree(places.selectExpr("place_key", "kind AS kind_b", *_SPOT), key="place_key")
+    probes = tree.points.selectExpr("place_key", "kind_b AS kind_a", *_SPOT)
     neighbours = (
-        tree.counts_within(spread(probes), ["place_key", "category_a"], radius_m, by=["category_b"])
-        .withColumn("n_others", F.expr("n_near - int(category_a = category_b)"))
-        .groupBy("category_a", "category_b")
+        tree.counts_within(probes, ["place_key", "kind_a"], radius_m, by=["kind_b"])
+        .withColumn("n_others", F.expr("n_near - int(kind_a = kind_b)"))
+        .groupBy("kind_a", "kind_b")
         .agg(F.expr("count_if(n_others > 0) AS n_with_neighbour"), F.expr("sum(n_others) AS n_pairs"))
     )
     # The report is a full matrix over the few top categories, including those that never meet.
     matrix = (
-        probes.groupBy("category_a")
-        .agg(F.expr("count(*) AS n_places"))
-        .agg(F.expr("collect_list(struct(category_a, n_places)) AS sizes"))
-        .selectExpr("sizes", "inline(sizes)")
-        .selectExpr("category_a", "explode(sizes.category_a) AS category_b", "n_places")
+        places.groupBy("kind", "top_category")
+        .count()
+        .agg(F.expr("collect_list(struct(kind, top_category, count)) AS kinds"))
+        .selectExpr("kinds", "inline(kinds) AS (kind_a, category_a, n_places)")
+        .selectExpr("*", "inline(kinds) AS (kind_b, category_b, n_places_b)")
     )
     return (
-        matrix.join(neighbours, ["category_a", "category_b"], "left")
+        matrix.join(neighbours, ["kind_a", "kind_b"], "left")
         .fillna(0)
-        .selectExpr(*matrix.columns, "n_with_neighbour", "n_with_neighbour / n_places AS share", "n_pairs")
+        .withColumn("share", F.expr("n_with_neighbour / n_places"))
+        .select("category_a", "category_b", "n_places", "n_with_neighbour", "share", "n_pairs")
     )
 
 
@@ -73,7 +73,7 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
     named = places.where(is_filled("location_name")).select("place_key", "id", *_SPOT)
     tree = PointTree(named, key="place_key")
     counted = materialise(
-        tree.points.join(tree.counts_within(spread(tree.points), ["place_key"], radius_m), "place_key")
+        tree.points.join(tree.counts_within(tree.points, ["place_key"], radius_m), "place_key")
         .withColumn("cube", F.when(F.col("n_near") >= min_places, clique_cube(radius_m)))
     )
     cores = counted.where("cube IS NOT NULL")
@@ -81,7 +81,7 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
         "cube AS own_cube", "IF(cube IS NULL, place_key, NULL) AS place_key", *_SPOT
     )
     reached = materialise(
-        tree.counts_within(spread(probes), ["own_cube", "place_key"], radius_m, by=["cube"], among=cores)
+        tree.counts_within(probes, ["own_cube", "place_key"], radius_m, by=["cube"], among=cores)
     )
     components = connected_components(
         reached.where("own_cube <= cube").selectExpr("own_cube AS a", "cube AS b")

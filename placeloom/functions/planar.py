@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from placeloom.functions.binding import let
+from placeloom.functions.wkt import shape_sql
 
 _RUN_EDGES = 32
 
@@ -24,10 +25,8 @@ def _runs(path: str) -> str:
         named_struct(
             'xmin', array_min(part.x), 'ymin', array_min(part.y),
             'xmax', array_max(part.x), 'ymax', array_max(part.y),
-            'edges', CAST(
-                arrays_zip(slice(part.x, 1, size(part) - 1), slice(part.y, 1, size(part) - 1),
-                           slice(part.x, 2, size(part) - 1), slice(part.y, 2, size(part) - 1))
-                AS array<struct<x1: double, y1: double, x2: double, y2: double>>))"""
+            'edges', transform(slice(part, 2, size(part) - 1), (p, k) ->
+                named_struct('x1', part[k].x, 'y1', part[k].y, 'x2', p.x, 'y2', p.y)))"""
     return f"""
         transform(sequence(1, greatest(size({path}) - 1, 1), {_RUN_EDGES}), start ->
             {let("part", part, run)})"""
@@ -80,9 +79,8 @@ def _encloses(shape: str, x: str, y: str) -> str:
                    odd)))"""
 
 
-def outline(shape: str) -> Column:
-    """The outline of a parsed shape; null for an empty or ill-formed one, which meets nothing."""
-    return F.expr(f"""
+def _outline(shape: str) -> str:
+    return f"""
         IF(size({shape}.members) > 0,
            named_struct(
                'filled', endswith({shape}.kind, 'POLYGON'),
@@ -91,24 +89,44 @@ def outline(shape: str) -> Column:
                'starts', transform(flatten({shape}.members), path -> path[0]),
                'members', transform({shape}.members, member ->
                    flatten(transform(member, path -> {_runs("path")})))),
-           NULL)""")
+           NULL)"""
 
 
-def boxes_meet(a: str, b: str) -> Column:
-    """True if the bounding boxes of two shapes or outlines share a point."""
-    return F.expr(_boxes_meet(a, b))
-
-
-def intersects(a: str, b: str) -> Column:
-    """True if two outlines share a point: one holds a path of the other, or their edges meet."""
-    return F.expr(f"""
+def _outlines_meet(a: str, b: str) -> str:
+    """One of them holds a path of the other, or two of their edges meet."""
+    return f"""
         exists({b}.starts, p -> {_encloses(a, "p.x", "p.y")})
         OR exists({a}.starts, p -> {_encloses(b, "p.x", "p.y")})
         OR exists({a}.members, runs_a -> exists(runs_a, run_a ->
             {_boxes_meet("run_a", b)} AND exists({b}.members, runs_b -> exists(runs_b, run_b ->
                 {_boxes_meet("run_a", "run_b")} AND exists(run_a.edges, e ->
                     {_edge_meets_run("e", "run_b")}
-                    AND exists(run_b.edges, f -> {_edges_meet("e", "f")}))))))""")
+                    AND exists(run_b.edges, f -> {_edges_meet("e", "f")}))))))"""
+
+
+def outline(shape: str) -> Column:
+    """The outline of a parsed shape; null for an empty or ill-formed one, which meets nothing."""
+    return F.expr(_outline(shape))
+
+
+def boxes_meet(a: str, b: str) -> Column:
+    """True if two bounding boxes, or those of shapes or outlines, share a point."""
+    return F.expr(_boxes_meet(a, b))
+
+
+def intersects(area: str, wkt: str, box: str) -> Column:
+    """True if the outline `area` shares a point with a shape given as WKT and its `wkt_box`.
+
+    A box that no edge of the area touches lies wholly inside it or wholly outside, which one corner
+    settles. So the text is only parsed for the few shapes along the area's boundary.
+    """
+    corners = [_side("e", f"{box}.x{i}", f"{box}.y{j}") for i in ("min", "max") for j in ("min", "max")]
+    is_on_boundary = f"""
+        exists({area}.members, runs -> exists(runs, run ->
+            {_boxes_meet("run", box)} AND exists(run.edges, e ->
+                {_edge_meets_run("e", box)} AND abs({" + ".join(corners)}) < 4)))"""
+    exact = let("given", shape_sql(wkt), let("drawn", _outline("given"), _outlines_meet(area, "drawn")))
+    return F.expr(f"IF({is_on_boundary}, {exact}, {_encloses(area, f'{box}.xmin', f'{box}.ymin')})")
 
 
 def covers_point(shape: str, x: str, y: str) -> Column:

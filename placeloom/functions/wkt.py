@@ -37,13 +37,15 @@ _BODIES = {
 _SHAPES = "|".join(rf"{kind}(?:{body}|\s++EMPTY\s*+)" for kind, body in _BODIES.items())
 _GRAMMAR = rf"(?i)\A\s*+(?:{_SHAPES})\z"
 
+# Nearly all footprints are polygons in the usual spelling, whose rings end with the very text they
+# begin with. This pattern vouches for those without converting a number.
+_USUAL_POSITION = r"-?+\d{1,9}+\.?+\d*+ -?+\d{1,9}+\.?+\d*+"
+_USUAL_RING = rf"\((?<first>{_USUAL_POSITION})(?:, {_USUAL_POSITION}(?=,)){{2,}}+, \k<first>\)"
+_USUAL_POLYGON = rf"\APOLYGON (?:\((?:{_USUAL_RING}(?:, (?=\()|(?=\))))++\)|EMPTY)\z"
 
-def _ordinates(path: str, axis: int) -> str:
-    return rf"CAST(regexp_extract_all({path}, r'([^\s,]++)\s++([^\s,]++)', {axis}) AS array<double>)"
 
-
-def parse_wkt(wkt: str) -> Column:
-    """The shape that a text column spells, in any case and spacing; null if it is ill-formed."""
+def shape_sql(wkt: str) -> str:
+    """`parse_wkt` as SQL, for use within other SQL."""
     member_texts = rf"""
         CASE kind
             WHEN 'MULTIPOLYGON' THEN split({wkt}, r'\)\s*+\)\s*+,')
@@ -53,23 +55,45 @@ def parse_wkt(wkt: str) -> Column:
         END"""
     members = rf"""
         transform(IF(contains({wkt}, '('), {member_texts}, array()), member ->
-            transform(regexp_extract_all(member, r'[-+.\d][^()]*+', 0), path ->
-                CAST(arrays_zip({_ordinates("path", 1)}, {_ordinates("path", 2)})
-                     AS array<struct<x: double, y: double>>)))"""
-    checked = """
-        IF((NOT endswith(kind, 'POLYGON')
-                OR forall(flatten(members), ring -> ring[0] = element_at(ring, -1)))
-            AND NOT arrays_overlap(concat(every.x, every.y), array(double('inf'), double('-inf'))),
-           named_struct('kind', kind, 'members', members,
+            transform(regexp_extract_all(member, r'[-+.0-9][^)]*+', 0), path ->
+                transform(split(regexp_replace(path, r'[\t-\r]', ' '), ','), text -> named_struct(
+                    'x', double(substring_index(ltrim(text), ' ', 1)),
+                    'y', double(substring_index(rtrim(text), ' ', -1))))))"""
+    bounded = let(
+        "every",
+        "flatten(flatten(members))",
+        """named_struct('kind', kind, 'members', members,
                         'xmin', array_min(every.x), 'ymin', array_min(every.y),
-                        'xmax', array_max(every.x), 'ymax', array_max(every.y)),
-           NULL)"""
-    shape = let(
-        "kind",
-        f"upper(regexp_extract({wkt}, '[A-Za-z]+', 0))",
-        let("members", members, let("every", "flatten(flatten(members))", checked)),
+                        'xmax', array_max(every.x), 'ymax', array_max(every.y))""",
+    )
+    parsed = let("kind", f"upper(regexp_extract({wkt}, '[A-Za-z]+', 0))", let("members", members, bounded))
+    is_sound = """
+        greatest(0D, -parsed.xmin, -parsed.ymin, parsed.xmax, parsed.ymax) < double('inf')
+        AND (NOT endswith(parsed.kind, 'POLYGON') OR forall(parsed.members, rings ->
+            forall(rings, ring -> ring[0] = element_at(ring, -1))))"""
+    return f"IF({wkt} RLIKE r'{_GRAMMAR}', {let('parsed', parsed, f'IF({is_sound}, parsed, NULL)')}, NULL)"
+
+
+def parse_wkt(wkt: str) -> Column:
+    """The shape that a text column spells, in any case and spacing; null if it is ill-formed."""
+    return F.expr(shape_sql(wkt))
+
+
+def wkt_kind(wkt: str) -> Column:
+    """The `kind` that `parse_wkt` would find, null for ill-formed text, at a tenth of the cost."""
+    return F.expr(f"IF({wkt} RLIKE r'{_USUAL_POLYGON}', 'POLYGON', ({shape_sql(wkt)}).kind)")
+
+
+def wkt_box(wkt: str) -> Column:
+    """Only the bounds that `parse_wkt` would find; null for an empty or ill-formed shape."""
+    xs, ys = (
+        f"TRY_CAST(regexp_extract_all({wkt}, r'{pattern}', 1) AS array<double>)"
+        for pattern in (r"[(,]\s*+([-+.0-9eE]++)", r"[0-9.]\s++([-+.0-9eE]++)")
     )
-    return F.expr(f"IF({wkt} RLIKE r'{_GRAMMAR}', {shape}, NULL)")
+    bounds = """named_struct('xmin', array_min(xs), 'ymin', array_min(ys),
+                             'xmax', array_max(xs), 'ymax', array_max(ys))"""
+    is_drawn = has_positions(wkt) & wkt_kind(wkt).isNotNull()
+    return F.when(is_drawn, F.expr(let("xs", xs, let("ys", ys, bounds))))
 
 
 def surface_wkt(kind: str, members: str) -> Column:

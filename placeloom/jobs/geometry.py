@@ -10,7 +10,7 @@ from placeloom.analytics import footprints
 from placeloom.catalog import Catalog
 from placeloom.operators import geometry_columns
 from placeloom.operators.repair import repaired_rows
-from placeloom.operators.shape_join import ill_formed
+from placeloom.operators.shape_join import ill_formed, shape_join
 from placeloom.operators.simplify import simplified_footprints
 from placeloom.session import concurrently
 from placeloom.sources.tables import read_table, spread, write_table
@@ -84,7 +84,7 @@ def polygon_join(spark: SparkSession, data_dir: str, output_dir: str | None = No
     areas, places = read_table(spark, data_dir, "search_areas"), read_table(spark, data_dir, "places")
     pairs, _ = concurrently(
         spark,
-        lambda: footprints.places_in_areas(areas, spread(places).select("id", "footprint")),
+        lambda: shape_join(spread(areas), spread(places).select("id", "footprint")),
         lambda: write_table(ill_formed(areas, "wkt"), output_folder(spark, output_dir)),
     )
     return pairs

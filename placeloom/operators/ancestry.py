@@ -88,71 +88,84 @@ class LinkWalk:
 
     def totals(self) -> DataFrame:
         """`n_children`, `n_descendants`, `n_brands` and `n_levels` below each place that has any."""
-        cycles = materialise(self.venues().where("status = 'in_cycle'").drop("status", "depth"))
         children = self.places.where("parent_key != place_key").withColumnRenamed("parent_key", "venue")
-        tallies = materialise(self._tallies(children, cycles))
-        in_trees = (
-            tallies.join(cycles, "venue", "left_anti")
-            .groupBy("venue")
-            .agg(
-                F.expr("sum(n) AS n_descendants"),
-                F.expr("count(brand_key) AS n_brands"),
-                F.expr("max(levels) AS n_levels"),
-            )
-        )
-        totals = in_trees
-        if not cycles.isEmpty():
-            totals = in_trees.unionByName(self._cycle_totals(cycles, tallies))
+        unrooted, seen = materialise_observed(self.venues().where("status != 'rooted'"), n="count(*)")
+        cycles = unrooted.where("status = 'in_cycle'").select("venue", "head", "low_depth")
+        totals = materialise(self._tree_totals(children, cycles))
+        if seen["n"]:
+            totals = totals.unionByName(self._cycle_totals(unrooted, cycles, totals))
         return (
             totals.join(children.groupBy("venue").agg(F.expr("count(*) AS n_children")), "venue")
             .join(self.places.selectExpr("place_key AS venue", "id"), "venue")
             .selectExpr("id", "n_children", "n_descendants", "n_brands", "int(n_levels) AS n_levels")
         )
 
-    def _tallies(self, children: DataFrame, cycles: DataFrame) -> DataFrame:
-        """Per venue off the cycles and brand: the `n` descendants, and the most `levels` down.
+    def _tree_totals(self, children: DataFrame, cycles: DataFrame) -> DataFrame:
+        """The totals of the venues that aren't on a cycle.
 
         A tally that covers 2^k levels is handed to the ancestor 2^k links up, which doubles that.
+        Brands are tallied as bits, 64 to a `word`, since a long chain hands each of them far up.
         """
-        tallies = children.groupBy("venue", "brand_key").agg(F.expr("count(*) AS n"), F.expr("1L AS levels"))
+
+        def merged(tallies: DataFrame) -> DataFrame:
+            sums = ["sum(n) AS n", "bit_or(brands) AS brands", "max(levels) AS levels"]
+            return tallies.groupBy("venue", "word").agg(*map(F.expr, sums))
+
+        tallies = merged(
+            children.selectExpr(
+                "venue",
+                "shiftright(brand_key, 6) AS word",
+                "shiftleft(1L, int(brand_key & 63)) AS brands",
+                "1L AS n",
+                "1L AS levels",
+            )
+        )
+        cycle_jumps = cycles.selectExpr("venue AS jump")
         for k, state in enumerate(self._passes):
-            jumps = state.where(f"depth = {2**k}").join(cycles.selectExpr("venue AS jump"), "jump", "left_anti")
-            both = f"""inline(array(
-                struct(venue, levels), struct(jump AS venue, levels + {2**k} AS levels)))"""
-            tallies = (
+            jumps = state.where(f"depth = {2**k}").join(cycle_jumps, "jump", "left_anti")
+            kept_and_handed_up = f"stack(2, venue, levels, jump, levels + {2**k}) AS (venue, levels)"
+            tallies = merged(
                 tallies.join(jumps.select("venue", "jump"), "venue", "left")
-                .selectExpr("brand_key", "n", both)
+                .selectExpr("word", "brands", "n", kept_and_handed_up)
                 .where("venue IS NOT NULL")
-                .groupBy("venue", "brand_key")
-                .agg(F.expr("sum(n) AS n"), F.expr("max(levels) AS levels"))
             )
-        return tallies
+        return (
+            tallies.join(cycles, "venue", "left_anti")
+            .groupBy("venue")
+            .agg(
+                F.expr("sum(n) AS n_descendants"),
+                F.expr("coalesce(sum(bit_count(brands)), 0) AS n_brands"),
+                F.expr("max(levels) AS n_levels"),
+            )
+        )
 
-    def _cycle_totals(self, cycles: DataFrame, tallies: DataFrame) -> DataFrame:
+    def _cycle_totals(self, unrooted: DataFrame, cycles: DataFrame, trees: DataFrame) -> DataFrame:
         """All that is on or under a cycle descends from each member, bar the member itself."""
-        own = self.places.selectExpr("place_key AS venue", "brand_key", "parent_key")
-        members = cycles.join(own, "venue")
-        hanging = own.join(cycles, "venue", "left_anti").join(
-            cycles.withColumnRenamed("venue", "parent_key"), "parent_key"
+        places = self.places.selectExpr("place_key AS venue", "brand_key", "parent_key")
+        brands = materialise(
+            places.join(unrooted.selectExpr("venue AS parent_key", "head"), "parent_key")
+            .groupBy("head", "brand_key")
+            .agg(F.expr("count(*) AS n"), F.expr("min(venue) AS venue"))
         )
-        spot = ["head", "low_depth"]
-        below = materialise(
-            members.selectExpr(*spot, "brand_key", "1L AS n", "0L AS levels")
-            .union(hanging.selectExpr(*spot, "brand_key", "1L", "1L"))
-            .union(hanging.drop("brand_key").join(tallies, "venue").selectExpr(*spot, "brand_key", "n", "levels + 1"))
+        wholes = brands.groupBy("head").agg(
+            F.expr("sum(n) AS n_places"), F.expr("count(brand_key) AS all_brands")
         )
-        brands = below.groupBy("head", "brand_key").agg(F.expr("sum(n) AS n_of_brand"))
-        whole = brands.groupBy("head").agg(
-            F.expr("sum(n_of_brand) AS n_places"), F.expr("count(brand_key) AS all_brands")
+        sole_outlets = brands.where("n = 1 AND brand_key IS NOT NULL").select("venue", "n")
+        hanging = (
+            places.join(cycles.withColumnRenamed("venue", "parent_key"), "parent_key")
+            .join(cycles.select("venue"), "venue", "left_anti")
+            .join(trees, "venue", "left")
+            .selectExpr("head", "low_depth", "coalesce(n_levels, 0) + 1 AS levels")
         )
+        levels = _longest_approaches(hanging.union(cycles.selectExpr("head", "low_depth", "0L")))
         return (
-            look_up(members, brands.join(whole, "head").withColumnsRenamed({"head": "cycle", "brand_key": "brand"}),
-                    F.expr("head = cycle AND brand_key <=> brand"))
-            .join(_longest_approaches(below), spot)
+            look_up(cycles, wholes, "head")
+            .join(sole_outlets, "venue", "left")
+            .join(levels, ["head", "low_depth"])
             .selectExpr(
                 "venue",
                 "n_places - 1 AS n_descendants",
-                "all_brands - int(brand_key IS NOT NULL AND n_of_brand = 1) AS n_brands",
+                "all_brands - coalesce(n, 0) AS n_brands",
                 "n_levels",
             )
         )

@@ -57,7 +57,7 @@ def circle_join(circles: DataFrame, points: DataFrame, condition: Column | None
             [cube_key("", str(side)) for side in covered.tiers],
         ),
         covered.rows.withColumn("bucket", F.explode("cubes")).drop("cubes"),
-        covered.n_bytes,
+        covered,
         condition=in_reach if condition is None else in_reach & condition,
     )
     if max(covered.tiers, default=0) <= geodesy.SHORT_RANGE_M:

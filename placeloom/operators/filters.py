@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from placeloom.functions import geodesy, planar
 from placeloom.functions.binding import once
 from placeloom.functions.text import match_form
-from placeloom.operators.geometry_columns import with_shape
-from placeloom.operators.shape_join import with_outline
+from placeloom.operators.shape_join import outlined, with_box
 from placeloom.operators.views import category_paths, city_names
 
 
@@ -50,15 +49,13 @@ def within_radius(places: DataFrame, latitude: float, longitude: float, radius_m
 
 def intersecting(places: DataFrame, wkt: str) -> DataFrame:
     """The places whose footprint shares a point with an area; none if it is empty or ill-formed."""
-    area = with_outline(places.sparkSession.sql("SELECT :wkt AS wkt", {"wkt": wkt}), "wkt", "area")
+    area = outlined(places.sparkSession.sql("SELECT :wkt AS wkt", {"wkt": wkt}))
     prepared = area.select(F.to_json("area")).first()
     if prepared is None:
         return places.limit(0)
     return (
-        with_shape(places, "footprint")
+        with_box(places)
         .withColumn("area", F.from_json(F.lit(prepared[0]), area.schema["area"].dataType))
-        .where(planar.boxes_meet("area", "shape"))
-        .withColumn("outline", once(planar.outline("shape")))
-        .where(planar.intersects("area", "outline"))
+        .where(planar.boxes_meet("area", "box") & planar.intersects("area", "footprint", "box"))
         .select(places.columns)
     )

@@ -14,12 +14,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from placeloom.sources.tables import stored_bytes
 from placeloom.sources.workspace import materialise, materialise_observed
 
 BROADCAST_SETTING = "spark.placeloom.broadcastBytes"
 BLOCK_SETTING = "spark.placeloom.blockPairs"
 
 _BROADCAST_BYTES = 64 * 2**20
+_PARQUET_SHRINKS_BY = 16
+_DIMENSION_FILES = 200
+_KEY_BYTES = 64
 _BLOCK_PAIRS = 50_000
 _SALTED_KEYS = 100_000
 _BLOCKS_PER_TASK = 8
@@ -30,18 +34,28 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
     """Whether so many bytes, as held in memory, may be sent to every executor."""
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
+def dimension(table: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if its files are small; it must not multiply their rows.
+
+    Spark takes a table that comes out of a join for as large as the product of its inputs, and
+    would then rather shuffle or broadcast the places than their few categories.
+    """
+    n_bytes = stored_bytes(table, most_files=_DIMENSION_FILES) * _PARQUET_SHRINKS_BY
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, n_bytes) else table
+
+
 def look_up(rows: DataFrame, summary: DataFrame, on: str | list[str], how="inner") -> DataFrame:
     """Join rows to a summary that has one row per key.
 
     The summary is written first. Adaptive execution doesn't split a hot key while the other side
     of the join is still being aggregated in the same stage.
     """
-    return rows.join(materialise(summary), on, how)
+    return rows.join(dimension(materialise(summary)), on, how)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, on: str | list[str]) -> DataFrame:
@@ -55,9 +69,10 @@ def absent_from(rows: DataFrame, known: DataFrame, on: str | list[str]) -> DataF
 
 @dataclass(frozen=True)
 class Measured:
-    """Written rows, their size in memory, and the distinct values of their `tier` column."""
+    """Written rows, their number and size once copied to each of their keys, and their `tier`s."""
 
     rows: DataFrame
+    n_keys: int
     n_bytes: int
     tiers: list[int]
 
@@ -82,11 +97,12 @@ def measure(rows: DataFrame, copies: str = "1") -> Measured:
     row_bytes = " + ".join(_bytes_in(field.name, field.dataType) for field in rows.schema)
     written, seen = materialise_observed(
         rows,
+        n_keys=f"coalesce(sum({copies}), 0L)",
         n_bytes=f"coalesce(sum((32L + {row_bytes}) * {copies}), 0L)",
         tiers=f"concat_ws(',', collect_set(string({'tier' if 'tier' in rows.columns else 0})))",
     )
     tiers = sorted(int(tier) for tier in seen["tiers"].split(",") if tier)
-    return Measured(written, seen["n_bytes"], tiers)
+    return Measured(written, seen["n_keys"], seen["n_bytes"], tiers)
 
 
 def explode_keys(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
@@ -97,22 +113,25 @@ def explode_keys(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
 def balanced_join(
     rows: DataFrame,
     probes: DataFrame,
-    probe_bytes: int,
+    size: Measured,
     on: str = "bucket",
     condition: Column | None = None,
 ) -> DataFrame:
     """An inner many-to-many join on the one column that both sides have, under a condition.
 
-    `probe_bytes` comes from `measure`. Probes that fit are broadcast, so the rows never move and no
-    key is hot. Otherwise the pairs of each hot key are cut into a grid of blocks that go to
-    different tasks (Okcan and Riedewald, 2011). Every pair meets in exactly one block.
+    Probes whose measured `size` fits are broadcast, so the rows never move and no key is hot.
+    Otherwise the pairs of each hot key are cut into a grid of blocks that go to different tasks
+    (Okcan and Riedewald, 2011), and every pair meets in exactly one block. If at least the probes'
+    keys can be broadcast, rows without a partner are spared the shuffle.
     """
     same_key = F.expr(f"{on} = _probe_key")
     matches = same_key if condition is None else same_key & condition
-    if fits_broadcast(rows.sparkSession, probe_bytes):
+    if fits_broadcast(rows.sparkSession, size.n_bytes):
         probes = F.broadcast(probes.withColumnRenamed(on, "_probe_key"))
         return rows.join(probes, matches).drop("_probe_key")
 
+    if fits_broadcast(rows.sparkSession, size.n_keys * _KEY_BYTES):
+        rows = rows.join(F.broadcast(probes.select(on)), on, "left_semi")
     grids = F.broadcast(_block_grids(rows, probes, on))
     rows = _in_blocks(rows, grids, on, own="row", other="probe")
     probes = _in_blocks(probes, grids, on, own="probe", other="row").withColumnsRenamed(
@@ -125,7 +144,7 @@ def balanced_join(
 def fan_out(rows: DataFrame, probes: DataFrame, on: str, condition: Column | None = None) -> DataFrame:
     """`balanced_join` for probes that haven't been measured yet."""
     measured = measure(probes)
-    return balanced_join(rows, measured.rows, measured.n_bytes, on, condition)
+    return balanced_join(rows, measured.rows, measured, on, condition)
 
 
 def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:

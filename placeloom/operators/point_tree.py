@@ -22,7 +22,7 @@ from placeloom.operators.ordering import first_per_group, numbered
 from placeloom.sources.workspace import materialise
 
 _FAN_OUT_BITS = 5
-_BOX_BYTES = 160
+_ROW_BYTES = 160
 _BOUNDED = ["x", "y", "z", "scope", "label"]
 _PROBE = [f"probe_{name}" for name in _BOUNDED]
 
@@ -48,6 +48,15 @@ def _with_defaults(rows: DataFrame) -> DataFrame:
     return rows.withColumns(missing) if missing else rows
 
 
+def _as_lookup(rows: DataFrame, n_rows: int) -> DataFrame:
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, n_rows * _ROW_BYTES) else rows.hint("merge")
+
+
+def _compiled_apart(rows: DataFrame) -> DataFrame:
+    """End Spark's generated code here, moving no row. All levels in one method are too big to JIT."""
+    return rows.coalesce(2**20)
+
+
 class PointTree:
     """Points with `latitude` and `longitude`, arranged for probes that have the same two columns.
 
@@ -63,10 +72,11 @@ class PointTree:
         self.points = ordered.drop("curve")
         self._height = max(1, math.ceil((self.size - 1).bit_length() / _FAN_OUT_BITS) - 1)
         bounds = [f"{end}({name}) AS {name}_{end}" for name in _BOUNDED for end in ("min", "max")]
+        ends = ["min_by(curve, position) AS curve_first", "max_by(curve, position) AS curve_last"]
         self._boxes = materialise(
-            self._per_level(self.points)
+            self._per_level(ordered)
             .groupBy("level", "box")
-            .agg(*map(F.expr, [*bounds, "count(*) AS n_points", "min(position) AS first"]))
+            .agg(*map(F.expr, [*bounds, "count(*) AS n_points", "min(position) AS first", *ends]))
             .withColumn("parent", F.expr(_box_id("first", "level + 1")))
             .drop("first")
         )
@@ -77,12 +87,10 @@ class PointTree:
 
     def _levels(self) -> list[DataFrame]:
         """The boxes of each level from the top down, marked for broadcast while they are few."""
-        levels = []
-        for level in range(self._height, 0, -1):
-            boxes = self._boxes.where(f"level = {level}").drop("level")
-            n_bytes = (self.size >> (_FAN_OUT_BITS * level)) * _BOX_BYTES
-            levels.append(F.broadcast(boxes) if fits_broadcast(boxes.sparkSession, n_bytes) else boxes)
-        return levels
+        return [
+            _as_lookup(self._boxes.where(f"level = {level}"), self.size >> (_FAN_OUT_BITS * level))
+            for level in range(self._height, 0, -1)
+        ]
 
     def _at_root(self, probes: DataFrame) -> DataFrame:
         return (
@@ -119,12 +127,16 @@ class PointTree:
             opens = f"({_NEAR} <= `inner` OR {mostly_inside})"
             is_inside = f"{_FAR} <= `outer` AND {mostly_inside}"
 
-        frontier = self._at_root(probes).withColumns(reaches).selectExpr(*carried, "node", "false AS whole")
+        # Probes in a crowd take longest, so they are dealt evenly however they were stored.
+        frontier = (
+            self._at_root(probes.repartition(shuffle_width(probes.sparkSession)))
+            .withColumns(reaches)
+            .selectExpr(*carried, "node", "false AS whole")
+        )
         for boxes in self._levels():
             frontier = (
-                frontier.join(
-                    boxes, F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}"), "left"
-                )
+                _compiled_apart(frontier)
+                .join(boxes, F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}"), "left")
                 .where("whole OR box IS NOT NULL")
                 .selectExpr(
                     *carried,
@@ -135,8 +147,9 @@ class PointTree:
         in_reach = F.expr("scope = probe_scope") & (geodesy.chord("probe_", "") <= F.col("reach"))
         contents = self._contents(self.points if among is None else among, by, radius_m)
         return (
-            frontier.withColumn("holder", F.expr("IF(whole, -node, node)"))
-            .join(contents, "holder")
+            _compiled_apart(frontier)
+            .withColumn("holder", F.expr("IF(whole, -node, node)"))
+            .join(_as_lookup(contents, self.size), "holder")
             .where(F.col("whole") | in_reach)
             .groupBy(*keys, *by)
             .agg(F.expr("sum(weight) AS n_near"))
@@ -175,18 +188,21 @@ class PointTree:
         if other_label:
             eligible_box += " AND (label_min != probe_label OR label_max != probe_label)"
             eligible_point += " AND label != probe_label"
-        holds_answers = F.expr(f"IF(n_points >= {k} AND scope_min = scope_max, span.most, NULL)")
+        has_enough = f"n_points >= {k} AND scope_min = scope_max"
 
         frontier = (
-            self._at_root(probes.repartition(shuffle_width(probes.sparkSession), key))
+            self._at_root(probes)
             .withColumn("bound", F.lit(float(within_m)))
-            .select(key, *_PROBE, "node", "bound")
+            .select(key, *_PROBE, "latitude", "longitude", "node", "bound")
         )
+        if not is_short:
+            frontier = self._with_first_bound(frontier, f"{eligible_box} AND {has_enough}")
+        frontier = frontier.repartition(shuffle_width(probes.sparkSession), key)
         for boxes in self._levels():
             frontier = (
                 frontier.join(boxes, F.expr(f"node = parent AND {eligible_box} AND {_NEAR} <= bound"))
                 .withColumn("span", _distance_span(is_short))
-                .withColumn("known", holds_answers)
+                .withColumn("known", F.expr(f"IF({has_enough}, span.most, NULL)"))
                 .withColumn("bound", F.least("bound", F.min("known").over(Window.partitionBy(key))))
                 .where("span.least <= bound")
                 .selectExpr(key, *_PROBE, "box AS node", "bound")
@@ -194,7 +210,7 @@ class PointTree:
         points = self.points.selectExpr(f"{_box_id('position', '1')} AS node", self.key, *_BOUNDED)
         distance = geodesy.short_distance if is_short else geodesy.distance
         candidates = (
-            frontier.join(points, "node")
+            frontier.join(_as_lookup(points, self.size), "node")
             .where(F.expr(eligible_point) & (geodesy.chord("probe_", "") <= F.col("bound")))
             .withColumn("distance_m", distance("probe_", ""))
             .select(key, self.key, "distance_m")
@@ -202,6 +218,21 @@ class PointTree:
         best = first_per_group(candidates, [key], ["distance_m", self.key], k, rank="nearness")
         return best.where(F.col("distance_m") <= within_m)
 
+    def _with_first_bound(self, probes: DataFrame, holds_answers: str) -> DataFrame:
+        """Tighten `bound` by following only the boxes that hold the probe's own spot on the curve."""
+        holds_probe = f"""
+            trail = parent AND {holds_answers} AND curve_first <= curve AND curve < curve_last"""
+        walk = probes.withColumn("curve", once(curve_order())).selectExpr("*", "node AS trail")
+        for boxes in self._levels():
+            _, most = geodesy.distance_bounds(_NEAR, _FAR)
+            found = {
+                "trail": F.coalesce("box", "trail"),
+                "bound": F.least("bound", F.when(F.isnotnull("box"), most)),
+            }
+            step = walk.join(boxes, F.expr(holds_probe), "left").withColumns(found)
+            walk = _compiled_apart(step.select(walk.columns))
+        return walk.select(probes.columns)
+
 
 def _distance_span(is_short: bool) -> Column:
     """`struct<least, most>`: bounds on the distance from a probe to the points of a box.

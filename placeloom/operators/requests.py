@@ -13,7 +13,7 @@ from placeloom.functions.json_text import (
     scalar_member,
 )
 from placeloom.functions.text import decimal_number, match_forms
-from placeloom.functions.wkt import parse_wkt
+from placeloom.functions.wkt import wkt_kind
 from placeloom.operators.settings import SearchDefaults
 from placeloom.operators.views import category_paths
 
@@ -51,7 +51,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     form = (
         F.when(F.expr("coalesce(rtrim(body), '') IN ('', '{}')"), "empty")
         .when(F.expr("members IS NULL OR (abs(latitude) > 90 AND longitude IS NOT NULL)"), "invalid")
-        .when(F.isnotnull("polygon_wkt") & parse_wkt("polygon_wkt").isNull(), "invalid")
+        .when(F.isnotnull("polygon_wkt") & wkt_kind("polygon_wkt").isNull(), "invalid")
         .otherwise("criteria")
     )
     return (

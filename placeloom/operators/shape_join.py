@@ -15,33 +15,37 @@ from pyspark.sql import functions as F
 from placeloom.functions import planar
 from placeloom.functions.binding import once
 from placeloom.functions.text import is_filled
-from placeloom.functions.wkt import has_positions, parse_wkt
+from placeloom.functions.wkt import has_positions, parse_wkt, wkt_box, wkt_kind
 from placeloom.operators.joins import balanced_join, explode_keys, fits_broadcast, measure
 
 # Cell widths in degrees, from about 200 m up. The last tier is a single cell.
 _CELL_DEGREES = [2.0**-9, 2.0**-6, 2.0**-3, 1.0, 8.0, float("inf")]
 _ALL_TIERS = range(len(_CELL_DEGREES))
-_MOST_CELLS = 9 + 4 * (len(_CELL_DEGREES) - 1)
 
 
-def with_outline(rows: DataFrame, wkt: str, name: str) -> DataFrame:
-    """The rows whose WKT can meet anything, with its outline added as the column `name`."""
+def outlined(areas: DataFrame) -> DataFrame:
+    """The rows whose `wkt` can meet anything, with its outline, `area`, in place of the text."""
     return (
-        rows.where(has_positions(wkt))
-        .withColumn("_shape", once(parse_wkt(wkt)))
+        areas.where(has_positions("wkt"))
+        .withColumn("_shape", once(parse_wkt("wkt")))
         .where("_shape IS NOT NULL")
-        .withColumn(name, once(planar.outline("_shape")))
-        .drop("_shape")
+        .withColumn("area", once(planar.outline("_shape")))
+        .drop("wkt", "_shape")
     )
 
 
+def with_box(places: DataFrame) -> DataFrame:
+    """The rows whose `footprint` can meet anything, with its bounding `box`."""
+    return places.withColumn("box", once(wkt_box("footprint"))).where("box IS NOT NULL")
+
+
 def ill_formed(rows: DataFrame, wkt: str) -> DataFrame:
     """The rows whose WKT is neither blank nor a well-formed shape."""
-    return rows.where(is_filled(wkt) & parse_wkt(wkt).isNull())
+    return rows.where(is_filled(wkt) & wkt_kind(wkt).isNull())
 
 
-def _tier(outline: str) -> Column:
-    extent = f"greatest({outline}.xmax - {outline}.xmin, {outline}.ymax - {outline}.ymin)"
+def _tier(box: str) -> Column:
+    extent = f"greatest({box}.xmax - {box}.xmin, {box}.ymax - {box}.ymin)"
     return F.expr(" + ".join(f"int({extent} > {2 * width}D)" for width in _CELL_DEGREES[:-1]))
 
 
@@ -54,10 +58,10 @@ def _key_at(x: str, y: str, tier: str, area_leads: str) -> Column:
     return F.expr(f"xxhash64({area_leads}, {tier}, {_cell(x, tier)}, {_cell(y, tier)})")
 
 
-def _keys_over(outline: str, tiers: str, area_leads: str) -> str:
-    """SQL for the keys of all cells that an outline's box touches at each of an array of tiers."""
+def _keys_over(box: str, tiers: str, area_leads: str) -> str:
+    """SQL for the keys of all cells that a box touches at each of an array of tiers."""
     columns, rows = (
-        f"sequence({_cell(f'{outline}.{axis}min', 't')}, {_cell(f'{outline}.{axis}max', 't')})"
+        f"sequence({_cell(f'{box}.{axis}min', 't')}, {_cell(f'{box}.{axis}max', 't')})"
         for axis in "xy"
     )
     return f"""
@@ -65,63 +69,67 @@ def _keys_over(outline: str, tiers: str, area_leads: str) -> str:
             transform({columns}, i -> transform({rows}, j -> xxhash64({area_leads}, t, i, j))))))"""
 
 
-def _in_cells(side: DataFrame, outline: str, other_tiers: Iterable[int], is_area: bool) -> DataFrame:
-    """Copy each shape to the cells where it can meet a shape of the other side.
+def _meeting_keys(box: str, other_tiers: Iterable[int], is_area: bool) -> str:
+    """SQL for the keys of all cells in which a shape can meet a shape of the other side.
 
     A key says which side *leads*, that is, has the larger shape; an area leads among equals. So two
     small shapes aren't compared just because both were copied to one coarse cell.
     """
     others = f"CAST(array({', '.join(map(str, other_tiers))}) AS array<int>)"
     is_led = "t <= tier" if is_area else "t < tier"
-    leading = f"IF(exists({others}, t -> {is_led}), array(tier), array())"
-    following = f"filter({others}, t -> NOT {is_led})"
-    keys = [_keys_over(outline, leading, str(is_area)), _keys_over(outline, following, str(not is_area))]
-    return side.withColumn("bucket", F.expr(f"explode(concat({', '.join(keys)}))"))
+    leading = _keys_over(box, f"IF(exists({others}, t -> {is_led}), array(tier), array())", str(is_area))
+    following = _keys_over(box, f"filter({others}, t -> NOT {is_led})", str(not is_area))
+    return f"concat({leading}, {following})"
 
 
-def shape_join(areas: DataFrame, shapes: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Every area and shape that share a point, once, with the other columns of both.
+def shape_join(areas: DataFrame, places: DataFrame, condition: Column | None = None) -> DataFrame:
+    """Every area and place whose `wkt` and `footprint` share a point, with their other columns.
 
-    `areas` has its outline in `area`, and `shapes` in `outline`; see `with_outline`. A pair that
-    shares several cells is kept in the one with the lower left corner of the boxes' overlap
-    (Dittrich and Seeger, 2000), so nothing has to be deduplicated.
+    A pair that shares several cells is kept in the one with the lower left corner of the boxes'
+    overlap (Dittrich and Seeger, 2000), so nothing has to be deduplicated.
     """
-    columns = [*areas.drop("area").columns, *shapes.drop("outline").columns]
-    sized = measure(areas.withColumn("tier", _tier("area")), copies=str(_MOST_CELLS))
-    shapes, shape_tiers = shapes.withColumn("tier", _tier("outline")), _ALL_TIERS
+    columns = [*areas.drop("wkt").columns, *places.drop("footprint").columns]
+    sized = measure(
+        outlined(areas).withColumn("tier", _tier("area")),
+        copies=f"size({_meeting_keys('area', _ALL_TIERS, is_area=True)})",
+    )
+    # Broadcast areas can afford keys for every tier. Shuffled ones get those that places are in.
+    places, place_tiers = with_box(places).withColumn("tier", _tier("box")), _ALL_TIERS
     if not fits_broadcast(areas.sparkSession, sized.n_bytes):
-        parsed = measure(shapes)
-        shapes, shape_tiers = parsed.rows, parsed.tiers
+        boxed = measure(places)
+        places, place_tiers = boxed.rows, boxed.tiers
 
+    area_keys = F.expr(f"explode({_meeting_keys('area', place_tiers, is_area=True)})")
+    place_keys = F.expr(f"explode({_meeting_keys('box', sized.tiers, is_area=False)})")
     corner_key = _key_at(
-        "greatest(area.xmin, outline.xmin)",
-        "greatest(area.ymin, outline.ymin)",
+        "greatest(area.xmin, box.xmin)",
+        "greatest(area.ymin, box.ymin)",
         tier="greatest(area_tier, tier)",
         area_leads="area_tier >= tier",
     )
-    is_candidate = planar.boxes_meet("area", "outline") & (F.col("bucket") == corner_key)
+    is_candidate = planar.boxes_meet("area", "box") & (F.col("bucket") == corner_key)
     if condition is not None:
         is_candidate &= condition
     return balanced_join(
-        _in_cells(shapes, "outline", sized.tiers, is_area=False),
-        _in_cells(sized.rows, "area", shape_tiers, is_area=True).withColumnRenamed("tier", "area_tier"),
-        sized.n_bytes,
-        condition=is_candidate & planar.intersects("area", "outline"),
+        places.withColumn("bucket", place_keys),
+        sized.rows.withColumn("bucket", area_keys).withColumnRenamed("tier", "area_tier"),
+        sized,
+        condition=is_candidate & planar.intersects("area", "footprint", "box"),
     ).select(columns)
 
 
 def containment_join(areas: DataFrame, points: DataFrame) -> DataFrame:
-    """Every area and point that it covers. Areas have an outline in `area`; points, `x` and `y`."""
+    """Every area and point `x`, `y` that its `wkt` covers, with the other columns of both."""
     sized = measure(
-        areas.withColumn("tier", _tier("area")).withColumn(
-            "cells", F.expr(_keys_over("area", "array(tier)", "true"))
-        ),
+        outlined(areas)
+        .withColumn("tier", _tier("area"))
+        .withColumn("cells", F.expr(_keys_over("area", "array(tier)", "true"))),
         copies="size(cells)",
     )
     in_box = F.expr("x >= area.xmin AND x <= area.xmax AND y >= area.ymin AND y <= area.ymax")
     return balanced_join(
         explode_keys(points, [_key_at("x", "y", str(tier), "true") for tier in sized.tiers]),
         sized.rows.withColumn("bucket", F.explode("cells")).drop("cells"),
-        sized.n_bytes,
+        sized,
         condition=in_box & planar.covers_point("area", "x", "y"),
-    ).select(*areas.drop("area").columns, *points.columns)
+    ).select(*areas.drop("wkt").columns, *points.columns)

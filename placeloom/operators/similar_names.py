@@ -16,6 +16,7 @@ from placeloom.functions import geodesy
 from placeloom.functions.grids import cube_key, cube_keys_within
 from placeloom.functions.text import is_filled, match_form
 from placeloom.operators.joins import fan_out, look_up
+from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
 
@@ -57,19 +58,24 @@ class Likeness:
             .groupBy("cube", "name")
             .agg(F.expr("sum(home) AS n_home"), F.expr("sum(visit) AS n_other"))
         )
-        crowded = names.groupBy("cube").count().where(f"count > {self.crowded_names}")
+        cubes = (
+            names.groupBy("cube")
+            .agg(F.expr("double(count_if(n_home > 0)) * count_if(n_other > 0) AS n_pairs"))
+            .where("n_pairs > 0")
+        )
         shortened = f"""
             aggregate(sequence(1, {self.max_edits}), array(name), (texts, edit) ->
                 array_distinct(flatten(transform(texts, text ->
                     transform(sequence(1, length(text) + 1), i -> overlay(text, '', i, 1))))))"""
-        blocks = look_up(names, crowded, "cube", "left").withColumn(
-            "block", F.expr(f"explode(IF(count IS NULL, array(0L), transform({shortened}, t -> xxhash64(t))))")
+        stems = f"IF(n_pairs > {self.crowded_names**2}, {shortened}, array(''))"
+        blocks = look_up(spread(names), cubes, "cube").withColumn(
+            "block", F.expr(f"explode(transform({stems}, stem -> xxhash64(cube, stem)))")
         )
         others = blocks.where("n_other > 0").selectExpr("cube", "block", "name AS other_name", "n_other")
         similar = (
             blocks.where("n_home > 0")
             .select("cube", "block", "name")
-            .join(others.hint("merge"), ["cube", "block"])
+            .join(others.hint("merge"), ["block", "cube"])
             .withColumn("name_edits", F.levenshtein("name", "other_name", self.max_edits))
             .where("name_edits >= 0")
             .drop("block")

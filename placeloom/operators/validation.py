@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from placeloom.functions.binding import once
 from placeloom.functions.text import is_filled, match_form
-from placeloom.functions.wkt import FOOTPRINT_KINDS, parse_wkt
+from placeloom.functions.wkt import FOOTPRINT_KINDS, wkt_kind
 from placeloom.operators.ordering import first_per_group
 from placeloom.schemas import DELIVERY_COLUMNS, DELIVERY_REQUIRED, DELIVERY_WIDTHS
-from placeloom.sources.tables import spread
 
 MALFORMED_LINE = "malformed_line"
 
@@ -18,7 +17,7 @@ MALFORMED_LINE = "malformed_line"
 def row_checks() -> dict[str, Column]:
     """Each reason to reject a delivered row, with the test that finds it. No test gives null."""
     too_long = " OR ".join(f"length({name}) > {width}" for name, width in DELIVERY_WIDTHS.items())
-    is_footprint = parse_wkt("polygon_wkt")["kind"].isin(*FOOTPRINT_KINDS).eqNullSafe(True)
+    is_footprint = wkt_kind("polygon_wkt").isin(*FOOTPRINT_KINDS).eqNullSafe(True)
     return {
         "missing": F.expr(" OR ".join(f"{name} IS NULL" for name in DELIVERY_REQUIRED)),
         "too_long": F.expr(f"({too_long}) IS TRUE"),
@@ -42,7 +41,7 @@ def with_reasons(rows: DataFrame) -> DataFrame:
 
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The rows that `with_verdicts` accepts, with the match form of their id in `id_form`."""
-    valid = with_reasons(spread(rows)).where("reasons IS NULL").drop("reasons")
+    valid = with_reasons(rows).where("reasons IS NULL").drop("reasons")
     return first_per_group(
         valid.withColumn("id_form", match_form("id")), ["id_form", "batch_no"], DELIVERY_COLUMNS
     )
@@ -65,7 +64,7 @@ def with_verdicts(rows: DataFrame) -> DataFrame:
              WHEN won_heat AND won_final THEN 'accepted'
              ELSE 'duplicate' END"""
     return (
-        with_reasons(spread(rows))
+        with_reasons(rows)
         .withColumns({"id_form": match_form("id"), "heat": F.spark_partition_id()})
         .withColumn("won_heat", wins("heat"))
         .withColumn("lane", F.expr("IF(won_heat, -1, heat)"))

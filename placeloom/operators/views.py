@@ -15,6 +15,7 @@ from placeloom.functions.json_text import (
     text_members,
 )
 from placeloom.operators.geometry_columns import with_shape
+from placeloom.operators.joins import dimension
 from placeloom.operators.links import with_parent_id
 from placeloom.sources.tables import spread
 
@@ -38,7 +39,7 @@ RESULT_COLUMNS = [
 def category_paths(categories: DataFrame) -> DataFrame:
     """`top_category`, its key and `sub_category` for each root, and each child whose parent exists."""
     parents = categories.selectExpr("category_key AS parent_key", "name AS parent_name")
-    return (
+    return dimension(
         categories.join(parents, "parent_key", "left")
         .where("parent_key IS NULL OR parent_name IS NOT NULL")
         .selectExpr(
@@ -51,11 +52,11 @@ def category_paths(categories: DataFrame) -> DataFrame:
 
 
 def city_names(cities: DataFrame) -> DataFrame:
-    return cities.withColumnRenamed("name", "city")
+    return dimension(cities.withColumnRenamed("name", "city"))
 
 
 def brand_names(brands: DataFrame) -> DataFrame:
-    return brands.withColumnRenamed("name", "brand")
+    return dimension(brands.withColumnRenamed("name", "brand"))
 
 
 def categorised(places: DataFrame, categories: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ from placeloom.operators.requests import (
     with_status,
 )
 from placeloom.operators.settings import search_defaults
-from placeloom.operators.shape_join import shape_join, with_outline
+from placeloom.operators.shape_join import shape_join
 from placeloom.operators.views import searchable_places
 from placeloom.session import concurrently
 from placeloom.sources.workspace import materialise
@@ -109,14 +109,12 @@ def match_places(
 def _by_area(asked: DataFrame, places: DataFrame) -> DataFrame:
     centre = ("centre_latitude", "centre_longitude")
     areas = (
-        with_outline(asked, "polygon_wkt", "area")
+        asked.withColumnRenamed("polygon_wkt", "wkt")
         .where(~F.col("has_centre") | geodesy.is_usable_point(*centre))
         .withColumns(geodesy.position("centre_", *centre))
-        .drop("polygon_wkt")
     )
-    shapes = with_outline(places, "footprint", "outline").withColumns(geodesy.position()).drop("footprint")
     in_circle = ~F.col("has_centre") | (geodesy.distance("centre_", "") <= F.col("radius_m"))
-    return shape_join(areas, shapes, F.expr(_TEXTS_MATCH) & in_circle)
+    return shape_join(areas, places.withColumns(geodesy.position()), F.expr(_TEXTS_MATCH) & in_circle)
 
 
 def _by_texts(asked: DataFrame, places: DataFrame) -> DataFrame:
@@ -131,6 +129,6 @@ def _by_texts(asked: DataFrame, places: DataFrame) -> DataFrame:
     return balanced_join(
         explode_keys(places, [key("has", str(tier)) for tier in sized.tiers]),
         sized.rows.withColumn("bucket", key("want", "tier")),
-        sized.n_bytes,
+        sized,
         condition=F.expr(_TEXTS_MATCH),
     )

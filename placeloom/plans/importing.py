@@ -109,7 +109,7 @@ class ImportRun:
             lambda: extend("cities", dimensions.new_cities),
             lambda: extend("categories", dimensions.new_categories),
             lambda: materialise(arrivals.place_register(accepted, stored.places, bases["places"])),
-            lambda: self._stage("quarantine", checked.where("verdict != 'accepted'")),
+            lambda: self._stage("quarantine", checked.where("verdict != 'accepted'").hint("rebalance")),
         )
         catalog = stored.extended(brands=brands, cities=cities, categories=categories)
         return Staged(checked, accepted, catalog, register, bases["tag_names"])

@@ -13,7 +13,8 @@ from placeloom.plans.batch_search import distinct_searches, match_places, prepar
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
-# The exact documents that callers expect when their criteria name no city or no category.
+# The exact texts that callers expect: around their places, and if no city or category matches.
+DATA_OPENING, DATA_CLOSING = '{"data":[', "]}"
 ERROR_DOCUMENTS = {
     "no_cities": '{"error": "No cities found. Please refine input criteria."}',
     "no_categories": '{"error": "No Categories found. Please refine input criteria."}',
@@ -26,7 +27,7 @@ RESPONSE_SCHEMA = (
 
 
 def _data_document(documents: str) -> Column:
-    return F.concat(F.lit('{"data":['), F.coalesce(documents, F.lit("")), F.lit("]}"))
+    return F.concat(F.lit(DATA_OPENING), F.coalesce(documents, F.lit("")), F.lit(DATA_CLOSING))
 
 
 def join_documents(documents: DataFrame) -> DataFrame:

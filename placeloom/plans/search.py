@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -13,7 +14,13 @@ from placeloom.operators.ordering import with_parts
 from placeloom.operators.requests import apply_defaults, parse_requests, with_status
 from placeloom.operators.settings import search_defaults
 from placeloom.operators.views import result_documents, result_rows, searchable_places
-from placeloom.plans.responses import join_documents, whole_responses
+from placeloom.plans.responses import (
+    DATA_CLOSING,
+    DATA_OPENING,
+    ERROR_DOCUMENTS,
+    join_documents,
+    whole_responses,
+)
 from placeloom.sources.workspace import materialise
 
 
@@ -33,6 +40,16 @@ class SearchResult:
         parts = join_documents(with_parts(documents, [], "id"))
         return whole_responses(status, parts).drop("search_id")
 
+    def response_text(self) -> Iterator[str]:
+        """The response piece by piece, to stream it to a caller; nothing for an invalid request."""
+        if self.criteria.status != "ok":
+            yield ERROR_DOCUMENTS.get(self.criteria.status, "")
+            return
+        yield DATA_OPENING
+        for index, row in enumerate(result_documents(self.rows).orderBy("id").toLocalIterator()):
+            yield f",{row.document}" if index else row.document
+        yield DATA_CLOSING
+
     def saved(self) -> SearchResult:
         """This result with its rows computed now, for a caller who wants both rows and response."""
         return SearchResult(self.criteria, materialise(self.rows))

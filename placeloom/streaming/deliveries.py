@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placeloom.analytics.footprints import places_in_areas
 from placeloom.functions.text import match_form
 from placeloom.operators.arrivals import with_id_form
 from placeloom.operators.joins import absent_from
+from placeloom.operators.shape_join import shape_join
 from placeloom.operators.validation import row_checks, with_reasons
 from placeloom.plans.importing import import_deliveries
 from placeloom.sources.catalog_store import CatalogStore
@@ -68,13 +68,13 @@ class AreaAlerts(StreamedTable):
 
     def output(self, rows: DataFrame) -> DataFrame:
         footprints = (
-            with_id_form(with_reasons(spread(rows)).where("reasons IS NULL"))
+            with_id_form(with_reasons(rows).where("reasons IS NULL"))
             .groupBy("id_form", F.expr("polygon_wkt AS footprint"))
             .agg(F.expr("min(batch_no) AS batch_no"))
         )
         unstored = materialise(absent_from(footprints, with_id_form(self.places), "id_form"))
         hits = (
-            places_in_areas(self.areas, spread(unstored))
+            shape_join(spread(self.areas), spread(unstored))
             .groupBy("area_id", F.expr("id_form AS id"))
             .agg(F.expr("min(batch_no) AS first_batch"))
         )

@@ -8,13 +8,13 @@ import pytest
 from placeloom import build_session
 from placeloom.operators.joins import BLOCK_SETTING, BROADCAST_SETTING
 from tests.awkward import awkward_tables
-from tests.support import Dataset, write_dataset
+from tests.support import Dataset, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
-    session = build_session("local[*]", settings)
+    sizing = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    session = build_session("local[*]", sizing)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -43,13 +43,10 @@ def data(request):
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take the path that it takes for large tables, with every key counted as hot."""
-    settings = {
+    limits = {
         BROADCAST_SETTING: "-1",
         BLOCK_SETTING: "20",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings(spark, limits):
+        yield

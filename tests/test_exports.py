@@ -11,7 +11,7 @@ from placeloom.plans.exports import export_csv
 from placeloom.sources.csv_files import HEADER
 from tests.naive import search
 from tests.naive.catalog import NaiveCatalog, csv_rows
-from tests.support import assert_same_rows, records, stored, tuples, write_dataset
+from tests.support import assert_same_rows, records, settings, stored, tuples, write_dataset
 
 
 def test_json_lines(spark, data, tmp_path):
@@ -80,11 +80,8 @@ def test_map_tiles(spark, data, tmp_path):
 
 
 def test_layout_keeps_a_town_in_few_files(spark, medium, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         exports.spatial_layout(spark, medium.folder, str(tmp_path / "out"))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = [pq.read_table(file).to_pandas() for file in tmp_path.glob("out/*.parquet")]
     must_be_read = [
         rows.latitude.min() <= 33.49 <= rows.latitude.max() and rows.longitude.min() <= -112.07 <= rows.longitude.max()

@@ -10,7 +10,7 @@ from placeloom.sources.tables import read_table
 from tests.naive import search
 from tests.naive.catalog import NaiveCatalog
 from tests.naive.text import form, forms, weekly_intervals
-from tests.support import assert_same_rows, grouped, records
+from tests.support import assert_same_rows, grouped, records, settings
 
 
 def test_opening_hours(spark, data):
@@ -31,11 +31,8 @@ def test_open_places_are_judged_in_utc(spark, data):
     for request in (r for r in search.answers(data) if r.sent_at and r.found):
         states = Counter(is_open(place, request.sent_at) for place in request.found)
         expected.append((request.request_id, states[True], states[False], states[None]))
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    try:
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         assert_same_rows(reports.open_now_search(spark, data.folder), expected)
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_exposure(spark, data):
