@@ -14,10 +14,10 @@ from placeloom.functions.text import is_filled, match_form
 from placeloom.operators.circle_join import circle_join, site_circles
 from placeloom.operators.dimensions import named_tags
 from placeloom.operators.filters import matching
-from placeloom.operators.joins import look_up
+from placeloom.operators.joins import broadcast_if_small, look_up
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.point_tree import PointTree
-from placeloom.operators.views import categorised
+from placeloom.operators.views import with_category
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
@@ -36,7 +36,7 @@ def tagged_places(catalog: Catalog, top_category: str, tags: Sequence[str]) -> D
     wanted = F.array_distinct(F.transform(F.lit(list(tags)), match_form))
     keys = matching(named_tags(catalog), root=top_category).where(F.array_contains(wanted, match_form("name")))
     carriers = (
-        catalog.place_tags.join(keys, "tag_key")
+        catalog.place_tags.join(broadcast_if_small(keys), "tag_key")
         .groupBy("place_key")
         .agg(F.count_distinct("tag_form").alias("n_carried"))
         .where(F.col("n_carried") == F.size(wanted))
@@ -78,7 +78,7 @@ def category_mix(centres: DataFrame, catalog: Catalog) -> DataFrame:
     """
     circles = site_circles(centres)
     outlets = materialise(
-        categorised(catalog.places, catalog.categories).groupBy(*_SPOT, "top_category", "brand_key").count()
+        with_category(catalog.places, catalog.categories).groupBy(*_SPOT, "top_category", "brand_key").count()
     )
     mix = (
         circle_join(_distinct_circles(circles), spread(outlets))

@@ -9,7 +9,7 @@ from placeloom.catalog import Catalog
 from placeloom.functions.text import match_form
 from placeloom.operators.arrivals import with_id_form
 from placeloom.operators.validation import accepted_rows
-from placeloom.operators.views import brand_names, category_paths
+from placeloom.operators.views import with_brand, with_category
 from placeloom.plans.refresh import newest_rows
 from placeloom.schemas import DELIVERY_TYPES, DELIVERY_WIDTHS
 from placeloom.sources.tables import spread
@@ -95,11 +95,9 @@ def drift(rows: DataFrame, catalog: Catalog) -> DataFrame:
         f"struct('{name}' AS attribute, batch_no, {name} AS stored_value, new.{name} AS delivered_value)"
         for name in _DRIFTING
     )
+    redelivered = with_id_form(catalog.places).join(delivered, "id_form")
     return (
-        with_id_form(catalog.places)
-        .join(delivered, "id_form")
-        .join(brand_names(catalog.brands), "brand_key", "left")
-        .join(category_paths(catalog.categories), "category_key", "left")
+        with_category(with_brand(redelivered, catalog.brands, "left"), catalog.categories, "left")
         .selectExpr("id", f"inline(array({compared}))")
         .where(~match_form("stored_value").eqNullSafe(match_form("delivered_value")))
     )

@@ -9,12 +9,13 @@ from placeloom.catalog import Catalog
 from placeloom.functions import planar
 from placeloom.functions.binding import once
 from placeloom.functions.measures import area_m2, perimeter_m
+from placeloom.functions.text import digest
 from placeloom.functions.wkt import has_positions, is_surface
 from placeloom.operators.geometry_columns import with_shape
 from placeloom.operators.joins import fan_out, look_up
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.shape_join import containment_join, shape_join, with_box
-from placeloom.operators.views import brand_names, categorised
+from placeloom.operators.views import with_brand, with_category
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
@@ -32,7 +33,7 @@ def size_quantiles(catalog: Catalog) -> DataFrame:
     """The estimated median, 90th and 99th percentile of footprint areas per top category."""
     quantiles = f"percentile_approx(area, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS q"
     return (
-        with_shape(categorised(spread(catalog.places), catalog.categories), "footprint")
+        with_shape(with_category(spread(catalog.places), catalog.categories), "footprint")
         .where(is_surface("shape"))
         .withColumn("area", area_m2("shape"))
         .groupBy("top_category")
@@ -51,7 +52,7 @@ def audited_footprints(places: DataFrame) -> DataFrame:
             "id",
             planar.covers_point("outline", "longitude", "latitude").alias("covers_point"),
             planar.crosses_itself("shape").alias("self_crossing"),
-            F.expr(f"unhex(sha2(concat(shape.kind, {positions}), 224)) AS digest"),
+            digest("shape.kind", positions).alias("digest"),
         )
     )
     shared = audited.groupBy("digest").count().where("count > 1")
@@ -64,15 +65,14 @@ def brand_shares(areas: DataFrame, catalog: Catalog) -> DataFrame:
     """Each brand's places in each area, with their share and rank among the area's branded places."""
     branded = spread(catalog.places).join(catalog.brands, "brand_key", "left_semi")
     in_area = Window.partitionBy("area_id")
-    return (
+    shares = (
         shape_join(spread(areas), branded.select("brand_key", "footprint"))
         .groupBy("area_id", "brand_key")
         .agg(F.expr("count(*) AS n_places"))
         .withColumn("share", F.col("n_places") / F.sum("n_places").over(in_area))
         .withColumn("brand_rank", F.rank().over(in_area.orderBy(F.desc("n_places"))))
-        .join(brand_names(catalog.brands), "brand_key")
-        .select("area_id", "brand_id", "brand", "n_places", "share", "brand_rank")
     )
+    return with_brand(shares, catalog.brands).select("area_id", "brand_id", "brand", "n_places", "share", "brand_rank")
 
 
 def overlapping_places(places: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def overlapping_places(places: DataFrame) -> DataFrame:
 
     Geometry is compared once per two different footprints, however many tenants share them.
     """
-    drawn = places.where(has_positions("footprint")).withColumn("digest", F.expr("unhex(sha2(footprint, 224))"))
+    drawn = places.where(has_positions("footprint")).withColumn("digest", digest("footprint"))
     shapes = spread(materialise(drawn.select("digest", "footprint").distinct()))
     meeting = shape_join(
         shapes.toDF("digest_a", "wkt"), shapes.toDF("digest_b", "footprint"), F.expr("digest_a < digest_b")
@@ -122,7 +122,7 @@ def suggested_parents(places: DataFrame) -> DataFrame:
         .join(known, "parent_key", "left")
         .groupBy("footprint", F.expr("IF(is_linked, parent_key, place_key) AS owner"))
         .agg(F.expr("count(*) AS n_owned"), F.expr(f"min(struct({box_area} AS size, id)) AS best"))
-        .withColumn("digest", F.expr("unhex(sha2(footprint, 224))"))
+        .withColumn("digest", digest("footprint"))
     )
     footprints = owned.groupBy("digest", "footprint").agg(F.expr("sum(n_owned) AS n_venues"))
     covering = materialise(

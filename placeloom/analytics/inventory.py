@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions.grids import map_tile
 from placeloom.functions.text import is_blank, is_filled, match_form, match_forms
 from placeloom.functions.wkt import has_positions
-from placeloom.operators.joins import look_up
 from placeloom.operators.ordering import first_per_group
-from placeloom.operators.views import brand_names, categorised, category_paths
+from placeloom.operators.views import category_paths, with_brand, with_category
 from placeloom.schemas import CATALOG_KEYS, CATALOG_LINKS, CATALOG_SCHEMAS
 from placeloom.sources.workspace import materialise
 
@@ -108,8 +107,7 @@ def leading_brands(catalog: Catalog, n: int = 3) -> DataFrame:
     market = ["country_code", "region", "top_category"]
     outlets = catalog.places.groupBy("city_key", "category_key", "brand_key").count()
     brands = materialise(
-        categorised(outlets, catalog.categories)
-        .join(brand_names(catalog.brands), "brand_key")
+        with_brand(with_category(outlets, catalog.categories), catalog.brands)
         .join(_city_forms(catalog), "city_key")
         .groupBy(*market, "brand_key", "brand_id", "brand")
         .agg(F.expr("sum(count) AS n_places"), F.expr("count(DISTINCT city_key) AS n_cities"))

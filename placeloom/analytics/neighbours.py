@@ -13,7 +13,7 @@ from placeloom.operators.components import connected_components
 from placeloom.operators.joins import look_up
 from placeloom.operators.ordering import lower_medians
 from placeloom.operators.point_tree import PointTree
-from placeloom.operators.views import categorised
+from placeloom.operators.views import with_category
 from placeloom.sources.workspace import materialise
 
 _SPOT = ["latitude", "longitude"]
@@ -39,7 +39,7 @@ def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
 
 def colocation(catalog: Catalog, radius_m: float = 200.0) -> DataFrame:
     """For each two top categories: how many places of the first have a neighbour of the second."""
-    places = categorised(catalog.places, catalog.categories).withColumn("kind", F.xxhash64("top_category"))
+    places = with_category(catalog.places, catalog.categories).withColumn("kind", F.xxhash64("top_category"))
     tree = PointTree(places.selectExpr("place_key", "kind AS kind_b", *_SPOT), key="place_key")
     probes = tree.points.selectExpr("place_key", "kind_b AS kind_a", *_SPOT)
     neighbours = (

@@ -40,6 +40,13 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _existing_store(spark: SparkSession, location: str) -> CatalogStore:
+    store = CatalogStore(spark, location)
+    if not store.version:
+        sys.exit(f"there is no catalog at {location}")
+    return store
+
+
 def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
     store = CatalogStore(spark, arguments.catalog)
     import_csv(arguments.files, store, arguments.batch, arguments.source)
@@ -50,7 +57,7 @@ def _import(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = search(CatalogStore(spark, arguments.catalog).catalog(), arguments.request)
+    result = search(_existing_store(spark, arguments.catalog).catalog(), arguments.request)
     if arguments.show_criteria:
         print(json.dumps(result.criteria.asDict()), file=sys.stderr)
     sys.stdout.writelines(result.response_text())
@@ -60,7 +67,7 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    CatalogStore(spark, arguments.catalog).compact()
+    _existing_store(spark, arguments.catalog).compact()
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -30,6 +30,11 @@ def is_filled(text: str) -> Column:
     return F.expr(f"coalesce(rtrim({text}), '') != ''")
 
 
+def digest(*values: str) -> Column:
+    """A short stand-in for some values, as a key to group and join by. It doesn't collide."""
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 224))")
+
+
 def decimal_number(text: str) -> Column:
     """The finite decimal number that a text spells, else null. A cast would also accept 'NaN'."""
     number = f"try_cast({text} AS double)"

@@ -107,11 +107,21 @@ def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poi_tag_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the place-tag pairs that the feed has and the catalog hasn't, in match form."""
-    pairs = arrivals.new_place_tags(_feed(spark, data_dir), Catalog.from_folder(spark, data_dir))
+    feed, catalog = _feed(spark, data_dir), Catalog.from_folder(spark, data_dir)
+    pairs = arrivals.new_place_tags(feed, catalog, arrivals.with_id_form(catalog.places))
     named = pairs.selectExpr("id_form AS id", "tag_form[0] AS top_category", "tag_form[1] AS tag", "first_batch")
     return write_table(named, output_folder(spark, output_dir))
 
 
+def import_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The brand names and tags that an import would pass over, although it accepts their rows."""
+    catalog = Catalog.from_folder(spark, data_dir)
+    columns = ["batch_no", "id", "brand_id", "brand", "top_category", "category_tags"]
+    accepted = materialise(validation.accepted_rows(_feed(spark, data_dir)).select(columns))
+    extended = catalog.extended(brands=dimensions.new_brands(accepted, catalog, base=0))
+    return dimensions.notices(accepted, extended.brands)
+
+
 def poi_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the places with new ids to the places table, linked to stored dimensions only; list them."""
     store = CatalogStore(spark, output_folder(spark, output_dir)).start_from(data_dir)

@@ -101,6 +101,23 @@ kept AS (
 SELECT id, root AS top_category, tag, first_batch
 FROM delivered ANTI JOIN kept USING (id, root, tag)"""
 
+PASSED_OVER_VALUES = f"""
+WITH {VALIDATED_FEED},
+spellings AS (
+    SELECT NULL AS batch_no, brand_id, name FROM brands
+    UNION ALL
+    SELECT batch_no, brand_id, brand FROM accepted),
+kept AS (
+    SELECT {form("brand_id")} AS brand_form,
+           first(name ORDER BY batch_no NULLS FIRST, brand_id, name) AS name
+    FROM spellings GROUP BY 1)
+SELECT batch_no, 'renamed_brand' AS notice, brand_id AS subject, brand AS detail, count(*) AS n_rows
+FROM accepted JOIN kept ON brand_form = {form("brand_id")}
+WHERE {form("brand")} <> {form("name")} GROUP BY ALL
+UNION ALL
+SELECT batch_no, 'skipped_tags', id, category_tags, 1
+FROM accepted WHERE top_category IS NULL AND category_tags IS NOT NULL"""
+
 NEW_PLACES = f"""
 WITH {VALIDATED_FEED}
 SELECT id, batch_no, postal_code, location_name, latitude, {WRAPPED_LONGITUDE} AS longitude,

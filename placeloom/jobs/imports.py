@@ -39,8 +39,9 @@ def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 def catalog_first_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build a catalog from nothing, taking the whole feed as a single delivery, and list it."""
-    store = CatalogStore(spark, output_folder(spark, output_dir))
-    import_deliveries(read_table(spark, data_dir, "place_feed").withColumn("batch_no", F.lit(1)), store)
+    store = CatalogStore(spark, output_folder(spark, output_dir)).start_empty()
+    feed = read_table(spark, data_dir, "place_feed")
+    import_deliveries(feed.withColumn("batch_no", F.lit(1)), store)
     return catalog_listing(store.catalog())
 
 

@@ -13,9 +13,9 @@ from placeloom.analytics.inventory import category_expansions
 from placeloom.catalog import Catalog
 from placeloom.operators import filters, requests
 from placeloom.operators.settings import FACTORY_DEFAULTS, search_defaults
-from placeloom.operators.views import result_rows, searchable_places
+from placeloom.operators.views import result_rows, searchable_places, with_city
 from placeloom.plans.batch_search import search_all
-from placeloom.plans.responses import paged_responses, respond_to_all
+from placeloom.plans.responses import distinct_responses, paged_responses, respond_to_all
 from placeloom.plans.search import search
 from placeloom.sources.tables import read_table, spread, write_table
 from placeloom.sources.workspace import output_folder
@@ -57,7 +57,7 @@ def poi_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, request: str | None = EXAMPLE_REQUEST
 ) -> DataFrame:
     """Answer one JSON request: write its response document, and return the places it finds."""
-    result = search(Catalog.from_folder(spark, data_dir), request).saved()
+    result = search(Catalog.from_folder(spark, data_dir), request)
     write_table(result.response(), output_folder(spark, output_dir))
     return result.rows
 
@@ -79,6 +79,11 @@ def search_responses(spark: SparkSession, data_dir: str, output_dir: str | None
     return write_table(respond_to_all(*_log_and_catalog(spark, data_dir)), output_folder(spark, output_dir))
 
 
+def response_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response to each different search in the log and how often it is asked, to fill a cache."""
+    return distinct_responses(*_log_and_catalog(spark, data_dir))
+
+
 def response_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = 1000
 ) -> DataFrame:
@@ -128,7 +133,7 @@ def city_filter(
         filters.matching_cities(cities, **wanted).withColumn("filter_name", F.lit(name))
         for name, wanted in named_filters.items()
     ]
-    places = read_table(spark, data_dir, "places").join(reduce(DataFrame.union, passing), "city_key")
+    places = with_city(read_table(spark, data_dir, "places"), reduce(DataFrame.union, passing))
     return places.select("filter_name", "id", "country_code", "region", "city")
 
 

@@ -9,7 +9,7 @@ from placeloom.catalog import Catalog
 from placeloom.functions.text import is_filled
 from placeloom.models.clues import IS_HELD_OUT, name_clues, value_clues
 from placeloom.operators.joins import fan_out
-from placeloom.operators.views import category_paths
+from placeloom.operators.views import with_category
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
@@ -27,9 +27,8 @@ def predict_categories(catalog: Catalog) -> DataFrame:
     role = f"CASE WHEN top_category IS NULL THEN 'unlabelled' WHEN {IS_HELD_OUT} THEN 'held_out' END"
     clues = F.concat(F.lit([_EVERY_PLACE]), name_clues(), value_clues("brand_key", "operation_hours"))
     places = (
-        spread(catalog.places)
+        with_category(spread(catalog.places), catalog.categories, "left")
         .where(is_filled("location_name"))
-        .join(category_paths(catalog.categories), "category_key", "left")
         .withColumns({"role": F.expr(role), "actual": F.col("top_category"), "clues": clues})
     )
     counts = materialise(
@@ -59,8 +58,8 @@ def predict_categories(catalog: Catalog) -> DataFrame:
 def prediction_report(predictions: DataFrame, catalog: Catalog) -> DataFrame:
     """One row: held-out `accuracy`, beside that of always guessing the commonest learnt category."""
     commonest = (
-        catalog.places.where(is_filled("location_name") & ~F.expr(IS_HELD_OUT))
-        .join(category_paths(catalog.categories), "category_key")
+        with_category(catalog.places, catalog.categories)
+        .where(is_filled("location_name") & ~F.expr(IS_HELD_OUT))
         .agg(F.mode("top_category", deterministic=True))
     )
     return (

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions import geodesy
-from placeloom.functions.text import is_filled, match_form
+from placeloom.functions.text import digest, is_filled, match_form
 from placeloom.functions.wkt import has_positions
 from placeloom.operators.arrivals import stored_values, with_id_form
-from placeloom.operators.joins import look_up
+from placeloom.operators.joins import fan_out
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.point_tree import PointTree
 from placeloom.operators.similar_names import Likeness, listings
@@ -30,7 +30,7 @@ from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise, materialise_observed
 
 _LIKENESS = Likeness(radius_m=100.0)
-_IS_HELD_OUT = "pmod(xxhash64(id_form), 5) = 0"
+_IS_HELD_OUT = "pmod(xxhash64(digest), 5) = 0"
 
 # Fields that belong together come from one record: the delivered one, if it has the first of them.
 _FIELD_GROUPS = [
@@ -56,58 +56,47 @@ _COMPARED = [
 
 
 class Conflation:
-    """Scores each delivered place against the stored ones that it could be."""
+    """Scores each delivered place against the stored ones that it could be.
+
+    Records that differ only in their id are compared once, under the `digest` of their contents.
+    """
 
     def __init__(self, rows: DataFrame, catalog: Catalog, threshold: float = 0.9):
-        self.threshold = threshold
         self._delivered, self._stored = concurrently(
             rows.sparkSession,
             lambda: _records(newest_rows(rows).withColumns(stored_values())),
             lambda: _records(with_id_form(described_places(catalog))),
         )
-        self._old = self._stored.selectExpr("id_form AS stored_form", "struct(*) AS old")
+        new, old = concurrently(
+            rows.sparkSession,
+            lambda: materialise(first_per_group(self._delivered, ["digest"], ["id"])),
+            lambda: materialise(first_per_group(self._stored, ["digest"], ["id"])),
+        )
+        self._old = old.selectExpr("digest AS right_digest", "struct(*) AS old")
+        self._repeats = self._delivered.join(
+            self._stored.selectExpr("id_form", "digest AS own_digest"), "id_form"
+        ).select("digest", "own_digest")
+        truth = self._repeats.groupBy("digest").agg(F.expr("min(own_digest) AS own_digest"))
         pairs, labels = materialise_observed(
-            self._candidates()
-            .join(self._delivered.selectExpr("id_form", "struct(*) AS new"), "id_form")
-            .join(self._old, "stored_form")
-            .join(self._stored.selectExpr("id_form", "true AS is_known"), "id_form", "left")
-            .withColumn("features", _features())
-            .withColumn("label", _label())
-            .select("id_form", "stored_form", "features", "label"),
+            _candidates(new, old)
+            .join(new.selectExpr("digest", "struct(*) AS new"), "digest")
+            .join(truth, "digest", "left")
+            .join(self._old, "right_digest")
+            .select("digest", "right_digest", _features().alias("features"), _label().alias("label")),
             mean=f"coalesce(avg(IF({_IS_HELD_OUT}, NULL, label)), 0D)",
         )
         probability = _learn(pairs) if 0 < labels["mean"] < 1 else F.lit(0.0)
-        scored = pairs.withColumn("probability", probability).drop("features")
-        self._best = first_per_group(scored, ["id_form"], [F.desc("probability"), "stored_form"])
-
-    def _candidates(self) -> DataFrame:
-        """Three ways to the stored record: of a misspelt place, a renamed one and a moved one."""
-        delivered = listings(spread(self._delivered), "id_form", "footprint")
-        stored = listings(spread(self._stored), "id_form", "footprint")
-
-        def alike() -> DataFrame:
-            return _LIKENESS.pairs(delivered.drop("footprint"), stored.drop("footprint"))
-
-        def nearest() -> DataFrame:
-            points = stored.selectExpr("id_form AS right_id_form", "latitude", "longitude")
-            spots = first_per_group(points, ["latitude", "longitude"], ["right_id_form"], n=2)
-            tree = PointTree(spots, key="right_id_form")
-            return tree.nearest(delivered, "id_form", k=2, within_m=_LIKENESS.radius_m)
-
-        def same_building() -> DataFrame:
-            firsts = stored.groupBy("name", "footprint").agg(F.expr("min(id_form) AS right_id_form"))
-            return look_up(delivered, firsts, ["name", "footprint"])
-
-        found = concurrently(stored.sparkSession, alike, nearest, same_building)
-        pairs = (rows.selectExpr("id_form", "right_id_form AS stored_form") for rows in found)
-        return reduce(DataFrame.union, pairs).distinct()
+        scored = pairs.select("digest", "right_digest", probability.alias("probability"))
+        likely = scored.where(F.col("probability") >= threshold)
+        self._matches = materialise(
+            first_per_group(likely, ["digest"], [F.desc("probability"), "right_digest"])
+        )
 
     def merged(self) -> DataFrame:
         """One best record per delivered id that isn't stored.
 
         For a match, `id` is the stored id, and stored values fill in what the delivery lacks.
         """
-        matches = self._best.where(F.col("probability") >= self.threshold)
         best_values = [
             f"IF(old IS NULL OR rtrim({group[0]}) != '', {field}, old.{field}) AS {field}"
             for group in _FIELD_GROUPS
@@ -115,7 +104,7 @@ class Conflation:
         ]
         return (
             self._delivered.join(self._stored, "id_form", "left_anti")
-            .join(matches.join(self._old, "stored_form"), "id_form", "left")
+            .join(self._matches.join(self._old, "right_digest"), "digest", "left")
             .selectExpr(
                 "id AS delivered_id",
                 "coalesce(old.id, id) AS id",
@@ -127,24 +116,47 @@ class Conflation:
 
     def report(self) -> DataFrame:
         """One row: precision and recall on held-out repeats, matched as if their id were new."""
-        repeats = self._delivered.where(_IS_HELD_OUT).join(self._stored, "id_form", "left_semi")
-        claimed = f"probability >= {self.threshold}D"
-        return repeats.join(self._best, "id_form", "left").selectExpr(
-            "count(*) AS n_held_out",
-            f"avg(label) FILTER (WHERE {claimed}) AS precision",
-            f"avg(IF({claimed}, label, 0)) AS recall",
+        return (
+            self._repeats.where(_IS_HELD_OUT)
+            .join(self._matches, "digest", "left")
+            .selectExpr(
+                "count(*) AS n_held_out",
+                "avg(int(right_digest = own_digest)) AS precision",
+                "avg(int(right_digest <=> own_digest)) AS recall",
+            )
         )
 
 
 def _records(places: DataFrame) -> DataFrame:
+    fields = [field for group in _FIELD_GROUPS for field in group]
     return materialise(
         places.where(is_filled("location_name"))
         .withColumn("footprint", F.when(has_positions("footprint"), F.col("footprint")))
-        .select("id_form", "id", *(field for group in _FIELD_GROUPS for field in group))
+        .select(digest(*fields).alias("digest"), "id_form", "id", *fields)
         .withColumns(geodesy.position())
     )
 
 
+def _candidates(new: DataFrame, old: DataFrame) -> DataFrame:
+    """Three ways to the stored record: for a misspelt place, a renamed one and a moved one."""
+
+    def alike() -> DataFrame:
+        return _LIKENESS.pairs(listings(spread(new), "digest"), listings(spread(old), "digest"))
+
+    def nearest_two() -> DataFrame:
+        points = old.selectExpr("digest AS right_digest", "latitude", "longitude")
+        spots = first_per_group(points, ["latitude", "longitude"], ["right_digest"], n=2)
+        return PointTree(spots, "right_digest").nearest(new, "digest", 2, _LIKENESS.radius_m)
+
+    def same_name_and_footprint() -> DataFrame:
+        premises = F.xxhash64(match_form("location_name"), "footprint").alias("premises")
+        left, right = (side.dropna(subset="footprint").select(premises, "digest") for side in (new, old))
+        return fan_out(right.toDF("premises", "right_digest"), left, "premises")
+
+    found = concurrently(new.sparkSession, alike, nearest_two, same_name_and_footprint)
+    return reduce(DataFrame.union, (rows.select("digest", "right_digest") for rows in found)).distinct()
+
+
 def _label() -> Column:
     """1 for a repeat and its own stored record, 0 for it and another place, else null.
 
@@ -157,7 +169,7 @@ def _label() -> Column:
         & (geodesy.chord("new.", "old.") <= twins.radius_m)
         & F.expr("new.top_category <=> old.top_category AND new.brand_id <=> old.brand_id")
     )
-    return F.when(F.expr("id_form = stored_form"), 1.0).when(F.col("is_known") & ~is_twin, 0.0)
+    return F.when(F.expr("own_digest = right_digest"), 1.0).when(F.isnotnull("own_digest") & ~is_twin, 0.0)
 
 
 def _features() -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.operators.ordering import first_per_group
-from placeloom.operators.views import categorised, category_paths
+from placeloom.operators.views import category_paths, with_category
 from placeloom.session import ship_with_tasks
 from placeloom.sources.workspace import materialise
 
@@ -33,7 +33,7 @@ def city_profiles(catalog: Catalog) -> DataFrame:
     """Each city's `n_places` and its `profile`: their shares by top category, in order of name."""
     names = category_paths(catalog.categories).agg(F.expr("sort_array(collect_set(top_category))"))
     return (
-        categorised(catalog.places, catalog.categories)
+        with_category(catalog.places, catalog.categories)
         .groupBy("city_key", "top_category")
         .count()
         .groupBy("city_key")

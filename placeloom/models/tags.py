@@ -10,7 +10,7 @@ from placeloom.functions.text import is_filled
 from placeloom.models.clues import IS_HELD_OUT, name_clues, value_clues
 from placeloom.operators.joins import fan_out
 from placeloom.operators.ordering import first_per_group
-from placeloom.operators.views import categorised
+from placeloom.operators.views import with_category
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
@@ -34,7 +34,7 @@ class TagModel:
         role = f"CASE WHEN known IS NULL THEN 'untagged' WHEN {IS_HELD_OUT} THEN 'held_out' END AS role"
         clues = F.concat(name_clues(), value_clues("brand_key", "category_key", "top_category_key"))
         self._places = materialise(
-            categorised(spread(catalog.places), catalog.categories)
+            with_category(spread(catalog.places), catalog.categories)
             .withColumn("clues", clues)
             .join(known, ["place_key", "top_category_key"], "left")
             .selectExpr("place_key", "id", "top_category_key", "clues", "known", role)

@@ -14,7 +14,7 @@ from placeloom.functions.geodesy import wrapped_longitude
 from placeloom.functions.text import match_form, match_forms
 from placeloom.functions.wkt import footprint_text
 from placeloom.operators.dimensions import delivered_tags, named_tags
-from placeloom.operators.joins import absent_from
+from placeloom.operators.joins import absent_from, broadcast_if_small, narrowed
 from placeloom.operators.keys import with_new_keys
 from placeloom.operators.ordering import first_per_group
 
@@ -92,12 +92,12 @@ def place_register(accepted: DataFrame, places: DataFrame, base: int) -> DataFra
     stored = with_id_form(places).selectExpr(
         "id_form", "place_key AS stored_key", "parent_key AS stored_parent_key"
     )
+    mentions = accepted.withColumn("id_form", F.explode(F.array("id_form", match_form("parent_id"))))
     mentioned = (
-        accepted.select("batch_no", F.explode(F.array("id_form", match_form("parent_id"))).alias("id_form"))
-        .where("id_form IS NOT NULL")
+        mentions.where("id_form IS NOT NULL")
         .groupBy("id_form")
         .agg(F.expr("min(batch_no) AS first_batch"))
-        .join(stored, "id_form", "left")
+        .join(narrowed(stored, mentions.select("id_form")), "id_form", "left")
     )
     return with_new_keys(mentioned, "id_form", "new_key", base).selectExpr(
         "id_form",
@@ -107,15 +107,16 @@ def place_register(accepted: DataFrame, places: DataFrame, base: int) -> DataFra
     )
 
 
-def new_place_tags(rows: DataFrame, catalog: Catalog) -> DataFrame:
-    """The `(id_form, tag_form, first_batch)` that rows bring and the catalog doesn't link yet."""
+def new_place_tags(rows: DataFrame, catalog: Catalog, place_keys: DataFrame) -> DataFrame:
+    """The `(id_form, tag_form, first_batch)` that rows bring and the catalog doesn't link yet.
+
+    `place_keys` has the `id_form` and `place_key` of at least the stored places among the rows.
+    """
     pair = ["id_form", "tag_form"]
     delivered = (
         with_id_form(delivered_tags(rows.where("id IS NOT NULL")))
         .groupBy(pair)
         .agg(F.expr("min(batch_no) AS first_batch"))
     )
-    stored = catalog.place_tags.join(named_tags(catalog), "tag_key").join(
-        with_id_form(catalog.places).select("place_key", "id_form"), "place_key"
-    )
+    stored = catalog.place_tags.join(place_keys, "place_key").join(broadcast_if_small(named_tags(catalog)), "tag_key")
     return absent_from(delivered, stored, pair)

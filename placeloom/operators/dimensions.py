@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions.text import match_form
-from placeloom.operators.joins import absent_from
+from placeloom.operators.joins import absent_from, broadcast_if_small
 from placeloom.operators.keys import with_new_keys
 
 
@@ -58,9 +58,8 @@ def root_keys(categories: DataFrame) -> DataFrame:
 def category_keys(categories: DataFrame) -> DataFrame:
     """Roots by their name, and children by their root's name and their own."""
     children = categories.join(_roots(categories), F.expr("parent_key = top_category_key"))
-    return _key_by_form(children, "category_key", "category_form", "root", "name").union(
-        root_keys(categories)
-    )
+    by_path = _key_by_form(children, "category_key", "category_form", "root", "name")
+    return by_path.union(root_keys(categories))
 
 
 def named_tags(catalog: Catalog) -> DataFrame:
@@ -78,20 +77,16 @@ def tag_keys(catalog: Catalog) -> DataFrame:
 
 def resolve_keys(rows: DataFrame, catalog: Catalog) -> DataFrame:
     """Add `brand_key`, `city_key`, `top_category_key` and `category_key`; null where not found."""
-    forms = {
-        "brand_form": _forms("brand_id"),
-        "city_form": _forms("city", "region", "country_code"),
-        "root_form": _forms("top_category"),
-        "category_form": _category_form(),
-    }
-    return (
-        rows.withColumns(forms)
-        .join(brand_keys(catalog.brands), "brand_form", "left")
-        .join(root_keys(catalog.categories), "root_form", "left")
-        .join(category_keys(catalog.categories), "category_form", "left")
-        .join(city_keys(catalog.cities), "city_form", "left")
-        .drop(*forms)
-    )
+    lookups = [
+        (_forms("brand_id"), brand_keys(catalog.brands)),
+        (_forms("top_category"), root_keys(catalog.categories)),
+        (_category_form(), category_keys(catalog.categories)),
+        (_forms("city", "region", "country_code"), city_keys(catalog.cities)),
+    ]
+    for natural_key, keys in lookups:
+        form = keys.columns[0]
+        rows = rows.join(broadcast_if_small(keys), natural_key == F.col(form), "left").drop(form)
+    return rows
 
 
 def delivered_tags(rows: DataFrame) -> DataFrame:
@@ -108,14 +103,17 @@ def skipped_tags(rows: DataFrame) -> DataFrame:
     return rows.where("category_tags IS NOT NULL AND top_category IS NULL")
 
 
-def renamed_brands(rows: DataFrame, brands: DataFrame) -> DataFrame:
-    """The rows that give a brand another name than the catalog, which is added as `stored_name`."""
-    names = brands.select(match_form("brand_id").alias("brand_form"), F.col("name").alias("stored_name"))
-    return (
-        rows.withColumn("brand_form", match_form("brand_id"))
-        .join(names, "brand_form")
-        .where(match_form("brand") != match_form("stored_name"))
+def notices(accepted: DataFrame, brands: DataFrame) -> DataFrame:
+    """What the catalog doesn't take from accepted rows: other names for a brand, and skipped tags."""
+    names = brands.select(match_form("brand_id").alias("brand_form"), "name")
+    renamed = (
+        accepted.withColumn("brand_form", match_form("brand_id"))
+        .join(broadcast_if_small(names), "brand_form")
+        .where(match_form("brand") != match_form("name"))
+        .selectExpr("batch_no", "'renamed_brand' AS notice", "brand_id AS subject", "brand AS detail")
     )
+    skipped = skipped_tags(accepted).selectExpr("batch_no", "'skipped_tags'", "id", "category_tags")
+    return renamed.union(skipped).groupBy(renamed.columns).agg(F.expr("count(*) AS n_rows"))
 
 
 def _unseen(mentions: DataFrame, known: DataFrame, base: int, *spelling: str) -> DataFrame:

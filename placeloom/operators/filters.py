@@ -9,7 +9,6 @@ from placeloom.functions import geodesy, planar
 from placeloom.functions.binding import once
 from placeloom.functions.text import match_form
 from placeloom.operators.shape_join import outlined, with_box
-from placeloom.operators.views import category_paths, city_names
 
 
 def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
@@ -24,12 +23,7 @@ def matching_cities(
     cities: DataFrame, country: str | None = None, region: str | None = None, city: str | None = None
 ) -> DataFrame:
     """The cities that match whichever of country, region and city are given."""
-    return matching(city_names(cities), country_code=country, region=region, city=city)
-
-
-def matching_categories(categories: DataFrame, name: str | None = None) -> DataFrame:
-    """The top category of that name together with its children; without a name, all categories."""
-    return matching(category_paths(categories), top_category=name)
+    return matching(cities, country_code=country, region=region, name=city)
 
 
 def within_radius(places: DataFrame, latitude: float, longitude: float, radius_m: float) -> DataFrame:

@@ -22,7 +22,7 @@ BLOCK_SETTING = "spark.placeloom.blockPairs"
 
 _BROADCAST_BYTES = 64 * 2**20
 _PARQUET_SHRINKS_BY = 16
-_DIMENSION_FILES = 200
+_SMALL_TABLE_FILES = 200
 _KEY_BYTES = 64
 _BLOCK_PAIRS = 50_000
 _SALTED_KEYS = 100_000
@@ -39,23 +39,38 @@ def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
-def dimension(table: DataFrame) -> DataFrame:
+def _is_small(table: DataFrame) -> bool:
+    n_bytes = stored_bytes(table, most_files=_SMALL_TABLE_FILES) * _PARQUET_SHRINKS_BY
+    return fits_broadcast(table.sparkSession, n_bytes)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if its files are small; it must not multiply their rows.
 
     Spark takes a table that comes out of a join for as large as the product of its inputs, and
     would then rather shuffle or broadcast the places than their few categories.
     """
-    n_bytes = stored_bytes(table, most_files=_DIMENSION_FILES) * _PARQUET_SHRINKS_BY
-    return F.broadcast(table) if fits_broadcast(table.sparkSession, n_bytes) else table
+    return F.broadcast(table) if _is_small(table) else table
+
+
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """A large table cut down to the keys in `wanted`, if those are few enough to broadcast.
+
+    A left join can't broadcast its left side. With this on its right, a small delivery or answer
+    scans the catalog without shuffling it. Unwanted rows may remain.
+    """
+    if _is_small(table) or not _is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
 
 
-def look_up(rows: DataFrame, summary: DataFrame, on: str | list[str], how="inner") -> DataFrame:
-    """Join rows to a summary that has one row per key.
+def look_up(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a summary that has one row per key, or a bounded number.
 
     The summary is written first. Adaptive execution doesn't split a hot key while the other side
     of the join is still being aggregated in the same stage.
     """
-    return rows.join(dimension(materialise(summary)), on, how)
+    return rows.join(broadcast_if_small(materialise(summary)), on, how)
 
 
 def absent_from(rows: DataFrame, known: DataFrame, on: str | list[str]) -> DataFrame:

@@ -6,18 +6,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.text import match_form, match_forms
+from placeloom.operators.joins import narrowed
 
 
 def with_parent_id(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Add `parent_id`, the id of the place that `parent_key` names; null if it names none."""
-    parents = places.selectExpr("place_key AS parent_key", "id AS parent_id")
-    return rows.join(parents, "parent_key", "left")
+    """Add `parent_id`, the id of the place that `parent_key` names; null if it names none.
+
+    Most places have no parent. They join under their own key, so that null isn't a hot key.
+    """
+    parents = places.selectExpr("place_key AS _parent", "id AS parent_id")
+    is_parent = F.expr("coalesce(parent_key, place_key) = _parent AND parent_key IS NOT NULL")
+    return rows.join(parents, is_parent, "left").drop("_parent")
+
+
+def parents_of(few: DataFrame, places: DataFrame) -> DataFrame:
+    """Those `places` that `with_parent_id` needs for a written table, and maybe more."""
+    return narrowed(places, few.selectExpr("parent_key AS place_key"))
 
 
 def with_parent_key(rows: DataFrame, register: DataFrame) -> DataFrame:
-    """Add `parent_key`, looking `parent_id` up in an `arrivals.place_register`."""
-    parents = register.selectExpr("id_form AS parent_form", "place_key AS parent_key")
-    return rows.withColumn("parent_form", match_form("parent_id")).join(parents, "parent_form", "left")
+    """The reverse of `with_parent_id` for delivered rows, through an `arrivals.place_register`."""
+    parents = register.selectExpr("id_form AS _parent", "place_key AS parent_key")
+    is_parent = F.coalesce(match_form("parent_id"), "id_form") == F.col("_parent")
+    return rows.join(parents, is_parent & F.isnotnull("parent_id"), "left").drop("_parent")
 
 
 def link_changes(accepted: DataFrame, register: DataFrame) -> DataFrame:

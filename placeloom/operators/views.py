@@ -15,7 +15,7 @@ from placeloom.functions.json_text import (
     text_members,
 )
 from placeloom.operators.geometry_columns import with_shape
-from placeloom.operators.joins import dimension
+from placeloom.operators.joins import broadcast_if_small
 from placeloom.operators.links import with_parent_id
 from placeloom.sources.tables import spread
 
@@ -39,7 +39,7 @@ RESULT_COLUMNS = [
 def category_paths(categories: DataFrame) -> DataFrame:
     """`top_category`, its key and `sub_category` for each root, and each child whose parent exists."""
     parents = categories.selectExpr("category_key AS parent_key", "name AS parent_name")
-    return dimension(
+    return (
         categories.join(parents, "parent_key", "left")
         .where("parent_key IS NULL OR parent_name IS NOT NULL")
         .selectExpr(
@@ -51,33 +51,32 @@ def category_paths(categories: DataFrame) -> DataFrame:
     )
 
 
-def city_names(cities: DataFrame) -> DataFrame:
-    return dimension(cities.withColumnRenamed("name", "city"))
+def with_category(rows: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
+    """Add the columns of `category_paths` for `category_key`."""
+    return rows.join(broadcast_if_small(category_paths(categories)), "category_key", how)
 
 
-def brand_names(brands: DataFrame) -> DataFrame:
-    return dimension(brands.withColumnRenamed("name", "brand"))
+def with_city(rows: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `city`, `region` and `country_code` for `city_key`."""
+    return rows.join(broadcast_if_small(cities.withColumnRenamed("name", "city")), "city_key", how)
 
 
-def categorised(places: DataFrame, categories: DataFrame) -> DataFrame:
-    """The places that have a top category, with the columns of `category_paths`."""
-    return places.join(category_paths(categories), "category_key")
+def with_brand(rows: DataFrame, brands: DataFrame, how: str = "inner") -> DataFrame:
+    """Add `brand_id` and `brand` for `brand_key`."""
+    return rows.join(broadcast_if_small(brands.withColumnRenamed("name", "brand")), "brand_key", how)
 
 
 def searchable_places(catalog: Catalog) -> DataFrame:
     """The places that a search can find, which takes a city and a top category, with their names."""
-    places = categorised(spread(catalog.places), catalog.categories)
-    return places.join(city_names(catalog.cities), "city_key")
+    return with_city(with_category(spread(catalog.places), catalog.categories), catalog.cities)
 
 
 def described_places(catalog: Catalog) -> DataFrame:
     """All places with parent id, brand, categories and city spelled out; null where a link fails."""
-    return (
-        with_parent_id(catalog.places, catalog.places)
-        .join(brand_names(catalog.brands), "brand_key", "left")
-        .join(category_paths(catalog.categories), "category_key", "left")
-        .join(city_names(catalog.cities), "city_key", "left")
-    )
+    places = with_parent_id(catalog.places, catalog.places)
+    places = with_brand(places, catalog.brands, "left")
+    places = with_category(places, catalog.categories, "left")
+    return with_city(places, catalog.cities, "left")
 
 
 def catalog_listing(catalog: Catalog) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions import geodesy
-from placeloom.functions.text import match_form
+from placeloom.functions.text import digest, match_form
 from placeloom.operators.circle_join import circle_join
 from placeloom.operators.joins import balanced_join, explode_keys, measure
 from placeloom.operators.links import with_parent_id
@@ -50,11 +50,10 @@ def prepare_requests(log: DataFrame, catalog: Catalog, *columns: str) -> DataFra
     """
     parsed = parse_requests(distinct_requests(log, *columns))
     effective = apply_defaults(parsed, search_defaults(catalog.search_settings))
-    question = f"to_json(struct(status, {', '.join(CRITERIA)}))"
     return materialise(
         with_status(effective, catalog.cities, catalog.categories)
         .withColumns({criterion: match_form(criterion) for criterion in _COMPARED})
-        .withColumn("search_id", F.expr(f"unhex(sha2({question}, 224))"))
+        .withColumn("search_id", digest("status", *CRITERIA))
     )
 
 
@@ -66,13 +65,20 @@ def distinct_searches(prepared: DataFrame) -> DataFrame:
 def search_all(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     """One row per request and place that it finds; and the invalid requests, set aside."""
     prepared = prepare_requests(log, catalog)
-    shown = ["id", "parent_id", "city", "top_category", "sub_category", "location_name"]
-    places = with_parent_id(searchable_places(catalog), catalog.places)
-    found = match_places(prepared.where("status = 'ok'"), ["request_id"], places, shown)
-    invalid = distinct_requests(log).join(
-        prepared.where("status = 'invalid_request'"), "request_id", "left_semi"
+    shown = ["city", "top_category", "sub_category", "location_name"]
+    matches = match_places(
+        prepared.where("status = 'ok'"),
+        ["request_id"],
+        searchable_places(catalog),
+        ["place_key", "id", "parent_key", *shown],
     )
-    return found.withColumnsRenamed({"city": "city_name", "top_category": "category"}), invalid
+    found = (
+        with_parent_id(matches, catalog.places)
+        .select("request_id", "id", "parent_id", *shown)
+        .withColumnsRenamed({"city": "city_name", "top_category": "category"})
+    )
+    invalid = log.join(prepared.where("status = 'invalid_request'"), "request_id", "left_semi")
+    return found, distinct_requests(invalid)
 
 
 def match_places(

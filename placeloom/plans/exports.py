@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions.geojson import point_geojson, shape_geojson
-from placeloom.functions.grids import curve_order, degree_cell, map_tile
+from placeloom.functions.grids import degree_cell, map_tile
 from placeloom.functions.json_text import json_object, nested_members, text_members
 from placeloom.functions.text import is_filled
 from placeloom.functions.wkt import has_positions
@@ -20,7 +20,7 @@ from placeloom.operators.views import (
     searchable_places,
 )
 from placeloom.sources.csv_files import write_delivery
-from placeloom.sources.tables import spread, write_table
+from placeloom.sources.tables import by_location, spread, write_table
 from placeloom.sources.workspace import materialise
 
 _TILE = ["tile_x", "tile_y"]
@@ -99,11 +99,5 @@ def export_map_tiles(catalog: Catalog, folder: str, zoom: int = 12) -> DataFrame
 
 
 def export_by_location(places: DataFrame, folder: str, cells_per_degree: int = 100) -> DataFrame:
-    """Write places with their grid cell along a space-filling curve, and return them as read back.
-
-    Each file and row group then covers a compact patch of ground, so a filter on cells or on
-    coordinates, such as that of `filters.within_radius`, skips the distant ones unread. The key
-    breaks ties, which lets a crowded spot run over several files.
-    """
-    celled = places.withColumns({**degree_cell(cells_per_degree), "curve": curve_order()})
-    return write_table(celled.orderBy("curve", "place_key").drop("curve"), folder)
+    """Write places `by_location`, each with its grid cell, and return them as read back."""
+    return write_table(by_location(places.withColumns(degree_cell(cells_per_degree))), folder)

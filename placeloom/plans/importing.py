@@ -8,14 +8,16 @@ batch that causes it, and the batches are then committed one by one, in order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.operators import arrivals, dimensions, links
+from placeloom.operators.joins import broadcast_if_small
 from placeloom.operators.keys import key_bases, with_new_keys
 from placeloom.operators.settings import missing_settings
 from placeloom.operators.validation import accepted_rows, with_verdicts
@@ -62,13 +64,12 @@ def append_places(rows: DataFrame, store: CatalogStore) -> DataFrame:
 
 @dataclass(frozen=True)
 class Staged:
-    """What a step of an import hands to the next."""
+    """The waiting rows with their verdicts, the keys of their places, and the grown dimensions."""
 
     checked: DataFrame
     accepted: DataFrame
-    catalog: Catalog
     register: DataFrame
-    tag_base: int
+    catalog: Catalog
 
 
 @dataclass
@@ -90,7 +91,7 @@ class ImportRun:
         return rows.where(~F.col("batch_no").isin(finished)) if finished else rows
 
     def stage_dimensions(self, rows: DataFrame) -> Staged:
-        """Validate the waiting batches; write their quarantine, brands, cities and categories."""
+        """Validate the waiting batches; write their quarantine and their new dimension rows."""
         spark, stored = self.store.spark, self.store.catalog()
         checked, bases, _ = concurrently(
             spark,
@@ -99,44 +100,37 @@ class ImportRun:
             lambda: add_missing_settings(self.store),
         )
         accepted = arrivals.with_id_form(checked.where("verdict = 'accepted'"))
+        set_aside = checked.where("verdict != 'accepted'").hint("rebalance")
+
+        def stage_new(table: str, find_new: Callable, catalog: Catalog = stored) -> DataFrame:
+            return self._stage(table, find_new(accepted, catalog, bases[table]), "first_batch")
 
-        def extend(table: str, find_new) -> DataFrame:
-            return self._stage(table, find_new(accepted, stored, bases[table]), "first_batch")
+        def stage_categories_and_tags() -> Catalog:
+            catalog = stored.extended(categories=stage_new("categories", dimensions.new_categories))
+            return catalog.extended(tag_names=stage_new("tag_names", dimensions.new_tags, catalog))
 
-        brands, cities, categories, register, _ = concurrently(
+        catalog, brands, cities, register, _ = concurrently(
             spark,
-            lambda: extend("brands", dimensions.new_brands),
-            lambda: extend("cities", dimensions.new_cities),
-            lambda: extend("categories", dimensions.new_categories),
+            stage_categories_and_tags,
+            lambda: stage_new("brands", dimensions.new_brands),
+            lambda: stage_new("cities", dimensions.new_cities),
             lambda: materialise(arrivals.place_register(accepted, stored.places, bases["places"])),
-            lambda: self._stage("quarantine", checked.where("verdict != 'accepted'").hint("rebalance")),
+            lambda: self._stage("quarantine", set_aside),
         )
-        catalog = stored.extended(brands=brands, cities=cities, categories=categories)
-        return Staged(checked, accepted, catalog, register, bases["tag_names"])
+        return Staged(checked, accepted, register, catalog.extended(brands=brands, cities=cities))
 
     def stage_places(self, staged: Staged) -> None:
-        """Write places, placeholders, link changes, tags, place-tag pairs and notices."""
+        """Write places, placeholders, place-tag pairs, link changes and notices."""
         changes = links.link_changes(staged.accepted, staged.register)
         base_version = F.lit(self.store.version).cast("bigint")
         concurrently(
             self.store.spark,
-            lambda: self._stage_tags(staged),
             lambda: self._stage("places", _new_places(staged)),
+            lambda: self._stage("place_tags", _new_place_tags(staged), "first_batch"),
             lambda: self._stage("link_changes", changes.withColumn("base_version", base_version)),
-            lambda: self._stage("notices", _notices(staged)),
+            lambda: self._stage("notices", dimensions.notices(staged.accepted, staged.catalog.brands)),
         )
 
-    def _stage_tags(self, staged: Staged) -> None:
-        tags = dimensions.new_tags(staged.accepted, staged.catalog, staged.tag_base)
-        catalog = staged.catalog.extended(tag_names=self._stage("tag_names", tags, "first_batch"))
-        pairs = (
-            arrivals.new_place_tags(staged.accepted, staged.catalog)
-            .join(dimensions.tag_keys(catalog), "tag_form")
-            .join(staged.register, "id_form")
-            .select("place_key", "tag_key", "first_batch")
-        )
-        self._stage("place_tags", pairs, "first_batch")
-
     def stage_ledger(self, staged: Staged) -> None:
         """Write one ledger entry per batch, counted from what was staged."""
         places = self._written["places"]
@@ -199,12 +193,10 @@ def _new_places(staged: Staged) -> DataFrame:
     )
 
 
-def _notices(staged: Staged) -> DataFrame:
-    """What was delivered, but isn't stored although its row was accepted."""
-    renamed = dimensions.renamed_brands(staged.accepted, staged.catalog.brands).selectExpr(
-        "batch_no", "'renamed_brand' AS notice", "brand_id AS subject", "brand AS detail"
-    )
-    skipped = dimensions.skipped_tags(staged.accepted).selectExpr(
-        "batch_no", "'tags_without_category'", "id", "category_tags"
+def _new_place_tags(staged: Staged) -> DataFrame:
+    return (
+        arrivals.new_place_tags(staged.accepted, staged.catalog, staged.register)
+        .join(broadcast_if_small(dimensions.tag_keys(staged.catalog)), "tag_form")
+        .join(staged.register, "id_form")
+        .select("place_key", "tag_key", "first_batch")
     )
-    return renamed.union(skipped).groupBy(renamed.columns).agg(F.expr("count(*) AS n_rows"))

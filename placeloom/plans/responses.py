@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.operators.joins import fan_out
+from placeloom.operators.links import parents_of
 from placeloom.operators.ordering import PART_ROWS, comma_joined, with_parts
 from placeloom.operators.views import result_documents, result_rows, searchable_places
 from placeloom.plans.batch_search import distinct_searches, match_places, prepare_requests
@@ -65,18 +66,36 @@ def whole_responses(statuses: DataFrame, parts: DataFrame) -> DataFrame:
 def _answer_parts(prepared: DataFrame, catalog: Catalog, part_rows: int) -> DataFrame:
     """Each distinct search is run once, and each place that any of them finds is rendered once."""
     places = searchable_places(catalog)
-    matches = materialise(match_places(distinct_searches(prepared), ["search_id"], places, ["id"]))
-    documents = result_documents(result_rows(places.join(matches, "id", "left_semi"), catalog.places))
-    return join_documents(with_parts(matches, ["search_id"], "id", part_rows).join(documents, "id"))
+    searches = distinct_searches(prepared)
+    matches = materialise(match_places(searches, ["search_id"], places, ["id", "parent_key"]))
+    found = places.join(matches.select("id").distinct(), "id", "left_semi")
+    documents = result_documents(result_rows(found, parents_of(matches, catalog.places)))
+    parts = with_parts(matches.drop("parent_key"), ["search_id"], "id", part_rows)
+    return join_documents(parts.join(documents, "id"))
+
+
+def _responses_by_search(prepared: DataFrame, catalog: Catalog) -> DataFrame:
+    searches = prepared.groupBy("search_id", "status").agg(
+        F.expr("min(request_id) AS first_request_id"), F.expr("count(*) AS n_requests")
+    )
+    return whole_responses(searches, _answer_parts(prepared, catalog, PART_ROWS))
+
+
+def _to_each_asker(prepared: DataFrame, answers: DataFrame) -> DataFrame:
+    askers = spread(prepared.select("request_id", "search_id"))
+    return fan_out(askers, answers, "search_id").drop("search_id")
+
+
+def distinct_responses(log: DataFrame, catalog: Catalog) -> DataFrame:
+    """One response per different search in a log, with its first request and number of requests."""
+    return _responses_by_search(prepare_requests(log, catalog), catalog).drop("search_id")
 
 
 def respond_to_all(log: DataFrame, catalog: Catalog) -> DataFrame:
     """One row of `RESPONSE_SCHEMA` per logged request. An invalid request has a null response."""
     prepared = prepare_requests(log, catalog)
-    statuses = prepared.select("search_id", "status").distinct()
-    responses = whole_responses(statuses, _answer_parts(prepared, catalog, PART_ROWS))
-    askers = spread(prepared.select("request_id", "search_id"))
-    return fan_out(askers, responses, "search_id").drop("search_id")
+    responses = _responses_by_search(prepared, catalog).drop("first_request_id", "n_requests")
+    return _to_each_asker(prepared, responses)
 
 
 def paged_responses(log: DataFrame, catalog: Catalog, page_size: int = PART_ROWS) -> DataFrame:
@@ -99,4 +118,4 @@ def paged_responses(log: DataFrame, catalog: Catalog, page_size: int = PART_ROWS
         .withColumn("response", _data_document("documents"))
         .drop("part", "documents")
     )
-    return fan_out(spread(prepared.select("request_id", "search_id")), pages, "search_id").drop("search_id")
+    return _to_each_asker(prepared, pages)

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
+from placeloom.functions.binding import once
 from placeloom.operators import filters
+from placeloom.operators.links import parents_of
 from placeloom.operators.ordering import with_parts
 from placeloom.operators.requests import apply_defaults, parse_requests, with_status
 from placeloom.operators.settings import search_defaults
@@ -33,10 +35,11 @@ class SearchResult:
 
     def response(self) -> DataFrame:
         """One row with `status`, `n_places`, `first_id`, `last_id` and the JSON `response`."""
-        documents = result_documents(self.rows).withColumn("search_id", F.lit(0))
-        status = self.rows.sparkSession.sql(
-            "SELECT explode(array(0)) AS search_id, :status AS status", {"status": self.criteria.status}
+        only_search = once(F.lit(0))
+        status = self.rows.sparkSession.range(1).select(
+            only_search.alias("search_id"), F.lit(self.criteria.status).alias("status")
         )
+        documents = materialise(result_documents(self.rows).withColumn("search_id", only_search))
         parts = join_documents(with_parts(documents, [], "id"))
         return whole_responses(status, parts).drop("search_id")
 
@@ -50,10 +53,6 @@ class SearchResult:
             yield f",{row.document}" if index else row.document
         yield DATA_CLOSING
 
-    def saved(self) -> SearchResult:
-        """This result with its rows computed now, for a caller who wants both rows and response."""
-        return SearchResult(self.criteria, materialise(self.rows))
-
 
 def search(catalog: Catalog, request: str | None) -> SearchResult:
     """Find the places that meet all criteria of a JSON request.
@@ -65,7 +64,8 @@ def search(catalog: Catalog, request: str | None) -> SearchResult:
     body = catalog.places.sparkSession.sql("SELECT string(:body) AS body", {"body": request})
     parsed = apply_defaults(parse_requests(body), search_defaults(catalog.search_settings))
     criteria = with_status(parsed, catalog.cities, catalog.categories).first()
-    return SearchResult(criteria, result_rows(_meeting(criteria, catalog), catalog.places))
+    found = materialise(_meeting(criteria, catalog))
+    return SearchResult(criteria, result_rows(found, parents_of(found, catalog.places)))
 
 
 def _meeting(criteria: Row, catalog: Catalog) -> DataFrame:

@@ -11,12 +11,19 @@ from typing import Any
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Lookups of one row per key (a place's city, brand or parent) leave hot keys to adaptive
-# execution, which splits an oversized partition even where that costs another shuffle.
 RECOMMENDED_SETTINGS = {
+    # Lookups of one row per key (a place's city, brand or parent) leave hot keys to adaptive
+    # execution, which should split an oversized partition even where that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The request streams remember every id, which is more than a heap should hold.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One import generates more code than the default cache keeps for the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

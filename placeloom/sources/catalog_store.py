@@ -12,7 +12,7 @@ from placeloom.catalog import Catalog
 from placeloom.schemas import CATALOG_SCHEMAS, DELIVERY_SCHEMA
 from placeloom.session import concurrently
 from placeloom.sources.table_store import TableStore
-from placeloom.sources.tables import table_path
+from placeloom.sources.tables import by_location, table_path
 
 LEDGER_COUNTS = [
     "n_rows",
@@ -40,9 +40,9 @@ _SCHEMAS = {
 class CatalogStore(TableStore):
     """The seven catalog tables, plus `quarantine`, `notices`, `ledger` and `link_changes`.
 
-    A new location is an empty catalog. The parent link is the only stored value that an import
-    changes; such changes are appended to `link_changes` and applied on reading, so that a delivery
-    costs writes in proportion to its own size. `compact` folds them into the places.
+    The parent link is the only stored value that an import changes. Such changes are appended to
+    `link_changes` and applied on reading, so that a delivery costs writes in proportion to its own
+    size. `compact` folds them into the places.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -65,6 +65,12 @@ class CatalogStore(TableStore):
         )
         return replace(stored, places=places)
 
+    def start_empty(self) -> CatalogStore:
+        """Let a new store begin with typed tables that have no rows."""
+        if not self.version:
+            self.commit(replace=dict.fromkeys(CATALOG_SCHEMAS))
+        return self
+
     def start_from(self, folder: str) -> CatalogStore:
         """Let a new store begin with the catalog tables in `folder`, which are read where they lie."""
         if not self.version:
@@ -79,5 +85,6 @@ class CatalogStore(TableStore):
         self.commit(replace={**folders, "link_changes": None})
 
     def compact(self) -> None:
-        """Rewrite the catalog as one folder per table, with all link changes applied."""
-        self.save(self.catalog())
+        """Rewrite each table as one folder; the places by location, with link changes applied."""
+        catalog = self.catalog()
+        self.save(replace(catalog, places=by_location(catalog.places)))

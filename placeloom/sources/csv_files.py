@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from placeloom.functions.binding import once
 from placeloom.functions.text import DECIMAL, is_filled
@@ -23,7 +24,6 @@ _DIALECT = {
 # whole before it is split. With quoting off and Unicode non-characters as the separator, the
 # reader returns whole lines, and still skips each file's header and splits large files.
 _WHOLE_LINES = {"header": "true", "sep": "\uffff\ufffe", "quote": "", "lineSep": "\n"}
-_LINE_SCHEMA = "line string, batch_no int"
 
 _FIELDS = {
     "string": r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)',
@@ -53,20 +53,27 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _whole_lines(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], *folder_columns: str
+) -> DataFrame:
+    """The one column is named after the header, so that Spark warns of a file with another."""
+    schema = ", ".join([f"`{HEADER}` string", *folder_columns])
+    return reader.schema(schema).options(**_WHOLE_LINES).csv(paths).withColumnRenamed(HEADER, "line")
+
+
 def read_delivery(spark: SparkSession, paths: str | list[str], batch_no: int) -> DataFrame:
     """Read CSV files that together form one delivery; see `parse_lines`."""
-    lines = spark.read.schema("line string").options(**_WHOLE_LINES).csv(paths)
-    return parse_lines(lines.withColumn("batch_no", F.lit(batch_no)))
+    return parse_lines(_whole_lines(spark.read, paths).withColumn("batch_no", F.lit(batch_no)))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Read a folder that has one `batch_no=<n>` folder of CSV files per delivery."""
-    return parse_lines(spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(folder))
+    return parse_lines(_whole_lines(spark.read, folder, "batch_no int"))
 
 
 def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """`read_deliveries` as a stream."""
-    return parse_lines(spark.readStream.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(folder))
+    return parse_lines(_whole_lines(spark.readStream, folder, "batch_no int"))
 
 
 def write_delivery(rows: DataFrame, folder: str) -> DataFrame:

@@ -45,6 +45,8 @@ class TableStore:
 
     def read(self, table: str) -> DataFrame:
         """The committed rows of a table; it is empty until something is committed to it."""
+        if not self.folders(table):
+            return self.spark.createDataFrame([], self.schemas[table]).limit(0)
         return self.spark.read.schema(self.schemas[table]).parquet(*self.folders(table))
 
     def new_folder(self, table: str) -> str:
@@ -76,6 +78,6 @@ class TableStore:
         if completes:
             source, number = completes
             completed[source] = [*completed.get(source, []), number]
-        state = {"completed": completed, "folders": folders}
+        state = {"schemas": dict(self.schemas), "completed": completed, "folders": folders}
         self.files.publish_text(self._commit_path(self.version + 1), json.dumps(state, indent=1))
         self.version, self._state = self.version + 1, state

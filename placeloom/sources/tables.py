@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeloom.functions.grids import curve_order
 from placeloom.schemas import TABLE_SCHEMAS
 from placeloom.sources.files import Files
 
@@ -33,6 +34,15 @@ def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return written.select(rows.columns) if partition_by else written
 
 
+def by_location(places: DataFrame) -> DataFrame:
+    """The places in the order in which to write them: along a space-filling curve.
+
+    Each file and row group then covers a compact patch of ground, so a filter on coordinates skips
+    the distant ones unread. The key breaks ties, which lets a crowded spot run over several files.
+    """
+    return places.withColumn("_curve", curve_order()).orderBy("_curve", "place_key").drop("_curve")
+
+
 def stored_bytes(rows: DataFrame, most_files: int) -> float:
     """The size of the files that the rows come from; infinite if there are none or too many."""
     paths = rows.inputFiles()

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from placeloom.functions.text import match_form
 from placeloom.operators.arrivals import with_id_form
-from placeloom.operators.joins import absent_from
+from placeloom.operators.joins import absent_from, narrowed
 from placeloom.operators.shape_join import shape_join
 from placeloom.operators.validation import row_checks, with_reasons
 from placeloom.plans.importing import import_deliveries
@@ -72,10 +72,12 @@ class AreaAlerts(StreamedTable):
             .groupBy("id_form", F.expr("polygon_wkt AS footprint"))
             .agg(F.expr("min(batch_no) AS batch_no"))
         )
-        unstored = materialise(absent_from(footprints, with_id_form(self.places), "id_form"))
+        ids = with_id_form(rows).select("id_form")
+        stored = narrowed(with_id_form(self.places), ids)
+        unstored = materialise(absent_from(footprints, stored, "id_form"))
         hits = (
             shape_join(spread(self.areas), spread(unstored))
             .groupBy("area_id", F.expr("id_form AS id"))
             .agg(F.expr("min(batch_no) AS first_batch"))
         )
-        return absent_from(hits, self.read(), ["area_id", "id"])
+        return absent_from(hits, narrowed(self.read(), ids.toDF("id")), ["area_id", "id"])

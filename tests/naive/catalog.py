@@ -10,7 +10,7 @@ from types import SimpleNamespace as Row
 from placeloom.schemas import DELIVERY_COLUMNS, DELIVERY_REQUIRED, DELIVERY_WIDTHS
 from tests.naive import shapes
 from tests.naive.earth import wrapped
-from tests.naive.text import blank, form, forms, nulls_first, number
+from tests.naive.text import blank, form, nulls_first, number
 from tests.support import grouped
 
 

@@ -30,6 +30,7 @@ STATED_IN_SQL = {
     import_steps.tag_dimension: import_steps_sql.NEW_TAGS,
     import_steps.resolve_keys: import_steps_sql.RESOLVED_KEYS,
     import_steps.poi_tag_bridge: import_steps_sql.NEW_PLACE_TAGS,
+    import_steps.import_notices: import_steps_sql.PASSED_OVER_VALUES,
     import_steps.poi_append: import_steps_sql.NEW_PLACES,
     import_steps.orphan_parents: import_steps_sql.ORPHAN_PARENTS,
     import_steps.placeholder_parents: import_steps_sql.PLACEHOLDERS,

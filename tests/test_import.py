@@ -128,7 +128,7 @@ def test_later_batches_add_links_and_tags_but_change_no_attribute(spark, tmp_pat
     assert (places["f"].brand, places["f"].n_tags) == ("Acme", 0)
     assert (places["g"].top_category, places["g"].sub_category) == ("Tires", None)
     assert_same_rows(
-        store.read("notices"), [(2, "renamed_brand", "b1", "Other", 1), (2, "tags_without_category", "f", "Stray", 1)]
+        store.read("notices"), [(2, "renamed_brand", "b1", "Other", 1), (2, "skipped_tags", "f", "Stray", 1)]
     )
     assert tuples(store.read("quarantine").select("id", "verdict", "reasons")) == [("h", "rejected", "bad_point")]
 

@@ -6,7 +6,6 @@ import pytest
 
 from placeloom.analytics.deliveries import estimated_distincts
 from placeloom.jobs import reports
-from placeloom.sources.tables import read_table
 from tests.naive import search
 from tests.naive.catalog import NaiveCatalog
 from tests.naive.text import form, forms, weekly_intervals

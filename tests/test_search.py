@@ -83,6 +83,16 @@ def test_responses(spark, data):
         check_response(response, request.status, request.found)
 
 
+def test_equal_searches_share_one_response(spark, awkward):
+    requests = {request.request_id: request for request in naive.answers(awkward)}
+    responses = records(searches.response_envelope(spark, awkward.folder))
+    assert sum(response.n_requests for response in responses) == len(requests)
+    assert len(responses) < len({request.body for request in requests.values()})
+    for response in responses:
+        request = requests[response.first_request_id]
+        check_response(response, request.status, request.found)
+
+
 def test_pages_are_bounded_and_add_up_to_the_answer(spark, awkward):
     pages = grouped(records(searches.response_pages(spark, awkward.folder, page_size=7)), lambda p: p.request_id)
     for request in naive.answers(awkward):
