@@ -1,4 +1,4 @@
-"""What lies around users' sites. `centres` has `centre_id`, `latitude`, `longitude` and `radius_m`."""
+"""What lies around users' sites, the `centres`: each has an id, a point and a `radius_m`."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ _CIRCLE = ["centre_latitude", "centre_longitude", "radius_m"]
 
 
 def places_around(centres: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
-    """`centre_id`, the given columns and `distance_m` of every place within each centre's radius."""
+    """`centre_id`, the given columns and `distance_m` of all places within each centre's radius."""
     pairs = circle_join(site_circles(centres), places.select(*columns, *_SPOT))
     return pairs.select("centre_id", *columns, "distance_m")
 
@@ -34,7 +34,9 @@ def places_around(centres: DataFrame, places: DataFrame, *columns: str) -> DataF
 def tagged_places(catalog: Catalog, top_category: str, tags: Sequence[str]) -> DataFrame:
     """The places that carry all of the given tags of one top category."""
     wanted = F.array_distinct(F.transform(F.lit(list(tags)), match_form))
-    keys = matching(named_tags(catalog), root=top_category).where(F.array_contains(wanted, match_form("name")))
+    keys = matching(named_tags(catalog), root=top_category).where(
+        F.array_contains(wanted, match_form("name"))
+    )
     carriers = (
         catalog.place_tags.join(broadcast_if_small(keys), "tag_key")
         .groupBy("place_key")
@@ -45,7 +47,7 @@ def tagged_places(catalog: Catalog, top_category: str, tags: Sequence[str]) -> D
 
 
 def nearest_to_centres(centres: DataFrame, places: DataFrame, k: int = 5) -> DataFrame:
-    """The `k` nearest named places to each centre with a usable point, however far away they are."""
+    """The `k` nearest named places to each centre with a usable point, at any distance."""
     named = places.where(is_filled("location_name")).select("id", *_SPOT)
     tree = PointTree(first_per_group(named, _SPOT, ["id"], k), key="id")
     return tree.nearest(centres.where(is_usable_point()), "centre_id", k).select(
@@ -78,7 +80,9 @@ def category_mix(centres: DataFrame, catalog: Catalog) -> DataFrame:
     """
     circles = site_circles(centres)
     outlets = materialise(
-        with_category(catalog.places, catalog.categories).groupBy(*_SPOT, "top_category", "brand_key").count()
+        with_category(catalog.places, catalog.categories)
+        .groupBy(*_SPOT, "top_category", "brand_key")
+        .count()
     )
     mix = (
         circle_join(_distinct_circles(circles), spread(outlets))
@@ -88,7 +92,9 @@ def category_mix(centres: DataFrame, catalog: Catalog) -> DataFrame:
             F.expr("count(DISTINCT brand_key) AS n_brands"),
             F.expr("min(distance_m) AS nearest_m"),
         )
-        .withColumn("share", F.expr(f"n_places / sum(n_places) OVER (PARTITION BY {', '.join(_CIRCLE)})"))
+        .withColumn(
+            "share", F.expr(f"n_places / sum(n_places) OVER (PARTITION BY {', '.join(_CIRCLE)})")
+        )
     )
     return look_up(circles, mix, _CIRCLE).select(
         "centre_id", "top_category", "n_places", "n_brands", "share", "nearest_m"
@@ -101,14 +107,21 @@ def greedy_sites(centres: DataFrame, places: DataFrame, n_sites: int = 10) -> Da
     Centres are paired with points once. Each choice is then one aggregation over those pairs, less
     the points of the choices before it, and brings back a single row.
     """
-    spots = materialise(places.groupBy(_SPOT).agg(F.expr("min(place_key) AS spot"), F.expr("count(*) AS n")))
+    spots = materialise(
+        places.groupBy(_SPOT).agg(F.expr("min(place_key) AS spot"), F.expr("count(*) AS n"))
+    )
     reach = materialise(
-        circle_join(_distinct_circles(site_circles(centres)), spread(spots)).select("centre_id", "spot", "n")
+        circle_join(_distinct_circles(site_circles(centres)), spread(spots))
+        .select("centre_id", "spot", "n")
     )
     picks: list[dict[str, int]] = []
     while len(picks) < n_sites:
         chosen = [pick["centre_id"] for pick in picks]
-        taken = reach.where(F.col("centre_id").isin(chosen)).selectExpr("spot", "true AS is_taken").distinct()
+        taken = (
+            reach.where(F.col("centre_id").isin(chosen))
+            .selectExpr("spot", "true AS is_taken")
+            .distinct()
+        )
         best = (
             reach.join(taken, "spot", "left")
             .groupBy("centre_id")

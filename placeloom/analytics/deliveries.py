@@ -14,15 +14,30 @@ from placeloom.plans.refresh import newest_rows
 from placeloom.schemas import DELIVERY_TYPES, DELIVERY_WIDTHS
 from placeloom.sources.tables import spread
 
-_DRIFTING = ["location_name", "postal_code", "operation_hours", "brand_id", "top_category", "sub_category"]
-_VERSIONED = ["location_name", "brand_id", "top_category", "sub_category", "parent_id", "operation_hours"]
+_DRIFTING = [
+    "location_name",
+    "postal_code",
+    "operation_hours",
+    "brand_id",
+    "top_category",
+    "sub_category",
+]
+_VERSIONED = [
+    "location_name",
+    "brand_id",
+    "top_category",
+    "sub_category",
+    "parent_id",
+    "operation_hours",
+]
 _SKETCH_LOG_SIZE = 14
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
     """Nulls, blanks, exact distinct counts and lengths of each text column in each batch."""
     cells = ", ".join(
-        f"struct('{name}' AS column_name, int({DELIVERY_WIDTHS.get(name, 'NULL')}) AS width, {name} AS value)"
+        f"struct('{name}' AS column_name, {name} AS value,"
+        f" int({DELIVERY_WIDTHS.get(name, 'NULL')}) AS width)"
         for name, kind in DELIVERY_TYPES.items()
         if kind == "string"
     )
@@ -73,7 +88,11 @@ def key_conflicts(rows: DataFrame, catalog: Catalog) -> DataFrame:
     return (
         delivered.groupBy(*group, "variant")
         .count()
-        .join(stored.selectExpr("entity", "natural_key", "variant AS stored"), ["entity", "natural_key"], "left")
+        .join(
+            stored.selectExpr("entity", "natural_key", "variant AS stored"),
+            ["entity", "natural_key"],
+            "left",
+        )
         .groupBy(group)
         .agg(
             F.expr("sum(count) + int(any(stored IS NOT NULL)) AS n_rows"),
@@ -92,7 +111,8 @@ def drift(rows: DataFrame, catalog: Catalog) -> DataFrame:
         .selectExpr("id_form", "batch_no", f"struct({', '.join(_DRIFTING)}) AS new")
     )
     compared = ", ".join(
-        f"struct('{name}' AS attribute, batch_no, {name} AS stored_value, new.{name} AS delivered_value)"
+        f"struct('{name}' AS attribute, batch_no,"
+        f" {name} AS stored_value, new.{name} AS delivered_value)"
         for name in _DRIFTING
     )
     redelivered = with_id_form(catalog.places).join(delivered, "id_form")
@@ -134,7 +154,10 @@ def estimated_distincts(rows: DataFrame) -> DataFrame:
         rows.groupBy("batch_no")
         .agg(
             F.expr("count(*) AS n_rows"),
-            *(F.theta_sketch_agg(value, _SKETCH_LOG_SIZE).alias(name) for name, value in values.items()),
+            *(
+                F.theta_sketch_agg(value, _SKETCH_LOG_SIZE).alias(name)
+                for name, value in values.items()
+            ),
         )
         .selectExpr(
             "batch_no",

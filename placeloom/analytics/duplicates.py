@@ -40,11 +40,18 @@ def duplicate_sets(places: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     suspects = look_up(suspects, nodes, ["name", "cube"])
     spot = ["latitude", "longitude"]
     tree = PointTree(
-        suspects.selectExpr("place_key", "id", "a AS b", "xxhash64(name) AS scope", *spot).distinct(),
+        suspects.selectExpr("place_key", "id", "a AS b", "xxhash64(name) AS scope", *spot)
+        .distinct(),
         key="place_key",
     )
     probes = suspects.selectExpr("a", "xxhash64(other_name) AS scope", *spot).distinct()
-    components = connected_components(tree.counts_within(probes, ["a"], likeness.radius_m, by=["b"]))
+    components = connected_components(
+        tree.counts_within(probes, ["a"], likeness.radius_m, by=["b"])
+    )
     members = look_up(tree.points.selectExpr("id", "b AS node"), components, "node")
-    groups = members.groupBy("component").agg(F.expr("min(id) AS survivor_id"), F.expr("count(*) AS group_size"))
-    return look_up(members, groups.where("group_size > 1"), "component").select("id", "survivor_id", "group_size")
+    groups = members.groupBy("component").agg(
+        F.expr("min(id) AS survivor_id"), F.expr("count(*) AS group_size")
+    )
+    return look_up(members, groups.where("group_size > 1"), "component").select(
+        "id", "survivor_id", "group_size"
+    )

@@ -38,12 +38,14 @@ def size_quantiles(catalog: Catalog) -> DataFrame:
         .withColumn("area", area_m2("shape"))
         .groupBy("top_category")
         .agg(F.expr("count(*) AS n_places"), F.expr(quantiles))
-        .selectExpr("top_category", "n_places", "q[0] AS p50_m2", "q[1] AS p90_m2", "q[2] AS p99_m2")
+        .selectExpr(
+            "top_category", "n_places", "q[0] AS p50_m2", "q[1] AS p90_m2", "q[2] AS p99_m2"
+        )
     )
 
 
 def audited_footprints(places: DataFrame) -> DataFrame:
-    """Whether each non-empty footprint holds its place's point or crosses itself, and who shares it."""
+    """Whether each non-empty footprint holds its place's point, crosses itself or is shared."""
     positions = r"regexp_replace(to_json(shape.members), r':-0\.0(?=[,}])', ':0.0')"
     audited = materialise(
         with_shape(spread(places).where(has_positions("footprint")), "footprint")
@@ -62,7 +64,7 @@ def audited_footprints(places: DataFrame) -> DataFrame:
 
 
 def brand_shares(areas: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each brand's places in each area, with their share and rank among the area's branded places."""
+    """Each brand's places in each area, with their share and rank among its branded places."""
     branded = spread(catalog.places).join(catalog.brands, "brand_key", "left_semi")
     in_area = Window.partitionBy("area_id")
     shares = (
@@ -72,7 +74,9 @@ def brand_shares(areas: DataFrame, catalog: Catalog) -> DataFrame:
         .withColumn("share", F.col("n_places") / F.sum("n_places").over(in_area))
         .withColumn("brand_rank", F.rank().over(in_area.orderBy(F.desc("n_places"))))
     )
-    return with_brand(shares, catalog.brands).select("area_id", "brand_id", "brand", "n_places", "share", "brand_rank")
+    return with_brand(shares, catalog.brands).select(
+        "area_id", "brand_id", "brand", "n_places", "share", "brand_rank"
+    )
 
 
 def overlapping_places(places: DataFrame) -> DataFrame:
@@ -83,7 +87,9 @@ def overlapping_places(places: DataFrame) -> DataFrame:
     drawn = places.where(has_positions("footprint")).withColumn("digest", digest("footprint"))
     shapes = spread(materialise(drawn.select("digest", "footprint").distinct()))
     meeting = shape_join(
-        shapes.toDF("digest_a", "wkt"), shapes.toDF("digest_b", "footprint"), F.expr("digest_a < digest_b")
+        shapes.toDF("digest_a", "wkt"),
+        shapes.toDF("digest_b", "footprint"),
+        F.expr("digest_a < digest_b"),
     ).union(shapes.select("digest", "digest"))
 
     def tenants(side: str) -> DataFrame:
@@ -96,7 +102,10 @@ def overlapping_places(places: DataFrame) -> DataFrame:
              ELSE 'other' END AS relation"""
     with_first = fan_out(tenants("a"), meeting, "digest_a")
     return fan_out(
-        tenants("b"), with_first, "digest_b", F.expr("digest_a != digest_b OR place_key_a < place_key_b")
+        tenants("b"),
+        with_first,
+        "digest_b",
+        F.expr("digest_a != digest_b OR place_key_a < place_key_b"),
     ).selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", relation)
 
 
@@ -107,7 +116,9 @@ def suggested_parents(places: DataFrame) -> DataFrame:
     *owner*, and the best two owners at a point serve all the places there. Shared points and shared
     footprints are thus tested once, and never multiplied.
     """
-    parents = places.where("parent_key != place_key").selectExpr("parent_key AS place_key").distinct()
+    parents = (
+        places.where("parent_key != place_key").selectExpr("parent_key AS place_key").distinct()
+    )
     venues = materialise(places.join(parents, "place_key", "left_semi"))
     known = venues.selectExpr("place_key AS parent_key", "true AS is_linked")
     spot = ["x", "y"]
@@ -126,10 +137,14 @@ def suggested_parents(places: DataFrame) -> DataFrame:
     )
     footprints = owned.groupBy("digest", "footprint").agg(F.expr("sum(n_owned) AS n_venues"))
     covering = materialise(
-        containment_join(footprints.withColumnRenamed("footprint", "wkt"), unlinked.select(spot).distinct())
+        containment_join(
+            footprints.withColumnRenamed("footprint", "wkt"), unlinked.select(spot).distinct()
+        )
     )
     contenders = (
-        look_up(covering, first_per_group(owned.drop("footprint"), ["digest"], ["best"], n=2), "digest")
+        look_up(
+            covering, first_per_group(owned.drop("footprint"), ["digest"], ["best"], n=2), "digest"
+        )
         .groupBy(*spot, "owner")
         .agg(F.expr("min(best) AS best"))
     )
@@ -150,7 +165,7 @@ def suggested_parents(places: DataFrame) -> DataFrame:
         .join(barred, "place_key", "left")
         .selectExpr(
             "id",
-            "get(filter(leaders, leader -> leader.owner != place_key), 0).best.id AS suggested_parent_id",
+            "get(filter(leaders, v -> v.owner != place_key), 0).best.id AS suggested_parent_id",
             "n_covering - coalesce(n_barred, 0) AS n_candidates",
         )
         .where("n_candidates > 0")

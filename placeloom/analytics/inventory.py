@@ -50,8 +50,13 @@ def dangling_links(catalog: Catalog) -> DataFrame:
         return (
             referring.where(f"{column} IS NOT NULL")
             .groupBy(F.lit(f"{table}.{column}").alias("link"), F.col(column).alias("missing_key"))
-            .agg(F.expr("count(*) AS n_rows"), F.expr(f"min({referring.columns[0]}) AS first_row_key"))
-            .join(catalog.table(target), F.expr(f"missing_key = {CATALOG_KEYS[target]}"), "left_anti")
+            .agg(
+                F.expr("count(*) AS n_rows"),
+                F.expr(f"min({referring.columns[0]}) AS first_row_key"),
+            )
+            .join(
+                catalog.table(target), F.expr(f"missing_key = {CATALOG_KEYS[target]}"), "left_anti"
+            )
         )
 
     return reduce(DataFrame.union, (dangling(*link) for link in CATALOG_LINKS))
@@ -63,9 +68,15 @@ def category_expansions(catalog: Catalog) -> DataFrame:
     return (
         category_paths(catalog.categories)
         .join(sizes, "category_key", "left")
-        .withColumn("asked", F.explode(F.array_distinct(F.array(F.lit(""), match_form("top_category")))))
+        .withColumn(
+            "asked", F.explode(F.array_distinct(F.array(F.lit(""), match_form("top_category"))))
+        )
         .selectExpr(
-            "asked", "category_key", "top_category AS category", "sub_category", "coalesce(count, 0) AS n_places"
+            "asked",
+            "category_key",
+            "top_category AS category",
+            "sub_category",
+            "coalesce(count, 0) AS n_places",
         )
     )
 
@@ -93,7 +104,9 @@ def geography_totals(catalog: Catalog) -> DataFrame:
     totals.append(F.expr("count(DISTINCT brand_key) AS n_brands"))
     levels = ["country_code", "region", "city"]
     level = "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'country' END AS level"
-    below = by_city_and_brand.groupingSets([levels[:n] for n in (1, 2, 3)], *levels).agg(F.expr(level), *totals)
+    below = by_city_and_brand.groupingSets([levels[:n] for n in (1, 2, 3)], *levels).agg(
+        F.expr(level), *totals
+    )
     overall = by_city_and_brand.agg(F.expr("'all' AS level"), *totals)
     return (
         below.unionByName(overall, allowMissingColumns=True)
@@ -115,7 +128,15 @@ def leading_brands(catalog: Catalog, n: int = 3) -> DataFrame:
     return (
         first_per_group(brands, market, [F.desc("n_places"), "brand_id"], n, rank="brand_rank")
         .join(brands.groupBy(market).agg(F.expr("sum(n_places) AS n_market")), market)
-        .selectExpr(*market, "brand_rank", "brand_id", "brand", "n_places", "n_cities", "n_places / n_market AS share")
+        .selectExpr(
+            *market,
+            "brand_rank",
+            "brand_id",
+            "brand",
+            "n_places",
+            "n_cities",
+            "n_places / n_market AS share",
+        )
     )
 
 
@@ -160,7 +181,10 @@ def tile_counts(places: DataFrame, zooms: Sequence[int] = (4, 8, 12, 16)) -> Dat
     return (
         places.withColumns(map_tile(str(finest)))
         .withColumn("zoom", F.explode(F.lit(list(zooms))))
-        .groupBy("zoom", *(F.expr(f"shiftright({t}, {finest} - zoom) AS {t}") for t in ("tile_x", "tile_y")))
+        .groupBy(
+            "zoom",
+            *(F.expr(f"shiftright({t}, {finest} - zoom) AS {t}") for t in ("tile_x", "tile_y")),
+        )
         .agg(
             F.expr("count(*) AS n_places"),
             F.expr("count(brand_key) AS n_branded"),

@@ -22,9 +22,12 @@ _SPOT = ["latitude", "longitude"]
 def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
     """For each branded, categorised place: the nearby ones of its category and another brand."""
     outlet = ["scope", "label", *_SPOT]
-    outlets = places.selectExpr("id", "category_key AS scope", "brand_key AS label", *_SPOT).dropna()
+    outlets = places.selectExpr(
+        "id", "category_key AS scope", "brand_key AS label", *_SPOT
+    ).dropna()
     tree = PointTree(
-        outlets.groupBy(outlet).agg(F.expr("min(id) AS rival_id"), F.expr("count(*) AS weight")), key="rival_id"
+        outlets.groupBy(outlet).agg(F.expr("min(id) AS rival_id"), F.expr("count(*) AS weight")),
+        key="rival_id",
     )
     probes = tree.points.selectExpr("position AS probe", "label AS own_label", *outlet)
     rivals = (
@@ -39,14 +42,18 @@ def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
 
 def colocation(catalog: Catalog, radius_m: float = 200.0) -> DataFrame:
     """For each two top categories: how many places of the first have a neighbour of the second."""
-    places = with_category(catalog.places, catalog.categories).withColumn("kind", F.xxhash64("top_category"))
+    places = with_category(catalog.places, catalog.categories).withColumn(
+        "kind", F.xxhash64("top_category")
+    )
     tree = PointTree(places.selectExpr("place_key", "kind AS kind_b", *_SPOT), key="place_key")
     probes = tree.points.selectExpr("place_key", "kind_b AS kind_a", *_SPOT)
     neighbours = (
         tree.counts_within(probes, ["place_key", "kind_a"], radius_m, by=["kind_b"])
         .withColumn("n_others", F.expr("n_near - int(kind_a = kind_b)"))
         .groupBy("kind_a", "kind_b")
-        .agg(F.expr("count_if(n_others > 0) AS n_with_neighbour"), F.expr("sum(n_others) AS n_pairs"))
+        .agg(
+            F.expr("count_if(n_others > 0) AS n_with_neighbour"), F.expr("sum(n_others) AS n_pairs")
+        )
     )
     # The report is a full matrix over the few top categories, including those that never meet.
     matrix = (
@@ -86,7 +93,9 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
     components = connected_components(
         reached.where("own_cube <= cube").selectExpr("own_cube AS a", "cube AS b")
     ).withColumnRenamed("node", "cube")
-    cubes = materialise(cores.groupBy("cube").agg(F.expr("min(id) AS first_id")).join(components, "cube"))
+    cubes = materialise(
+        cores.groupBy("cube").agg(F.expr("min(id) AS first_id")).join(components, "cube")
+    )
     names = cubes.groupBy("component").agg(F.expr("min(first_id) AS district_id"))
     labels = materialise(look_up(cubes, names, "component").select("cube", "district_id"))
     borders = (
@@ -95,21 +104,33 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
         .groupBy("place_key")
         .agg(F.expr("min(district_id) AS bordered"))
     )
-    role = "CASE WHEN cube IS NOT NULL THEN 'core' WHEN bordered IS NOT NULL THEN 'border' ELSE 'noise' END"
+    role = (
+        "CASE WHEN cube IS NOT NULL THEN 'core' "
+        "WHEN bordered IS NOT NULL THEN 'border' ELSE 'noise' END"
+    )
     return (
         counted.join(labels, "cube", "left")
         .join(borders, "place_key", "left")
-        .selectExpr("id", f"{role} AS role", "coalesce(district_id, bordered) AS district_id", "n_near")
+        .selectExpr(
+            "id", f"{role} AS role", "coalesce(district_id, bordered) AS district_id", "n_near"
+        )
     )
 
 
-def strays(places: DataFrame, at_least_m: float = 20_000.0, times_typical: float = 10.0) -> DataFrame:
+def strays(
+    places: DataFrame, at_least_m: float = 20_000.0, times_typical: float = 10.0
+) -> DataFrame:
     """The places that lie implausibly far from the median point of their city."""
     coordinates = places.unpivot(["city_key", "place_key"], _SPOT, "axis", "degrees")
     middles = (
         lower_medians(coordinates, ["city_key", "axis"], "degrees", "place_key")
         .groupBy("city_key")
-        .agg(*(F.expr(f"max(median) FILTER (WHERE axis = '{axis}') AS middle_{axis}") for axis in _SPOT))
+        .agg(
+            *(
+                F.expr(f"max(median) FILTER (WHERE axis = '{axis}') AS middle_{axis}")
+                for axis in _SPOT
+            )
+        )
         .withColumns(geodesy.position("middle_", "middle_latitude", "middle_longitude"))
     )
     distances = materialise(

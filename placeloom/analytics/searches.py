@@ -24,12 +24,16 @@ def open_when_asked(log: DataFrame, catalog: Catalog) -> DataFrame:
     """
     prepared = prepare_requests(log.where("sent_at IS NOT NULL"), catalog, "sent_at")
     requests = prepared.select("request_id", "search_id", minute_of_week("sent_at").alias("minute"))
-    found = match_places(distinct_searches(prepared), ["search_id"], searchable_places(catalog), ["operation_hours"])
+    found = match_places(
+        distinct_searches(prepared), ["search_id"], searchable_places(catalog), ["operation_hours"]
+    )
     schedules = with_intervals(spread(materialise(found.groupBy(found.columns).count())))
     asked = ["search_id", "minute"]
     counts = (
         fan_out(schedules, requests.select(asked).distinct(), "search_id")
-        .withColumn("is_open", F.when(F.expr("size(intervals) > 0"), is_open("intervals", "minute")))
+        .withColumn(
+            "is_open", F.when(F.expr("size(intervals) > 0"), is_open("intervals", "minute"))
+        )
         .groupBy(asked)
         .agg(
             F.expr("sum(IF(is_open, count, 0)) AS n_open"),
@@ -44,11 +48,16 @@ def exposure(log: DataFrame, catalog: Catalog) -> DataFrame:
     """How often, by how many callers and when last each searchable place was found."""
     prepared = prepare_requests(log, catalog, "caller_id", "received_at")
     places = searchable_places(catalog)
-    matches = materialise(match_places(distinct_searches(prepared), ["search_id"], places, ["place_key"]))
+    matches = materialise(
+        match_places(distinct_searches(prepared), ["search_id"], places, ["place_key"])
+    )
     askers = (
         prepared.groupBy("search_id", "caller_id")
         .agg(F.expr("count(*) AS n_asked"), F.expr("max(received_at) AS last_asked"))
-        .join(materialise(matches.groupBy("search_id").agg(F.expr("count(*) = 1 AS is_sole"))), "search_id")
+        .join(
+            materialise(matches.groupBy("search_id").agg(F.expr("count(*) = 1 AS is_sole"))),
+            "search_id",
+        )
     )
     found = (
         fan_out(matches, askers, "search_id")
@@ -60,7 +69,12 @@ def exposure(log: DataFrame, catalog: Catalog) -> DataFrame:
             F.expr("max(last_asked) AS last_found_at"),
         )
     )
-    return places.select("place_key", "id").join(found, "place_key", "left").drop("place_key").fillna(0)
+    return (
+        places.select("place_key", "id")
+        .join(found, "place_key", "left")
+        .drop("place_key")
+        .fillna(0)
+    )
 
 
 def frequent_terms(log: DataFrame, min_share: float = 0.01) -> DataFrame:

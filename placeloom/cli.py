@@ -27,7 +27,17 @@ from placeloom.session import build_session
 from placeloom.sources.catalog_store import CatalogStore
 from placeloom.sources.tables import write_table
 
-_JOB_MODULES = [imports, import_steps, searches, exports, geometry, proximity, reports, streams, learning]
+_JOB_MODULES = [
+    imports,
+    import_steps,
+    searches,
+    exports,
+    geometry,
+    proximity,
+    reports,
+    streams,
+    learning,
+]
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -108,7 +108,8 @@ def _long_distance(a: str, b: str) -> Column:
     falls_short = let(
         "arc",
         arc("turn + step"),
-        f"(turn + step - ends.turn) * sin(arc) < {FLATTENING}D * arc * ends.cosines * sin(turn + step)",
+        "(turn + step - ends.turn) * sin(arc)"
+        f" < {FLATTENING}D * arc * ends.cosines * sin(turn + step)",
     )
     steps = ", ".join(f"{FLATTENING * math.pi / 2**i}D" for i in range(1, _BISECTIONS + 1))
     turn = f"""

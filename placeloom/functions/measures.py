@@ -50,6 +50,8 @@ def area_m2(shape: str) -> Column:
 
 def perimeter_m(shape: str) -> Column:
     """Metres around all rings, holes included; null unless the shape is a surface."""
-    length = _around_ring(f"sqrt(pow((q.x - p.x) * {_EAST_M}, 2) + pow((q.y - p.y) * {_NORTH_M}, 2))")
+    length = _around_ring(
+        f"sqrt(pow((q.x - p.x) * {_EAST_M}, 2) + pow((q.y - p.y) * {_NORTH_M}, 2))"
+    )
     total = f"aggregate(flatten({shape}.members), 0D, (total, ring) -> total + {length})"
     return F.when(is_surface(shape), F.expr(total))

@@ -120,12 +120,16 @@ def intersects(area: str, wkt: str, box: str) -> Column:
     A box that no edge of the area touches lies wholly inside it or wholly outside, which one corner
     settles. So the text is only parsed for the few shapes along the area's boundary.
     """
-    corners = [_side("e", f"{box}.x{i}", f"{box}.y{j}") for i in ("min", "max") for j in ("min", "max")]
+    corners = [
+        _side("e", f"{box}.x{i}", f"{box}.y{j}") for i in ("min", "max") for j in ("min", "max")
+    ]
     is_on_boundary = f"""
         exists({area}.members, runs -> exists(runs, run ->
             {_boxes_meet("run", box)} AND exists(run.edges, e ->
                 {_edge_meets_run("e", box)} AND abs({" + ".join(corners)}) < 4)))"""
-    exact = let("given", shape_sql(wkt), let("drawn", _outline("given"), _outlines_meet(area, "drawn")))
+    exact = let(
+        "given", shape_sql(wkt), let("drawn", _outline("given"), _outlines_meet(area, "drawn"))
+    )
     return F.expr(f"IF({is_on_boundary}, {exact}, {_encloses(area, f'{box}.xmin', f'{box}.ymin')})")
 
 
@@ -154,5 +158,6 @@ def crosses_itself(shape: str) -> Column:
         let("runs", _runs("ring"), f"size(flatten({crossing_runs})) > 0"),
     )
     return F.expr(
-        f"endswith({shape}.kind, 'POLYGON') AND exists(flatten({shape}.members), path -> {crossing})"
+        f"endswith({shape}.kind, 'POLYGON')"
+        f" AND exists(flatten({shape}.members), path -> {crossing})"
     )

@@ -66,12 +66,15 @@ def shape_sql(wkt: str) -> str:
                         'xmin', array_min(every.x), 'ymin', array_min(every.y),
                         'xmax', array_max(every.x), 'ymax', array_max(every.y))""",
     )
-    parsed = let("kind", f"upper(regexp_extract({wkt}, '[A-Za-z]+', 0))", let("members", members, bounded))
+    parsed = let(
+        "kind", f"upper(regexp_extract({wkt}, '[A-Za-z]+', 0))", let("members", members, bounded)
+    )
     is_sound = """
         greatest(0D, -parsed.xmin, -parsed.ymin, parsed.xmax, parsed.ymax) < double('inf')
         AND (NOT endswith(parsed.kind, 'POLYGON') OR forall(parsed.members, rings ->
             forall(rings, ring -> ring[0] = element_at(ring, -1))))"""
-    return f"IF({wkt} RLIKE r'{_GRAMMAR}', {let('parsed', parsed, f'IF({is_sound}, parsed, NULL)')}, NULL)"
+    checked = let("parsed", parsed, f"IF({is_sound}, parsed, NULL)")
+    return f"IF({wkt} RLIKE r'{_GRAMMAR}', {checked}, NULL)"
 
 
 def parse_wkt(wkt: str) -> Column:
@@ -120,7 +123,9 @@ def has_positions(wkt: str) -> Column:
 
 def is_surface(shape: str) -> Column:
     """True for a non-empty polygon or multipolygon."""
-    return F.expr(f"coalesce(endswith({shape}.kind, 'POLYGON') AND size({shape}.members) > 0, false)")
+    return F.expr(
+        f"coalesce(endswith({shape}.kind, 'POLYGON') AND size({shape}.members) > 0, false)"
+    )
 
 
 def position_count(shape: str) -> Column:

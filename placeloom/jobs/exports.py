@@ -12,20 +12,30 @@ from placeloom.sources.workspace import output_folder
 
 def json_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every searchable place as a line of JSON."""
-    return exports.export_json_lines(Catalog.from_folder(spark, data_dir), output_folder(spark, output_dir))
+    return exports.export_json_lines(
+        Catalog.from_folder(spark, data_dir), output_folder(spark, output_dir)
+    )
 
 
-def catalog_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_csv_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the catalog as CSV files in the delivery format."""
-    return exports.export_csv(Catalog.from_folder(spark, data_dir), output_folder(spark, output_dir))
+    return exports.export_csv(
+        Catalog.from_folder(spark, data_dir), output_folder(spark, output_dir)
+    )
 
 
 def map_tile_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the searchable places as one GeoJSON FeatureCollection per map tile."""
-    return exports.export_map_tiles(Catalog.from_folder(spark, data_dir), output_folder(spark, output_dir))
+    return exports.export_map_tiles(
+        Catalog.from_folder(spark, data_dir), output_folder(spark, output_dir)
+    )
 
 
 def spatial_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the places so that near ones lie together, and return the grid cell of each."""
-    written = exports.export_by_location(read_table(spark, data_dir, "places"), output_folder(spark, output_dir))
+    written = exports.export_by_location(
+        read_table(spark, data_dir, "places"), output_folder(spark, output_dir)
+    )
     return written.select("id", "latitude", "longitude", "cell_x", "cell_y")

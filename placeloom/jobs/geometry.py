@@ -42,7 +42,8 @@ def geojson_column(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     columns = ["source_id", "geojson_type", "n_positions", "geojson"]
     return reduce(
-        DataFrame.union, (rows.selectExpr(f"'{name}' AS source", *columns) for name, rows in sources.items())
+        DataFrame.union,
+        (rows.selectExpr(f"'{name}' AS source", *columns) for name, rows in sources.items()),
     )
 
 
@@ -61,7 +62,9 @@ def footprint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprints.audited_footprints(read_table(spark, data_dir, "places"))
 
 
-def footprint_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def footprint_repair(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the rows with damaged footprints, mended where possible, as a feed; report on each."""
     repaired = repaired_rows(read_table(spark, data_dir, "place_feed"))
     return write_table(repaired, output_folder(spark, output_dir)).selectExpr(
@@ -81,7 +84,9 @@ def footprint_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def polygon_join(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Pair each drawn area with the places it intersects, and write the ill-formed areas aside."""
-    areas, places = read_table(spark, data_dir, "search_areas"), read_table(spark, data_dir, "places")
+    areas, places = (
+        read_table(spark, data_dir, "search_areas"), read_table(spark, data_dir, "places")
+    )
     pairs, _ = concurrently(
         spark,
         lambda: shape_join(spread(areas), spread(places).select("id", "footprint")),
@@ -92,7 +97,9 @@ def polygon_join(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def area_brand_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's share and rank among the branded places of each drawn area."""
-    return footprints.brand_shares(read_table(spark, data_dir, "search_areas"), Catalog.from_folder(spark, data_dir))
+    return footprints.brand_shares(
+        read_table(spark, data_dir, "search_areas"), Catalog.from_folder(spark, data_dir)
+    )
 
 
 def footprint_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     folder = output_folder(spark, output_dir)
     restore_files(read_table(spark, data_dir, "place_csv_lines"), f"{folder}/files")
     rows = read_deliveries(spark, f"{folder}/files")
-    write_table(rows.where("bad_line IS NOT NULL").select("batch_no", "bad_line"), f"{folder}/quarantine")
+    write_table(
+        rows.where("bad_line IS NOT NULL").select("batch_no", "bad_line"), f"{folder}/quarantine"
+    )
     return rows
 
 
@@ -62,7 +64,9 @@ def _extend(
 ) -> DataFrame:
     """Write a catalog table together with the rows that the feed adds, and return those rows."""
     catalog = Catalog.from_folder(spark, data_dir)
-    added = materialise(find_new(_feed(spark, data_dir), catalog, keys.key_bases(catalog, [table])[table]))
+    added = materialise(
+        find_new(_feed(spark, data_dir), catalog, keys.key_bases(catalog, [table])[table])
+    )
     write_table(catalog.extended(**{table: added}).table(table), output_folder(spark, output_dir))
     return added
 
@@ -79,37 +83,47 @@ def city_dimension(spark: SparkSession, data_dir: str, output_dir: str | None =
     return added.select("name", "region", "country_code", "first_batch")
 
 
-def category_hierarchy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_hierarchy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the category tree with the feed's new roots and children, and return those."""
     added = _extend(spark, data_dir, output_dir, "categories", dimensions.new_categories)
     return added.select("level", "root", "name", "first_batch")
 
 
 def tag_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the feed's new tags, the new categories they need, and the rows whose tags are skipped."""
+    """Write the feed's new tags, the categories they need, and the rows whose tags are skipped."""
     folder, feed = output_folder(spark, output_dir), _feed(spark, data_dir)
     catalog = Catalog.from_folder(spark, data_dir)
     bases = keys.key_bases(catalog, ["categories", "tag_names"])
     categories, _ = concurrently(
         spark,
-        lambda: write_table(dimensions.new_categories(feed, catalog, bases["categories"]), f"{folder}/categories"),
+        lambda: write_table(
+            dimensions.new_categories(feed, catalog, bases["categories"]), f"{folder}/categories"
+        ),
         lambda: write_table(dimensions.skipped_tags(feed), f"{folder}/skipped"),
     )
     tags = dimensions.new_tags(feed, catalog.extended(categories=categories), bases["tag_names"])
-    return write_table(tags, f"{folder}/tag_names").selectExpr("root AS top_category", "name", "first_batch")
+    return write_table(tags, f"{folder}/tag_names").selectExpr(
+        "root AS top_category", "name", "first_batch"
+    )
 
 
 def resolve_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored brand, city and category keys of every delivered row."""
     resolved = dimensions.resolve_keys(_feed(spark, data_dir), Catalog.from_folder(spark, data_dir))
-    return resolved.select("batch_no", "id", "brand_key", "city_key", "top_category_key", "category_key")
+    return resolved.select(
+        "batch_no", "id", "brand_key", "city_key", "top_category_key", "category_key"
+    )
 
 
 def poi_tag_bridge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the place-tag pairs that the feed has and the catalog hasn't, in match form."""
     feed, catalog = _feed(spark, data_dir), Catalog.from_folder(spark, data_dir)
     pairs = arrivals.new_place_tags(feed, catalog, arrivals.with_id_form(catalog.places))
-    named = pairs.selectExpr("id_form AS id", "tag_form[0] AS top_category", "tag_form[1] AS tag", "first_batch")
+    named = pairs.selectExpr(
+        "id_form AS id", "tag_form[0] AS top_category", "tag_form[1] AS tag", "first_batch"
+    )
     return write_table(named, output_folder(spark, output_dir))
 
 
@@ -123,7 +137,7 @@ def import_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the places with new ids to the places table, linked to stored dimensions only; list them."""
+    """Add the places with new ids to the places table, and list them."""
     store = CatalogStore(spark, output_folder(spark, output_dir)).start_from(data_dir)
     return append_places(_feed(spark, data_dir), store).select(
         "id",
@@ -143,11 +157,15 @@ def orphan_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.orphan_parents(_feed(spark, data_dir), read_table(spark, data_dir, "places"))
 
 
-def placeholder_parents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def placeholder_parents(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the placeholders that missing parents need, each modelled on one of its children."""
     placeholders = arrivals.new_placeholders(*_accepted_and_stored(spark, data_dir))
     city = match_forms(country_code="country_code", region="region", city="city")
-    written = write_table(placeholders.drop("id_form", "polygon_wkt"), output_folder(spark, output_dir))
+    written = write_table(
+        placeholders.drop("id_form", "polygon_wkt"), output_folder(spark, output_dir)
+    )
     return written.withColumns(city).select(
         "id",
         "batch_no",

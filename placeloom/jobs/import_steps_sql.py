@@ -2,7 +2,9 @@
 
 from placeloom.jobs.shared_sql import DESCRIBED_PLACES, VALIDATED_FEED, WRAPPED_LONGITUDE, form
 
-_HAS_FOOTPRINT = "coalesce(rtrim(polygon_wkt, ' ') <> '' AND polygon_wkt NOT ILIKE '%EMPTY%', false)"
+_HAS_FOOTPRINT = (
+    "coalesce(rtrim(polygon_wkt, ' ') <> '' AND polygon_wkt NOT ILIKE '%EMPTY%', false)"
+)
 
 _TAGS = f"""
 tokens AS (
@@ -14,7 +16,9 @@ stored_tags AS (
     FROM tag_names t JOIN categories c ON c.category_key = t.top_category_key
     WHERE c.parent_key IS NULL)"""
 
-ROW_VERDICTS = f"WITH {VALIDATED_FEED} SELECT batch_no, id, location_name, verdict, reasons FROM checked"
+ROW_VERDICTS = (
+    f"WITH {VALIDATED_FEED} SELECT batch_no, id, location_name, verdict, reasons FROM checked"
+)
 
 REPEATED_KEYS = f"""
 WITH delivered AS (
@@ -45,7 +49,8 @@ NEW_BRANDS = f"""
 SELECT brand_id, brand AS name, batch_no AS first_batch
 FROM place_feed f ANTI JOIN brands b ON {form("f.brand_id")} = {form("b.brand_id")}
 WHERE brand_id IS NOT NULL AND brand IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY {form("brand_id")} ORDER BY batch_no, brand_id, brand) = 1"""
+QUALIFY row_number() OVER (PARTITION BY {form("brand_id")}
+                           ORDER BY batch_no, brand_id, brand) = 1"""
 
 NEW_CITIES = f"""
 SELECT city AS name, region, country_code, batch_no AS first_batch

@@ -21,7 +21,9 @@ def _stored_catalog(spark: SparkSession, data_dir: str, output_dir: str | None)
     return CatalogStore(spark, output_folder(spark, output_dir)).start_from(data_dir)
 
 
-def incremental_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def incremental_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Import the waiting deliveries into the stored catalog, and list all places afterwards."""
     store = _stored_catalog(spark, data_dir, output_dir)
     import_deliveries(read_table(spark, data_dir, "place_feed"), store)
@@ -37,7 +39,9 @@ def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None
     return catalog_listing(store.catalog())
 
 
-def catalog_first_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def catalog_first_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Build a catalog from nothing, taking the whole feed as a single delivery, and list it."""
     store = CatalogStore(spark, output_folder(spark, output_dir)).start_empty()
     feed = read_table(spark, data_dir, "place_feed")
@@ -62,27 +66,41 @@ def import_restart(spark: SparkSession, data_dir: str, output_dir: str | None =
     return reopened.read("ledger").drop("source")
 
 
-def import_then_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Import the waiting deliveries, rerun the logged searches, and mark the places that are new."""
+def import_then_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import the waiting deliveries, rerun the logged searches, and mark the new places."""
     store = _stored_catalog(spark, data_dir, output_dir)
     import_deliveries(read_table(spark, data_dir, "place_feed"), store)
     found, _ = search_all(read_table(spark, data_dir, "search_requests"), store.catalog())
     before = read_table(spark, data_dir, "places").selectExpr("id", "false AS is_new")
     return found.join(before, "id", "left").selectExpr(
-        "request_id", "id", "parent_id", "city_name", "category", "location_name", "is_new IS NULL AS is_new"
+        "request_id",
+        "id",
+        "parent_id",
+        "city_name",
+        "category",
+        "location_name",
+        "is_new IS NULL AS is_new",
     )
 
 
-def placeholder_upgrade_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def placeholder_upgrade_merge(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Fill stored placeholders from the records that have arrived since, and list them."""
     store = _stored_catalog(spark, data_dir, output_dir)
     return upgrade_placeholders(read_table(spark, data_dir, "place_feed"), store)
 
 
-def place_refresh_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def place_refresh_upsert(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bring the directory of places up to each place's newest delivery, and return it."""
     directory = Directory(spark, output_folder(spark, output_dir))
-    directory.upsert(read_table(spark, data_dir, "place_feed"), read_table(spark, data_dir, "places"))
+    directory.upsert(
+        read_table(spark, data_dir, "place_feed"), read_table(spark, data_dir, "places")
+    )
     return directory.entries()
 
 

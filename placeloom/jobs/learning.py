@@ -1,4 +1,4 @@
-"""Jobs that learn from the catalog. Those that can be measured write a `report` beside their result."""
+"""Jobs that learn from the catalog. Those with held-out rows write a `report` of their accuracy."""
 
 from __future__ import annotations
 
@@ -13,7 +13,9 @@ from placeloom.sources.tables import read_table, write_table
 from placeloom.sources.workspace import output_folder
 
 
-def category_prediction(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def category_prediction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict a top category for the places that no search finds for want of one."""
     folder, catalog = output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir)
     predictions = write_table(predict_categories(catalog), f"{folder}/predictions")
@@ -34,9 +36,13 @@ def city_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segment_cities(Catalog.from_folder(spark, data_dir))
 
 
-def listing_conflation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell which new ids in the feed are stored places, and give the best record for each new id."""
+def listing_conflation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Tell which new ids in the feed are stored places, and give the best record for each."""
     folder = output_folder(spark, output_dir)
-    model = Conflation(read_table(spark, data_dir, "place_feed"), Catalog.from_folder(spark, data_dir))
+    model = Conflation(
+        read_table(spark, data_dir, "place_feed"), Catalog.from_folder(spark, data_dir)
+    )
     write_table(model.report(), f"{folder}/report")
     return write_table(model.merged(), f"{folder}/records")

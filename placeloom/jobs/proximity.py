@@ -21,7 +21,9 @@ def _places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair each site with the places inside its radius."""
-    return catchments.places_around(_centres(spark, data_dir), spread(_places(spark, data_dir)), "id")
+    return catchments.places_around(
+        _centres(spark, data_dir), spread(_places(spark, data_dir)), "id"
+    )
 
 
 def tag_search(

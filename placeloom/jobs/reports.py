@@ -24,7 +24,9 @@ def approx_feed_distincts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored values that the newest deliveries no longer agree with."""
-    return deliveries.drift(read_table(spark, data_dir, "place_feed"), Catalog.from_folder(spark, data_dir))
+    return deliveries.drift(
+        read_table(spark, data_dir, "place_feed"), Catalog.from_folder(spark, data_dir)
+    )
 
 
 def place_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -60,7 +62,9 @@ def density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's opening hours as rows of weekday, opening minute and closing minute."""
-    return with_intervals(read_table(spark, data_dir, "places")).selectExpr("id", "inline(intervals)")
+    return with_intervals(read_table(spark, data_dir, "places")).selectExpr(
+        "id", "inline(intervals)"
+    )
 
 
 def place_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,7 +54,10 @@ def _log_and_catalog(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Cat
 
 
 def poi_search(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, request: str | None = EXAMPLE_REQUEST
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    request: str | None = EXAMPLE_REQUEST,
 ) -> DataFrame:
     """Answer one JSON request: write its response document, and return the places it finds."""
     result = search(Catalog.from_folder(spark, data_dir), request)
@@ -74,20 +77,24 @@ def batch_search(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return found
 
 
-def search_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def search_responses(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the JSON response or error document of every logged request."""
-    return write_table(respond_to_all(*_log_and_catalog(spark, data_dir)), output_folder(spark, output_dir))
+    return write_table(
+        respond_to_all(*_log_and_catalog(spark, data_dir)), output_folder(spark, output_dir)
+    )
 
 
 def response_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response to each different search in the log and how often it is asked, to fill a cache."""
+    """The response to each different search in the log, and how often it is asked: a cache."""
     return distinct_responses(*_log_and_catalog(spark, data_dir))
 
 
 def response_pages(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, page_size: int = 1000
 ) -> DataFrame:
-    """Write every logged request's answer as pages of bounded size, however many places it finds."""
+    """Write every logged request's answer in pages of bounded size, however large it is."""
     pages = paged_responses(*_log_and_catalog(spark, data_dir), page_size)
     return write_table(pages, output_folder(spark, output_dir))
 
@@ -100,7 +107,9 @@ def poi_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form and the nine typed criteria of every logged request."""
-    return requests.parse_requests(requests.distinct_requests(read_table(spark, data_dir, "search_requests")))
+    return requests.parse_requests(
+        requests.distinct_requests(read_table(spark, data_dir, "search_requests"))
+    )
 
 
 def request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,12 +129,16 @@ def request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each logged request is valid, and how many cities and categories it names."""
     catalog = Catalog.from_folder(spark, data_dir)
-    checked = requests.with_status(request_parse(spark, data_dir), catalog.cities, catalog.categories)
+    checked = requests.with_status(
+        request_parse(spark, data_dir), catalog.cities, catalog.categories
+    )
     return checked.select("request_id", "status", "n_cities", "n_categories")
 
 
 def city_filter(
-    spark: SparkSession, data_dir: str, named_filters: Mapping[str, Mapping[str, str]] = EXAMPLE_CITY_FILTERS
+    spark: SparkSession,
+    data_dir: str,
+    named_filters: Mapping[str, Mapping[str, str]] = EXAMPLE_CITY_FILTERS,
 ) -> DataFrame:
     """The places that pass each of several filters on country, region and city, in one scan."""
     cities = read_table(spark, data_dir, "cities")
@@ -156,10 +169,14 @@ def radius_search(
     radius_m: float = 1000.0,
 ) -> DataFrame:
     """The places within a radius of one centre, with their distance."""
-    places = filters.within_radius(read_table(spark, data_dir, "places"), latitude, longitude, radius_m)
+    places = filters.within_radius(
+        read_table(spark, data_dir, "places"), latitude, longitude, radius_m
+    )
     return places.select("id", "location_name", "distance_m")
 
 
 def polygon_search(spark: SparkSession, data_dir: str, area: str = EXAMPLE_AREA) -> DataFrame:
     """The places whose footprint intersects one area."""
-    return filters.intersecting(spread(read_table(spark, data_dir, "places")), area).select("id", "location_name")
+    return filters.intersecting(spread(read_table(spark, data_dir, "places")), area).select(
+        "id", "location_name"
+    )

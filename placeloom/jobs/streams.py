@@ -1,4 +1,4 @@
-"""Backfills: each replays an archived table through a stream, with a stop and restart on the way."""
+"""Backfills: each replays an archived table through a stream, with a restart on the way."""
 
 from __future__ import annotations
 
@@ -20,8 +20,10 @@ def _replay_requests(table: RequestTable, data_dir: str) -> DataFrame:
     return replay_into(table, log, arrival="unix_seconds(received_at)")
 
 
-def streaming_import(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Let the archived CSV deliveries arrive in a watched folder, and list the catalog afterwards."""
+def streaming_import(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Let the archived CSV deliveries arrive in a watched folder, and then list the catalog."""
     location = output_folder(spark, output_dir)
     inbox = f"{location}/inbox"
     CatalogStore(spark, location).start_from(data_dir)
@@ -34,31 +36,45 @@ def streaming_import(spark: SparkSession, data_dir: str, output_dir: str | None
     return catalog_listing(CatalogStore(spark, location).catalog())
 
 
-def streaming_search(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def streaming_search(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the response to each arriving request once, and return the outcome of each."""
     answers = Answers(spark, output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir))
     return _replay_requests(answers, data_dir).drop("response")
 
 
-def stream_request_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_request_traffic(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of requests per hour and outcome."""
-    traffic = HourlyTraffic(spark, output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir))
+    traffic = HourlyTraffic(
+        spark, output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir)
+    )
     return _replay_requests(traffic, data_dir)
 
 
-def stream_search_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_search_sessions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of each caller's search sessions."""
     return _replay_requests(Sessions(spark, output_folder(spark, output_dir)), data_dir)
 
 
-def stream_area_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_area_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Raise one alert whenever a new place is delivered within a saved area."""
-    areas, places = read_table(spark, data_dir, "search_areas"), read_table(spark, data_dir, "places")
+    areas, places = (
+        read_table(spark, data_dir, "search_areas"), read_table(spark, data_dir, "places")
+    )
     alerts = AreaAlerts(spark, output_folder(spark, output_dir), areas, places)
     return replay_into(alerts, read_table(spark, data_dir, "place_feed"), arrival="batch_no")
 
 
-def stream_feed_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_feed_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Keep a table of how many delivered rows fail which check, per batch and country."""
     quality = DeliveryQuality(spark, output_folder(spark, output_dir))
     return replay_into(quality, read_table(spark, data_dir, "place_feed"), arrival="batch_no")

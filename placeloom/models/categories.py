@@ -24,8 +24,12 @@ def predict_categories(catalog: Catalog) -> DataFrame:
     Each clue's counts are smoothed towards the overall mix of categories. Written as a ratio to
     that mix, a category never seen with a clue contributes nothing, which keeps the join sparse.
     """
-    role = f"CASE WHEN top_category IS NULL THEN 'unlabelled' WHEN {IS_HELD_OUT} THEN 'held_out' END"
-    clues = F.concat(F.lit([_EVERY_PLACE]), name_clues(), value_clues("brand_key", "operation_hours"))
+    role = (
+        f"CASE WHEN top_category IS NULL THEN 'unlabelled' WHEN {IS_HELD_OUT} THEN 'held_out' END"
+    )
+    clues = F.concat(
+        F.lit([_EVERY_PLACE]), name_clues(), value_clues("brand_key", "operation_hours")
+    )
     places = (
         with_category(spread(catalog.places), catalog.categories, "left")
         .where(is_filled("location_name"))
@@ -38,9 +42,13 @@ def predict_categories(catalog: Catalog) -> DataFrame:
         .count()
     )
     sizes = counts.where(f"clue = '{_EVERY_PLACE}'")
-    priors = sizes.select("predicted", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior"))
+    priors = sizes.select(
+        "predicted", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")
+    )
     evidence = f"IF(clue = '{_EVERY_PLACE}', ln(prior), ln(1 + count / ({_PRIOR_PLACES}D * prior)))"
-    model = counts.join(priors, "predicted").selectExpr("clue", "predicted", f"{evidence} AS evidence")
+    model = counts.join(priors, "predicted").selectExpr(
+        "clue", "predicted", f"{evidence} AS evidence"
+    )
 
     asked = places.where("role IS NOT NULL")
     of_place = Window.partitionBy("place_key")
@@ -50,13 +58,18 @@ def predict_categories(catalog: Catalog) -> DataFrame:
         .agg(F.expr("round(sum(evidence), 9) AS score"))
         .withColumn("odds", F.exp(F.col("score") - F.max("score").over(of_place)))
         .groupBy("place_key")
-        .agg(F.expr("min(predicted) FILTER (WHERE odds = 1) AS predicted"), F.expr("1 / sum(odds) AS confidence"))
+        .agg(
+            F.expr("min(predicted) FILTER (WHERE odds = 1) AS predicted"),
+            F.expr("1 / sum(odds) AS confidence"),
+        )
+    )
+    return asked.join(best, "place_key", "left").select(
+        "id", "role", "actual", "predicted", "confidence"
     )
-    return asked.join(best, "place_key", "left").select("id", "role", "actual", "predicted", "confidence")
 
 
 def prediction_report(predictions: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row: held-out `accuracy`, beside that of always guessing the commonest learnt category."""
+    """One row: held-out `accuracy`, beside that of always guessing the commonest category."""
     commonest = (
         with_category(catalog.places, catalog.categories)
         .where(is_filled("location_name") & ~F.expr(IS_HELD_OUT))

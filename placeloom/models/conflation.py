@@ -82,7 +82,9 @@ class Conflation:
             .join(new.selectExpr("digest", "struct(*) AS new"), "digest")
             .join(truth, "digest", "left")
             .join(self._old, "right_digest")
-            .select("digest", "right_digest", _features().alias("features"), _label().alias("label")),
+            .select(
+                "digest", "right_digest", _features().alias("features"), _label().alias("label")
+            ),
             mean=f"coalesce(avg(IF({_IS_HELD_OUT}, NULL, label)), 0D)",
         )
         probability = _learn(pairs) if 0 < labels["mean"] < 1 else F.lit(0.0)
@@ -150,11 +152,15 @@ def _candidates(new: DataFrame, old: DataFrame) -> DataFrame:
 
     def same_name_and_footprint() -> DataFrame:
         premises = F.xxhash64(match_form("location_name"), "footprint").alias("premises")
-        left, right = (side.dropna(subset="footprint").select(premises, "digest") for side in (new, old))
+        left, right = (
+            side.dropna(subset="footprint").select(premises, "digest") for side in (new, old)
+        )
         return fan_out(right.toDF("premises", "right_digest"), left, "premises")
 
     found = concurrently(new.sparkSession, alike, nearest_two, same_name_and_footprint)
-    return reduce(DataFrame.union, (rows.select("digest", "right_digest") for rows in found)).distinct()
+    return reduce(
+        DataFrame.union, (rows.select("digest", "right_digest") for rows in found)
+    ).distinct()
 
 
 def _label() -> Column:
@@ -169,12 +175,16 @@ def _label() -> Column:
         & (geodesy.chord("new.", "old.") <= twins.radius_m)
         & F.expr("new.top_category <=> old.top_category AND new.brand_id <=> old.brand_id")
     )
-    return F.when(F.expr("own_digest = right_digest"), 1.0).when(F.isnotnull("own_digest") & ~is_twin, 0.0)
+    return F.when(F.expr("own_digest = right_digest"), 1.0).when(
+        F.isnotnull("own_digest") & ~is_twin, 0.0
+    )
 
 
 def _features() -> Column:
     """How far apart the records `new` and `old` are, on the ground and field by field."""
-    new, old = ({name: match_form(f"{side}.{name}") for name in _COMPARED} for side in ("new", "old"))
+    new, old = (
+        {name: match_form(f"{side}.{name}") for name in _COMPARED} for side in ("new", "old")
+    )
     metres = geodesy.chord("new.", "old.")
     names = new["location_name"], old["location_name"]
     features = [

@@ -26,7 +26,9 @@ ship_with_tasks(__name__)
 _STARTS = 48
 _MOST_PASSES = 30
 _WORTHWHILE_GAIN = 0.005
-_SQUARED_DISTANCE = "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (s, d) -> s + d)"
+_SQUARED_DISTANCE = (
+    "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (s, d) -> s + d)"
+)
 
 
 def city_profiles(catalog: Catalog) -> DataFrame:
@@ -43,7 +45,11 @@ def city_profiles(catalog: Catalog) -> DataFrame:
         )
         .join(catalog.cities, "city_key", "left_semi")
         .withColumn("names", names.scalar())
-        .selectExpr("city_key", "n_places", "transform(names, n -> coalesce(counts[n], 0) / n_places) AS profile")
+        .selectExpr(
+            "city_key",
+            "n_places",
+            "transform(names, n -> coalesce(counts[n], 0) / n_places) AS profile",
+        )
     )
 
 
@@ -51,7 +57,9 @@ def segment_cities(catalog: Catalog, n_segments: int = 5) -> DataFrame:
     """Each city's `segment`, and the `distance` of its profile from the segment's weighted mean."""
     cities = materialise(city_profiles(catalog))
     centres = json.dumps(_best_centres(cities, n_segments))
-    distances = f"transform(from_json('{centres}', 'array<array<double>>'), centre -> {_SQUARED_DISTANCE})"
+    distances = (
+        f"transform(from_json('{centres}', 'array<array<double>>'), centre -> {_SQUARED_DISTANCE})"
+    )
     assigned = cities.withColumn("distances", F.expr(distances)).withColumn(
         "segment", F.expr("int(array_position(distances, array_min(distances)) - 1)")
     )
@@ -89,7 +97,9 @@ def _starting_centres(cities: DataFrame, k: int) -> np.ndarray:
         .withColumn("start", F.expr(f"explode(sequence(1, {_STARTS}))"))
         .withColumn("wait", F.expr(f"-ln({draw}) / weight"))
     )
-    seeds = sorted(first_per_group(drawn, ["start"], ["wait"], k).select("start", "profile").collect())
+    seeds = sorted(
+        first_per_group(drawn, ["start"], ["wait"], k).select("start", "profile").collect()
+    )
     profiles = np.array([seed.profile for seed in seeds])
     return profiles.reshape(_STARTS, -1, profiles.shape[1]) if seeds else profiles
 
@@ -109,8 +119,12 @@ def _improved(cities: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nd
                 np.add.at(sums[start], gaps.argmin(axis=1), figures * weights[:, None])
         yield pa.RecordBatch.from_arrays([np.arange(sums.size), sums.ravel()], ["slot", "total"])
 
-    totals = cities.mapInArrow(partial_sums, "slot bigint, total double").groupBy("slot").sum("total")
-    sums = np.array([total for _, total in sorted(totals.collect())]).reshape(n_starts, k, width + 2)
+    totals = (
+        cities.mapInArrow(partial_sums, "slot bigint, total double").groupBy("slot").sum("total")
+    )
+    sums = np.array([total for _, total in sorted(totals.collect())]).reshape(
+        n_starts, k, width + 2
+    )
     weights = sums[..., -1:]
     moved = np.divide(sums[..., :width], weights, out=centres.copy(), where=weights > 0)
     return moved, sums[..., width].sum(axis=1)

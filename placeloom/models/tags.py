@@ -22,16 +22,21 @@ _CLUE_WEIGHT = """
 
 
 class TagModel:
-    """Learns from the tagged places that aren't held out; only tags of a place's top category count."""
+    """Learns from tagged places that aren't held out. Only a place's own category's tags count."""
 
     def __init__(self, catalog: Catalog):
-        self._eligible = catalog.tag_names.where(is_filled("name")).select("top_category_key", "tag_key")
+        self._eligible = catalog.tag_names.where(is_filled("name")).select(
+            "top_category_key", "tag_key"
+        )
         known = (
             catalog.place_tags.join(self._eligible, "tag_key")
             .groupBy("place_key", "top_category_key")
             .agg(F.expr("collect_set(tag_key) AS known"))
         )
-        role = f"CASE WHEN known IS NULL THEN 'untagged' WHEN {IS_HELD_OUT} THEN 'held_out' END AS role"
+        role = (
+            "CASE WHEN known IS NULL THEN 'untagged' "
+            f"WHEN {IS_HELD_OUT} THEN 'held_out' END AS role"
+        )
         clues = F.concat(name_clues(), value_clues("brand_key", "category_key", "top_category_key"))
         self._places = materialise(
             with_category(spread(catalog.places), catalog.categories)
@@ -42,7 +47,7 @@ class TagModel:
         self._learning = self._places.where("role IS NULL")
 
     def _votes(self) -> DataFrame:
-        """What each clue says for each tag. The top category's own clue mentions all of its tags."""
+        """What each clue says for each tag. The top category's clue mentions all of its tags."""
         seen = self._learning.selectExpr("top_category_key", "explode(clues) AS clue", "known")
         context = ["top_category_key", "clue"]
         rates = (
@@ -50,12 +55,16 @@ class TagModel:
             .groupBy(*context, "tag_key")
             .count()
             .join(seen.groupBy(context).agg(F.expr("count(*) AS n_seen")), context)
-            .selectExpr(*context, "tag_key", f"{_CLUE_WEIGHT} * count / (n_seen + {_DOUBT_PLACES}) AS vote")
+            .selectExpr(
+                *context, "tag_key", f"{_CLUE_WEIGHT} * count / (n_seen + {_DOUBT_PLACES}) AS vote"
+            )
         )
         everything = self._eligible.select(
             "top_category_key", value_clues("top_category_key")[0], "tag_key", F.lit(0.0)
         )
-        return rates.union(everything).selectExpr("concat(top_category_key, '/', clue) AS context", "tag_key", "vote")
+        return rates.union(everything).selectExpr(
+            "concat(top_category_key, '/', clue) AS context", "tag_key", "vote"
+        )
 
     def suggestions(self, n: int = 3) -> DataFrame:
         """The `n` likeliest tags of each untagged or held-out place, and whether it has them."""
@@ -69,10 +78,16 @@ class TagModel:
             .agg(F.expr("round(sum(vote), 9) AS score"))
         )
         return (
-            first_per_group(scores, ["place_key"], [F.desc("score"), "tag_key"], n, rank="suggestion_no")
+            first_per_group(
+                scores, ["place_key"], [F.desc("score"), "tag_key"], n, rank="suggestion_no"
+            )
             .join(asked, "place_key")
             .selectExpr(
-                "id", "suggestion_no", "role", "tag_key", "array_contains(known, tag_key) IS TRUE AS is_known"
+                "id",
+                "suggestion_no",
+                "role",
+                "tag_key",
+                "array_contains(known, tag_key) IS TRUE AS is_known",
             )
         )
 

@@ -58,7 +58,9 @@ class LinkWalk:
         final = self._passes[-1]
         ends = final.selectExpr("jump AS venue", "true AS is_end").distinct()
         roots = final.where("depth = 0").selectExpr("venue AS head", "true AS is_rooted")
-        status = "CASE WHEN is_rooted THEN 'rooted' WHEN is_end THEN 'in_cycle' ELSE 'under_cycle' END"
+        status = (
+            "CASE WHEN is_rooted THEN 'rooted' WHEN is_end THEN 'in_cycle' ELSE 'under_cycle' END"
+        )
         return (
             final.join(roots, "head", "left")
             .join(ends, "venue", "left")
@@ -69,7 +71,9 @@ class LinkWalk:
         """Each place's `status` ('rooted', 'in_cycle' or 'under_cycle'), `root_id` and `depth`."""
         ids = self.places.selectExpr("place_key AS head", "id AS head_id")
         venues = materialise(self.venues().join(ids, "head"))
-        on_cycles = venues.where("status = 'in_cycle'").selectExpr("venue AS place_key", "true AS loops")
+        on_cycles = venues.where("status = 'in_cycle'").selectExpr(
+            "venue AS place_key", "true AS loops"
+        )
         status = """
             CASE WHEN venue IS NULL OR status = 'rooted' THEN 'rooted'
                  WHEN loops THEN 'in_cycle'
@@ -87,9 +91,13 @@ class LinkWalk:
         )
 
     def totals(self) -> DataFrame:
-        """`n_children`, `n_descendants`, `n_brands` and `n_levels` below each place that has any."""
-        children = self.places.where("parent_key != place_key").withColumnRenamed("parent_key", "venue")
-        unrooted, seen = materialise_observed(self.venues().where("status != 'rooted'"), n="count(*)")
+        """`n_children`, `n_descendants`, `n_brands` and `n_levels` of each place with any."""
+        children = self.places.where("parent_key != place_key").withColumnRenamed(
+            "parent_key", "venue"
+        )
+        unrooted, seen = materialise_observed(
+            self.venues().where("status != 'rooted'"), n="count(*)"
+        )
         cycles = unrooted.where("status = 'in_cycle'").select("venue", "head", "low_depth")
         totals = materialise(self._tree_totals(children, cycles))
         if seen["n"]:
@@ -97,7 +105,9 @@ class LinkWalk:
         return (
             totals.join(children.groupBy("venue").agg(F.expr("count(*) AS n_children")), "venue")
             .join(self.places.selectExpr("place_key AS venue", "id"), "venue")
-            .selectExpr("id", "n_children", "n_descendants", "n_brands", "int(n_levels) AS n_levels")
+            .selectExpr(
+                "id", "n_children", "n_descendants", "n_brands", "int(n_levels) AS n_levels"
+            )
         )
 
     def _tree_totals(self, children: DataFrame, cycles: DataFrame) -> DataFrame:
@@ -123,7 +133,9 @@ class LinkWalk:
         cycle_jumps = cycles.selectExpr("venue AS jump")
         for k, state in enumerate(self._passes):
             jumps = state.where(f"depth = {2**k}").join(cycle_jumps, "jump", "left_anti")
-            kept_and_handed_up = f"stack(2, venue, levels, jump, levels + {2**k}) AS (venue, levels)"
+            kept_and_handed_up = (
+                f"stack(2, venue, levels, jump, levels + {2**k}) AS (venue, levels)"
+            )
             tallies = merged(
                 tallies.join(jumps.select("venue", "jump"), "venue", "left")
                 .selectExpr("word", "brands", "n", kept_and_handed_up)
@@ -197,7 +209,9 @@ def _longest_approaches(below: DataFrame) -> DataFrame:
     )
 
     def greatest_before(order, *partition: str):
-        earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        earlier = (
+            Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        )
         return F.max("reach").over(earlier)
 
     stretches = (
@@ -218,6 +232,7 @@ def _longest_approaches(below: DataFrame) -> DataFrame:
         .selectExpr(
             "head",
             "low_depth",
-            "greatest(reach, behind, far_behind, ahead + length, far_ahead + length) - low_depth AS n_levels",
+            "greatest(reach, behind, far_behind, ahead + length, far_ahead + length) - low_depth"
+            " AS n_levels",
         )
     )

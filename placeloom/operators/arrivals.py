@@ -53,7 +53,9 @@ def first_records(accepted: DataFrame) -> DataFrame:
         }
     )
     records = placeholders.unionByName(accepted, allowMissingColumns=True)
-    return first_per_group(records, ["id_form"], ["batch_no", "child_id"]).withColumns(stored_values())
+    return first_per_group(records, ["id_form"], ["batch_no", "child_id"]).withColumns(
+        stored_values()
+    )
 
 
 def new_placeholders(accepted: DataFrame, places: DataFrame) -> DataFrame:
@@ -80,7 +82,9 @@ def orphan_parents(rows: DataFrame, places: DataFrame) -> DataFrame:
         )
         .where("n_children > 0 AND (arrived_batch IS NULL OR arrived_batch > first_batch)")
     )
-    return absent_from(orphans, with_id_form(places), "id_form").withColumnRenamed("id_form", "parent_id")
+    return absent_from(orphans, with_id_form(places), "id_form").withColumnRenamed(
+        "id_form", "parent_id"
+    )
 
 
 def place_register(accepted: DataFrame, places: DataFrame, base: int) -> DataFrame:
@@ -92,7 +96,9 @@ def place_register(accepted: DataFrame, places: DataFrame, base: int) -> DataFra
     stored = with_id_form(places).selectExpr(
         "id_form", "place_key AS stored_key", "parent_key AS stored_parent_key"
     )
-    mentions = accepted.withColumn("id_form", F.explode(F.array("id_form", match_form("parent_id"))))
+    mentions = accepted.withColumn(
+        "id_form", F.explode(F.array("id_form", match_form("parent_id")))
+    )
     mentioned = (
         mentions.where("id_form IS NOT NULL")
         .groupBy("id_form")
@@ -118,5 +124,7 @@ def new_place_tags(rows: DataFrame, catalog: Catalog, place_keys: DataFrame) ->
         .groupBy(pair)
         .agg(F.expr("min(batch_no) AS first_batch"))
     )
-    stored = catalog.place_tags.join(place_keys, "place_key").join(broadcast_if_small(named_tags(catalog)), "tag_key")
+    stored = catalog.place_tags.join(place_keys, "place_key").join(
+        broadcast_if_small(named_tags(catalog)), "tag_key"
+    )
     return absent_from(delivered, stored, pair)

@@ -28,7 +28,9 @@ def site_circles(centres: DataFrame) -> DataFrame:
     )
 
 
-def circle_join(circles: DataFrame, points: DataFrame, condition: Column | None = None) -> DataFrame:
+def circle_join(
+    circles: DataFrame, points: DataFrame, condition: Column | None = None
+) -> DataFrame:
     """Every circle and point within its radius, with the columns of both and `distance_m`.
 
     Circles have `centre_latitude`, `centre_longitude` and `radius_m`; points have `latitude` and

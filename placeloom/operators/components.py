@@ -30,7 +30,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merged = materialise(
             both_ways.repartition("a")
             .sortWithinPartitions("a")
-            .selectExpr("a", "b", f"xxhash64(a, {attempt}) AS rank_a", f"xxhash64(b, {attempt}) AS rank_b")
+            .selectExpr(
+                "a", "b", f"xxhash64(a, {attempt}) AS rank_a", f"xxhash64(b, {attempt}) AS rank_b"
+            )
             .mapInArrow(_merge_within_batches, "node bigint, component bigint, rank bigint")
             .groupBy("node")
             .agg(F.expr("min_by(component, rank) AS component"))
@@ -49,7 +51,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = merges.pop()
     for earlier in reversed(merges):
-        components = earlier.join(components.toDF("component", "final"), "component", "left").selectExpr(
+        later = components.toDF("component", "final")
+        components = earlier.join(later, "component", "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return components
@@ -59,7 +62,9 @@ def _merge_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """Give each `a` of a batch the first-ranking node that the batch's edges connect it to."""
     for batch in batches:
         a, b, rank_a, rank_b = (column.to_numpy() for column in batch.columns)
-        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        nodes, first, ends = np.unique(
+            np.concatenate([a, b]), return_index=True, return_inverse=True
+        )
         ranks = np.concatenate([rank_a, rank_b])[first]
         by_rank = np.argsort(ranks)
         nodes, ranks, ends = nodes[by_rank], ranks[by_rank], np.argsort(by_rank)[ends]

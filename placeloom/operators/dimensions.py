@@ -90,7 +90,7 @@ def resolve_keys(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def delivered_tags(rows: DataFrame) -> DataFrame:
-    """One row per token of `category_tags`, untrimmed and even if empty, as `tag` and `tag_form`."""
+    """One row per token of `category_tags`, even a padded or empty one: `tag` and `tag_form`."""
     return (
         rows.where("top_category IS NOT NULL")
         .withColumn("tag", F.expr("explode(split(category_tags, ','))"))
@@ -104,13 +104,15 @@ def skipped_tags(rows: DataFrame) -> DataFrame:
 
 
 def notices(accepted: DataFrame, brands: DataFrame) -> DataFrame:
-    """What the catalog doesn't take from accepted rows: other names for a brand, and skipped tags."""
+    """What the catalog doesn't take from accepted rows: other brand names, and skipped tags."""
     names = brands.select(match_form("brand_id").alias("brand_form"), "name")
     renamed = (
         accepted.withColumn("brand_form", match_form("brand_id"))
         .join(broadcast_if_small(names), "brand_form")
         .where(match_form("brand") != match_form("name"))
-        .selectExpr("batch_no", "'renamed_brand' AS notice", "brand_id AS subject", "brand AS detail")
+        .selectExpr(
+            "batch_no", "'renamed_brand' AS notice", "brand_id AS subject", "brand AS detail"
+        )
     )
     skipped = skipped_tags(accepted).selectExpr("batch_no", "'skipped_tags'", "id", "category_tags")
     return renamed.union(skipped).groupBy(renamed.columns).agg(F.expr("count(*) AS n_rows"))
@@ -126,7 +128,9 @@ def _unseen(mentions: DataFrame, known: DataFrame, base: int, *spelling: str) ->
 
 def new_brands(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
     """The brands whose id isn't stored. A stored brand keeps its name, whatever is delivered."""
-    mentions = rows.dropna(subset=["brand_id", "brand"]).withColumn("brand_form", _forms("brand_id"))
+    mentions = rows.dropna(subset=["brand_id", "brand"]).withColumn(
+        "brand_form", _forms("brand_id")
+    )
     unseen = _unseen(mentions, brand_keys(catalog.brands), base, "brand_id", "brand AS name")
     return unseen.select(*catalog.brands.columns, "first_batch")
 
@@ -135,13 +139,15 @@ def new_cities(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
     """The triples of city, region and country that aren't stored."""
     triple = ["city", "region", "country_code"]
     mentions = rows.dropna(subset=triple).withColumn("city_form", _forms(*triple))
-    unseen = _unseen(mentions, city_keys(catalog.cities), base, "city AS name", "region", "country_code")
+    unseen = _unseen(
+        mentions, city_keys(catalog.cities), base, "city AS name", "region", "country_code"
+    )
     return unseen.select(*catalog.cities.columns, "first_batch")
 
 
 def new_categories(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
-    """The roots and children that aren't stored, with `level` and the match form of their `root`."""
-    levels = "inline(array(struct(1 AS level, top_category AS name), struct(2 AS level, sub_category AS name)))"
+    """The unstored roots and children, with their `level` and the match form of their `root`."""
+    levels = "stack(2, 1, top_category, 2, sub_category) AS (level, name)"
     mentions = (
         rows.where("top_category IS NOT NULL")
         .withColumn("path", _forms("top_category", "sub_category"))
@@ -162,7 +168,7 @@ def new_categories(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
 
 
 def new_tags(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
-    """The tags that aren't stored, with the match form of their `root`, which `catalog` must have."""
+    """The unstored tags, with the match form of their `root`, which `catalog` must have."""
     unseen = _unseen(delivered_tags(rows), tag_keys(catalog), base, "tag AS name")
     return (
         unseen.withColumn("root_form", F.expr("slice(tag_form, 1, 1)"))

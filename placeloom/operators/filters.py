@@ -20,20 +20,27 @@ def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
 
 
 def matching_cities(
-    cities: DataFrame, country: str | None = None, region: str | None = None, city: str | None = None
+    cities: DataFrame,
+    country: str | None = None,
+    region: str | None = None,
+    city: str | None = None,
 ) -> DataFrame:
     """The cities that match whichever of country, region and city are given."""
     return matching(cities, country_code=country, region=region, name=city)
 
 
-def within_radius(places: DataFrame, latitude: float, longitude: float, radius_m: float) -> DataFrame:
+def within_radius(
+    places: DataFrame, latitude: float, longitude: float, radius_m: float
+) -> DataFrame:
     """The places whose point is at most `radius_m` from a centre, with their `distance_m`."""
     centre = geodesy.position("centre_", f"{latitude}D", f"{longitude}D")
     is_short = radius_m <= geodesy.SHORT_RANGE_M
     distance = geodesy.short_distance if is_short else geodesy.distance
     is_circle = abs(latitude) <= 90 and radius_m >= 0
     return (
-        places.where(geodesy.box_around(latitude, longitude, radius_m) if is_circle else F.lit(False))
+        places.where(
+            geodesy.box_around(latitude, longitude, radius_m) if is_circle else F.lit(False)
+        )
         .withColumns({**centre, **geodesy.position()})
         .withColumn("distance_m", once(distance("centre_", "")))
         .where(F.col("distance_m") <= radius_m)

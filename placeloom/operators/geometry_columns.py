@@ -1,4 +1,4 @@
-"""Turn columns of coordinates and WKT into points, shapes and GeoJSON, flagging what is unusable."""
+"""Turn coordinates and WKT into points, shapes and GeoJSON, flagging what is unusable."""
 
 from __future__ import annotations
 

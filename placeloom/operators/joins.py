@@ -64,7 +64,9 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
 
 
-def look_up(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join rows to a summary that has one row per key, or a bounded number.
 
     The summary is written first. Adaptive execution doesn't split a hot key while the other side
@@ -100,7 +102,8 @@ def _bytes_in(value: str, kind: DataType, depth: int = 0) -> str:
         return " + ".join(["16L", *fields])
     if isinstance(kind, ArrayType):
         item = _bytes_in(f"item{depth}", kind.elementType, depth + 1)
-        return f"coalesce(aggregate({value}, 24L, (n{depth}, item{depth}) -> n{depth} + {item}), 8L)"
+        total = f"aggregate({value}, 24L, (n{depth}, item{depth}) -> n{depth} + {item})"
+        return f"coalesce({total}, 8L)"
     return "8L"
 
 
@@ -156,14 +159,16 @@ def balanced_join(
     return joined.drop("_probe_key", "_block", "_probe_block")
 
 
-def fan_out(rows: DataFrame, probes: DataFrame, on: str, condition: Column | None = None) -> DataFrame:
+def fan_out(
+    rows: DataFrame, probes: DataFrame, on: str, condition: Column | None = None
+) -> DataFrame:
     """`balanced_join` for probes that haven't been measured yet."""
     measured = measure(probes)
     return balanced_join(rows, measured.rows, measured, on, condition)
 
 
 def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:
-    """How many slices each side of the hottest keys is cut into. Other keys are joined in one piece."""
+    """Into how many slices to cut each side of the hottest keys. Other keys are joined uncut."""
     spark = rows.sparkSession
     block_pairs = int(spark.conf.get(BLOCK_SETTING, str(_BLOCK_PAIRS)))
     most_blocks = _BLOCKS_PER_TASK * shuffle_width(spark)

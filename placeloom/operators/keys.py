@@ -30,7 +30,9 @@ def key_bases(catalog: Catalog, tables: Iterable[str] = CATALOG_KEYS) -> dict[st
          for table, column, target in uses),
     )
     bases = dict.fromkeys(tables, 0)
-    for table, least, greatest in in_use.dropna().groupBy("target").agg(F.min("key"), F.max("key")).collect():
+    for table, least, greatest in in_use.dropna().groupBy("target").agg(
+        F.min("key"), F.max("key")
+    ).collect():
         bases[table] = greatest if greatest < 2**63 - _HEADROOM else least - _HEADROOM
     return bases
 

@@ -32,7 +32,7 @@ def with_parent_key(rows: DataFrame, register: DataFrame) -> DataFrame:
 
 
 def link_changes(accepted: DataFrame, register: DataFrame) -> DataFrame:
-    """`(place_key, parent_key, batch_no)` whenever a batch gives an existing place another parent."""
+    """`(place_key, parent_key, batch_no)` whenever a batch gives an existing place a new parent."""
     previous = F.lag("parent_key").over(Window.partitionBy("id_form").orderBy("batch_no"))
     return (
         with_parent_key(accepted.where("parent_id IS NOT NULL"), register)

@@ -39,7 +39,9 @@ def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
     ranged = materialise(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial")
+        .selectExpr(
+            "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _serial"
+        )
     )
     ranges = sorted(ranged.groupBy("_range").agg(F.min("_serial"), F.count("_serial")).collect())
     starts = [0, *accumulate(size for _, _, size in ranges)]

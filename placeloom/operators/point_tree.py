@@ -49,11 +49,15 @@ def _with_defaults(rows: DataFrame) -> DataFrame:
 
 
 def _as_lookup(rows: DataFrame, n_rows: int) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, n_rows * _ROW_BYTES) else rows.hint("merge")
+    return (
+        F.broadcast(rows)
+        if fits_broadcast(rows.sparkSession, n_rows * _ROW_BYTES)
+        else rows.hint("merge")
+    )
 
 
 def _compiled_apart(rows: DataFrame) -> DataFrame:
-    """End Spark's generated code here, moving no row. All levels in one method are too big to JIT."""
+    """End Spark's generated code here, moving no row: the JVM won't compile all levels as one."""
     return rows.coalesce(2**20)
 
 
@@ -83,7 +87,9 @@ class PointTree:
 
     def _per_level(self, points: DataFrame) -> DataFrame:
         levels = F.expr(f"explode(sequence(1, {self._height}))")
-        return points.withColumn("level", levels).withColumn("box", F.expr(_box_id("position", "level")))
+        return points.withColumn("level", levels).withColumn(
+            "box", F.expr(_box_id("position", "level"))
+        )
 
     def _levels(self) -> list[DataFrame]:
         """The boxes of each level from the top down, marked for broadcast while they are few."""
@@ -109,7 +115,7 @@ class PointTree:
         among: DataFrame | None = None,
         tolerance: float = 0.0,
     ) -> DataFrame:
-        """`n_near`, the points within a radius, per value of the probes' `keys` and the points' `by`.
+        """`n_near`, the points within a radius, per the probes' `keys` and the points' `by`.
 
         Combinations without a point get no row. The radius is a number or a column of the probes.
         `among` restricts the count to some rows of `points`, and may add columns for `by`.
@@ -136,7 +142,11 @@ class PointTree:
         for boxes in self._levels():
             frontier = (
                 _compiled_apart(frontier)
-                .join(boxes, F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}"), "left")
+                .join(
+                    boxes,
+                    F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}"),
+                    "left",
+                )
                 .where("whole OR box IS NOT NULL")
                 .selectExpr(
                     *carried,
@@ -160,8 +170,12 @@ class PointTree:
         boxed = self._per_level(points)
         if by and not isinstance(radius_m, str):
             longest_side = "greatest(x_max - x_min, y_max - y_min, z_max - z_min)"
-            boxed = boxed.join(self._boxes.where(f"{longest_side} <= {2 * radius_m}"), "box", "left_semi")
-        summaries = boxed.groupBy(F.expr("-box AS holder"), *by).agg(F.expr("sum(weight) AS weight"))
+            boxed = boxed.join(
+                self._boxes.where(f"{longest_side} <= {2 * radius_m}"), "box", "left_semi"
+            )
+        summaries = boxed.groupBy(F.expr("-box AS holder"), *by).agg(
+            F.expr("sum(weight) AS weight")
+        )
         singles = points.selectExpr(
             f"{_box_id('position', '1')} AS holder", *by, "weight", "x", "y", "z", "scope"
         )
@@ -200,7 +214,9 @@ class PointTree:
         frontier = frontier.repartition(shuffle_width(probes.sparkSession), key)
         for boxes in self._levels():
             frontier = (
-                frontier.join(boxes, F.expr(f"node = parent AND {eligible_box} AND {_NEAR} <= bound"))
+                frontier.join(
+                    boxes, F.expr(f"node = parent AND {eligible_box} AND {_NEAR} <= bound")
+                )
                 .withColumn("span", _distance_span(is_short))
                 .withColumn("known", F.expr(f"IF({has_enough}, span.most, NULL)"))
                 .withColumn("bound", F.least("bound", F.min("known").over(Window.partitionBy(key))))
@@ -219,7 +235,7 @@ class PointTree:
         return best.where(F.col("distance_m") <= within_m)
 
     def _with_first_bound(self, probes: DataFrame, holds_answers: str) -> DataFrame:
-        """Tighten `bound` by following only the boxes that hold the probe's own spot on the curve."""
+        """Tighten `bound` by following only the boxes around the probe's own spot on the curve."""
         holds_probe = f"""
             trail = parent AND {holds_answers} AND curve_first <= curve AND curve < curve_last"""
         walk = probes.withColumn("curve", once(curve_order())).selectExpr("*", "node AS trail")
@@ -249,7 +265,8 @@ def _distance_span(is_short: bool) -> Column:
     fine = F.transform(
         F.array(geodesy.distance("probe_", f"struct({middle}).")),
         lambda metres: F.struct(
-            (metres * 0.99999 - diagonal).alias("least"), (metres * 1.00001 + diagonal).alias("most")
+            (metres * 0.99999 - diagonal).alias("least"),
+            (metres * 1.00001 + diagonal).alias("most"),
         ),
     )[0]
     return F.when(F.expr(f"{_DIAGONAL} < 0.02D * {_NEAR}"), fine).otherwise(rough)

@@ -60,7 +60,8 @@ def _salvaged_members() -> str:
     polygons = rf"""
         transform(split({intact}, r'\)\s*\)\s*,'), member ->
             transform({_RING_TEXTS.format("member")}, ring -> {ring}))"""
-    return f"transform(filter({polygons}, rings -> get(rings, 0) IS NOT NULL), rings -> array_compact(rings))"
+    with_outer_ring = f"filter({polygons}, rings -> get(rings, 0) IS NOT NULL)"
+    return f"transform({with_outer_ring}, rings -> array_compact(rings))"
 
 
 def repaired_rows(rows: DataFrame) -> DataFrame:
@@ -75,7 +76,9 @@ def repaired_rows(rows: DataFrame) -> DataFrame:
         .withColumn("is_tangled", crosses_itself("shape"))
         .withColumn("defect", once(F.expr(_DEFECT)))
         .where("defect IS NOT NULL")
-        .withColumn("members", once(F.expr(f"IF(defect = 'not_a_polygon', array(), {_salvaged_members()})")))
+        .withColumn(
+            "members", once(F.expr(f"IF(defect = 'not_a_polygon', array(), {_salvaged_members()})"))
+        )
         .withColumn("members", F.arrow_udf(_untangle_all, MEMBERS_TYPE)("members"))
         .withColumn("kind", F.expr("IF(size(members) = 1, 'POLYGON', 'MULTIPOLYGON')"))
         .withColumn("mended", surface_wkt("kind", "members"))

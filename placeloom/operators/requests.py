@@ -36,7 +36,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     A body is a JSON object, or an array that starts with one. Blank text asks for nothing, a blank
     number is 0 and any other non-number is null. Only the form 'criteria' has non-null criteria.
     """
-    first_element = r"IF(marked RLIKE r'\A\s*\[', get(from_json(marked, 'array<string>'), 0), marked)"
+    first_element = (
+        r"IF(marked RLIKE r'\A\s*\[', get(from_json(marked, 'array<string>'), 0), marked)"
+    )
     members = F.when(F.expr(r"request RLIKE r'\A\s*\{'"), object_members("request"))
     texts = {
         key: F.substring(scalar_member("members", key), 1, width)
@@ -50,7 +52,9 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     }
     form = (
         F.when(F.expr("coalesce(rtrim(body), '') IN ('', '{}')"), "empty")
-        .when(F.expr("members IS NULL OR (abs(latitude) > 90 AND longitude IS NOT NULL)"), "invalid")
+        .when(
+            F.expr("members IS NULL OR (abs(latitude) > 90 AND longitude IS NOT NULL)"), "invalid"
+        )
         .when(F.isnotnull("polygon_wkt") & wkt_kind("polygon_wkt").isNull(), "invalid")
         .otherwise("criteria")
     )
@@ -70,7 +74,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 
 
 def apply_defaults(parsed: DataFrame, defaults: SearchDefaults) -> DataFrame:
-    """Give empty requests the default circle, and replace a radius of 0 or less; see `defaulted`."""
+    """Give empty requests the default circle and replace a radius of 0 or less; see `defaulted`."""
     defaulted = "CASE WHEN form = 'empty' THEN 'all' WHEN radius <= 0 THEN 'radius' ELSE 'none' END"
     return parsed.withColumn("defaulted", F.expr(defaulted)).withColumns(
         {
@@ -82,7 +86,7 @@ def apply_defaults(parsed: DataFrame, defaults: SearchDefaults) -> DataFrame:
 
 
 def with_status(parsed: DataFrame, cities: DataFrame, categories: DataFrame) -> DataFrame:
-    """Add `n_cities` and `n_categories`, which each request names, and the `status` that follows."""
+    """Add the `n_cities` and `n_categories` that each request names, and its resulting `status`."""
     with_cities = _count_matches(
         parsed, cities, "n_cities", country="country_code", region="region", city="name"
     )

@@ -17,7 +17,9 @@ class SearchDefaults:
 
 
 # What a new catalog is set up with, and what stands in for a missing or non-numeric setting.
-FACTORY_DEFAULTS = SearchDefaults(latitude=33.48838968274543, longitude=-112.07406594551456, radius=200)
+FACTORY_DEFAULTS = SearchDefaults(
+    latitude=33.48838968274543, longitude=-112.07406594551456, radius=200
+)
 
 # The names of each setting. Existing catalogs misspell the longitude, so new ones do the same.
 SETTING_NAMES = {

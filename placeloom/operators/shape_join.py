@@ -77,7 +77,9 @@ def _meeting_keys(box: str, other_tiers: Iterable[int], is_area: bool) -> str:
     """
     others = f"CAST(array({', '.join(map(str, other_tiers))}) AS array<int>)"
     is_led = "t <= tier" if is_area else "t < tier"
-    leading = _keys_over(box, f"IF(exists({others}, t -> {is_led}), array(tier), array())", str(is_area))
+    leading = _keys_over(
+        box, f"IF(exists({others}, t -> {is_led}), array(tier), array())", str(is_area)
+    )
     following = _keys_over(box, f"filter({others}, t -> NOT {is_led})", str(not is_area))
     return f"concat({leading}, {following})"
 

@@ -45,7 +45,9 @@ class Likeness:
         return rows.withColumn("cube", cube_key("", self._side))
 
     def _visiting(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("cube", F.explode(cube_keys_within("", self._side, f"{self.radius_m}D")))
+        return rows.withColumn(
+            "cube", F.explode(cube_keys_within("", self._side, f"{self.radius_m}D"))
+        )
 
     def nearby_names(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Each left listing with every similar `other_name` that may be within reach on the right.
@@ -71,7 +73,9 @@ class Likeness:
         blocks = look_up(spread(names), cubes, "cube").withColumn(
             "block", F.expr(f"explode(transform({stems}, stem -> xxhash64(cube, stem)))")
         )
-        others = blocks.where("n_other > 0").selectExpr("cube", "block", "name AS other_name", "n_other")
+        others = blocks.where("n_other > 0").selectExpr(
+            "cube", "block", "name AS other_name", "n_other"
+        )
         similar = (
             blocks.where("n_home > 0")
             .select("cube", "block", "name")
@@ -88,9 +92,12 @@ class Likeness:
 
         The right listing's columns get the prefix `right_`.
         """
-        wanted = self.nearby_names(left, right).withColumn("bucket", F.xxhash64("cube", "other_name"))
+        wanted = self.nearby_names(left, right).withColumn(
+            "bucket", F.xxhash64("cube", "other_name")
+        )
         offered = self._visiting(right).selectExpr(
-            "xxhash64(cube, name) AS bucket", *(f"{column} AS right_{column}" for column in right.columns)
+            "xxhash64(cube, name) AS bucket",
+            *(f"{column} AS right_{column}" for column in right.columns),
         )
         in_reach = geodesy.chord("", "right_") <= geodesy.chord_of(f"{self.radius_m}D")
         return (

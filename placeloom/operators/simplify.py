@@ -34,7 +34,9 @@ def simplified_footprints(places: DataFrame, tolerance: float = 0.00005) -> Data
         keep = _kept(points, ring_starts, tolerance)
         kept_starts = np.concatenate([[0], np.cumsum(keep)])[ring_starts]
         nested = pa.ListArray.from_arrays(kept_starts, positions.filter(keep))
-        return pa.ListArray.from_arrays(_offsets(shapes), pa.ListArray.from_arrays(_offsets(members), nested))
+        return pa.ListArray.from_arrays(
+            _offsets(shapes), pa.ListArray.from_arrays(_offsets(members), nested)
+        )
 
     return (
         with_shape(spread(places), "footprint")

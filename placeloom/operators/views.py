@@ -1,4 +1,4 @@
-"""The catalog's tables joined up: category names, searchable places, results and their documents."""
+"""The catalog's tables joined up: searchable places, search results and their documents."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ RESULT_COLUMNS = [
 
 
 def category_paths(categories: DataFrame) -> DataFrame:
-    """`top_category`, its key and `sub_category` for each root, and each child whose parent exists."""
+    """`top_category`, its key and `sub_category` of each root, and each child with a parent."""
     parents = categories.selectExpr("category_key AS parent_key", "name AS parent_name")
     return (
         categories.join(parents, "parent_key", "left")
@@ -63,16 +63,18 @@ def with_city(rows: DataFrame, cities: DataFrame, how: str = "inner") -> DataFra
 
 def with_brand(rows: DataFrame, brands: DataFrame, how: str = "inner") -> DataFrame:
     """Add `brand_id` and `brand` for `brand_key`."""
-    return rows.join(broadcast_if_small(brands.withColumnRenamed("name", "brand")), "brand_key", how)
+    return rows.join(
+        broadcast_if_small(brands.withColumnRenamed("name", "brand")), "brand_key", how
+    )
 
 
 def searchable_places(catalog: Catalog) -> DataFrame:
-    """The places that a search can find, which takes a city and a top category, with their names."""
+    """The places that a search can find: those with a city and a top category, spelled out."""
     return with_city(with_category(spread(catalog.places), catalog.categories), catalog.cities)
 
 
 def described_places(catalog: Catalog) -> DataFrame:
-    """All places with parent id, brand, categories and city spelled out; null where a link fails."""
+    """All places with parent id, brand, categories and city spelled out; null where links fail."""
     places = with_parent_id(catalog.places, catalog.places)
     places = with_brand(places, catalog.brands, "left")
     places = with_category(places, catalog.categories, "left")
@@ -111,7 +113,9 @@ def result_rows(found: DataFrame, places: DataFrame) -> DataFrame:
     return (
         with_shape(with_parent_id(found, places), "footprint")
         .withColumns({"point": point_geojson(), "polygon": shape_geojson("shape")})
-        .withColumnsRenamed({"region": "region_code", "city": "city_name", "top_category": "category"})
+        .withColumnsRenamed(
+            {"region": "region_code", "city": "city_name", "top_category": "category"}
+        )
         .select(RESULT_COLUMNS)
     )
 

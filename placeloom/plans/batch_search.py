@@ -82,7 +82,10 @@ def search_all(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
 
 
 def match_places(
-    searches: DataFrame, search_columns: Sequence[str], places: DataFrame, place_columns: Sequence[str]
+    searches: DataFrame,
+    search_columns: Sequence[str],
+    places: DataFrame,
+    place_columns: Sequence[str],
 ) -> DataFrame:
     """The named columns of every search and place that meets all of its criteria.
 
@@ -109,7 +112,9 @@ def match_places(
         lambda: circle_join(no_area.where("has_centre"), offered, F.expr(_TEXTS_MATCH)),
         lambda: _by_texts(no_area.where("NOT has_centre"), offered),
     )
-    return reduce(DataFrame.union, (route.select(*search_columns, *place_columns) for route in routes))
+    return reduce(
+        DataFrame.union, (route.select(*search_columns, *place_columns) for route in routes)
+    )
 
 
 def _by_area(asked: DataFrame, places: DataFrame) -> DataFrame:
@@ -120,14 +125,18 @@ def _by_area(asked: DataFrame, places: DataFrame) -> DataFrame:
         .withColumns(geodesy.position("centre_", *centre))
     )
     in_circle = ~F.col("has_centre") | (geodesy.distance("centre_", "") <= F.col("radius_m"))
-    return shape_join(areas, places.withColumns(geodesy.position()), F.expr(_TEXTS_MATCH) & in_circle)
+    return shape_join(
+        areas, places.withColumns(geodesy.position()), F.expr(_TEXTS_MATCH) & in_circle
+    )
 
 
 def _by_texts(asked: DataFrame, places: DataFrame) -> DataFrame:
     """A request's tier says which texts it gives. A place has one key for each tier in use."""
 
     def key(side: str, tier: str) -> Column:
-        given = (f"IF(getbit({tier}, {bit}) = 1, {side}_{c}, NULL)" for bit, c in enumerate(_COMPARED))
+        given = (
+            f"IF(getbit({tier}, {bit}) = 1, {side}_{c}, NULL)" for bit, c in enumerate(_COMPARED)
+        )
         return F.expr(f"xxhash64({tier}, {', '.join(given)})")
 
     tier = " + ".join(f"IF(want_{c} IS NULL, 0, {1 << bit})" for bit, c in enumerate(_COMPARED))

@@ -88,7 +88,9 @@ def export_map_tiles(catalog: Catalog, folder: str, zoom: int = 12) -> DataFrame
         )
     )
     collection = F.concat(
-        F.lit('{"type":"FeatureCollection","features":['), comma_joined("features", order="part"), F.lit("]}")
+        F.lit('{"type":"FeatureCollection","features":['),
+        comma_joined("features", order="part"),
+        F.lit("]}"),
     )
     tiles = parts.groupBy(_TILE).agg(
         F.expr("sum(n_features) AS n_features"),

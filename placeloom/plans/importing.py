@@ -42,7 +42,9 @@ def import_deliveries(rows: DataFrame, store: CatalogStore, source: str = "feed"
     run.commit()
 
 
-def import_csv(paths: str | list[str], store: CatalogStore, batch_no: int, source: str = "csv") -> None:
+def import_csv(
+    paths: str | list[str], store: CatalogStore, batch_no: int, source: str = "csv"
+) -> None:
     """Import CSV files that form one delivery. Malformed lines go to the quarantine."""
     import_deliveries(read_delivery(store.spark, paths, batch_no), store, source)
 
@@ -55,7 +57,9 @@ def append_places(rows: DataFrame, store: CatalogStore) -> DataFrame:
     stored = store.catalog()
     new = arrivals.new_places(accepted_rows(rows), stored.places)
     keyed = with_new_keys(new, "id_form", "place_key", key_bases(stored, ["places"])["places"])
-    places = dimensions.resolve_keys(keyed, stored).withColumn("parent_key", F.lit(None).cast("bigint"))
+    places = dimensions.resolve_keys(keyed, stored).withColumn(
+        "parent_key", F.lit(None).cast("bigint")
+    )
     folder = store.new_folder("places")
     appended = write_table(places.select(*stored.places.columns, "batch_no"), folder)
     store.commit({"places": folder})
@@ -83,7 +87,9 @@ class ImportRun:
 
     def _stage(self, table: str, rows: DataFrame, batch: str = "batch_no") -> DataFrame:
         folder = self._folders[table] = self.store.new_folder(table)
-        self._written[table] = write_table(rows.withColumn("batch", F.col(batch)), folder, ("batch",))
+        self._written[table] = write_table(
+            rows.withColumn("batch", F.col(batch)), folder, ("batch",)
+        )
         return self._written[table]
 
     def _waiting(self, rows: DataFrame) -> DataFrame:
@@ -128,7 +134,9 @@ class ImportRun:
             lambda: self._stage("places", _new_places(staged)),
             lambda: self._stage("place_tags", _new_place_tags(staged), "first_batch"),
             lambda: self._stage("link_changes", changes.withColumn("base_version", base_version)),
-            lambda: self._stage("notices", dimensions.notices(staged.accepted, staged.catalog.brands)),
+            lambda: self._stage(
+                "notices", dimensions.notices(staged.accepted, staged.catalog.brands)
+            ),
         )
 
     def stage_ledger(self, staged: Staged) -> None:
@@ -154,7 +162,9 @@ class ImportRun:
         marks = reduce(
             DataFrame.union,
             (
-                rows.selectExpr("batch AS batch_no", f"explode(array({', '.join(names)})) AS counter")
+                rows.selectExpr(
+                    "batch AS batch_no", f"explode(array({', '.join(names)})) AS counter"
+                )
                 for rows, names in counted
             ),
         )
@@ -187,7 +197,9 @@ def add_missing_settings(store: CatalogStore) -> None:
 def _new_places(staged: Staged) -> DataFrame:
     added = staged.register.where("added_batch IS NOT NULL").select("id_form", "place_key")
     records = arrivals.first_records(staged.accepted).join(added, "id_form")
-    linked = dimensions.resolve_keys(links.with_parent_key(records, staged.register), staged.catalog)
+    linked = dimensions.resolve_keys(
+        links.with_parent_key(records, staged.register), staged.catalog
+    )
     return linked.selectExpr(
         *staged.catalog.places.columns, "batch_no", "child_id IS NOT NULL AS is_placeholder"
     )

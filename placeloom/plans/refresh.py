@@ -64,7 +64,9 @@ def upgrade_placeholders(rows: DataFrame, store: CatalogStore) -> DataFrame:
     places = stored.places.join(records, "place_key", "left_anti").unionByName(upgraded)
     store.commit(added, replace={"places": store.stage("places", places), "link_changes": None})
 
-    forms = match_forms(**{name: name for name in ["brand_id", "top_category", "sub_category", "city"]})
+    forms = match_forms(
+        **{name: name for name in ["brand_id", "top_category", "sub_category", "city"]}
+    )
     return (
         described_places(store.catalog())
         .join(placeholders, "place_key", "left_semi")
@@ -95,7 +97,7 @@ class Directory(TableStore):
         super().__init__(spark, location, {"entries": schema})
 
     def entries(self) -> DataFrame:
-        """Each place, with what the last upsert did to it and the batch that its values are from."""
+        """Each place, with what the last upsert did to it and the batch its values are from."""
         return self.read("entries")
 
     def upsert(self, rows: DataFrame, places: DataFrame) -> None:
@@ -104,7 +106,9 @@ class Directory(TableStore):
         A new directory starts out with the stored `places`.
         """
         values = [*_DIRECTORY_TEXTS, *_DIRECTORY_NUMBERS]
-        current = self.entries() if self.version else places.selectExpr("*", "int(NULL) AS source_batch")
+        current = (
+            self.entries() if self.version else places.selectExpr("*", "int(NULL) AS source_batch")
+        )
         delivered = (
             newest_rows(rows)
             .withColumn("longitude", wrapped_longitude())

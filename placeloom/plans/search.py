@@ -81,7 +81,9 @@ def _meeting(criteria: Row, catalog: Catalog) -> DataFrame:
     if criteria.status != "ok" or (has_centre and criteria.radius is None):
         return places.limit(0)
     if has_centre:
-        places = filters.within_radius(places, criteria.latitude, criteria.longitude, criteria.radius)
+        places = filters.within_radius(
+            places, criteria.latitude, criteria.longitude, criteria.radius
+        )
     if criteria.polygon_wkt is not None:
         places = filters.intersecting(places, criteria.polygon_wkt)
     return places

@@ -31,7 +31,9 @@ LEDGER_COUNTS = [
 _SCHEMAS = {
     **CATALOG_SCHEMAS,
     "link_changes": "place_key bigint, parent_key bigint, base_version bigint, batch_no int",
-    "quarantine": f"{DELIVERY_SCHEMA}, batch_no int, bad_line string, verdict string, reasons string",
+    "quarantine": (
+        f"{DELIVERY_SCHEMA}, batch_no int, bad_line string, verdict string, reasons string"
+    ),
     "notices": "batch_no int, notice string, subject string, detail string, n_rows bigint",
     "ledger": "source string, batch_no int, " + ", ".join(f"{n} bigint" for n in LEDGER_COUNTS),
 }
@@ -72,7 +74,7 @@ class CatalogStore(TableStore):
         return self
 
     def start_from(self, folder: str) -> CatalogStore:
-        """Let a new store begin with the catalog tables in `folder`, which are read where they lie."""
+        """Let a new store begin with the catalog tables in `folder`, without copying them."""
         if not self.version:
             folder = self.files.qualified(folder)
             self.commit({name: table_path(folder, name) for name in CATALOG_SCHEMAS})

@@ -46,7 +46,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         for name, kind in DELIVERY_TYPES.items()
     ]
     return (
-        lines.withColumn("line", F.expr(r"IF(endswith(line, '\r'), left(line, len(line) - 1), line)"))
+        lines.withColumn(
+            "line", F.expr(r"IF(endswith(line, '\r'), left(line, len(line) - 1), line)")
+        )
         .where(is_filled("line"))
         .withColumn("record", once(record))
         .selectExpr("batch_no", *fields, "IF(record IS NULL, line, NULL) AS bad_line")
@@ -58,7 +60,9 @@ def _whole_lines(
 ) -> DataFrame:
     """The one column is named after the header, so that Spark warns of a file with another."""
     schema = ", ".join([f"`{HEADER}` string", *folder_columns])
-    return reader.schema(schema).options(**_WHOLE_LINES).csv(paths).withColumnRenamed(HEADER, "line")
+    return (
+        reader.schema(schema).options(**_WHOLE_LINES).csv(paths).withColumnRenamed(HEADER, "line")
+    )
 
 
 def read_delivery(spark: SparkSession, paths: str | list[str], batch_no: int) -> DataFrame:
@@ -80,7 +84,11 @@ def write_delivery(rows: DataFrame, folder: str) -> DataFrame:
     """Write the 17 columns as UTF-8 CSV files with a header each, and return them as read back."""
     options = {**_DIALECT, "header": "true", "lineSep": "\n"}
     rows.select(DELIVERY_COLUMNS).write.options(**options).csv(folder)
-    return rows.sparkSession.read.schema(DELIVERY_SCHEMA).options(**options).csv(folder, multiLine=True)
+    return (
+        rows.sparkSession.read.schema(DELIVERY_SCHEMA)
+        .options(**options)
+        .csv(folder, multiLine=True)
+    )
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:

@@ -64,7 +64,9 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     The table lasts until the enclosing `scratch_scope` or else the application ends.
     """
     spark = spark or rows.sparkSession
-    scratch = _scoped_scratch.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
+    scratch = (
+        _scoped_scratch.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
+    )
     path = f"{scratch.path}/{uuid4().hex}"
     rows.write.options(**WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Streams over arriving deliveries: the import itself, quality counts and alerts for saved areas."""
+"""Streams over arriving deliveries: the import, quality counts and alerts for saved areas."""
 
 from __future__ import annotations
 
@@ -47,10 +47,15 @@ class DeliveryQuality(StreamedTable):
     alarm_percent = 5
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        by_reason = [f"count_if(find_in_set('{reason}', reasons) > 0) AS n_{reason}" for reason in row_checks()]
+        by_reason = [
+            f"count_if(find_in_set('{reason}', reasons) > 0) AS n_{reason}"
+            for reason in row_checks()
+        ]
         return (
             with_reasons(stream)
-            .groupBy("batch_no", F.coalesce(match_form("country_code"), F.lit("")).alias("country_code"))
+            .groupBy(
+                "batch_no", F.coalesce(match_form("country_code"), F.lit("")).alias("country_code")
+            )
             .agg(*map(F.expr, ["count(*) AS n_rows", "count(reasons) AS n_rejected", *by_reason]))
             .withColumn("alarm", F.expr(f"n_rejected * 100 > n_rows * {self.alarm_percent}"))
         )

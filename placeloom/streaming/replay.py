@@ -30,8 +30,10 @@ def replay(
         start().awaitTermination()
 
 
-def replay_into(table: StreamedTable, archive: DataFrame, arrival: str, waves: int = 2) -> DataFrame:
-    """`replay` through a folder of Parquet files beside the table, and return the finished table."""
+def replay_into(
+    table: StreamedTable, archive: DataFrame, arrival: str, waves: int = 2
+) -> DataFrame:
+    """`replay` through a folder of Parquet files beside the table, and return that table."""
     inbox = f"{table.location}/inbox"
     replay(
         archive,

@@ -55,7 +55,8 @@ class HourlyTraffic(RequestTable):
 
     def output(self, rows: DataFrame) -> DataFrame:
         delay = f"unix_micros(received_at) - {_REQUEST_MICROS}"
-        arrived = with_status(parse_requests(rows), self.catalog.cities, self.catalog.categories).selectExpr(
+        checked = with_status(parse_requests(rows), self.catalog.cities, self.catalog.categories)
+        arrived = checked.selectExpr(
             f"timestamp_micros({_floored(_REQUEST_MICROS, 60)}) AS hour_start",
             "status",
             "1L AS n_requests",
@@ -85,13 +86,16 @@ class Sessions(RequestTable):
         return written.where("reached IS NULL OR ended_at > reached").drop("reached")
 
     def output(self, rows: DataFrame) -> DataFrame:
-        slots = rows.groupBy("caller_id", F.expr(f"{_floored(_REQUEST_MICROS, self.gap_minutes)} AS slot")).agg(
+        slot = F.expr(f"{_floored(_REQUEST_MICROS, self.gap_minutes)} AS slot")
+        slots = rows.groupBy("caller_id", slot).agg(
             F.expr(f"timestamp_micros(min({_REQUEST_MICROS})) AS started_at"),
             F.expr(f"timestamp_micros(max({_REQUEST_MICROS})) AS ended_at"),
             F.expr("count(*) AS n_requests"),
         )
         earlier = self.read().join(rows.select("caller_id").distinct(), "caller_id", "left_semi")
-        after_gap = f"unix_micros(started_at) - unix_micros(reached) > {self.gap_minutes * _MINUTE_MICROS}"
+        after_gap = (
+            f"unix_micros(started_at) - unix_micros(reached) > {self.gap_minutes * _MINUTE_MICROS}"
+        )
         return (
             slots.unionByName(earlier, allowMissingColumns=True)
             .withColumn("reached", _latest_earlier_end())
@@ -109,7 +113,9 @@ class Sessions(RequestTable):
 
 
 def _in_time_order():
-    return Window.partitionBy("caller_id").orderBy("started_at", F.desc("ended_at"), F.desc("n_requests"))
+    return Window.partitionBy("caller_id").orderBy(
+        "started_at", F.desc("ended_at"), F.desc("n_requests")
+    )
 
 
 def _latest_earlier_end() -> Column:

@@ -69,7 +69,9 @@ class StreamedTable:
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the stream, or resume it where it stopped; see `for_each_micro_batch`."""
-        return for_each_micro_batch(self.prepare(stream), self.location, self.write, every, self.output_mode)
+        return for_each_micro_batch(
+            self.prepare(stream), self.location, self.write, every, self.output_mode
+        )
 
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Commit the output for a micro-batch, unless that epoch is committed already."""

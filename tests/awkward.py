@@ -16,8 +16,24 @@ NAN, INF = float("nan"), float("inf")
 
 TOWNS = [(33.4886, -112.0738)] * 4 + [(-40.5, 180.0), (89.9995, 0.0), (0.0, 0.0), (-33.49, 67.93)]
 NAMES = [
-    "Tolvique Coffee", "tolvique coffee  ", "Tolvique Cofee", " Tolvique Coffee", "Café 🌿", "CAFÉ 🌿",
-    "Cafe 🌵", 'The "Q", \\ Bar', "Дом", "ДОМ ", "A", "b", "{braces}", "Mill", "Hill", "Halls", "", " ",
+    "Tolvique Coffee",
+    "tolvique coffee  ",
+    "Tolvique Cofee",
+    " Tolvique Coffee",
+    "Café 🌿",
+    "CAFÉ 🌿",
+    "Cafe 🌵",
+    'The "Q", \\ Bar',
+    "Дом",
+    "ДОМ ",
+    "A",
+    "b",
+    "{braces}",
+    "Mill",
+    "Hill",
+    "Halls",
+    "",
+    " ",
 ]
 HOURS = [
     None, "", "closed", "{}", "[]", '"always"', "[1, 2]", '{"Mon":[["9:00","17:', "{'Mon':[]}",
@@ -25,7 +41,9 @@ HOURS = [
     '{ "Tue" : [ [ "0:00" , "24:00" ] ] , "Tue":[["1:00","2:00"]], "mon":[["1:00","2:00"]]}',
     '{"Wed":[["9:00"],["9:00","10:00","11:00"],[9,10],"x",["24:01","1:00"],["7:05","7:05"]]}',
     '{"Thu":"[[\\"1:00\\",\\"2:00\\"]]","Fri":null,"Sat":[["24:00","0:00"],["24:00","3:00"]]}',
-    '{"Mon":[["1:00","2:00"]]} trailing', '{"Mon":[["1:00","2:00"]],"x":NaN}', '[{"Mon":[["1:00","2:00"]]}]',
+    '{"Mon":[["1:00","2:00"]]} trailing',
+    '{"Mon":[["1:00","2:00"]],"x":NaN}',
+    '[{"Mon":[["1:00","2:00"]]}]',
 ]
 CITIES = [
     (1, "Orsavelle", "MV", "XA"), (2, "Orsavelle", "NW", "XA"), (3, "Île", "MV", "XB"),
@@ -40,19 +58,48 @@ TAGS = [
     (6, 2, "Espresso"), (7, 2, "Oil"), (8, 98, "Lost"), (9, 1, "Terrace"),
 ]
 BAD_SHAPES = [
-    "unknown", "POLYGON ((0 0, 1 0, 1 1, 0 1))", "POLYGON ((0 0, 1 1, 0 0))", "POLYGON ((0 0, 1 0, 1 1, 0",
+    "unknown",
+    "POLYGON ((0 0, 1 0, 1 1, 0 1))",
+    "POLYGON ((0 0, 1 1, 0 0))",
+    "POLYGON ((0 0, 1 0, 1 1, 0",
     "POLYGON (0 0, 1 0, 1 1, 0 0)", "POLYGON ((0 0, 1 0, a b, 1 1, 0 0))", "LINESTRING (1 1)",
-    "POINT (1 2 3)", "POINT (NaN 1)", "POINT (1e999 1)", "GEOMETRYCOLLECTION (POINT (1 2))", "POINT (1 2) x",
+    "POINT (1 2 3)",
+    "POINT (NaN 1)",
+    "POINT (1e999 1)",
+    "GEOMETRYCOLLECTION (POINT (1 2))",
+    "POINT (1 2) x",
 ]
 EMPTY_SHAPES = ["POLYGON EMPTY", "multipolygon  empty", "MULTILINESTRING EMPTY"]
 ODD_BODIES = [
-    None, "", "  ", "{}", "{}  ", " {}", "{ }", "[]", "[{}]", "[1, {}]", '["{}"]', "42", "null", '"{}"', "{bad",
+    None,
+    "",
+    "  ",
+    "{}",
+    "{}  ",
+    " {}",
+    "{ }",
+    "[]",
+    "[{}]",
+    "[1, {}]",
+    '["{}"]',
+    "42",
+    "null",
+    '"{}"',
+    "{bad",
     '{"city":"Île"} x', '{"city":"Île"},{}', '{"city":"Île",}', "{'city':'Île'}", '{"radius":NaN}',
-    '{"city":null,"city":"Île"}', '{"city":"Île","city":"Nope"}', '{"City":"Nope"}', '{"name":1.50}',
-    '{"name":true}', '{"name":"{braces}"}', '{"name":{"name":"A"},"city":["Île"]}', '{"n\\u0061me":"A"}',
+    '{"city":null,"city":"Île"}',
+    '{"city":"Île","city":"Nope"}',
+    '{"City":"Nope"}',
+    '{"name":1.50}',
+    '{"name":true}',
+    '{"name":"{braces}"}',
+    '{"name":{"name":"A"},"city":["Île"]}',
+    '{"n\\u0061me":"A"}',
     '[{"name":"A"},7]', '{"latitude":"","longitude":" ","radius":""}', '{"latitude":91}',
     '{"latitude":91,"longitude":0}', '{"latitude":1e999,"longitude":"Infinity","radius":"1d"}',
-    '{"latitude":" +.5e1 ","longitude":"5.","radius":2e7}', '{"country":"XA  cut"}', '{"country":"    cut"}',
+    '{"latitude":" +.5e1 ","longitude":"5.","radius":2e7}',
+    '{"country":"XA  cut"}',
+    '{"country":"    cut"}',
 ]
 
 
@@ -65,7 +112,9 @@ def awkward_tables(seed: int) -> dict[str, list]:
         "tag_names": TAGS,
         "brands": [(1, "B1", "Acme"), (2, "b2 ", "Acme"), (3, "B3", "Zenith")],
         "search_settings": [
-            (1, "DefaultLongiutude", "5"), (2, "defaultlongitude ", "-112.0738"), (3, "DefaultRadius", "wide"),
+            (1, "DefaultLongiutude", "5"),
+            (2, "defaultlongitude ", "-112.0738"),
+            (3, "DefaultRadius", "wide"),
         ],
         "places": [_place(draw, key) for key in range(1, 241)],
         "place_tags": sorted({(draw.randint(1, 250), draw.randint(1, 11)) for _ in range(700)}),
@@ -92,7 +141,8 @@ def _shape(draw, kinds) -> str:
     def positions(n: int) -> list[str]:
         x, y = draw.randint(-8, 8), draw.randint(-8, 8)
         return [
-            f"{-112.0703125 + (x + draw.randint(0, 5)) * step} {33.48828125 + (y + draw.randint(0, 5)) * step}"
+            f"{-112.0703125 + (x + draw.randint(0, 5)) * step}"
+            f" {33.48828125 + (y + draw.randint(0, 5)) * step}"
             for _ in range(n)
         ]
 
@@ -127,7 +177,11 @@ def _footprint(draw) -> str:
 
 
 def _any_shape(draw) -> str | None:
-    odd = [draw.choice([None, "", " "]), draw.choice(BAD_SHAPES), _shape(draw, ["POINT", "LINESTRING"])]
+    odd = [
+        draw.choice([None, "", " "]),
+        draw.choice(BAD_SHAPES),
+        _shape(draw, ["POINT", "LINESTRING"]),
+    ]
     return draw.choice(odd) if draw.random() < 0.25 else _footprint(draw)
 
 
@@ -159,9 +213,13 @@ def _delivered_row(draw) -> dict:
         "parent_id": draw.choice([None, None, place_id(), place_id(), "mall"]),
         "brand": draw.choice(["Acme", "ACME", "Other"]),
         "brand_id": draw.choice([None, "b1", "B2", "B8", "b8 ", "B9"]),
-        "top_category": draw.choice([None, "food and drink", "Motors ", "Cafes", "New", "NEW", "Orphaned"]),
+        "top_category": draw.choice(
+            [None, "food and drink", "Motors ", "Cafes", "New", "NEW", "Orphaned"]
+        ),
         "sub_category": draw.choice([None, "CAFES", "Deep", "New", "new "]),
-        "category_tags": draw.choice([None, "", "espresso,Pastry", "Oil, Oil,,OIL ", "Lost", "fresh,Fresh"]),
+        "category_tags": draw.choice(
+            [None, "", "espresso,Pastry", "Oil, Oil,,OIL ", "Lost", "fresh,Fresh"]
+        ),
         "postal_code": draw.choice(["00100", "", "Q1"]),
         "location_name": draw.choice(NAMES),
         "latitude": latitude,
@@ -177,7 +235,13 @@ def _delivered_row(draw) -> dict:
     if draw.random() < 0.12:
         row[draw.choice(DELIVERY_COLUMNS)] = None
     if draw.random() < 0.08:
-        faults = [("latitude", 90.5), ("latitude", NAN), ("longitude", -INF), ("longitude", NAN), ("region", "🌿" * 5)]
+        faults = [
+            ("latitude", 90.5),
+            ("latitude", NAN),
+            ("longitude", -INF),
+            ("longitude", NAN),
+            ("region", "🌿" * 5),
+        ]
         row.update([draw.choice(faults)])
     return row
 
@@ -195,20 +259,41 @@ def _csv_lines(draw) -> list[tuple]:
 
     return [
         (file_id, line_no, batch_no, (header if line_no == 1 else line()) + ending)
-        for file_id, batch_no, ending in [(1, 1, ""), (2, 1, "\r"), (3, 2, ""), (4, 5, "\r"), (5, 6, "")]
+        for file_id, batch_no, ending in [
+            (1, 1, ""),
+            (2, 1, "\r"),
+            (3, 2, ""),
+            (4, 5, "\r"),
+            (5, 6, ""),
+        ]
         for line_no in range(1, 61)
     ]
 
 
 def _centre(draw, key: int) -> tuple:
-    odd_points = [(None, 1.0), (91.0, 1.0), (1.0, NAN), (-33.4886, 67.9262), (-89.0, 10.0), (33.4886, 247.9262)]
+    odd_points = [
+        (None, 1.0),
+        (91.0, 1.0),
+        (1.0, NAN),
+        (-33.4886, 67.9262),
+        (-89.0, 10.0),
+        (33.4886, 247.9262),
+    ]
     point = draw.choice(odd_points) if draw.random() < 0.25 else _point(draw)
-    return key, *point, draw.choice([None, NAN, 0.0, -1.0, 30.0, 150.0, 150.0, 900.0, 6e4, 7e6, 1.5e7, INF])
+    return (
+        key,
+        *point,
+        draw.choice([None, NAN, 0.0, -1.0, 30.0, 150.0, 150.0, 900.0, 6e4, 7e6, 1.5e7, INF]),
+    )
 
 
 def _body(draw) -> str:
     latitude, longitude = _point(draw)
-    circle = {"latitude": str(latitude), "longitude": longitude, "radius": draw.choice([None, 0, 90, "400", 1.3e7])}
+    circle = {
+        "latitude": str(latitude),
+        "longitude": longitude,
+        "radius": draw.choice([None, 0, 90, "400", 1.3e7]),
+    }
     options = [
         {"country": draw.choice(["xa", "XB ", "ZZ"])},
         {"region": draw.choice(["MV", "nw", ""])},
@@ -219,14 +304,27 @@ def _body(draw) -> str:
         circle,
         circle,
     ]
-    return json.dumps({k: v for option in draw.sample(options, draw.randint(1, 4)) for k, v in option.items()})
+    return json.dumps(
+        {k: v for option in draw.sample(options, draw.randint(1, 4)) for k, v in option.items()}
+    )
 
 
 def _requests(draw) -> list[tuple]:
     sunday_night = datetime(2030, 1, 6, 21, tzinfo=UTC)
     requests = []
     for request_id, body in enumerate([*ODD_BODIES, *(_body(draw) for _ in range(160))]):
-        sent = sunday_night + timedelta(minutes=10 * draw.randint(0, 110), microseconds=draw.choice([0, 0, 1]))
+        sent = (
+            sunday_night
+            + timedelta(minutes=10 * draw.randint(0, 110), microseconds=draw.choice([0, 0, 1]))
+        )
         received = sent + timedelta(minutes=draw.choice([0, 10, 11, 3000]))
-        requests.append((request_id, draw.choice([None, 1, 1, 2, 3]), draw.choice([None, *[sent] * 6]), received, body))
+        requests.append(
+            (
+                request_id,
+                draw.choice([None, 1, 1, 2, 3]),
+                draw.choice([None, *[sent] * 6]),
+                received,
+                body,
+            )
+        )
     return requests + draw.sample(requests, 20)

@@ -42,7 +42,7 @@ def data(request):
 
 @pytest.fixture
 def without_broadcasts(spark):
-    """Make every join take the path that it takes for large tables, with every key counted as hot."""
+    """Make every join take its path for large tables, and treat even small keys as hot."""
     limits = {
         BROADCAST_SETTING: "-1",
         BLOCK_SETTING: "20",

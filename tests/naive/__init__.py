@@ -1 +1 @@
-"""Plain-Python versions of the rules, written for clarity alone, to check the Spark jobs against."""
+"""The rules in plain Python, written for clarity alone, to check the Spark jobs against."""

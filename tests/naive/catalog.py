@@ -27,7 +27,9 @@ def csv_rows(lines) -> list[Row]:
                 values[name] = values[name] and float(number(values[name]))
             rows.append(Row(batch_no=record.batch_no, **values, bad_line=None))
         except (csv.Error, ValueError, TypeError):
-            rows.append(Row(batch_no=record.batch_no, **dict.fromkeys(DELIVERY_COLUMNS), bad_line=line))
+            rows.append(
+                Row(batch_no=record.batch_no, **dict.fromkeys(DELIVERY_COLUMNS), bad_line=line)
+            )
     return rows
 
 
@@ -38,14 +40,18 @@ def reasons(row) -> list[str]:
         "too_long": any(len(values[name] or "") > width for name, width in DELIVERY_WIDTHS.items()),
         "nameless_brand": row.brand_id is not None and row.brand is None,
         "bad_point": not (abs(row.latitude or 0) <= 90 and math.isfinite(row.longitude or 0)),
-        "bad_footprint": not blank(row.polygon_wkt) and (not shape or shape.kind in ("POINT", "LINESTRING")),
+        "bad_footprint": not blank(row.polygon_wkt) and (
+            not shape or shape.kind in ("POINT", "LINESTRING")
+        ),
     }
     return [reason for reason, applies in failed.items() if applies]
 
 
 def accepted(rows) -> list[Row]:
     """In batch order."""
-    rivals = grouped((row for row in rows if not reasons(row)), lambda row: (row.batch_no, form(row.id)))
+    rivals = grouped(
+        (row for row in rows if not reasons(row)), lambda row: (row.batch_no, form(row.id))
+    )
     return [
         min(rivals[key], key=lambda row: nulls_first(vars(row)[name] for name in DELIVERY_COLUMNS))
         for key in sorted(rivals)
@@ -101,7 +107,14 @@ class NaiveCatalog:
             changes = self._apply([copy(row) for row in chosen])
             growth = [len(table) - size for table, size in zip(tables, sizes)]
             self.ledger.append(
-                (batch_no, len(batch), n_rejected, len(batch) - n_rejected - len(chosen), *growth, *changes)
+                (
+                    batch_no,
+                    len(batch),
+                    n_rejected,
+                    len(batch) - n_rejected - len(chosen),
+                    *growth,
+                    *changes,
+                )
             )
         return self
 
@@ -110,14 +123,17 @@ class NaiveCatalog:
             return form(value) if isinstance(value, str) else value
 
         for key, row in table.items():
-            if all(canonical(getattr(row, name)) == canonical(value) for name, value in identity.items()):
+            if all(
+                canonical(getattr(row, name)) == canonical(value)
+                for name, value in identity.items()
+            ):
                 return key
         key = next(self._keys)
         table[key] = Row(**identity, **others)
         return key
 
     def _resolve(self, rows) -> None:
-        """Visiting rows in the order of their spelling makes the smallest one create a new entry."""
+        """Rows are visited in the order of their spelling, so the smallest creates a new entry."""
 
         def having(*names):
             complete = [row for row in rows if all(vars(row)[name] is not None for name in names)]
@@ -135,10 +151,18 @@ class NaiveCatalog:
             root = {"parent_key": None, "name": row.top_category}
             row.root_key = row.category_key = self._key_of(self.categories, root)
         for row in having("sub_category", "top_category"):
-            row.category_key = self._key_of(self.categories, {"parent_key": row.root_key, "name": row.sub_category})
-        tags = [(tag, row) for row in having("top_category", "category_tags") for tag in row.category_tags.split(",")]
+            row.category_key = self._key_of(
+                self.categories, {"parent_key": row.root_key, "name": row.sub_category}
+            )
+        tags = [
+            (tag, row)
+            for row in having("top_category", "category_tags")
+            for tag in row.category_tags.split(",")
+        ]
         for tag, row in sorted(tags, key=lambda pair: pair[0]):
-            row.tag_keys.append(self._key_of(self.tags, {"top_category_key": row.root_key, "name": tag}))
+            row.tag_keys.append(
+                self._key_of(self.tags, {"top_category_key": row.root_key, "name": tag})
+            )
 
     def _apply(self, rows) -> tuple[int, int, int]:
         self._resolve(rows)
@@ -155,13 +179,19 @@ class NaiveCatalog:
             return True
 
         n_places = sum(map(add, rows))
-        children = sorted((row for row in rows if row.parent_id is not None), key=lambda row: row.id)
-        nameless = dict(location_name="", postal_code="", operation_hours="", brand_key=None, category_key=None)
+        children = sorted(
+            (row for row in rows if row.parent_id is not None), key=lambda row: row.id
+        )
+        nameless = dict(
+            location_name="", postal_code="", operation_hours="", brand_key=None, category_key=None
+        )
         n_placeholders = sum(add(row, id=row.parent_id, **nameless) for row in children)
         n_links = 0
         for row in children:
             place, parent_key = self.places[keys[form(row.id)]], keys[form(row.parent_id)]
             n_links += place.parent_key != parent_key
             place.parent_key = parent_key
-        self.place_tags |= {(keys[form(row.id)], tag_key) for row in rows for tag_key in row.tag_keys}
+        self.place_tags |= {
+            (keys[form(row.id)], tag_key) for row in rows for tag_key in row.tag_keys
+        }
         return n_places, n_placeholders, n_links

@@ -1,4 +1,4 @@
-"""Distances by Vincenty's full series, and by a search over midpoints where that doesn't converge."""
+"""Distances by Vincenty's full series, or by a search over midpoints where that fails."""
 
 from functools import cache
 from math import atan, atan2, cos, hypot, isfinite, pi, radians, remainder, sin, tan
@@ -31,7 +31,9 @@ def metres(a, b) -> float:
         return direct
     halfway = a[1] + remainder(b[1] - a[1], 360) / 2
     stops = [(step / 20, halfway) for step in range(-1800, 1801)]
-    return min((_vincenty(a, stop) or 2 * pi * A) + (_vincenty(stop, b) or 2 * pi * A) for stop in stops)
+    return min(
+        (_vincenty(a, stop) or 2 * pi * A) + (_vincenty(stop, b) or 2 * pi * A) for stop in stops
+    )
 
 
 def _vincenty(a, b):
@@ -48,11 +50,16 @@ def _vincenty(a, b):
         middle = cosine - 2 * sin(u1) * sin(u2) / tilt if tilt > 1e-15 else 0.0
         c = F / 16 * tilt * (4 + F * (4 - 3 * tilt))
         before = turn
-        turn = gap + (1 - c) * F * heading * (arc + c * sine * (middle + c * cosine * (2 * middle**2 - 1)))
+        turn = (
+            gap
+            + (1 - c) * F * heading * (arc + c * sine * (middle + c * cosine * (2 * middle**2 - 1)))
+        )
         if abs(turn - before) < 1e-15 and abs(turn) <= pi:
             k = tilt * (A**2 - B**2) / B**2
             scale = 1 + k / 16384 * (4096 + k * (-768 + k * (320 - 175 * k)))
             swing = k / 1024 * (256 + k * (-128 + k * (74 - 47 * k)))
             third = swing / 6 * middle * (4 * sine**2 - 3) * (4 * middle**2 - 3)
-            return B * scale * (arc - swing * sine * (middle + swing / 4 * (cosine * (2 * middle**2 - 1) - third)))
+            return B * scale * (
+                arc - swing * sine * (middle + swing / 4 * (cosine * (2 * middle**2 - 1) - third))
+            )
     return None

@@ -26,7 +26,9 @@ def parse(body) -> Row:
         value = str(value).lower() if isinstance(value, bool) else value
         return value[:width] if isinstance(value, str) else None
 
-    asked = {key: None if blank(text(key, width)) else text(key, width) for key, width in _WIDTHS.items()}
+    asked = {
+        key: None if blank(text(key, width)) else text(key, width) for key, width in _WIDTHS.items()
+    }
     asked |= {key: 0.0 if form(text(key, 50)) == "" else number(text(key, 50)) for key in _NUMBERS}
     area = None if blank(text("polygonWKT", None)) else text("polygonWKT", None)
     off_the_globe = abs(asked["latitude"] or 0) > 90 and asked["longitude"] is not None
@@ -37,7 +39,9 @@ def parse(body) -> Row:
 
 def with_defaults(asked: Row, catalog: NaiveCatalog) -> Row:
     def setting(fallback: float, *names: str) -> float:
-        values = [row.value for _, row in sorted(catalog.settings.items()) if form(row.name) in names]
+        values = [
+            row.value for _, row in sorted(catalog.settings.items()) if form(row.name) in names
+        ]
         return fallback if not values or number(values[-1]) is None else number(values[-1])
 
     changes = {"defaulted": "none"}
@@ -55,7 +59,11 @@ def _matches(wanted, value) -> bool:
 
 
 def _in_city(asked: Row, city) -> bool:
-    pairs = [(asked.city, city.name), (asked.region, city.region), (asked.country, city.country_code)]
+    pairs = [
+        (asked.city, city.name),
+        (asked.region, city.region),
+        (asked.country, city.country_code),
+    ]
     return all(_matches(*pair) for pair in pairs)
 
 
@@ -65,7 +73,11 @@ def status(asked: Row, catalog: NaiveCatalog) -> tuple:
     n_cities = sum(_in_city(asked, city) for city in catalog.cities.values())
     tops = [catalog.category_path(Row(category_key=key))[0] for key in catalog.categories]
     n_categories = sum(top is not None and _matches(asked.category, top) for top in tops)
-    return "no_cities" if not n_cities else "ok" if n_categories else "no_categories", n_cities, n_categories
+    return (
+        "no_cities" if not n_cities else "ok" if n_categories else "no_categories",
+        n_cities,
+        n_categories,
+    )
 
 
 def searchable(catalog: NaiveCatalog) -> list[Row]:
@@ -111,7 +123,9 @@ def find(body, catalog: NaiveCatalog, places: list[Row]) -> list[Row]:
     return [
         p
         for p in places
-        if _matches(asked.name, p.location_name) and _matches(asked.category, p.top) and _in_city(asked, p.city)
+        if _matches(asked.name, p.location_name)
+        and _matches(asked.category, p.top)
+        and _in_city(asked, p.city)
     ]
 
 
@@ -119,7 +133,11 @@ def answer_log(log, catalog: NaiveCatalog) -> list[Row]:
     """Each distinct request with its `status` and the places it has `found`."""
     places = searchable(catalog)
     return [
-        Row(**vars(request), status=status(parse(request.body), catalog)[0], found=find(request.body, catalog, places))
+        Row(
+            **vars(request),
+            status=status(parse(request.body), catalog)[0],
+            found=find(request.body, catalog, places),
+        )
         for request in {request.request_id: request for request in log}.values()
     ]
 

@@ -10,7 +10,14 @@ from itertools import combinations, groupby, pairwise
 
 from tests.naive.text import NUMBER
 
-_DEPTHS = {"POINT": 1, "LINESTRING": 1, "POLYGON": 2, "MULTIPOINT": 2, "MULTILINESTRING": 2, "MULTIPOLYGON": 3}
+_DEPTHS = {
+    "POINT": 1,
+    "LINESTRING": 1,
+    "POLYGON": 2,
+    "MULTIPOINT": 2,
+    "MULTILINESTRING": 2,
+    "MULTIPOLYGON": 3,
+}
 
 
 @dataclass
@@ -32,7 +39,9 @@ class Shape:
 
     @cached_property
     def edges(self) -> list:
-        return [edge for path in self.paths for edge in pairwise(path if len(path) > 1 else path * 2)]
+        return [
+            edge for path in self.paths for edge in pairwise(path if len(path) > 1 else path * 2)
+        ]
 
     @property
     def filled(self) -> bool:
@@ -66,7 +75,11 @@ def parse(wkt) -> Shape | None:
         return None
     if body.strip() == "EMPTY":
         return Shape(kind, [])
-    as_json = re.sub(rf"({NUMBER})\s+({NUMBER})", r'{"x":"\1","y":"\2"}', body).replace("(", "[").replace(")", "]")
+    as_json = (
+        re.sub(rf"({NUMBER})\s+({NUMBER})", r'{"x":"\1","y":"\2"}', body)
+        .replace("(", "[")
+        .replace(")", "]")
+    )
     try:
         tree = json.loads(as_json, object_hook=lambda p: (float(p["x"]), float(p["y"])))
     except ValueError:
@@ -78,8 +91,12 @@ def parse(wkt) -> Shape | None:
     members = tree if kind.startswith("MULTI") else [tree]
     shape = Shape(kind, members if kind.endswith("POLYGON") else [[path] for path in members])
     if shape.filled:
-        return shape if all(len(ring) >= 4 and ring[0] == ring[-1] for ring in shape.paths) else None
-    return shape if all((len(path) == 1) == kind.endswith("POINT") for path in shape.paths) else None
+        return (
+            shape if all(len(ring) >= 4 and ring[0] == ring[-1] for ring in shape.paths) else None
+        )
+    return (
+        shape if all((len(path) == 1) == kind.endswith("POINT") for path in shape.paths) else None
+    )
 
 
 def _box(positions) -> tuple:
@@ -109,7 +126,12 @@ def _encloses(shape: Shape, p) -> bool:
     """Counts the edges above the position, where the jobs count those to its east."""
 
     def edges_above(rings) -> int:
-        spanning = [sorted(e) for ring in rings for e in pairwise(ring) if (e[0][0] > p[0]) != (e[1][0] > p[0])]
+        spanning = [
+            sorted(e)
+            for ring in rings
+            for e in pairwise(ring)
+            if (e[0][0] > p[0]) != (e[1][0] > p[0])
+        ]
         return sum(_turn(*edge, p) < 0 for edge in spanning)
 
     return shape.filled and any(edges_above(rings) % 2 for rings in shape.members)
@@ -131,7 +153,9 @@ def covers(shape: Shape | None, x: float, y: float) -> bool:
 def crosses_itself(shape: Shape) -> bool:
     def crosses(ring) -> bool:
         edges = list(pairwise(position for position, _ in groupby(ring)))
-        apart = ((i, j) for i, j in combinations(range(len(edges)), 2) if 1 < j - i < len(edges) - 1)
+        apart = (
+            (i, j) for i, j in combinations(range(len(edges)), 2) if 1 < j - i < len(edges) - 1
+        )
         return any(edges_meet(edges[i], edges[j]) for i, j in apart)
 
     return shape.filled and any(map(crosses, shape.paths))

@@ -44,7 +44,9 @@ class Dataset:
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows are tuples in the schema's order, or dictionaries in which missing values are null."""
-    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    fields = pa.schema(
+        (name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))
+    )
     named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
     return pa.Table.from_pylist(named, fields)
 
@@ -114,7 +116,9 @@ def grouped(items, key) -> dict:
 
 def _in_order(rows: list[tuple]) -> list[tuple]:
     def exact_values_first(row):
-        exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
+        exact = [
+            v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)
+        ]
         return repr(exact), [f"{v + 0.0:.5e}" for v in row if isinstance(v, float)], repr(row)
 
     return sorted(rows, key=exact_values_first)

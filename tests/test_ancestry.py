@@ -24,10 +24,14 @@ def check(spark, data):
     statuses, descents = [], []
     for place, trail, repeated in walks(data):
         if repeated:
-            statuses.append((place.id, "in_cycle" if repeated is place else "under_cycle", None, None))
+            statuses.append(
+                (place.id, "in_cycle" if repeated is place else "under_cycle", None, None)
+            )
         else:
             statuses.append((place.id, "rooted", trail[-1].id, len(trail) - 1))
-        descents += [(above.id, links, place.brand_key) for links, above in enumerate(trail) if links]
+        descents += [
+            (above.id, links, place.brand_key) for links, above in enumerate(trail) if links
+        ]
     totals = []
     for venue, below in grouped(descents, lambda descent: descent[0]).items():
         _, links, brands = zip(*below)
@@ -51,7 +55,11 @@ def test_long_chains_and_cycles_with_branches(spark, tmp_path, monkeypatch, shuf
         parents.append(draw.choice([len(parents) - 1, draw.randrange(len(parents))]))
     keys = draw.sample(range(-5000, 5000), len(parents)) if shuffle_keys else range(len(parents))
     places = [
-        stored(key, parent_key=None if up is None else keys[up], brand_key=draw.choice([None, draw.randrange(90)]))
+        stored(
+            key,
+            parent_key=None if up is None else keys[up],
+            brand_key=draw.choice([None, draw.randrange(90)]),
+        )
         for key, up in zip(keys, parents)
     ]
     check(spark, write_dataset(tmp_path, places=places))

@@ -15,7 +15,8 @@ def test_import_compact_and_search(spark, tmp_path, capsys):
 
     footprint = "POLYGON ((-112.075 33.488, -112.073 33.488, -112.074 33.489, -112.075 33.488))"
     (tmp_path / "delivery.csv").write_text(
-        f'{HEADER}\nt-1,mall,,,Auto,Tires,,08501,Wheel House,33.4884,-112.074,US,Mesa,AZ,"{{""Sun"":[]}}",POLYGON,"{footprint}"\n'
+        f"{HEADER}\nt-1,mall,,,Auto,Tires,,08501,Wheel House,33.4884,-112.074,US,Mesa,AZ,"
+        f'"{{""Sun"":[]}}",POLYGON,"{footprint}"\n'
     )
     catalog = str(tmp_path / "catalog")
     entry = run("import", catalog, str(tmp_path / "delivery.csv"), "--batch", "1")
@@ -34,7 +35,9 @@ def test_import_compact_and_search(spark, tmp_path, capsys):
             "sub_category": "Tires",
             "polygon": {
                 "type": "Polygon",
-                "coordinates": [[[-112.075, 33.488], [-112.073, 33.488], [-112.074, 33.489], [-112.075, 33.488]]],
+                "coordinates": [
+                    [[-112.075, 33.488], [-112.073, 33.488], [-112.074, 33.489], [-112.075, 33.488]]
+                ],
             },
             "location_name": "Wheel House",
             "postal_code": "08501",
@@ -42,7 +45,9 @@ def test_import_compact_and_search(spark, tmp_path, capsys):
         }
     ]
     assert run("search", catalog, '{"name":"Wheel"}') == {"data": []}
-    assert run("search", catalog, '{"category":"Tires"}')["error"].startswith("No Categories found.")
+    assert run("search", catalog, '{"category":"Tires"}')["error"].startswith(
+        "No Categories found."
+    )
     with pytest.raises(SystemExit, match="isn't a valid"):
         run("search", catalog, "{bad")
 

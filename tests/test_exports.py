@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, records, settings, stored, tuples, w
 def test_json_lines(spark, data, tmp_path):
     expected = {place.id: search.document(place) for place in search.searchable(NaiveCatalog(data))}
     exported = records(exports.json_export(spark, data.folder, str(tmp_path / "out")))
-    lines = [line for file in tmp_path.glob("out/part-*") for line in file.read_bytes().splitlines()]
+    lines = [
+        line for file in tmp_path.glob("out/part-*") for line in file.read_bytes().splitlines()
+    ]
     assert sorted(line.decode() for line in lines) == sorted(row.document for row in exported)
     assert sorted(row.id for row in exported) == sorted(expected)
     for row in exported:
@@ -36,9 +38,18 @@ def test_control_characters_survive_both_formats(spark, tmp_path):
         categories=[(1, "Shops", None)],
     )
     [row] = records(exports.json_export(spark, data.folder))
-    assert (row.id, json.loads(row.document)["location_name"], row.has_hours) == (" #1 ", name, True)
+    assert (row.id, json.loads(row.document)["location_name"], row.has_hours) == (
+        " #1 ",
+        name,
+        True,
+    )
     [row] = records(exports.catalog_csv_export(spark, data.folder))
-    assert (row.id, row.location_name, row.operation_hours, row.city) == (" #1 ", name, hours, "null")
+    assert (row.id, row.location_name, row.operation_hours, row.city) == (
+        " #1 ",
+        name,
+        hours,
+        "null",
+    )
 
 
 def test_csv_export_is_a_well_formed_delivery(spark, awkward, tmp_path):
@@ -57,19 +68,27 @@ def test_map_tiles(spark, data, tmp_path):
     tiles = exports.map_tile_export(spark, data.folder)
     counts = write_dataset(tmp_path, places=map(vars, places.values())).sql(reports_sql.TILE_COUNTS)
     assert_same_rows(
-        tiles.select("tile_x", "tile_y", "n_features"), [row[1:4] for row in tuples(counts) if row[0] == 12]
+        tiles.select("tile_x", "tile_y", "n_features"),
+        [row[1:4] for row in tuples(counts) if row[0] == 12],
     )
     for tile in records(tiles):
         collection = json.loads(tile.collection)
-        shown = [places.pop(id).result for id in sorted(feature["id"] for feature in collection["features"])]
-        drawn = [(result["polygon"] or {}).get("coordinates") and result["polygon"] for result in shown]
+        shown = [
+            places.pop(id).result
+            for id in sorted(feature["id"] for feature in collection["features"])
+        ]
+        drawn = [
+            (result["polygon"] or {}).get("coordinates") and result["polygon"] for result in shown
+        ]
         features = [
             {
                 "type": "Feature",
                 "id": result["id"],
                 "geometry": footprint or result["point"],
                 "properties": {
-                    key: result[key] for key in ("location_name", "category", "sub_category") if result[key] is not None
+                    key: result[key]
+                    for key in ("location_name", "category", "sub_category")
+                    if result[key] is not None
                 },
             }
             for result, footprint in zip(shown, drawn)
@@ -84,7 +103,8 @@ def test_layout_keeps_a_town_in_few_files(spark, medium, tmp_path):
         exports.spatial_layout(spark, medium.folder, str(tmp_path / "out"))
     files = [pq.read_table(file).to_pandas() for file in tmp_path.glob("out/*.parquet")]
     must_be_read = [
-        rows.latitude.min() <= 33.49 <= rows.latitude.max() and rows.longitude.min() <= -112.07 <= rows.longitude.max()
+        rows.latitude.min() <= 33.49 <= rows.latitude.max()
+        and rows.longitude.min() <= -112.07 <= rows.longitude.max()
         for rows in files
     ]
     assert len(files) == 8

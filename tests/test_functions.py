@@ -26,14 +26,23 @@ def mutations(texts, alphabet: str, n: int) -> list[str]:
         text = draw.choice(texts)
         for _ in range(draw.randint(1, 2)):
             at = draw.randint(0, len(text))
-            text = text[:at] + draw.choice(["", draw.choice(alphabet)]) + text[at + draw.randint(0, 1) :]
+            text = (
+                text[:at]
+                + draw.choice(["", draw.choice(alphabet)])
+                + text[at + draw.randint(0, 1) :]
+            )
         mutated.append(text)
     return mutated
 
 
 def measured(spark, pairs, measure=geodesy.distance) -> list[float]:
-    rows = frame(spark, "lat_a double, lon_a double, lat_b double, lon_b double", [a + b for a, b in pairs])
-    positions = {**geodesy.position("a_", "lat_a", "lon_a"), **geodesy.position("b_", "lat_b", "lon_b")}
+    rows = frame(
+        spark, "lat_a double, lon_a double, lat_b double, lon_b double", [a + b for a, b in pairs]
+    )
+    positions = {
+        **geodesy.position("a_", "lat_a", "lon_a"),
+        **geodesy.position("b_", "lat_b", "lon_b"),
+    }
     return [metres for (metres,) in tuples(rows.withColumns(positions).select(measure("a_", "b_")))]
 
 
@@ -54,15 +63,23 @@ def test_known_distances(spark):
 def test_distances_from_a_millimetre_to_the_antipodes(spark):
     draw, pairs = random.Random(2), []
     for _ in range(3000):
-        a = draw.choice([0.0, 90.0, draw.uniform(-90, 90), draw.uniform(-90, 90)]), draw.uniform(-180, 180)
-        around, spread = ((-a[0], a[1] + 180), 10 ** draw.uniform(-0.5, 1.5)) if draw.random() < 0.03 else (a, 10 ** draw.uniform(-8, 2))
-        pairs.append((a, (max(-90.0, min(90.0, draw.gauss(around[0], spread))), draw.gauss(around[1], spread))))
+        a = (
+            draw.choice([0.0, 90.0, draw.uniform(-90, 90), draw.uniform(-90, 90)]),
+            draw.uniform(-180, 180),
+        )
+        around, spread = a, 10 ** draw.uniform(-8, 2)
+        if draw.random() < 0.03:
+            around, spread = (-a[0], a[1] + 180), 10 ** draw.uniform(-0.5, 1.5)
+        latitude = max(-90.0, min(90.0, draw.gauss(around[0], spread)))
+        pairs.append((a, (latitude, draw.gauss(around[1], spread))))
     expected = [earth.metres(a, b) for a, b in pairs]
     assert measured(spark, pairs) == pytest.approx(expected, rel=4e-6, abs=1e-7)
 
     chords = frame(spark, "chord double", zip(measured(spark, pairs, geodesy.chord)))
     bounds = tuples(chords.select(*geodesy.distance_bounds("chord", "chord")))
-    assert all(least - 1e-7 <= metres <= most + 1e-7 for (least, most), metres in zip(bounds, expected))
+    assert all(
+        least - 1e-7 <= metres <= most + 1e-7 for (least, most), metres in zip(bounds, expected)
+    )
 
 
 def test_wkt_with_typing_errors(spark):
@@ -76,12 +93,15 @@ def test_wkt_with_typing_errors(spark):
         "POINT (1 2)",
     ]
     texts = mutations([*sound * 3, *EMPTY_SHAPES, *BAD_SHAPES], " \t(),.-e01", 4000)
-    rows = frame(spark, "wkt string", zip(texts)).select(parse_wkt("wkt"), wkt_kind("wkt"), wkt_box("wkt"))
+    rows = frame(spark, "wkt string", zip(texts)).select(
+        parse_wkt("wkt"), wkt_kind("wkt"), wkt_box("wkt")
+    )
     for text, (shape, kind, box) in zip(texts, rows.collect()):
         expected = shapes.parse(text)
         assert (shape and shapes.Shape(shape.kind, shape.members)) == expected, text
         assert kind == (expected and expected.kind), text
-        assert (box and tuple(box)) == (expected.box if expected and expected.members else None), text
+        bounds = expected.box if expected and expected.members else None
+        assert (box and tuple(box)) == bounds, text
 
 
 def test_a_ring_of_a_hundred_thousand_positions(spark):
@@ -106,7 +126,8 @@ def test_match_form_is_unicode_lower_case_without_trailing_spaces(spark, texts):
 
 def test_csv_lines_with_typing_errors(spark, tmp_path):
     sound = [
-        'a,,"",  ," x ","p,q","""",007,"say ""hi"", \\",1.5,"-2e1",XA,Île 🌿,#,"{""a"":[""""]}",null,"P (1 2, 3)"',
+        'a,,"",  ," x ","p,q","""",007,"say ""hi"", \\",1.5,"-2e1",'
+        'XA,Île 🌿,#,"{""a"":[""""]}",null,"P (1 2, 3)"',
         "#b,\\,,,,,,,, 1 ,.5,,,,,,",
     ]
     lines = [
@@ -114,4 +135,6 @@ def test_csv_lines_with_typing_errors(spark, tmp_path):
         for line_no, line in enumerate(["header", *mutations(sound, '",\\ x', 3000)], 1)
     ]
     restore_files(frame(spark, "place_csv_lines", map(vars, lines)), str(tmp_path))
-    assert_same_rows(read_deliveries(spark, str(tmp_path)), [vars(row).values() for row in csv_rows(lines)])
+    assert_same_rows(
+        read_deliveries(spark, str(tmp_path)), [vars(row).values() for row in csv_rows(lines)]
+    )

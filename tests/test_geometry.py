@@ -15,7 +15,9 @@ from tests.support import assert_same_rows, grouped, records, stored, tuples, wr
 
 
 def drawn(data) -> list[tuple]:
-    return [(place, shape) for place in data.places if (shape := shapes.parse(place.footprint)).members]
+    return [
+        (place, shape) for place in data.places if (shape := shapes.parse(place.footprint)).members
+    ]
 
 
 @cache
@@ -42,7 +44,12 @@ def footprint_column(data):
 def footprint_audit(data):
     copies = Counter(repr(shape) for _, shape in drawn(data))
     for p, shape in drawn(data):
-        yield p.id, shapes.covers(shape, p.longitude, p.latitude), shapes.crosses_itself(shape), copies[repr(shape)] - 1
+        yield (
+            p.id,
+            shapes.covers(shape, p.longitude, p.latitude),
+            shapes.crosses_itself(shape),
+            copies[repr(shape)] - 1,
+        )
 
 
 def polygon_join(data):
@@ -97,13 +104,17 @@ def test_job_equals_brute_force(spark, data, brute_force):
 
 @pytest.mark.parametrize("brute_force", JOINS)
 def test_join_without_broadcasts(spark, awkward, without_broadcasts, brute_force):
-    assert_same_rows(getattr(geometry, brute_force.__name__)(spark, awkward.folder), brute_force(awkward))
+    assert_same_rows(
+        getattr(geometry, brute_force.__name__)(spark, awkward.folder), brute_force(awkward)
+    )
 
 
 def test_crossing_containment_touching_and_holes(spark, tmp_path):
     places = [
         stored(1, footprint="POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4))"),
-        stored(2, footprint="MULTIPOLYGON (((20 0, 22 0, 22 2, 20 0)), ((30 0, 32 0, 32 2, 30 0)))"),
+        stored(
+            2, footprint="MULTIPOLYGON (((20 0, 22 0, 22 2, 20 0)), ((30 0, 32 0, 32 2, 30 0)))"
+        ),
     ]
     boxes = {
         "inside the footprint": ((1, 1, 2, 2), "p1"),
@@ -114,8 +125,13 @@ def test_crossing_containment_touching_and_holes(spark, tmp_path):
         "overlapping boxes only": ((20, 1.5, 20.5, 2), None),
         "on the second member": ((31, 0, 33, 1), "p2"),
     }
-    areas = [f"POLYGON (({a} {b}, {c} {b}, {c} {d}, {a} {d}, {a} {b}))" for (a, b, c, d), _ in boxes.values()]
-    folder = write_dataset(tmp_path, places=places, search_areas=enumerate([*areas, "POLYGON ((0 0", " "])).folder
+    areas = [
+        f"POLYGON (({a} {b}, {c} {b}, {c} {d}, {a} {d}, {a} {b}))"
+        for (a, b, c, d), _ in boxes.values()
+    ]
+    folder = write_dataset(
+        tmp_path, places=places, search_areas=enumerate([*areas, "POLYGON ((0 0", " "])
+    ).folder
     expected = [(area_id, hit) for area_id, (_, hit) in enumerate(boxes.values()) if hit]
     assert_same_rows(geometry.polygon_join(spark, folder, str(tmp_path / "out")), expected)
     assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(7, "POLYGON ((0 0")]
@@ -130,7 +146,9 @@ def test_points(spark, data):
         return None, None, False, "bad_longitude" if abs(row.latitude) <= 90 else "bad_latitude"
 
     points = geometry.point_column(spark, data.folder)
-    assert_same_rows(points.drop("wkt"), [(row.batch_no, row.id, *expected(row)) for row in data.place_feed])
+    assert_same_rows(
+        points.drop("wkt"), [(row.batch_no, row.id, *expected(row)) for row in data.place_feed]
+    )
     for row in records(points):
         assert row.wkt is None if row.error else shapes.parse(row.wkt).positions == [(row.x, row.y)]
 
@@ -152,10 +170,14 @@ def test_geojson(spark, data):
 def flat_area(shape) -> float:
     """The shoelace formula, on a map that is true to scale at the shape's first position."""
     x0, y0 = shape.positions[0]
-    east, north = (earth.metres((y0, x0), other) / 1e-4 for other in ((y0, x0 + 1e-4), (y0 + 1e-4, x0)))
+    east, north = (
+        earth.metres((y0, x0), other) / 1e-4 for other in ((y0, x0 + 1e-4), (y0 + 1e-4, x0))
+    )
 
     def area(ring) -> float:
-        return abs(sum((a - x0) * (d - y0) - (c - x0) * (b - y0) for (a, b), (c, d) in pairwise(ring))) / 2
+        return abs(
+            sum((a - x0) * (d - y0) - (c - x0) * (b - y0) for (a, b), (c, d) in pairwise(ring))
+        ) / 2
 
     return east * north * sum(area(rings[0]) - sum(map(area, rings[1:])) for rings in shape.members)
 
@@ -174,7 +196,9 @@ def test_measures_of_small_footprints(spark, medium):
 
 def test_measures_of_an_eighth_of_the_earth(spark, tmp_path):
     octant = stored(1, footprint="POLYGON ((0 0, 90 0, 90 90, 0 90, 0 0))")
-    [row] = records(geometry.footprint_measures(spark, write_dataset(tmp_path, places=[octant]).folder))
+    [row] = records(
+        geometry.footprint_measures(spark, write_dataset(tmp_path, places=[octant]).folder)
+    )
     assert row.area_m2 == pytest.approx(510_065_621.7e6 / 8, rel=1e-4)
     assert row.perimeter_m == pytest.approx(2 * 10_001_965.7 + 40_075_016.7 / 4, rel=1e-4)
 
@@ -185,7 +209,9 @@ def test_size_quantiles_are_within_half_a_percentile(spark, data):
     measured = records(geometry.footprint_measures(spark, data.folder).dropna())
     kinds = grouped((row for row in measured if tops[row.id]), lambda row: tops[row.id])
     estimates = records(geometry.approx_footprint_quantiles(spark, data.folder))
-    assert {row.top_category: row.n_places for row in estimates} == {top: len(rows) for top, rows in kinds.items()}
+    assert {row.top_category: row.n_places for row in estimates} == {
+        top: len(rows) for top, rows in kinds.items()
+    }
     for row in estimates:
         areas, n = sorted(place.area_m2 for place in kinds[row.top_category]), row.n_places
         for q, estimate in [(0.5, row.p50_m2), (0.9, row.p90_m2), (0.99, row.p99_m2)]:

@@ -23,14 +23,21 @@ def load(spark, store, *rows, source="feed"):
 
 def test_all_batches_at_once_equal_one_batch_after_another(spark, data, tmp_path):
     expected = NaiveCatalog(data).load(data.place_feed)
-    assert_same_rows(imports.incremental_import(spark, data.folder, str(tmp_path)), expected.listing())
+    assert_same_rows(
+        imports.incremental_import(spark, data.folder, str(tmp_path)), expected.listing()
+    )
 
     store = CatalogStore(spark, str(tmp_path))
     catalog = store.catalog()
     assert_same_rows(store.read("ledger").drop("source"), expected.ledger)
-    assert_same_rows(catalog.places.select("id", "footprint"), [(p.id, p.footprint) for p in expected.places.values()])
+    assert_same_rows(
+        catalog.places.select("id", "footprint"),
+        [(p.id, p.footprint) for p in expected.places.values()],
+    )
     assert store.read("quarantine").count() == len(data.place_feed) - len(accepted(data.place_feed))
-    assert {(p.place_key, p.id) for p in data.places} <= set(tuples(catalog.places.select("place_key", "id")))
+    assert {(p.place_key, p.id) for p in data.places} <= set(
+        tuples(catalog.places.select("place_key", "id"))
+    )
     for table, key in CATALOG_KEYS.items():
         keys = tuples(catalog.table(table).select(key))
         assert len(keys) == len(set(keys))
@@ -61,7 +68,9 @@ def test_restarted_import_equals_an_uninterrupted_one(spark, awkward, tmp_path):
 
     store = CatalogStore(spark, str(tmp_path))
     assert_same_rows(catalog_listing(store.catalog()), expected.listing())
-    assert store.read("quarantine").count() == len(awkward.place_feed) - len(accepted(awkward.place_feed))
+    assert store.read("quarantine").count() == len(awkward.place_feed) - len(
+        accepted(awkward.place_feed)
+    )
 
 
 def test_failure_between_commits_leaves_whole_batches(spark, awkward, tmp_path, monkeypatch):
@@ -82,12 +91,16 @@ def test_failure_between_commits_leaves_whole_batches(spark, awkward, tmp_path,
     so_far = NaiveCatalog(awkward).load(row for row in awkward.place_feed if row.batch_no < 3)
     assert_same_rows(catalog_listing(store.catalog()), so_far.listing())
     import_deliveries(feed, store)
-    assert_same_rows(catalog_listing(store.catalog()), NaiveCatalog(awkward).load(awkward.place_feed).listing())
+    assert_same_rows(
+        catalog_listing(store.catalog()), NaiveCatalog(awkward).load(awkward.place_feed).listing()
+    )
 
 
 def test_staged_rows_are_invisible(spark, tmp_path):
     run = ImportRun(CatalogStore(spark, str(tmp_path)))
-    run.stage_places(run.stage_dimensions(frame(spark, "place_feed", [delivered("a"), delivered(None)])))
+    run.stage_places(
+        run.stage_dimensions(frame(spark, "place_feed", [delivered("a"), delivered(None)]))
+    )
     reader = CatalogStore(spark, str(tmp_path))
     assert [reader.read(table).count() for table in ("places", "cities", "quarantine")] == [0, 0, 0]
 
@@ -110,11 +123,25 @@ def test_later_batches_add_links_and_tags_but_change_no_attribute(spark, tmp_pat
     places = load(
         spark,
         store,
-        delivered("a", top_category="Auto", sub_category="Tires", category_tags="Oil", brand="Acme", brand_id="B1"),
+        delivered(
+            "a",
+            top_category="Auto",
+            sub_category="Tires",
+            category_tags="Oil",
+            brand="Acme",
+            brand_id="B1",
+        ),
         delivered("b", parent_id="a"),
         delivered("d", parent_id="m", latitude=4.0),
         delivered("c", parent_id="M", latitude=3.0),
-        delivered("A ", 2, location_name="Renamed", parent_id="d", top_category="AUTO", category_tags="oil,Wash"),
+        delivered(
+            "A ",
+            2,
+            location_name="Renamed",
+            parent_id="d",
+            top_category="AUTO",
+            category_tags="oil,Wash",
+        ),
         delivered("b", 2),
         delivered("m", 2, parent_id="a"),
         delivered("f", 2, brand="Other", brand_id="b1", category_tags="Stray"),
@@ -122,31 +149,53 @@ def test_later_batches_add_links_and_tags_but_change_no_attribute(spark, tmp_pat
         delivered("h", 2, latitude=91.0),
     )
     assert sorted(places) == ["M", "a", "b", "c", "d", "f", "g"]
-    assert (places["a"].location_name, places["a"].parent_id, places["a"].n_tags) == ("Place a", "d", 2)
+    assert (places["a"].location_name, places["a"].parent_id, places["a"].n_tags) == (
+        "Place a",
+        "d",
+        2,
+    )
     assert places["b"].parent_id == "a"
-    assert (places["M"].location_name, places["M"].latitude, places["M"].parent_id) == ("", 3.0, "a")
+    assert (
+        places["M"].location_name, places["M"].latitude, places["M"].parent_id
+    ) == ("", 3.0, "a")
     assert (places["f"].brand, places["f"].n_tags) == ("Acme", 0)
     assert (places["g"].top_category, places["g"].sub_category) == ("Tires", None)
     assert_same_rows(
-        store.read("notices"), [(2, "renamed_brand", "b1", "Other", 1), (2, "skipped_tags", "f", "Stray", 1)]
+        store.read("notices"),
+        [(2, "renamed_brand", "b1", "Other", 1), (2, "skipped_tags", "f", "Stray", 1)],
     )
-    assert tuples(store.read("quarantine").select("id", "verdict", "reasons")) == [("h", "rejected", "bad_point")]
+    assert tuples(store.read("quarantine").select("id", "verdict", "reasons")) == [
+        ("h", "rejected", "bad_point")
+    ]
 
 
 def test_new_keys_avoid_dangling_links_and_overflow(spark, tmp_path):
     places = [stored(key, parent_key=key + 20_000) for key in range(20_000)]
-    folder = write_dataset(tmp_path / "in", places=places, cities=[(2**63 - 1, "Last", "R1", "XA")]).folder
-    listing = load(spark, CatalogStore(spark, str(tmp_path / "out")).start_from(folder), delivered("new"))
+    folder = write_dataset(
+        tmp_path / "in", places=places, cities=[(2**63 - 1, "Last", "R1", "XA")]
+    ).folder
+    listing = load(
+        spark, CatalogStore(spark, str(tmp_path / "out")).start_from(folder), delivered("new")
+    )
     assert listing["new"].city == "Alder"
-    assert {(place.parent_id, place.city) for place in listing.values()} == {(None, None), (None, "Alder")}
+    assert {(place.parent_id, place.city) for place in listing.values()} == {
+        (None, None),
+        (None, "Alder"),
+    }
 
 
 def test_malformed_csv_lines_are_quarantined(spark, tmp_path):
-    (tmp_path / "one.csv").write_text(f'{HEADER}\r\na,,,,,,,007,"A, ""B""",1,2,XA,Alder,R1,,POINT,\r\nb,"cut\r\n')
+    (tmp_path / "one.csv").write_text(
+        f'{HEADER}\r\na,,,,,,,007,"A, ""B""",1,2,XA,Alder,R1,,POINT,\r\nb,"cut\r\n'
+    )
     store = CatalogStore(spark, str(tmp_path / "catalog"))
     import_csv(str(tmp_path / "one.csv"), store, batch_no=1)
-    assert tuples(store.read("places").select("postal_code", "location_name")) == [("007", 'A, "B"')]
-    assert tuples(store.read("quarantine").select("bad_line", "reasons")) == [('b,"cut', "malformed_line")]
+    assert tuples(store.read("places").select("postal_code", "location_name")) == [
+        ("007", 'A, "B"')
+    ]
+    assert tuples(store.read("quarantine").select("bad_line", "reasons")) == [
+        ('b,"cut', "malformed_line")
+    ]
 
 
 def test_import_without_broadcasts(spark, awkward, without_broadcasts):
@@ -157,8 +206,18 @@ def test_import_without_broadcasts(spark, awkward, without_broadcasts):
 def test_searching_after_an_import(spark, data):
     before = {place.id for place in data.places}
     expected = [
-        (request.request_id, p.id, p.result["parent_id"], p.city.name, p.top, p.location_name, p.id not in before)
-        for request in search.answer_log(data.search_requests, NaiveCatalog(data).load(data.place_feed))
+        (
+            request.request_id,
+            p.id,
+            p.result["parent_id"],
+            p.city.name,
+            p.top,
+            p.location_name,
+            p.id not in before,
+        )
+        for request in search.answer_log(
+            data.search_requests, NaiveCatalog(data).load(data.place_feed)
+        )
         for p in request.found
     ]
     assert_same_rows(imports.import_then_search(spark, data.folder), expected)

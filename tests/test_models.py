@@ -15,7 +15,9 @@ from tests.support import grouped, records, tuples, write_dataset
 
 def test_categories_are_predicted_far_better_than_by_guessing(spark, medium, tmp_path):
     catalog = NaiveCatalog(medium)
-    labelled = [(p, catalog.category_path(p)[0]) for p in medium.places if not blank(p.location_name)]
+    labelled = [
+        (p, catalog.category_path(p)[0]) for p in medium.places if not blank(p.location_name)
+    ]
     learnt = Counter(top for p, top in labelled if top and p.place_key % 5)
     asked = {p.id: top for p, top in labelled if not top or p.place_key % 5 == 0}
 
@@ -35,24 +37,42 @@ def test_held_out_labels_and_tags_play_no_part_in_learning(spark, small, tmp_pat
         is_held_out = place.place_key % 5 == 0 and NaiveCatalog(small).category_path(place)[0]
         return {**vars(place), "category_key": 1 if is_held_out else place.category_key}
 
-    same = {table: list(map(vars, getattr(small, table))) for table in ("places", "categories", "tag_names")}
-    other_labels = write_dataset(tmp_path / "a", **{**same, "places": map(relabelled, small.places)})
-    other_tags = write_dataset(tmp_path / "b", **same, place_tags=[vars(t) for t in small.place_tags if t.place_key % 5])
+    same = {
+        table: list(map(vars, getattr(small, table)))
+        for table in ("places", "categories", "tag_names")
+    }
+    other_labels = write_dataset(
+        tmp_path / "a", **{**same, "places": map(relabelled, small.places)}
+    )
+    other_tags = write_dataset(
+        tmp_path / "b", **same, place_tags=[vars(t) for t in small.place_tags if t.place_key % 5]
+    )
     for job, changed, columns in [
         (learning.category_prediction, other_labels, ["id", "predicted"]),
         (learning.tag_suggestions, other_tags, ["id", "suggestion_no", "tag_key"]),
     ]:
-        before, after = (sorted(tuples(job(spark, data.folder).select(columns))) for data in (small, changed))
+        before, after = (
+            sorted(tuples(job(spark, data.folder).select(columns))) for data in (small, changed)
+        )
         assert before == after
 
 
 def test_suggested_tags_beat_the_commonest_ones(spark, medium, tmp_path):
     catalog = NaiveCatalog(medium)
-    eligible = grouped((t for t in medium.tag_names if not blank(t.name)), lambda tag: tag.top_category_key)
-    suggested = grouped(records(learning.tag_suggestions(spark, medium.folder, str(tmp_path))), lambda row: row.id)
+    eligible = grouped(
+        (t for t in medium.tag_names if not blank(t.name)), lambda tag: tag.top_category_key
+    )
+    suggested = grouped(
+        records(learning.tag_suggestions(spark, medium.folder, str(tmp_path))), lambda row: row.id
+    )
     usage, held_out, n_found = Counter(), Counter(), 0
     for place in (p for p in medium.places if catalog.category_path(p)[0]):
-        options = {tag.tag_key for tag in eligible[catalog.categories[place.category_key].parent_key or place.category_key]}
+        options = {
+            tag.tag_key
+            for tag in eligible[
+                catalog.categories[place.category_key].parent_key or place.category_key
+            ]
+        }
         known = {key for key in options if (place.place_key, key) in catalog.place_tags}
         rows = suggested.pop(place.id, [])
         if known and place.place_key % 5:
@@ -61,22 +81,33 @@ def test_suggested_tags_beat_the_commonest_ones(spark, medium, tmp_path):
             continue
         assert sorted(row.suggestion_no for row in rows) == [1, 2, 3][: len(options)]
         assert len({row.tag_key for row in rows} & options) == len(rows)
-        assert all((row.role, row.is_known) == ("held_out" if known else "untagged", row.tag_key in known) for row in rows)
+        assert all(
+            (row.role, row.is_known) == ("held_out" if known else "untagged", row.tag_key in known)
+            for row in rows
+        )
         held_out.update(known)
         n_found += sum(row.is_known for row in rows)
     assert not suggested
 
-    commonest = [sorted((-usage[tag.tag_key], tag.tag_key) for tag in tags)[:3] for tags in eligible.values()]
+    commonest = [
+        sorted((-usage[tag.tag_key], tag.tag_key) for tag in tags)[:3] for tags in eligible.values()
+    ]
     baseline = sum(held_out[key] for tags in commonest for _, key in tags) / held_out.total()
     assert n_found / held_out.total() >= baseline + 0.15
     [report] = records(spark.read.parquet(str(tmp_path / "report")))
-    assert (report.recall, report.baseline_recall) == pytest.approx((n_found / held_out.total(), baseline))
+    assert (report.recall, report.baseline_recall) == pytest.approx(
+        (n_found / held_out.total(), baseline)
+    )
 
 
 def segmented(spark, data) -> tuple[np.ndarray, np.ndarray, float]:
-    """Check the rows of the job, and return the cities' profiles and weights, and the job's cost."""
+    """Check the job's rows, and return the cities' profiles and weights, and the job's cost."""
     catalog = NaiveCatalog(data)
-    counts = Counter((p.city_key, catalog.category_path(p)[0]) for p in data.places if p.city_key in catalog.cities)
+    counts = Counter(
+        (p.city_key, catalog.category_path(p)[0])
+        for p in data.places
+        if p.city_key in catalog.cities
+    )
     tops = sorted({top for _, top in counts} - {None})
     rows = records(learning.city_segments(spark, data.folder))
     assert sorted(row.city_key for row in rows) == sorted({city for city, top in counts if top})
@@ -121,12 +152,20 @@ def test_places_that_come_again_under_a_new_id_are_recognised(spark, medium, tmp
     # The new ids are made up for the test: some redelivered places get one.
     named = {form(place.id): place.id for place in medium.places if not blank(place.location_name)}
     relisted = set(random.Random(5).sample(sorted(named), len(named) // 4))
-    feed = [{**vars(r), "id": f"new-{form(r.id)}" if form(r.id) in relisted else r.id} for r in medium.place_feed]
-    others = {table: map(vars, getattr(medium, table)) for table in ("places", "cities", "categories", "brands")}
+    feed = [
+        {**vars(r), "id": f"new-{form(r.id)}" if form(r.id) in relisted else r.id}
+        for r in medium.place_feed
+    ]
+    others = {
+        table: map(vars, getattr(medium, table))
+        for table in ("places", "cities", "categories", "brands")
+    }
     data = write_dataset(tmp_path / "in", place_feed=feed, **others)
 
     rows = records(learning.listing_conflation(spark, data.folder, str(tmp_path / "out")))
-    n_right = sum(row.is_match and row.id == named.get(row.delivered_id.removeprefix("new-")) for row in rows)
+    n_right = sum(
+        row.is_match and row.id == named.get(row.delivered_id.removeprefix("new-")) for row in rows
+    )
     assert n_right >= 0.9 * sum(row.delivered_id.startswith("new-") for row in rows) > 0
     assert n_right >= 0.97 * sum(row.is_match for row in rows)
     hours = {place.id: place.operation_hours for place in medium.places}

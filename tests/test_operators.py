@@ -16,16 +16,34 @@ from placeloom.operators.ordering import lower_medians, numbered
 from placeloom.operators.validation import with_verdicts
 from placeloom.sources.tables import read_table
 from tests.naive.text import forms
-from tests.support import assert_same_rows, delivered, frame, grouped, records, settings, stored, tuples, write_dataset
+from tests.support import (
+    assert_same_rows,
+    delivered,
+    frame,
+    grouped,
+    records,
+    settings,
+    stored,
+    tuples,
+    write_dataset,
+)
 
 
 @pytest.fixture
 def many_small_tasks(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with settings(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+        },
+    ):
         yield
 
 
-def test_hot_key_is_joined_exactly_and_shared_among_tasks(spark, without_broadcasts, many_small_tasks):
+def test_hot_key_is_joined_exactly_and_shared_among_tasks(
+    spark, without_broadcasts, many_small_tasks
+):
     rows = spark.range(900).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS a")
     probes = spark.range(300).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS b")
     joined = records(fan_out(rows, probes, "key").withColumn("task", F.spark_partition_id()))
@@ -34,9 +52,13 @@ def test_hot_key_is_joined_exactly_and_shared_among_tasks(spark, without_broadca
 
 
 def test_positions_and_medians_across_ranges(spark, many_small_tasks):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 2 = 0, 0, id % 11) AS city", "hash(id) % 40 AS value")
+    rows = spark.range(3000).selectExpr(
+        "id", "IF(id % 2 = 0, 0, id % 11) AS city", "hash(id) % 40 AS value"
+    )
     ordered, size = numbered(rows, ["value", "id"])
-    assert [row.position for row in sorted(records(ordered), key=lambda row: (row.value, row.id))] == list(range(size))
+    assert [
+        row.position for row in sorted(records(ordered), key=lambda row: (row.value, row.id))
+    ] == list(range(size))
     cities = grouped(records(rows), lambda row: row.city)
     expected = [(city, median_low(row.value for row in own)) for city, own in cities.items()]
     assert_same_rows(lower_medians(rows, ["city"], "value", "id"), expected)
@@ -45,7 +67,11 @@ def test_positions_and_medians_across_ranges(spark, many_small_tasks):
 def test_components_of_a_chain_a_star_and_a_loop(spark, many_small_tasks):
     chain = random.Random(4).sample(range(2000), 2000)
     edges = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(5001, 6000)), (-7, -7)]
-    found = grouped(records(connected_components(frame(spark, "a bigint, b bigint", edges))), lambda r: r.component)
+    found = grouped(
+        records(
+            connected_components(frame(spark, "a bigint, b bigint", edges))
+        ), lambda r: r.component
+    )
     members = sorted(sorted(row.node for row in rows) for rows in found.values())
     assert members == [[-7], list(range(2000)), list(range(5000, 6000))]
 
@@ -54,7 +80,9 @@ def test_one_row_wins_among_copies_read_by_many_tasks(spark):
     rows = [delivered("Hot" if i % 2 else "hot ", latitude=float(i % 5)) for i in range(600)]
     checked = records(with_verdicts(frame(spark, "place_feed", rows).repartition(7)))
     assert Counter(row.verdict for row in checked) == {"accepted": 1, "duplicate": 599}
-    assert [(row.id, row.latitude) for row in checked if row.verdict == "accepted"] == [("Hot", 0.0)]
+    assert [
+        (row.id, row.latitude) for row in checked if row.verdict == "accepted"
+    ] == [("Hot", 0.0)]
 
 
 def test_counted_keys_are_unique_compact_and_repeatable(spark):
@@ -75,13 +103,18 @@ def test_portable_keys(spark, data):
             ("city", row.country_code, row.region, row.city),
             ("category", row.top_category),
             ("category", row.top_category, row.sub_category),
-            *(("tag", row.top_category, tag) for tag in ([] if row.category_tags is None else row.category_tags.split(","))),
+            *(
+                ("tag", row.top_category, tag)
+                for tag in ([] if row.category_tags is None else row.category_tags.split(","))
+            ),
         ]
         for entity, *parts in mentions:
             if None not in parts:
                 first.setdefault((entity, "|".join(forms(*parts))), row.batch_no)
     keyed = import_steps.surrogate_keys(spark, data.folder)
-    assert_same_rows(keyed.drop("surrogate_key"), [(*key, batch_no) for key, batch_no in first.items()])
+    assert_same_rows(
+        keyed.drop("surrogate_key"), [(*key, batch_no) for key, batch_no in first.items()]
+    )
     assert len({row.surrogate_key for row in records(keyed)}) == len(first)
     earlier = portable_keys(read_table(spark, data.folder, "place_feed").where("batch_no <= 2"))
     assert_same_rows(earlier, keyed.where("first_batch <= 2"))
@@ -89,18 +122,28 @@ def test_portable_keys(spark, data):
 
 def test_a_shared_key_fails_the_job(spark):
     with pytest.raises(PySparkException, match="share the key"):
-        require_unique(frame(spark, "name string, key bigint", [("a", 1), ("b", 1)]), "key").collect()
+        require_unique(
+            frame(spark, "name string, key bigint", [("a", 1), ("b", 1)]), "key"
+        ).collect()
 
 
 def test_a_crowd_on_one_point_is_never_paired(spark, tmp_path):
     n = 40_000
-    crowd = [stored(key, id=f"p{key:05}", location_name="Kiosk", brand_key=key % 2, category_key=1) for key in range(n)]
+    crowd = [
+        stored(key, id=f"p{key:05}", location_name="Kiosk", brand_key=key % 2, category_key=1)
+        for key in range(n)
+    ]
     folder = write_dataset(tmp_path, places=crowd, categories=[(1, "Shops", None)]).folder
 
     def distinct(job, *columns):
         return set(tuples(job(spark, folder).select(*columns).distinct()))
 
-    assert distinct(proximity.commercial_districts, "role", "district_id", "n_near") == {("core", "p00000", n)}
+    assert distinct(proximity.commercial_districts, "role", "district_id", "n_near") == {
+        ("core", "p00000", n)
+    }
     assert distinct(proximity.duplicate_groups, "survivor_id", "group_size") == {("p00000", n)}
     assert distinct(proximity.category_colocation, "n_pairs") == {(n * (n - 1),)}
-    assert distinct(proximity.nearest_competitor, "n_rivals", "rival_id") == {(n // 2, "p00000"), (n // 2, "p00001")}
+    assert distinct(proximity.nearest_competitor, "n_rivals", "rival_id") == {
+        (n // 2, "p00000"),
+        (n // 2, "p00001"),
+    }

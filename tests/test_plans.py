@@ -8,12 +8,19 @@ from placeloom.cli import jobs
 from placeloom.jobs import geometry, proximity, searches
 from tests.support import physical_plan, write_dataset
 
-SEARCH_JOINS = [searches.batch_search, proximity.radius_join, geometry.polygon_join, proximity.nearest_places]
+SEARCH_JOINS = [
+    searches.batch_search,
+    proximity.radius_join,
+    geometry.polygon_join,
+    proximity.nearest_places,
+]
 
 
 @pytest.mark.parametrize("job", SEARCH_JOINS)
 def test_searches_are_equi_joins_within_the_jvm(spark, medium, job):
-    assert not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", physical_plan(job(spark, medium.folder)))
+    assert not re.search(
+        "Cartesian|NestedLoop|Python|InArrow|InPandas", physical_plan(job(spark, medium.folder))
+    )
 
 
 @pytest.mark.parametrize("job", SEARCH_JOINS)

@@ -58,7 +58,11 @@ def radius_join(data):
 
 
 def tag_search(data):
-    roots = {c.category_key for c in data.categories if (form(c.name), c.parent_key) == ("food and drink", None)}
+    roots = {
+        c.category_key
+        for c in data.categories
+        if (form(c.name), c.parent_key) == ("food and drink", None)
+    }
     names = {tag.tag_key: form(tag.name) for tag in data.tag_names if tag.top_category_key in roots}
     carried = {(pair.place_key, names.get(pair.tag_key)) for pair in data.place_tags}
     return [
@@ -87,7 +91,16 @@ def catchment_category_mix(data):
         for top, own in kinds.items():
             share = len(own) / sum(map(len, kinds.values()))
             brands = {place.brand_key for place in own} - {None}
-            rows.append((centre.centre_id, top, len(own), len(brands), share, min(apart(centre, p) for p in own)))
+            rows.append(
+                (
+                    centre.centre_id,
+                    top,
+                    len(own),
+                    len(brands),
+                    share,
+                    min(apart(centre, p) for p in own),
+                )
+            )
     return rows
 
 
@@ -96,7 +109,15 @@ def site_selection(data):
     covered, rows = set(), []
     while len(rows) < 10 and any(places - covered for places in reach.values()):
         best = min(reach, key=lambda centre: (-len(reach[centre] - covered), centre))
-        rows.append((len(rows) + 1, best, len(reach[best]), len(reach[best] - covered), len(covered | reach[best])))
+        rows.append(
+            (
+                len(rows) + 1,
+                best,
+                len(reach[best]),
+                len(reach[best] - covered),
+                len(covered | reach[best]),
+            )
+        )
         covered |= reach[best]
     return rows
 
@@ -105,7 +126,9 @@ def nearest_competitor(data):
     outlets = [p for p in data.places if None not in (p.brand_key, p.category_key)]
     rows = []
     for p in outlets:
-        others = [q for q in outlets if q.category_key == p.category_key and q.brand_key != p.brand_key]
+        others = [
+            q for q in outlets if q.category_key == p.category_key and q.brand_key != p.brand_key
+        ]
         rivals = [(apart(p, q), q.id) for q in near(p, others, 2000)]
         rows.append((p.id, len(rivals), *reversed(min(rivals, default=(None, None)))))
     return rows
@@ -127,9 +150,16 @@ def commercial_districts(data):
     places = named(data)
     reach = {p.id: [q.id for q in near(p, places, 100)] for p in places}
     near_cores = {p: [q for q in others if len(reach[q]) >= 8] for p, others in reach.items()}
-    district = smallest_in_component({p: cores for p, cores in near_cores.items() if len(reach[p]) >= 8})
+    district = smallest_in_component(
+        {p: cores for p, cores in near_cores.items() if len(reach[p]) >= 8}
+    )
     return [
-        (p, "core" if p in district else "border" if cores else "noise", min(map(district.get, cores), default=None), len(reach[p]))
+        (
+            p,
+            "core" if p in district else "border" if cores else "noise",
+            min(map(district.get, cores), default=None),
+            len(reach[p]),
+        )
         for p, cores in near_cores.items()
     ]
 
@@ -143,7 +173,9 @@ def misplaced_places(data):
         middle = median([p.latitude for p in places]), median([p.longitude for p in places])
         distances = {p.id: metres(middle, point(p)) for p in places}
         typical = median(distances.values())
-        rows += [(p, city_key, d, typical) for p, d in distances.items() if d > max(20_000, 10 * typical)]
+        rows += [
+            (p, city_key, d, typical) for p, d in distances.items() if d > max(20_000, 10 * typical)
+        ]
     return rows
 
 
@@ -202,10 +234,14 @@ def test_comparing_only_shortened_names_misses_no_pair(spark, data):
 
 
 def test_estimated_counts_stay_within_a_tenth_of_the_radius(spark, data):
-    estimates = {row.centre_id: row for row in records(proximity.approx_radius_counts(spark, data.folder))}
+    estimates = {
+        row.centre_id: row for row in records(proximity.approx_radius_counts(spark, data.folder))
+    }
     assert len(estimates) == len(surroundings(data))
     for centre, _ in surroundings(data):
         estimate = estimates[centre.centre_id]
-        least, most = (len(near(centre, data.places, factor * radius_of(centre))) for factor in (0.9, 1.1))
+        least, most = (
+            len(near(centre, data.places, factor * radius_of(centre))) for factor in (0.9, 1.1)
+        )
         assert estimate.radius_m == radius_of(centre)
         assert least <= estimate.n_estimate <= most

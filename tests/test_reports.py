@@ -13,7 +13,9 @@ from tests.support import assert_same_rows, grouped, records, settings
 
 
 def test_opening_hours(spark, data):
-    expected = [(p.id, *interval) for p in data.places for interval in weekly_intervals(p.operation_hours)]
+    expected = [
+        (p.id, *interval) for p in data.places for interval in weekly_intervals(p.operation_hours)
+    ]
     assert_same_rows(reports.opening_hours(spark, data.folder), expected)
 
 
@@ -35,7 +37,9 @@ def test_open_places_are_judged_in_utc(spark, data):
 
 
 def test_exposure(spark, data):
-    finds = grouped(((p.id, r) for r in search.answers(data) for p in r.found), lambda find: find[0])
+    finds = grouped(
+        ((p.id, r) for r in search.answers(data) for p in r.found), lambda find: find[0]
+    )
     expected = []
     for place in search.searchable(NaiveCatalog(data)):
         requests = [request for _, request in finds[place.id]]
@@ -47,12 +51,18 @@ def test_exposure(spark, data):
 
 
 def test_frequent_terms_are_found_and_rare_ones_are_not(spark, data):
-    reported = grouped(records(reports.approx_top_search_terms(spark, data.folder)), lambda row: row.criterion)
+    reported = grouped(
+        records(reports.approx_top_search_terms(spark, data.folder)), lambda row: row.criterion
+    )
     for criterion in ("city", "category", "name"):
-        exact = Counter(form(getattr(search.parse(r.body), criterion)) for r in search.answers(data))
+        exact = Counter(
+            form(getattr(search.parse(r.body), criterion)) for r in search.answers(data)
+        )
         del exact[None]
         total = exact.total()
-        assert {term for term, n in exact.items() if n >= total / 100} <= {row.term for row in reported[criterion]}
+        assert {term for term, n in exact.items() if n >= total / 100} <= {
+            row.term for row in reported[criterion]
+        }
         for row in reported[criterion]:
             assert row.n_total == total
             assert abs(row.n_estimate - exact[row.term]) <= total / 200 <= exact[row.term]
@@ -66,17 +76,28 @@ def test_estimated_distincts(spark, data):
 
     batches = grouped(data.place_feed, lambda row: row.batch_no)
     estimates = records(reports.approx_feed_distincts(spark, data.folder))
-    assert {row.batch_no: row.n_rows for row in estimates} == {n: len(rows) for n, rows in batches.items()}
+    assert {row.batch_no: row.n_rows for row in estimates} == {
+        n: len(rows) for n, rows in batches.items()
+    }
     for row in estimates:
-        exact = distinct(batches[row.batch_no]) + distinct([r for r in data.place_feed if r.batch_no <= row.batch_no])
+        exact = (
+            distinct(batches[row.batch_no])
+            + distinct([r for r in data.place_feed if r.batch_no <= row.batch_no])
+        )
         assert list(vars(row).values())[2:] == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_large_estimates_ignore_repeats_spelling_and_partitioning(spark):
     rows = spark.range(300_000).selectExpr(
-        "int(id % 2) AS batch_no", "concat('p', id) AS id", "string(id % 40001) AS city", "'r' AS region", "'c' AS country_code"
+        "int(id % 2) AS batch_no",
+        "concat('p', id) AS id",
+        "string(id % 40001) AS city",
+        "'r' AS region",
+        "'c' AS country_code",
+    )
+    respelled = rows.selectExpr(
+        "batch_no", "concat(upper(id), ' ')", "city", "'R '", "country_code"
     )
-    respelled = rows.selectExpr("batch_no", "concat(upper(id), ' ')", "city", "'R '", "country_code")
     estimates = estimated_distincts(rows)
     doubled = estimates.withColumn("n_rows", estimates.n_rows * 2)
     assert_same_rows(estimated_distincts(rows.union(respelled).repartition(3)), doubled)

@@ -21,7 +21,9 @@ def gap(p, a, b) -> float:
 
 
 def douglas_peucker_count(path) -> int:
-    farthest, at = max(((gap(p, path[0], path[-1]), i) for i, p in enumerate(path[1:-1], 1)), default=(0, 0))
+    farthest, at = max(
+        ((gap(p, path[0], path[-1]), i) for i, p in enumerate(path[1:-1], 1)), default=(0, 0)
+    )
     if farthest <= TOLERANCE:
         return 2
     return douglas_peucker_count(path[: at + 1]) + douglas_peucker_count(path[at:]) - 1
@@ -41,17 +43,26 @@ def is_faithful(thin, ring) -> bool:
 
 
 def check_simplified(spark, data):
-    surfaces = {p.id: s for p in data.places if (s := shapes.parse(p.footprint)).filled and s.members}
+    surfaces = {
+        p.id: s for p in data.places if (s := shapes.parse(p.footprint)).filled and s.members
+    }
     rows = records(geometry.footprint_simplify(spark, data.folder))
     assert sorted(row.id for row in rows) == sorted(surfaces)
     for row in rows:
         before, after = surfaces[row.id], shapes.parse(row.wkt)
-        assert (after.kind, list(map(len, after.members))) == (before.kind, list(map(len, before.members)))
+        assert (after.kind, list(map(len, after.members))) == (
+            before.kind,
+            list(map(len, before.members)),
+        )
         assert (row.n_before, row.n_after) == (len(before.positions), len(after.positions))
         assert all(map(is_faithful, after.paths, before.paths))
-    fewest = sum(max(4, douglas_peucker_count(ring)) for shape in surfaces.values() for ring in shape.paths)
+    fewest = sum(
+        max(4, douglas_peucker_count(ring)) for shape in surfaces.values() for ring in shape.paths
+    )
     assert sum(row.n_after for row in rows) <= 1.1 * fewest
-    assert len({(repr(surfaces[row.id]), row.wkt) for row in rows}) == len(set(map(repr, surfaces.values())))
+    assert len({(repr(surfaces[row.id]), row.wkt) for row in rows}) == len(
+        set(map(repr, surfaces.values()))
+    )
 
 
 def test_simplified_footprints(spark, data):
@@ -61,10 +72,14 @@ def test_simplified_footprints(spark, data):
 def test_simplifying_tiny_degenerate_and_detailed_rings(spark, tmp_path):
     def circle(radius: float, n: int) -> str:
         turns = [math.tau * (i % n) / n for i in range(n + 1)]
-        return f"POLYGON (({', '.join(f'{radius * math.cos(t)} {radius * math.sin(t)}' for t in turns)}))"
+        positions = (f"{radius * math.cos(t)} {radius * math.sin(t)}" for t in turns)
+        return f"POLYGON (({', '.join(positions)}))"
 
     footprints = [circle(0, 9), circle(1e-6, 3), circle(1e-5, 50), circle(0.01, 3000)]
-    check_simplified(spark, write_dataset(tmp_path, places=[stored(i, footprint=f) for i, f in enumerate(footprints)]))
+    check_simplified(
+        spark,
+        write_dataset(tmp_path, places=[stored(i, footprint=f) for i, f in enumerate(footprints)]),
+    )
 
 
 def test_each_defect_is_mended(spark):
@@ -89,7 +104,11 @@ def test_each_defect_is_mended(spark):
     assert sorted(row.damaged_wkt for row in repaired) == sorted(cases)
     for row in repaired:
         defect, mended = cases[row.damaged_wkt]
-        assert (row.defect, row.is_repaired, row.reasons) == (defect, bool(mended), None if mended else "bad_footprint")
+        assert (row.defect, row.is_repaired, row.reasons) == (
+            defect,
+            bool(mended),
+            None if mended else "bad_footprint",
+        )
         assert shapes.parse(row.polygon_wkt) == shapes.parse(mended or row.damaged_wkt)
 
 

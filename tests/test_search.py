@@ -45,7 +45,10 @@ def test_parsed_criteria(spark, data):
 
 def test_defaults(spark, data):
     catalog = NaiveCatalog(data)
-    asked = {r.request_id: naive.with_defaults(naive.parse(r.body), catalog) for r in data.search_requests}
+    asked = {
+        r.request_id: naive.with_defaults(naive.parse(r.body), catalog)
+        for r in data.search_requests
+    }
     expected = [
         (request_id, a.latitude, a.longitude, a.radius, None not in earth.point(a), a.defaulted)
         for request_id, a in asked.items()
@@ -56,7 +59,9 @@ def test_defaults(spark, data):
 
 def test_status(spark, data):
     catalog = NaiveCatalog(data)
-    expected = [(r.request_id, *naive.status(naive.parse(r.body), catalog)) for r in naive.answers(data)]
+    expected = [
+        (r.request_id, *naive.status(naive.parse(r.body), catalog)) for r in naive.answers(data)
+    ]
     assert_same_rows(searches.request_status(spark, data.folder), expected)
 
 
@@ -66,7 +71,9 @@ def test_result_rows(spark, data):
 
 
 def test_batch_search_sets_invalid_requests_aside(spark, data, tmp_path):
-    assert_same_rows(searches.batch_search(spark, data.folder, str(tmp_path / "out")), expected_pairs(data))
+    assert_same_rows(
+        searches.batch_search(spark, data.folder, str(tmp_path / "out")), expected_pairs(data)
+    )
     invalid = [(r.request_id, r.body) for r in naive.answers(data) if r.status == "invalid_request"]
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), invalid)
 
@@ -76,7 +83,9 @@ def test_batch_search_without_broadcasts(spark, data, without_broadcasts):
 
 
 def test_responses(spark, data):
-    responses = grouped(records(searches.search_responses(spark, data.folder)), lambda r: r.request_id)
+    responses = grouped(
+        records(searches.search_responses(spark, data.folder)), lambda r: r.request_id
+    )
     assert len(responses) == len(naive.answers(data))
     for request in naive.answers(data):
         [response] = responses[request.request_id]
@@ -94,40 +103,62 @@ def test_equal_searches_share_one_response(spark, awkward):
 
 
 def test_pages_are_bounded_and_add_up_to_the_answer(spark, awkward):
-    pages = grouped(records(searches.response_pages(spark, awkward.folder, page_size=7)), lambda p: p.request_id)
+    pages = grouped(
+        records(searches.response_pages(spark, awkward.folder, page_size=7)), lambda p: p.request_id
+    )
     for request in naive.answers(awkward):
         own = sorted(pages[request.request_id], key=lambda page: page.page_no)
-        assert [(page.page_no, page.n_pages) for page in own] == [(n + 1, len(own)) for n in range(len(own))]
+        assert [(page.page_no, page.n_pages) for page in own] == [
+            (n + 1, len(own)) for n in range(len(own))
+        ]
         assert all(0 < page.n_places <= 7 for page in own)
         documents = [document for page in own for document in strict_json(page.response)["data"]]
         assert documents == list(map(naive.document, request.found))
 
 
 @pytest.mark.parametrize(
-    ("job", "body"), [(searches.poi_search, searches.EXAMPLE_REQUEST), (searches.default_search, None)]
+    ("job", "body"),
+    [(searches.poi_search, searches.EXAMPLE_REQUEST), (searches.default_search, None)],
 )
 def test_single_search_jobs(spark, data, tmp_path, job, body):
     catalog = NaiveCatalog(data)
     found = naive.find(body, catalog, naive.searchable(catalog))
-    assert results(job(spark, data.folder, str(tmp_path / "out"))) == {p.id: p.result for p in found}
+    assert results(job(spark, data.folder, str(tmp_path / "out"))) == {
+        p.id: p.result for p in found
+    }
     check_response(*records(spark.read.parquet(str(tmp_path / "out"))), "ok", found)
 
 
 def test_one_search_of_each_kind_agrees_with_the_batch(spark, awkward):
     def kind(request) -> tuple:
         asked = naive.parse(request.body)
-        circle = None not in earth.point(asked) and (asked.radius is None, (asked.radius or 0) > 1e6)
-        return (request.status, circle, bool(asked.polygon_wkt)) if request.status == "ok" else (request.status,)
+        circle = (
+            None not in earth.point(asked) and (asked.radius is None, (asked.radius or 0) > 1e6)
+        )
+        return (
+            (request.status, circle, bool(asked.polygon_wkt))
+            if request.status == "ok"
+            else (request.status,)
+        )
 
     catalog = Catalog.from_folder(spark, awkward.folder)
     for requests in grouped(naive.answers(awkward), kind).values():
         request = max(requests, key=lambda request: len(request.found))
-        check_response(*records(search(catalog, request.body).response()), request.status, request.found)
+        check_response(
+            *records(search(catalog, request.body).response()), request.status, request.found
+        )
 
 
 def test_criteria_are_shown_as_understood(spark, awkward):
-    criteria = search(Catalog.from_folder(spark, awkward.folder), '{"city":"Île","radius":"-3"}').criteria
-    assert (criteria.city, criteria.radius, criteria.defaulted, criteria.n_cities) == ("Île", 200, "radius", 1)
+    criteria = (
+        search(Catalog.from_folder(spark, awkward.folder), '{"city":"Île","radius":"-3"}').criteria
+    )
+    assert (criteria.city, criteria.radius, criteria.defaulted, criteria.n_cities) == (
+        "Île",
+        200,
+        "radius",
+        1,
+    )
 
 
 @pytest.mark.parametrize(
@@ -150,7 +181,13 @@ def test_radius_search(spark, data, centre, radius_m):
     assert_same_rows(searches.radius_search(spark, data.folder, *centre, radius_m), expected, 1e-5)
 
 
-@pytest.mark.parametrize("area", [searches.EXAMPLE_AREA, "LINESTRING (-113 33, -111 34)", "POINT EMPTY", "no"])
+@pytest.mark.parametrize(
+    "area", [searches.EXAMPLE_AREA, "LINESTRING (-113 33, -111 34)", "POINT EMPTY", "no"]
+)
 def test_polygon_search(spark, data, area):
-    expected = [p.id for p in data.places if shapes.intersect(shapes.parse(area), shapes.parse(p.footprint))]
-    assert sorted(row[0] for row in tuples(searches.polygon_search(spark, data.folder, area))) == sorted(expected)
+    expected = [
+        p.id for p in data.places if shapes.intersect(shapes.parse(area), shapes.parse(p.footprint))
+    ]
+    assert sorted(
+        row[0] for row in tuples(searches.polygon_search(spark, data.folder, area))
+    ) == sorted(expected)

@@ -20,7 +20,9 @@ from tests.support import assert_same_rows, grouped, tuples
 def test_arriving_files_are_imported_once_each(spark, awkward, tmp_path):
     rows = csv_rows(awkward.place_csv_lines)
     expected = NaiveCatalog(awkward).load(rows)
-    assert_same_rows(streams.streaming_import(spark, awkward.folder, str(tmp_path)), expected.listing())
+    assert_same_rows(
+        streams.streaming_import(spark, awkward.folder, str(tmp_path)), expected.listing()
+    )
     store = CatalogStore(spark, str(tmp_path))
     assert_same_rows(store.read("ledger").drop("source"), expected.ledger)
     assert store.read("quarantine").count() == len(rows) - len(accepted(rows))
@@ -28,7 +30,12 @@ def test_arriving_files_are_imported_once_each(spark, awkward, tmp_path):
 
 def test_arriving_requests_are_answered_once_each(spark, awkward):
     expected = [
-        (r.request_id, r.status, len(r.found), *((r.found[0].id, r.found[-1].id) if r.found else (None, None)))
+        (
+            r.request_id,
+            r.status,
+            len(r.found),
+            *((r.found[0].id, r.found[-1].id) if r.found else (None, None)),
+        )
         for r in search.answers(awkward)
     ]
     assert_same_rows(streams.streaming_search(spark, awkward.folder), expected)
@@ -40,10 +47,17 @@ def test_hourly_traffic(spark, data):
         return moment.replace(minute=0, second=0, microsecond=0), request.status
 
     def is_late(request) -> bool:
-        return bool(request.sent_at) and request.received_at - request.sent_at > timedelta(minutes=10)
+        return (
+            bool(request.sent_at) and request.received_at - request.sent_at > timedelta(minutes=10)
+        )
 
     expected = [
-        (*key, len(own), sum(search.parse(r.body).form == "empty" for r in own), sum(map(is_late, own)))
+        (
+            *key,
+            len(own),
+            sum(search.parse(r.body).form == "empty" for r in own),
+            sum(map(is_late, own)),
+        )
         for key, own in grouped(search.answers(data), hour_and_status).items()
     ]
     assert_same_rows(streams.stream_request_traffic(spark, data.folder), expected)
@@ -58,7 +72,9 @@ def test_area_alerts(spark, data):
             for area_id, area in areas:
                 if shapes.intersect(area, shapes.parse(row.polygon_wkt)):
                     first.setdefault((area_id, form(row.id)), row.batch_no)
-    assert_same_rows(streams.stream_area_alerts(spark, data.folder), [(*pair, n) for pair, n in first.items()])
+    assert_same_rows(
+        streams.stream_area_alerts(spark, data.folder), [(*pair, n) for pair, n in first.items()]
+    )
 
 
 def test_sessions_survive_any_order_of_arrival(spark, awkward, tmp_path):
