@@ -34,8 +34,9 @@ def places_around(centres: DataFrame, places: DataFrame, *columns: str) -> DataF
 def tagged_places(catalog: Catalog, top_category: str, tags: Sequence[str]) -> DataFrame:
     """The places that carry all of the given tags of one top category."""
     wanted = F.array_distinct(F.transform(F.lit(list(tags)), match_form))
-    keys = matching(named_tags(catalog), root=top_category).where(
-        F.array_contains(wanted, match_form("name"))
+    keys = (
+        matching(named_tags(catalog), root=top_category)
+        .where(F.array_contains(wanted, match_form("name")))
     )
     carriers = (
         catalog.place_tags.join(broadcast_if_small(keys), "tag_key")
@@ -50,8 +51,9 @@ def nearest_to_centres(centres: DataFrame, places: DataFrame, k: int = 5) -> Dat
     """The `k` nearest named places to each centre with a usable point, at any distance."""
     named = places.where(is_filled("location_name")).select("id", *_SPOT)
     tree = PointTree(first_per_group(named, _SPOT, ["id"], k), key="id")
-    return tree.nearest(centres.where(is_usable_point()), "centre_id", k).select(
-        "centre_id", "nearness", "id", "distance_m"
+    return (
+        tree.nearest(centres.where(is_usable_point()), "centre_id", k)
+        .select("centre_id", "nearness", "id", "distance_m")
     )
 
 
@@ -64,8 +66,9 @@ def estimated_counts(centres: DataFrame, places: DataFrame, tolerance: float = 0
     circles = site_circles(centres).toDF("centre_id", *_SPOT, "radius_m")
     tree = PointTree(places.select("place_key", *_SPOT), key="place_key")
     counts = tree.counts_within(circles, ["centre_id"], "radius_m", tolerance=tolerance)
-    return circles.join(counts, "centre_id", "left").selectExpr(
-        "centre_id", "radius_m", "coalesce(n_near, 0) AS n_estimate"
+    return (
+        circles.join(counts, "centre_id", "left")
+        .selectExpr("centre_id", "radius_m", "coalesce(n_near, 0) AS n_estimate")
     )
 
 
@@ -96,8 +99,9 @@ def category_mix(centres: DataFrame, catalog: Catalog) -> DataFrame:
             "share", F.expr(f"n_places / sum(n_places) OVER (PARTITION BY {', '.join(_CIRCLE)})")
         )
     )
-    return look_up(circles, mix, _CIRCLE).select(
-        "centre_id", "top_category", "n_places", "n_brands", "share", "nearest_m"
+    return (
+        look_up(circles, mix, _CIRCLE)
+        .select("centre_id", "top_category", "n_places", "n_brands", "share", "nearest_m")
     )
 
 

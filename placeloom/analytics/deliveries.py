@@ -70,19 +70,24 @@ def key_conflicts(rows: DataFrame, catalog: Catalog) -> DataFrame:
     def claims(table: DataFrame, entity: str, key: str, *variant) -> DataFrame:
         fields = "struct<name: string, postal_code: string, latitude: double, longitude: double>"
         padded = [*variant, *[F.lit(None)] * (4 - len(variant))]
-        return table.where(f"{key} IS NOT NULL").select(
-            "batch_no" if "batch_no" in table.columns else F.lit(None).alias("batch_no"),
-            F.lit(entity).alias("entity"),
-            match_form(key).alias("natural_key"),
-            F.struct(*padded).cast(fields).alias("variant"),
+        return (
+            table.where(f"{key} IS NOT NULL")
+            .select(
+                "batch_no" if "batch_no" in table.columns else F.lit(None).alias("batch_no"),
+                F.lit(entity).alias("entity"),
+                match_form(key).alias("natural_key"),
+                F.struct(*padded).cast(fields).alias("variant"),
+            )
         )
 
     place = [match_form("location_name"), match_form("postal_code"), "latitude", "longitude"]
-    delivered = claims(rows, "place", "id", *place).union(
-        claims(rows, "brand", "brand_id", match_form("brand"))
+    delivered = (
+        claims(rows, "place", "id", *place)
+        .union(claims(rows, "brand", "brand_id", match_form("brand")))
     )
-    stored = claims(catalog.places, "place", "id", *place).union(
-        claims(catalog.brands, "brand", "brand_id", match_form("name"))
+    stored = (
+        claims(catalog.places, "place", "id", *place)
+        .union(claims(catalog.brands, "brand", "brand_id", match_form("name")))
     )
     group = ["batch_no", "entity", "natural_key"]
     return (

@@ -49,9 +49,11 @@ def duplicate_sets(places: DataFrame, likeness: Likeness = Likeness()) -> DataFr
         tree.counts_within(probes, ["a"], likeness.radius_m, by=["b"])
     )
     members = look_up(tree.points.selectExpr("id", "b AS node"), components, "node")
-    groups = members.groupBy("component").agg(
-        F.expr("min(id) AS survivor_id"), F.expr("count(*) AS group_size")
+    groups = (
+        members.groupBy("component")
+        .agg(F.expr("min(id) AS survivor_id"), F.expr("count(*) AS group_size"))
     )
-    return look_up(members, groups.where("group_size > 1"), "component").select(
-        "id", "survivor_id", "group_size"
+    return (
+        look_up(members, groups.where("group_size > 1"), "component")
+        .select("id", "survivor_id", "group_size")
     )

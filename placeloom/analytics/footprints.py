@@ -13,8 +13,7 @@ from placeloom.functions.text import digest
 from placeloom.functions.wkt import has_positions, is_surface
 from placeloom.operators.geometry_columns import with_shape
 from placeloom.operators.joins import fan_out, look_up
-from placeloom.operators.ordering import first_per_group
-from placeloom.operators.shape_join import containment_join, shape_join, with_box
+from placeloom.operators.shape_join import shape_join
 from placeloom.operators.views import with_brand, with_category
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
@@ -24,8 +23,9 @@ _QUANTILE_ACCURACY = 10_000
 
 def measured_footprints(places: DataFrame) -> DataFrame:
     """`id`, `area_m2` and `perimeter_m` of every place; null unless its footprint is a surface."""
-    return with_shape(spread(places), "footprint").select(
-        "id", area_m2("shape").alias("area_m2"), perimeter_m("shape").alias("perimeter_m")
+    return (
+        with_shape(spread(places), "footprint")
+        .select("id", area_m2("shape").alias("area_m2"), perimeter_m("shape").alias("perimeter_m"))
     )
 
 
@@ -58,8 +58,9 @@ def audited_footprints(places: DataFrame) -> DataFrame:
         )
     )
     shared = audited.groupBy("digest").count().where("count > 1")
-    return look_up(audited, shared, "digest", "left").selectExpr(
-        "id", "covers_point", "self_crossing", "coalesce(count - 1, 0) AS n_sharing"
+    return (
+        look_up(audited, shared, "digest", "left")
+        .selectExpr("id", "covers_point", "self_crossing", "coalesce(count - 1, 0) AS n_sharing")
     )
 
 
@@ -74,8 +75,9 @@ def brand_shares(areas: DataFrame, catalog: Catalog) -> DataFrame:
         .withColumn("share", F.col("n_places") / F.sum("n_places").over(in_area))
         .withColumn("brand_rank", F.rank().over(in_area.orderBy(F.desc("n_places"))))
     )
-    return with_brand(shares, catalog.brands).select(
-        "area_id", "brand_id", "brand", "n_places", "share", "brand_rank"
+    return (
+        with_brand(shares, catalog.brands)
+        .select("area_id", "brand_id", "brand", "n_places", "share", "brand_rank")
     )
 
 
@@ -86,11 +88,14 @@ def overlapping_places(places: DataFrame) -> DataFrame:
     """
     drawn = places.where(has_positions("footprint")).withColumn("digest", digest("footprint"))
     shapes = spread(materialise(drawn.select("digest", "footprint").distinct()))
-    meeting = shape_join(
-        shapes.toDF("digest_a", "wkt"),
-        shapes.toDF("digest_b", "footprint"),
-        F.expr("digest_a < digest_b"),
-    ).union(shapes.select("digest", "digest"))
+    meeting = (
+        shape_join(
+            shapes.toDF("digest_a", "wkt"),
+            shapes.toDF("digest_b", "footprint"),
+            F.expr("digest_a < digest_b"),
+        )
+        .union(shapes.select("digest", "digest"))
+    )
 
     def tenants(side: str) -> DataFrame:
         columns = ["digest", "id", "place_key", "parent_key"]
@@ -101,72 +106,12 @@ def overlapping_places(places: DataFrame) -> DataFrame:
              WHEN parent_key_a = parent_key_b THEN 'sibling'
              ELSE 'other' END AS relation"""
     with_first = fan_out(tenants("a"), meeting, "digest_a")
-    return fan_out(
-        tenants("b"),
-        with_first,
-        "digest_b",
-        F.expr("digest_a != digest_b OR place_key_a < place_key_b"),
-    ).selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", relation)
-
-
-def suggested_parents(places: DataFrame) -> DataFrame:
-    """For each place without a parent, the smallest venue whose footprint covers its point.
-
-    A place may not get itself or its child. So each venue is barred for one place at most, its
-    *owner*, and the best two owners at a point serve all the places there. Shared points and shared
-    footprints are thus tested once, and never multiplied.
-    """
-    parents = (
-        places.where("parent_key != place_key").selectExpr("parent_key AS place_key").distinct()
-    )
-    venues = materialise(places.join(parents, "place_key", "left_semi"))
-    known = venues.selectExpr("place_key AS parent_key", "true AS is_linked")
-    spot = ["x", "y"]
-    unlinked = materialise(
-        places.where("NOT parent_key <=> place_key")
-        .join(known, "parent_key", "left_anti")
-        .selectExpr("place_key", "id", "longitude AS x", "latitude AS y")
-    )
-    box_area = "(box.xmax - box.xmin) * (box.ymax - box.ymin)"
-    owned = materialise(
-        with_box(venues)
-        .join(known, "parent_key", "left")
-        .groupBy("footprint", F.expr("IF(is_linked, parent_key, place_key) AS owner"))
-        .agg(F.expr("count(*) AS n_owned"), F.expr(f"min(struct({box_area} AS size, id)) AS best"))
-        .withColumn("digest", digest("footprint"))
-    )
-    footprints = owned.groupBy("digest", "footprint").agg(F.expr("sum(n_owned) AS n_venues"))
-    covering = materialise(
-        containment_join(
-            footprints.withColumnRenamed("footprint", "wkt"), unlinked.select(spot).distinct()
-        )
-    )
-    contenders = (
-        look_up(
-            covering, first_per_group(owned.drop("footprint"), ["digest"], ["best"], n=2), "digest"
-        )
-        .groupBy(*spot, "owner")
-        .agg(F.expr("min(best) AS best"))
-    )
-    at_spot = (
-        first_per_group(contenders, spot, ["best"], n=2)
-        .groupBy(spot)
-        .agg(F.expr("sort_array(collect_list(struct(best, owner))) AS leaders"))
-        .join(covering.groupBy(spot).agg(F.expr("sum(n_venues) AS n_covering")), spot)
-    )
-    barred = (
-        owned.join(unlinked, F.expr("owner = place_key"))
-        .join(covering, ["digest", *spot], "left_semi")
-        .groupBy("place_key")
-        .agg(F.expr("sum(n_owned) AS n_barred"))
-    )
     return (
-        look_up(unlinked, at_spot, spot)
-        .join(barred, "place_key", "left")
-        .selectExpr(
-            "id",
-            "get(filter(leaders, v -> v.owner != place_key), 0).best.id AS suggested_parent_id",
-            "n_covering - coalesce(n_barred, 0) AS n_candidates",
+        fan_out(
+            tenants("b"),
+            with_first,
+            "digest_b",
+            F.expr("digest_a != digest_b OR place_key_a < place_key_b"),
         )
-        .where("n_candidates > 0")
+        .selectExpr("least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", relation)
     )

@@ -104,8 +104,9 @@ def geography_totals(catalog: Catalog) -> DataFrame:
     totals.append(F.expr("count(DISTINCT brand_key) AS n_brands"))
     levels = ["country_code", "region", "city"]
     level = "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'region' ELSE 'country' END AS level"
-    below = by_city_and_brand.groupingSets([levels[:n] for n in (1, 2, 3)], *levels).agg(
-        F.expr(level), *totals
+    below = (
+        by_city_and_brand.groupingSets([levels[:n] for n in (1, 2, 3)], *levels)
+        .agg(F.expr(level), *totals)
     )
     overall = by_city_and_brand.agg(F.expr("'all' AS level"), *totals)
     return (

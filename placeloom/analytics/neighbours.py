@@ -22,9 +22,10 @@ _SPOT = ["latitude", "longitude"]
 def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
     """For each branded, categorised place: the nearby ones of its category and another brand."""
     outlet = ["scope", "label", *_SPOT]
-    outlets = places.selectExpr(
-        "id", "category_key AS scope", "brand_key AS label", *_SPOT
-    ).dropna()
+    outlets = (
+        places.selectExpr("id", "category_key AS scope", "brand_key AS label", *_SPOT)
+        .dropna()
+    )
     tree = PointTree(
         outlets.groupBy(outlet).agg(F.expr("min(id) AS rival_id"), F.expr("count(*) AS weight")),
         key="rival_id",
@@ -42,8 +43,9 @@ def nearest_rivals(places: DataFrame, radius_m: float = 2000.0) -> DataFrame:
 
 def colocation(catalog: Catalog, radius_m: float = 200.0) -> DataFrame:
     """For each two top categories: how many places of the first have a neighbour of the second."""
-    places = with_category(catalog.places, catalog.categories).withColumn(
-        "kind", F.xxhash64("top_category")
+    places = (
+        with_category(catalog.places, catalog.categories)
+        .withColumn("kind", F.xxhash64("top_category"))
     )
     tree = PointTree(places.selectExpr("place_key", "kind AS kind_b", *_SPOT), key="place_key")
     probes = tree.points.selectExpr("place_key", "kind_b AS kind_a", *_SPOT)
@@ -84,15 +86,19 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
         .withColumn("cube", F.when(F.col("n_near") >= min_places, clique_cube(radius_m)))
     )
     cores = counted.where("cube IS NOT NULL")
-    probes = counted.where("n_near > 1 OR cube IS NOT NULL").selectExpr(
-        "cube AS own_cube", "IF(cube IS NULL, place_key, NULL) AS place_key", *_SPOT
+    probes = (
+        counted.where("n_near > 1 OR cube IS NOT NULL")
+        .selectExpr("cube AS own_cube", "IF(cube IS NULL, place_key, NULL) AS place_key", *_SPOT)
     )
     reached = materialise(
         tree.counts_within(probes, ["own_cube", "place_key"], radius_m, by=["cube"], among=cores)
     )
-    components = connected_components(
-        reached.where("own_cube <= cube").selectExpr("own_cube AS a", "cube AS b")
-    ).withColumnRenamed("node", "cube")
+    components = (
+        connected_components(
+            reached.where("own_cube <= cube").selectExpr("own_cube AS a", "cube AS b")
+        )
+        .withColumnRenamed("node", "cube")
+    )
     cubes = materialise(
         cores.groupBy("cube").agg(F.expr("min(id) AS first_id")).join(components, "cube")
     )

@@ -13,6 +13,7 @@ from placeloom.operators.opening_times import with_intervals
 from placeloom.operators.requests import distinct_requests, parse_requests
 from placeloom.operators.views import searchable_places
 from placeloom.plans.batch_search import distinct_searches, match_places, prepare_requests
+from placeloom.session import concurrently
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise
 
@@ -45,23 +46,30 @@ def open_when_asked(log: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def exposure(log: DataFrame, catalog: Catalog) -> DataFrame:
-    """How often, by how many callers and when last each searchable place was found."""
+    """How often, by how many callers and when last each searchable place was found.
+
+    Places that the very same searches found have the same figures. Only one of them is paired with
+    the callers, so a popular search over a crowded spot doesn't multiply the two.
+    """
     prepared = prepare_requests(log, catalog, "caller_id", "received_at")
     places = searchable_places(catalog)
-    matches = materialise(
-        match_places(distinct_searches(prepared), ["search_id"], places, ["place_key"])
+    searches = distinct_searches(prepared)
+    matches = materialise(match_places(searches, ["search_id"], places, ["place_key"]))
+    found_by = "struct(bit_xor(xxhash64(search_id)), bit_xor(xxhash64(1, search_id))) AS found_by"
+    finds, sizes = concurrently(
+        log.sparkSession,
+        lambda: materialise(matches.groupBy("place_key").agg(F.expr(found_by))),
+        lambda: materialise(matches.groupBy("search_id").agg(F.expr("count(*) = 1 AS is_sole"))),
     )
+    examples = finds.groupBy("found_by").agg(F.expr("min(place_key) AS place_key"))
     askers = (
         prepared.groupBy("search_id", "caller_id")
         .agg(F.expr("count(*) AS n_asked"), F.expr("max(received_at) AS last_asked"))
-        .join(
-            materialise(matches.groupBy("search_id").agg(F.expr("count(*) = 1 AS is_sole"))),
-            "search_id",
-        )
+        .join(sizes, "search_id")
     )
-    found = (
-        fan_out(matches, askers, "search_id")
-        .groupBy("place_key")
+    figures = (
+        fan_out(spread(matches).join(examples, "place_key"), askers, "search_id")
+        .groupBy("found_by")
         .agg(
             F.expr("sum(n_asked) AS n_requests"),
             F.expr("sum(IF(is_sole, n_asked, 0)) AS n_sole"),
@@ -70,9 +78,8 @@ def exposure(log: DataFrame, catalog: Catalog) -> DataFrame:
         )
     )
     return (
-        places.select("place_key", "id")
-        .join(found, "place_key", "left")
-        .drop("place_key")
+        look_up(places.join(finds, "place_key", "left"), figures, "found_by", "left")
+        .select("id", "n_requests", "n_sole", "n_callers", "last_found_at")
         .fillna(0)
     )
 

@@ -12,7 +12,7 @@ CATALOG_AS_DELIVERY = f"""
 WITH {DESCRIBED_PLACES},
 flattened AS (
     SELECT *, CASE WHEN footprint NOT ILIKE '%EMPTY%' THEN footprint END AS polygon_wkt,
-           (SELECT string_agg(name, ',' ORDER BY name)
+           (SELECT string_agg(DISTINCT name, ',' ORDER BY name)
             FROM place_tags t JOIN tag_names USING (tag_key)
             WHERE t.place_key = d.place_key AND top_category_key = d.top_key) AS category_tags
     FROM described d WHERE {form("location_name")} <> '')

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.analytics import footprints
+from placeloom.analytics.containment import suggested_parents
 from placeloom.catalog import Catalog
 from placeloom.operators import geometry_columns
 from placeloom.operators.repair import repaired_rows
@@ -67,13 +68,16 @@ def footprint_repair(
 ) -> DataFrame:
     """Write the rows with damaged footprints, mended where possible, as a feed; report on each."""
     repaired = repaired_rows(read_table(spark, data_dir, "place_feed"))
-    return write_table(repaired, output_folder(spark, output_dir)).selectExpr(
-        "batch_no",
-        "id",
-        "defect",
-        "damaged_wkt",
-        "IF(is_repaired, polygon_wkt, NULL) AS repaired_wkt",
-        "reasons IS NULL AS is_importable",
+    return (
+        write_table(repaired, output_folder(spark, output_dir))
+        .selectExpr(
+            "batch_no",
+            "id",
+            "defect",
+            "damaged_wkt",
+            "IF(is_repaired, polygon_wkt, NULL) AS repaired_wkt",
+            "reasons IS NULL AS is_importable",
+        )
     )
 
 
@@ -109,4 +113,4 @@ def footprint_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parent_by_containment(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely parent for each unlinked place that stands inside a venue."""
-    return footprints.suggested_parents(read_table(spark, data_dir, "places"))
+    return suggested_parents(read_table(spark, data_dir, "places"))

@@ -104,8 +104,9 @@ def tag_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = N
         lambda: write_table(dimensions.skipped_tags(feed), f"{folder}/skipped"),
     )
     tags = dimensions.new_tags(feed, catalog.extended(categories=categories), bases["tag_names"])
-    return write_table(tags, f"{folder}/tag_names").selectExpr(
-        "root AS top_category", "name", "first_batch"
+    return (
+        write_table(tags, f"{folder}/tag_names")
+        .selectExpr("root AS top_category", "name", "first_batch")
     )
 
 
@@ -139,16 +140,19 @@ def import_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def poi_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the places with new ids to the places table, and list them."""
     store = CatalogStore(spark, output_folder(spark, output_dir)).start_from(data_dir)
-    return append_places(_feed(spark, data_dir), store).select(
-        "id",
-        "batch_no",
-        "postal_code",
-        "location_name",
-        "latitude",
-        "longitude",
-        "operation_hours",
-        "geometry_type",
-        has_positions("footprint").alias("has_footprint"),
+    return (
+        append_places(_feed(spark, data_dir), store)
+        .select(
+            "id",
+            "batch_no",
+            "postal_code",
+            "location_name",
+            "latitude",
+            "longitude",
+            "operation_hours",
+            "geometry_type",
+            has_positions("footprint").alias("has_footprint"),
+        )
     )
 
 
@@ -166,18 +170,21 @@ def placeholder_parents(
     written = write_table(
         placeholders.drop("id_form", "polygon_wkt"), output_folder(spark, output_dir)
     )
-    return written.withColumns(city).select(
-        "id",
-        "batch_no",
-        "child_id",
-        "latitude",
-        "longitude",
-        *city,
-        "geometry_type",
-        has_positions("footprint").alias("has_footprint"),
-        "location_name",
-        "postal_code",
-        "operation_hours",
+    return (
+        written.withColumns(city)
+        .select(
+            "id",
+            "batch_no",
+            "child_id",
+            "latitude",
+            "longitude",
+            *city,
+            "geometry_type",
+            has_positions("footprint").alias("has_footprint"),
+            "location_name",
+            "postal_code",
+            "operation_hours",
+        )
     )
 
 

@@ -74,14 +74,17 @@ def import_then_search(
     import_deliveries(read_table(spark, data_dir, "place_feed"), store)
     found, _ = search_all(read_table(spark, data_dir, "search_requests"), store.catalog())
     before = read_table(spark, data_dir, "places").selectExpr("id", "false AS is_new")
-    return found.join(before, "id", "left").selectExpr(
-        "request_id",
-        "id",
-        "parent_id",
-        "city_name",
-        "category",
-        "location_name",
-        "is_new IS NULL AS is_new",
+    return (
+        found.join(before, "id", "left")
+        .selectExpr(
+            "request_id",
+            "id",
+            "parent_id",
+            "city_name",
+            "category",
+            "location_name",
+            "is_new IS NULL AS is_new",
+        )
     )
 
 

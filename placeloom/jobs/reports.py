@@ -62,8 +62,9 @@ def density_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def opening_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place's opening hours as rows of weekday, opening minute and closing minute."""
-    return with_intervals(read_table(spark, data_dir, "places")).selectExpr(
-        "id", "inline(intervals)"
+    return (
+        with_intervals(read_table(spark, data_dir, "places"))
+        .selectExpr("id", "inline(intervals)")
     )
 
 

@@ -89,7 +89,8 @@ RELATED_TAGS = f"""
 WITH used AS (
     SELECT place_key, top_category_key, name, count(*) OVER (PARTITION BY tag_key) AS n,
            count(DISTINCT place_key) OVER (PARTITION BY top_category_key) AS n_tagged
-    FROM place_tags JOIN tag_names USING (tag_key) JOIN places USING (place_key)
+    FROM (SELECT DISTINCT * FROM place_tags)
+    JOIN tag_names USING (tag_key) JOIN places USING (place_key)
     WHERE {form("name")} <> '')
 SELECT top_category_key, a.name AS tag_a, b.name AS tag_b, count(*) AS n_both,
        a.n AS n_a, b.n AS n_b, count(*) * a.n_tagged / (a.n * b.n) AS lift

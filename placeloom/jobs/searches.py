@@ -116,13 +116,16 @@ def request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centre and radius that each valid request has once the configured defaults apply."""
     defaults = search_defaults(read_table(spark, data_dir, "search_settings"))
     valid = request_parse(spark, data_dir).where("form != 'invalid'")
-    return requests.apply_defaults(valid, defaults).selectExpr(
-        "request_id",
-        "latitude",
-        "longitude",
-        "radius",
-        "latitude IS NOT NULL AND longitude IS NOT NULL AS has_centre",
-        "defaulted",
+    return (
+        requests.apply_defaults(valid, defaults)
+        .selectExpr(
+            "request_id",
+            "latitude",
+            "longitude",
+            "radius",
+            "latitude IS NOT NULL AND longitude IS NOT NULL AS has_centre",
+            "defaulted",
+        )
     )
 
 
@@ -177,6 +180,7 @@ def radius_search(
 
 def polygon_search(spark: SparkSession, data_dir: str, area: str = EXAMPLE_AREA) -> DataFrame:
     """The places whose footprint intersects one area."""
-    return filters.intersecting(spread(read_table(spark, data_dir, "places")), area).select(
-        "id", "location_name"
+    return (
+        filters.intersecting(spread(read_table(spark, data_dir, "places")), area)
+        .select("id", "location_name")
     )

@@ -46,8 +46,9 @@ def predict_categories(catalog: Catalog) -> DataFrame:
         "predicted", (F.col("count") / sizes.agg(F.sum("count")).scalar()).alias("prior")
     )
     evidence = f"IF(clue = '{_EVERY_PLACE}', ln(prior), ln(1 + count / ({_PRIOR_PLACES}D * prior)))"
-    model = counts.join(priors, "predicted").selectExpr(
-        "clue", "predicted", f"{evidence} AS evidence"
+    model = (
+        counts.join(priors, "predicted")
+        .selectExpr("clue", "predicted", f"{evidence} AS evidence")
     )
 
     asked = places.where("role IS NOT NULL")
@@ -63,8 +64,9 @@ def predict_categories(catalog: Catalog) -> DataFrame:
             F.expr("1 / sum(odds) AS confidence"),
         )
     )
-    return asked.join(best, "place_key", "left").select(
-        "id", "role", "actual", "predicted", "confidence"
+    return (
+        asked.join(best, "place_key", "left")
+        .select("id", "role", "actual", "predicted", "confidence")
     )
 
 

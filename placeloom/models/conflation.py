@@ -73,9 +73,12 @@ class Conflation:
             lambda: materialise(first_per_group(self._stored, ["digest"], ["id"])),
         )
         self._old = old.selectExpr("digest AS right_digest", "struct(*) AS old")
-        self._repeats = self._delivered.join(
-            self._stored.selectExpr("id_form", "digest AS own_digest"), "id_form"
-        ).select("digest", "own_digest")
+        self._repeats = (
+            self._delivered.join(
+                self._stored.selectExpr("id_form", "digest AS own_digest"), "id_form"
+            )
+            .select("digest", "own_digest")
+        )
         truth = self._repeats.groupBy("digest").agg(F.expr("min(own_digest) AS own_digest"))
         pairs, labels = materialise_observed(
             _candidates(new, old)
@@ -158,9 +161,10 @@ def _candidates(new: DataFrame, old: DataFrame) -> DataFrame:
         return fan_out(right.toDF("premises", "right_digest"), left, "premises")
 
     found = concurrently(new.sparkSession, alike, nearest_two, same_name_and_footprint)
-    return reduce(
-        DataFrame.union, (rows.select("digest", "right_digest") for rows in found)
-    ).distinct()
+    return (
+        reduce(DataFrame.union, (rows.select("digest", "right_digest") for rows in found))
+        .distinct()
+    )
 
 
 def _label() -> Column:
@@ -175,8 +179,9 @@ def _label() -> Column:
         & (geodesy.chord("new.", "old.") <= twins.radius_m)
         & F.expr("new.top_category <=> old.top_category AND new.brand_id <=> old.brand_id")
     )
-    return F.when(F.expr("own_digest = right_digest"), 1.0).when(
-        F.isnotnull("own_digest") & ~is_twin, 0.0
+    return (
+        F.when(F.expr("own_digest = right_digest"), 1.0)
+        .when(F.isnotnull("own_digest") & ~is_twin, 0.0)
     )
 
 
@@ -200,8 +205,9 @@ def _features() -> Column:
 def _learn(pairs: DataFrame) -> Column:
     """Fit a logistic regression, and return its probability as an expression on `features`."""
     examples = pairs.where(f"label IS NOT NULL AND NOT {_IS_HELD_OUT}")
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(
-        examples.select("label", array_to_vector(F.col("features")).alias("features"))
+    model = (
+        LogisticRegression(regParam=1e-3, tol=1e-4)
+        .fit(examples.select("label", array_to_vector(F.col("features")).alias("features")))
     )
     terms = [f"{float(weight)}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
     return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")

@@ -60,8 +60,9 @@ def segment_cities(catalog: Catalog, n_segments: int = 5) -> DataFrame:
     distances = (
         f"transform(from_json('{centres}', 'array<array<double>>'), centre -> {_SQUARED_DISTANCE})"
     )
-    assigned = cities.withColumn("distances", F.expr(distances)).withColumn(
-        "segment", F.expr("int(array_position(distances, array_min(distances)) - 1)")
+    assigned = (
+        cities.withColumn("distances", F.expr(distances))
+        .withColumn("segment", F.expr("int(array_position(distances, array_min(distances)) - 1)"))
     )
     means = (
         assigned.selectExpr("segment", "n_places", "posexplode(profile) AS (axis, share)")
@@ -70,8 +71,9 @@ def segment_cities(catalog: Catalog, n_segments: int = 5) -> DataFrame:
         .groupBy("segment")
         .agg(F.expr("sort_array(collect_list(struct(axis, mean))).mean AS centre"))
     )
-    return assigned.join(F.broadcast(means), "segment").selectExpr(
-        "city_key", "n_places", "segment", f"sqrt({_SQUARED_DISTANCE}) AS distance"
+    return (
+        assigned.join(F.broadcast(means), "segment")
+        .selectExpr("city_key", "n_places", "segment", f"sqrt({_SQUARED_DISTANCE}) AS distance")
     )
 
 
@@ -122,8 +124,9 @@ def _improved(cities: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     totals = (
         cities.mapInArrow(partial_sums, "slot bigint, total double").groupBy("slot").sum("total")
     )
-    sums = np.array([total for _, total in sorted(totals.collect())]).reshape(
-        n_starts, k, width + 2
+    sums = (
+        np.array([total for _, total in sorted(totals.collect())])
+        .reshape(n_starts, k, width + 2)
     )
     weights = sums[..., -1:]
     moved = np.divide(sums[..., :width], weights, out=centres.copy(), where=weights > 0)

@@ -25,8 +25,9 @@ class TagModel:
     """Learns from tagged places that aren't held out. Only a place's own category's tags count."""
 
     def __init__(self, catalog: Catalog):
-        self._eligible = catalog.tag_names.where(is_filled("name")).select(
-            "top_category_key", "tag_key"
+        self._eligible = (
+            catalog.tag_names.where(is_filled("name"))
+            .select("top_category_key", "tag_key")
         )
         known = (
             catalog.place_tags.join(self._eligible, "tag_key")
@@ -62,15 +63,17 @@ class TagModel:
         everything = self._eligible.select(
             "top_category_key", value_clues("top_category_key")[0], "tag_key", F.lit(0.0)
         )
-        return rates.union(everything).selectExpr(
-            "concat(top_category_key, '/', clue) AS context", "tag_key", "vote"
+        return (
+            rates.union(everything)
+            .selectExpr("concat(top_category_key, '/', clue) AS context", "tag_key", "vote")
         )
 
     def suggestions(self, n: int = 3) -> DataFrame:
         """The `n` likeliest tags of each untagged or held-out place, and whether it has them."""
         asked = self._places.where("role IS NOT NULL")
-        contexts = asked.selectExpr("*", "explode(clues) AS clue").selectExpr(
-            "place_key", "concat(top_category_key, '/', clue) AS context"
+        contexts = (
+            asked.selectExpr("*", "explode(clues) AS clue")
+            .selectExpr("place_key", "concat(top_category_key, '/', clue) AS context")
         )
         scores = (
             fan_out(contexts, self._votes(), "context")

@@ -31,15 +31,16 @@ class LinkWalk:
                 places.selectExpr("parent_key AS place_key").distinct(), "place_key", "left_semi"
             )
         )
-        state = venues.join(
-            venues.selectExpr("place_key AS up"), F.expr("parent_key = up"), "left"
-        ).selectExpr(
-            "place_key AS venue",
-            "coalesce(up, place_key) AS jump",
-            "bigint(up IS NOT NULL) AS depth",
-            "coalesce(up, place_key) AS low",
-            "1L AS low_depth",
-            "IF(up IS NULL, place_key, NULL) AS head",
+        state = (
+            venues.join(venues.selectExpr("place_key AS up"), F.expr("parent_key = up"), "left")
+            .selectExpr(
+                "place_key AS venue",
+                "coalesce(up, place_key) AS jump",
+                "bigint(up IS NOT NULL) AS depth",
+                "coalesce(up, place_key) AS low",
+                "1L AS low_depth",
+                "IF(up IS NULL, place_key, NULL) AS head",
+            )
         )
         self._passes: list[DataFrame] = []
         while True:
@@ -71,8 +72,9 @@ class LinkWalk:
         """Each place's `status` ('rooted', 'in_cycle' or 'under_cycle'), `root_id` and `depth`."""
         ids = self.places.selectExpr("place_key AS head", "id AS head_id")
         venues = materialise(self.venues().join(ids, "head"))
-        on_cycles = venues.where("status = 'in_cycle'").selectExpr(
-            "venue AS place_key", "true AS loops"
+        on_cycles = (
+            venues.where("status = 'in_cycle'")
+            .selectExpr("venue AS place_key", "true AS loops")
         )
         status = """
             CASE WHEN venue IS NULL OR status = 'rooted' THEN 'rooted'
@@ -92,8 +94,9 @@ class LinkWalk:
 
     def totals(self) -> DataFrame:
         """`n_children`, `n_descendants`, `n_brands` and `n_levels` of each place with any."""
-        children = self.places.where("parent_key != place_key").withColumnRenamed(
-            "parent_key", "venue"
+        children = (
+            self.places.where("parent_key != place_key")
+            .withColumnRenamed("parent_key", "venue")
         )
         unrooted, seen = materialise_observed(
             self.venues().where("status != 'rooted'"), n="count(*)"
@@ -159,8 +162,9 @@ class LinkWalk:
             .groupBy("head", "brand_key")
             .agg(F.expr("count(*) AS n"), F.expr("min(venue) AS venue"))
         )
-        wholes = brands.groupBy("head").agg(
-            F.expr("sum(n) AS n_places"), F.expr("count(brand_key) AS all_brands")
+        wholes = (
+            brands.groupBy("head")
+            .agg(F.expr("sum(n) AS n_places"), F.expr("count(brand_key) AS all_brands"))
         )
         sole_outlets = brands.where("n = 1 AND brand_key IS NOT NULL").select("venue", "n")
         hanging = (
@@ -185,13 +189,16 @@ class LinkWalk:
 
 def _doubled(state: DataFrame) -> DataFrame:
     onward = state.toDF(*(f"next_{column}" for column in state.columns))
-    return state.join(onward, F.expr("jump = next_venue")).selectExpr(
-        "venue",
-        "next_jump AS jump",
-        "depth + next_depth AS depth",
-        "least(low, next_low) AS low",
-        "IF(low <= next_low, low_depth, depth + next_low_depth) AS low_depth",
-        "coalesce(head, next_head, IF(low = next_low, low, NULL)) AS head",
+    return (
+        state.join(onward, F.expr("jump = next_venue"))
+        .selectExpr(
+            "venue",
+            "next_jump AS jump",
+            "depth + next_depth AS depth",
+            "least(low, next_low) AS low",
+            "IF(low <= next_low, low_depth, depth + next_low_depth) AS low_depth",
+            "coalesce(head, next_head, IF(low = next_low, low, NULL)) AS head",
+        )
     )
 
 

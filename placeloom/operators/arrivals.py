@@ -42,19 +42,23 @@ def first_records(accepted: DataFrame) -> DataFrame:
     *placeholder*: nameless, and located like the child with the smallest id, its `child_id`.
     """
     blank, unknown = F.lit(""), F.lit(None).cast("string")
-    placeholders = accepted.where("parent_id IS NOT NULL").withColumns(
-        {
-            "child_id": F.col("id"),
-            "id": F.col("parent_id"),
-            "id_form": match_form("parent_id"),
-            **dict.fromkeys(["location_name", "postal_code", "operation_hours"], blank),
-            **dict.fromkeys(["parent_id", "brand", "brand_id"], unknown),
-            **dict.fromkeys(["top_category", "sub_category", "category_tags"], unknown),
-        }
+    placeholders = (
+        accepted.where("parent_id IS NOT NULL")
+        .withColumns(
+            {
+                "child_id": F.col("id"),
+                "id": F.col("parent_id"),
+                "id_form": match_form("parent_id"),
+                **dict.fromkeys(["location_name", "postal_code", "operation_hours"], blank),
+                **dict.fromkeys(["parent_id", "brand", "brand_id"], unknown),
+                **dict.fromkeys(["top_category", "sub_category", "category_tags"], unknown),
+            }
+        )
     )
     records = placeholders.unionByName(accepted, allowMissingColumns=True)
-    return first_per_group(records, ["id_form"], ["batch_no", "child_id"]).withColumns(
-        stored_values()
+    return (
+        first_per_group(records, ["id_form"], ["batch_no", "child_id"])
+        .withColumns(stored_values())
     )
 
 
@@ -82,8 +86,9 @@ def orphan_parents(rows: DataFrame, places: DataFrame) -> DataFrame:
         )
         .where("n_children > 0 AND (arrived_batch IS NULL OR arrived_batch > first_batch)")
     )
-    return absent_from(orphans, with_id_form(places), "id_form").withColumnRenamed(
-        "id_form", "parent_id"
+    return (
+        absent_from(orphans, with_id_form(places), "id_form")
+        .withColumnRenamed("id_form", "parent_id")
     )
 
 
@@ -93,8 +98,9 @@ def place_register(accepted: DataFrame, places: DataFrame, base: int) -> DataFra
     A stored place keeps its key and shows its `stored_parent_key`. Any other gets a new key above
     `base`, and `added_batch`, the batch that first mentions it.
     """
-    stored = with_id_form(places).selectExpr(
-        "id_form", "place_key AS stored_key", "parent_key AS stored_parent_key"
+    stored = (
+        with_id_form(places)
+        .selectExpr("id_form", "place_key AS stored_key", "parent_key AS stored_parent_key")
     )
     mentions = accepted.withColumn(
         "id_form", F.explode(F.array("id_form", match_form("parent_id")))
@@ -105,11 +111,14 @@ def place_register(accepted: DataFrame, places: DataFrame, base: int) -> DataFra
         .agg(F.expr("min(batch_no) AS first_batch"))
         .join(narrowed(stored, mentions.select("id_form")), "id_form", "left")
     )
-    return with_new_keys(mentioned, "id_form", "new_key", base).selectExpr(
-        "id_form",
-        "coalesce(stored_key, new_key) AS place_key",
-        "stored_parent_key",
-        "IF(stored_key IS NULL, first_batch, NULL) AS added_batch",
+    return (
+        with_new_keys(mentioned, "id_form", "new_key", base)
+        .selectExpr(
+            "id_form",
+            "coalesce(stored_key, new_key) AS place_key",
+            "stored_parent_key",
+            "IF(stored_key IS NULL, first_batch, NULL) AS added_batch",
+        )
     )
 
 
@@ -124,7 +133,8 @@ def new_place_tags(rows: DataFrame, catalog: Catalog, place_keys: DataFrame) ->
         .groupBy(pair)
         .agg(F.expr("min(batch_no) AS first_batch"))
     )
-    stored = catalog.place_tags.join(place_keys, "place_key").join(
-        broadcast_if_small(named_tags(catalog)), "tag_key"
+    stored = (
+        catalog.place_tags.join(place_keys, "place_key")
+        .join(broadcast_if_small(named_tags(catalog)), "tag_key")
     )
     return absent_from(delivered, stored, pair)

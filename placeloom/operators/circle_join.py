@@ -39,8 +39,9 @@ def circle_join(
     one cube of each size in use, so no pair is found twice.
     """
     is_short = F.expr(f"radius_m <= {geodesy.SHORT_RANGE_M}")
-    reach = F.when(is_short, geodesy.chord_of("radius_m")).otherwise(
-        F.expr(f"least(radius_m, {geodesy.LONGEST_CHORD_M}D)")
+    reach = (
+        F.when(is_short, geodesy.chord_of("radius_m"))
+        .otherwise(F.expr(f"least(radius_m, {geodesy.LONGEST_CHORD_M}D)"))
     )
     steps = f"ceil(log({_TIER_FACTOR}, greatest(reach / {_FINEST_CUBE_M}, 1)))"
     covered = measure(

@@ -52,8 +52,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop()
     for earlier in reversed(merges):
         later = components.toDF("component", "final")
-        components = earlier.join(later, "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
+        components = (
+            earlier.join(later, "component", "left")
+            .selectExpr("node", "coalesce(final, component) AS component")
         )
     return components
 

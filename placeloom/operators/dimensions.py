@@ -20,8 +20,9 @@ def _forms(*columns: str) -> Column:
 
 
 def _category_form() -> Column:
-    return F.when(F.isnull("sub_category"), _forms("top_category")).otherwise(
-        _forms("top_category", "sub_category")
+    return (
+        F.when(F.isnull("sub_category"), _forms("top_category"))
+        .otherwise(_forms("top_category", "sub_category"))
     )
 
 
@@ -38,20 +39,24 @@ def _key_by_form(table: DataFrame, key: str, form: str, *columns: str) -> DataFr
 
 
 def _roots(categories: DataFrame) -> DataFrame:
-    return categories.where("parent_key IS NULL").selectExpr(
-        "category_key AS top_category_key", "name AS root"
+    return (
+        categories.where("parent_key IS NULL")
+        .selectExpr("category_key AS top_category_key", "name AS root")
     )
 
 
 def brand_keys(brands: DataFrame) -> DataFrame:
+    """Brands by their id alone, whatever their name."""
     return _key_by_form(brands, "brand_key", "brand_form", "brand_id")
 
 
 def city_keys(cities: DataFrame) -> DataFrame:
+    """Cities by name, region and country together."""
     return _key_by_form(cities, "city_key", "city_form", "name", "region", "country_code")
 
 
 def root_keys(categories: DataFrame) -> DataFrame:
+    """Root categories by their name. A child of that name doesn't count."""
     return _key_by_form(_roots(categories), "top_category_key", "root_form", "root")
 
 
@@ -72,6 +77,7 @@ def named_tags(catalog: Catalog) -> DataFrame:
 
 
 def tag_keys(catalog: Catalog) -> DataFrame:
+    """Tags by their root's name and their own."""
     return _key_by_form(named_tags(catalog), "tag_key", "tag_form", "root", "name")
 
 
@@ -128,8 +134,9 @@ def _unseen(mentions: DataFrame, known: DataFrame, base: int, *spelling: str) ->
 
 def new_brands(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
     """The brands whose id isn't stored. A stored brand keeps its name, whatever is delivered."""
-    mentions = rows.dropna(subset=["brand_id", "brand"]).withColumn(
-        "brand_form", _forms("brand_id")
+    mentions = (
+        rows.dropna(subset=["brand_id", "brand"])
+        .withColumn("brand_form", _forms("brand_id"))
     )
     unseen = _unseen(mentions, brand_keys(catalog.brands), base, "brand_id", "brand AS name")
     return unseen.select(*catalog.brands.columns, "first_batch")
@@ -156,8 +163,9 @@ def new_categories(rows: DataFrame, catalog: Catalog, base: int) -> DataFrame:
         .withColumn("category_form", F.expr("slice(path, 1, level)"))
     )
     unseen = _unseen(mentions, category_keys(catalog.categories), base, "name", "level")
-    roots = root_keys(catalog.categories).union(
-        unseen.where("level = 1").select("category_form", "category_key")
+    roots = (
+        root_keys(catalog.categories)
+        .union(unseen.where("level = 1").select("category_form", "category_key"))
     )
     return (
         unseen.withColumn("root_form", F.expr("slice(category_form, 1, 1)"))

@@ -17,20 +17,23 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, Struc
 from placeloom.sources.tables import stored_bytes
 from placeloom.sources.workspace import materialise, materialise_observed
 
-BROADCAST_SETTING = "spark.placeloom.broadcastBytes"
-BLOCK_SETTING = "spark.placeloom.blockPairs"
+# Two session settings, and their defaults.
+BROADCAST_SETTING, _BROADCAST_BYTES = "spark.placeloom.broadcastBytes", 64 * 2**20
+BLOCK_SETTING, _BLOCK_PAIRS = "spark.placeloom.blockPairs", 50_000
 
-_BROADCAST_BYTES = 64 * 2**20
-_PARQUET_SHRINKS_BY = 16
+# A stored table counts as small by its files: few of them, allowing for their compression.
 _SMALL_TABLE_FILES = 200
-_KEY_BYTES = 64
-_BLOCK_PAIRS = 50_000
-_SALTED_KEYS = 100_000
+_PARQUET_SHRINKS_BY = 16
+
+_BROADCAST_KEY_BYTES = 64
+_ORDINARY_PROBE_BYTES = 512
 _BLOCKS_PER_TASK = 8
 
+# Bounds the broadcast list of hot keys. Any key beyond it has under 1/100,000 of the pairs.
+_SALTED_KEYS = 100_000
+
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks that the session gives a shuffle."""
+def _shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
@@ -44,6 +47,16 @@ def _is_small(table: DataFrame) -> bool:
     return fits_broadcast(table.sparkSession, n_bytes)
 
 
+def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are small but costly into a fixed number of tasks, by `keys` if given.
+
+    Adaptive execution goes by size alone, and would put them all into one.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores if _is_small(rows) else max(cores, _shuffle_width(spark)), *keys)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a lookup table for broadcast if its files are small; it must not multiply their rows.
 
@@ -148,12 +161,14 @@ def balanced_join(
         probes = F.broadcast(probes.withColumnRenamed(on, "_probe_key"))
         return rows.join(probes, matches).drop("_probe_key")
 
-    if fits_broadcast(rows.sparkSession, size.n_keys * _KEY_BYTES):
+    if fits_broadcast(rows.sparkSession, size.n_keys * _BROADCAST_KEY_BYTES):
         rows = rows.join(F.broadcast(probes.select(on)), on, "left_semi")
-    grids = F.broadcast(_block_grids(rows, probes, on))
+    weight = max(1.0, size.n_bytes / max(size.n_keys, 1) / _ORDINARY_PROBE_BYTES)
+    grids = F.broadcast(_block_grids(rows, probes, on, weight))
     rows = _in_blocks(rows, grids, on, own="row", other="probe")
-    probes = _in_blocks(probes, grids, on, own="probe", other="row").withColumnsRenamed(
-        {on: "_probe_key", "_block": "_probe_block"}
+    probes = (
+        _in_blocks(probes, grids, on, own="probe", other="row")
+        .withColumnsRenamed({on: "_probe_key", "_block": "_probe_block"})
     )
     joined = rows.join(probes.hint("merge"), F.expr("_block = _probe_block") & matches)
     return joined.drop("_probe_key", "_block", "_probe_block")
@@ -167,18 +182,22 @@ def fan_out(
     return balanced_join(rows, measured.rows, measured, on, condition)
 
 
-def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:
-    """Into how many slices to cut each side of the hottest keys. Other keys are joined uncut."""
+def _block_grids(rows: DataFrame, probes: DataFrame, on: str, weight: float) -> DataFrame:
+    """Into how many slices to cut each side of the hottest keys. Other keys are joined uncut.
+
+    A pair counts `weight` times, so that bulky probes such as responses get smaller blocks.
+    """
     spark = rows.sparkSession
     block_pairs = int(spark.conf.get(BLOCK_SETTING, str(_BLOCK_PAIRS)))
-    most_blocks = _BLOCKS_PER_TASK * shuffle_width(spark)
-    sides = rows.selectExpr(on, "1D AS n_rows", "0D AS n_probes").union(
-        probes.selectExpr(on, "0D", "1D")
+    most_blocks = _BLOCKS_PER_TASK * _shuffle_width(spark)
+    sides = (
+        rows.selectExpr(on, "1D AS n_rows", "0D AS n_probes")
+        .union(probes.selectExpr(on, "0D", "1D"))
     )
     return materialise(
         sides.groupBy(on)
         .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_probes) AS n_probes"))
-        .withColumn("pairs", F.expr("n_rows * n_probes"))
+        .withColumn("pairs", F.expr(f"n_rows * n_probes * {weight}D"))
         .where(f"pairs > {block_pairs}")
         .orderBy(F.desc("pairs"))
         .limit(_SALTED_KEYS)

@@ -59,10 +59,13 @@ def merged_links(accepted: DataFrame, places: DataFrame) -> DataFrame:
         .withColumns(match_forms(id_form="id", stored_parent_id="parent_id"))
         .select("id_form", "stored_parent_id")
     )
-    return delivered.join(stored, "id_form", "full").selectExpr(
-        "id_form AS id",
-        "coalesce(delivered, stored_parent_id) AS parent_id",
-        "stored_parent_id",
-        "source_batch",
-        "delivered IS NOT NULL AND NOT delivered <=> stored_parent_id AS changed",
+    return (
+        delivered.join(stored, "id_form", "full")
+        .selectExpr(
+            "id_form AS id",
+            "coalesce(delivered, stored_parent_id) AS parent_id",
+            "stored_parent_id",
+            "source_batch",
+            "delivered IS NOT NULL AND NOT delivered <=> stored_parent_id AS changed",
+        )
     )

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from placeloom.functions import geodesy
 from placeloom.functions.binding import once
 from placeloom.functions.grids import curve_order
-from placeloom.operators.joins import fits_broadcast, shuffle_width
+from placeloom.operators.joins import dealt_evenly, fits_broadcast
 from placeloom.operators.ordering import first_per_group, numbered
 from placeloom.sources.workspace import materialise
 
@@ -32,14 +32,16 @@ def _length(along_axis: str) -> str:
     return f"sqrt({' + '.join(f'{part} * {part}' for part in parts)})"
 
 
+# Chords from a probe to the nearest and the farthest spot of a box, and across the box.
 _NEAR = _length("greatest({0}_min - probe_{0}, probe_{0} - {0}_max, 0D)")
 _FAR = _length("greatest(probe_{0} - {0}_min, {0}_max - probe_{0})")
 _DIAGONAL = _length("({0}_max - {0}_min)")
 _HAS_SCOPE = "probe_scope >= scope_min AND probe_scope <= scope_max"
 
 
-def _box_id(first_position: str, level: str) -> str:
-    return f"shiftright({first_position}, {_FAN_OUT_BITS} * ({level})) * 16 + {level}"
+def _box_id(position: str, level: str) -> str:
+    """SQL for the id of the box at a level that holds the point at a position along the curve."""
+    return f"shiftright({position}, {_FAN_OUT_BITS} * ({level})) * 16 + {level}"
 
 
 def _with_defaults(rows: DataFrame) -> DataFrame:
@@ -49,11 +51,9 @@ def _with_defaults(rows: DataFrame) -> DataFrame:
 
 
 def _as_lookup(rows: DataFrame, n_rows: int) -> DataFrame:
-    return (
-        F.broadcast(rows)
-        if fits_broadcast(rows.sparkSession, n_rows * _ROW_BYTES)
-        else rows.hint("merge")
-    )
+    """Broadcast few rows. Else ask for a shuffle, as Spark underrates the probes' growth."""
+    is_few = fits_broadcast(rows.sparkSession, n_rows * _ROW_BYTES)
+    return F.broadcast(rows) if is_few else rows.hint("merge")
 
 
 def _compiled_apart(rows: DataFrame) -> DataFrame:
@@ -87,8 +87,9 @@ class PointTree:
 
     def _per_level(self, points: DataFrame) -> DataFrame:
         levels = F.expr(f"explode(sequence(1, {self._height}))")
-        return points.withColumn("level", levels).withColumn(
-            "box", F.expr(_box_id("position", "level"))
+        return (
+            points.withColumn("level", levels)
+            .withColumn("box", F.expr(_box_id("position", "level")))
         )
 
     def _levels(self) -> list[DataFrame]:
@@ -123,30 +124,27 @@ class PointTree:
         that fraction of the radius fall on either side, which spares opening the boxes on the rim.
         """
         reaches = {
-            name: geodesy.chord_of(f"({factor}D * {radius_m})")
-            for name, factor in [("inner", 1 - tolerance), ("reach", 1.0), ("outer", 1 + tolerance)]
+            "reach": geodesy.chord_of(f"double({radius_m})"),
+            "least_reach": geodesy.chord_of(f"({1 - tolerance}D * {radius_m})"),
+            "most_reach": geodesy.chord_of(f"({1 + tolerance}D * {radius_m})"),
         }
-        carried = [*keys, *_PROBE, *(f"`{name}`" for name in reaches)]
+        carried = [*keys, *_PROBE, *reaches]
         opens, is_inside = f"{_NEAR} <= reach", f"{_FAR} <= reach"
         if tolerance:
             mostly_inside = f"{_NEAR} + {_FAR} <= 2 * reach"
-            opens = f"({_NEAR} <= `inner` OR {mostly_inside})"
-            is_inside = f"{_FAR} <= `outer` AND {mostly_inside}"
+            opens = f"({_NEAR} <= least_reach OR {mostly_inside})"
+            is_inside = f"{_FAR} <= most_reach AND {mostly_inside}"
+        goes_into = F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}")
 
-        # Probes in a crowd take longest, so they are dealt evenly however they were stored.
         frontier = (
-            self._at_root(probes.repartition(shuffle_width(probes.sparkSession)))
+            self._at_root(dealt_evenly(probes))
             .withColumns(reaches)
             .selectExpr(*carried, "node", "false AS whole")
         )
         for boxes in self._levels():
             frontier = (
                 _compiled_apart(frontier)
-                .join(
-                    boxes,
-                    F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}"),
-                    "left",
-                )
+                .join(boxes, goes_into, "left")
                 .where("whole OR box IS NOT NULL")
                 .selectExpr(
                     *carried,
@@ -173,8 +171,9 @@ class PointTree:
             boxed = boxed.join(
                 self._boxes.where(f"{longest_side} <= {2 * radius_m}"), "box", "left_semi"
             )
-        summaries = boxed.groupBy(F.expr("-box AS holder"), *by).agg(
-            F.expr("sum(weight) AS weight")
+        summaries = (
+            boxed.groupBy(F.expr("-box AS holder"), *by)
+            .agg(F.expr("sum(weight) AS weight"))
         )
         singles = points.selectExpr(
             f"{_box_id('position', '1')} AS holder", *by, "weight", "x", "y", "z", "scope"
@@ -211,7 +210,7 @@ class PointTree:
         )
         if not is_short:
             frontier = self._with_first_bound(frontier, f"{eligible_box} AND {has_enough}")
-        frontier = frontier.repartition(shuffle_width(probes.sparkSession), key)
+        frontier = dealt_evenly(frontier, key)
         for boxes in self._levels():
             frontier = (
                 frontier.join(

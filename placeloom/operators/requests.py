@@ -76,12 +76,15 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def apply_defaults(parsed: DataFrame, defaults: SearchDefaults) -> DataFrame:
     """Give empty requests the default circle and replace a radius of 0 or less; see `defaulted`."""
     defaulted = "CASE WHEN form = 'empty' THEN 'all' WHEN radius <= 0 THEN 'radius' ELSE 'none' END"
-    return parsed.withColumn("defaulted", F.expr(defaulted)).withColumns(
-        {
-            "latitude": F.expr(f"IF(defaulted = 'all', {defaults.latitude}D, latitude)"),
-            "longitude": F.expr(f"IF(defaulted = 'all', {defaults.longitude}D, longitude)"),
-            "radius": F.expr(f"IF(defaulted = 'none', radius, {defaults.radius}D)"),
-        }
+    return (
+        parsed.withColumn("defaulted", F.expr(defaulted))
+        .withColumns(
+            {
+                "latitude": F.expr(f"IF(defaulted = 'all', {defaults.latitude}D, latitude)"),
+                "longitude": F.expr(f"IF(defaulted = 'all', {defaults.longitude}D, longitude)"),
+                "radius": F.expr(f"IF(defaulted = 'none', radius, {defaults.radius}D)"),
+            }
+        )
     )
 
 

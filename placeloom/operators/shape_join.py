@@ -112,12 +112,15 @@ def shape_join(areas: DataFrame, places: DataFrame, condition: Column | None = N
     is_candidate = planar.boxes_meet("area", "box") & (F.col("bucket") == corner_key)
     if condition is not None:
         is_candidate &= condition
-    return balanced_join(
-        places.withColumn("bucket", place_keys),
-        sized.rows.withColumn("bucket", area_keys).withColumnRenamed("tier", "area_tier"),
-        sized,
-        condition=is_candidate & planar.intersects("area", "footprint", "box"),
-    ).select(columns)
+    return (
+        balanced_join(
+            places.withColumn("bucket", place_keys),
+            sized.rows.withColumn("bucket", area_keys).withColumnRenamed("tier", "area_tier"),
+            sized,
+            condition=is_candidate & planar.intersects("area", "footprint", "box"),
+        )
+        .select(columns)
+    )
 
 
 def containment_join(areas: DataFrame, points: DataFrame) -> DataFrame:
@@ -129,9 +132,12 @@ def containment_join(areas: DataFrame, points: DataFrame) -> DataFrame:
         copies="size(cells)",
     )
     in_box = F.expr("x >= area.xmin AND x <= area.xmax AND y >= area.ymin AND y <= area.ymax")
-    return balanced_join(
-        explode_keys(points, [_key_at("x", "y", str(tier), "true") for tier in sized.tiers]),
-        sized.rows.withColumn("bucket", F.explode("cells")).drop("cells"),
-        sized,
-        condition=in_box & planar.covers_point("area", "x", "y"),
-    ).select(*areas.drop("wkt").columns, *points.columns)
+    return (
+        balanced_join(
+            explode_keys(points, [_key_at("x", "y", str(tier), "true") for tier in sized.tiers]),
+            sized.rows.withColumn("bucket", F.explode("cells")).drop("cells"),
+            sized,
+            condition=in_box & planar.covers_point("area", "x", "y"),
+        )
+        .select(*areas.drop("wkt").columns, *points.columns)
+    )

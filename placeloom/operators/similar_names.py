@@ -70,11 +70,15 @@ class Likeness:
                 array_distinct(flatten(transform(texts, text ->
                     transform(sequence(1, length(text) + 1), i -> overlay(text, '', i, 1))))))"""
         stems = f"IF(n_pairs > {self.crowded_names**2}, {shortened}, array(''))"
-        blocks = look_up(spread(names), cubes, "cube").withColumn(
-            "block", F.expr(f"explode(transform({stems}, stem -> xxhash64(cube, stem)))")
+        blocks = (
+            look_up(spread(names), cubes, "cube")
+            .withColumn(
+                "block", F.expr(f"explode(transform({stems}, stem -> xxhash64(cube, stem)))")
+            )
         )
-        others = blocks.where("n_other > 0").selectExpr(
-            "cube", "block", "name AS other_name", "n_other"
+        others = (
+            blocks.where("n_other > 0")
+            .selectExpr("cube", "block", "name AS other_name", "n_other")
         )
         similar = (
             blocks.where("n_home > 0")
@@ -92,12 +96,16 @@ class Likeness:
 
         The right listing's columns get the prefix `right_`.
         """
-        wanted = self.nearby_names(left, right).withColumn(
-            "bucket", F.xxhash64("cube", "other_name")
+        wanted = (
+            self.nearby_names(left, right)
+            .withColumn("bucket", F.xxhash64("cube", "other_name"))
         )
-        offered = self._visiting(right).selectExpr(
-            "xxhash64(cube, name) AS bucket",
-            *(f"{column} AS right_{column}" for column in right.columns),
+        offered = (
+            self._visiting(right)
+            .selectExpr(
+                "xxhash64(cube, name) AS bucket",
+                *(f"{column} AS right_{column}" for column in right.columns),
+            )
         )
         in_reach = geodesy.chord("", "right_") <= geodesy.chord_of(f"{self.radius_m}D")
         return (

@@ -36,8 +36,9 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     reasons = F.concat_ws(",", *failed)
     if "bad_line" in rows.columns:
         reasons = F.when(F.isnull("bad_line"), reasons).otherwise(MALFORMED_LINE)
-    return rows.withColumn("reasons", once(reasons)).withColumn(
-        "reasons", F.expr("nullif(reasons, '')")
+    return (
+        rows.withColumn("reasons", once(reasons))
+        .withColumn("reasons", F.expr("nullif(reasons, '')"))
     )
 
 

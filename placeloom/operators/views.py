@@ -83,10 +83,10 @@ def described_places(catalog: Catalog) -> DataFrame:
 
 def catalog_listing(catalog: Catalog) -> DataFrame:
     """One readable row per place, with its number of tags, for reviewing an import."""
-    tag_counts = catalog.place_tags.groupBy("place_key").agg(F.expr("count(*) AS n_tags"))
+    n_tags = F.expr("count(DISTINCT tag_key) AS n_tags")
     return (
         described_places(catalog)
-        .join(tag_counts, "place_key", "left")
+        .join(catalog.place_tags.groupBy("place_key").agg(n_tags), "place_key", "left")
         .selectExpr(
             "id",
             "parent_id",

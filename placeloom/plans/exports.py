@@ -48,7 +48,7 @@ def export_csv(catalog: Catalog, folder: str) -> DataFrame:
     tag_lists = (
         catalog.place_tags.join(catalog.tag_names, "tag_key")
         .groupBy("place_key", "top_category_key")
-        .agg(F.expr("array_join(sort_array(collect_list(name)), ',') AS category_tags"))
+        .agg(F.expr("array_join(sort_array(collect_set(name)), ',') AS category_tags"))
     )
     rows = (
         described_places(catalog)
@@ -92,10 +92,13 @@ def export_map_tiles(catalog: Catalog, folder: str, zoom: int = 12) -> DataFrame
         comma_joined("features", order="part"),
         F.lit("]}"),
     )
-    tiles = parts.groupBy(_TILE).agg(
-        F.expr("sum(n_features) AS n_features"),
-        F.expr("sum(n_footprints) AS n_footprints"),
-        collection.alias("collection"),
+    tiles = (
+        parts.groupBy(_TILE)
+        .agg(
+            F.expr("sum(n_features) AS n_features"),
+            F.expr("sum(n_footprints) AS n_footprints"),
+            collection.alias("collection"),
+        )
     )
     return write_table(materialise(tiles).orderBy(_TILE), folder)
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,20 @@ from placeloom.sources.csv_files import read_delivery
 from placeloom.sources.tables import write_table
 from placeloom.sources.workspace import materialise, scratch_scope
 
+# Staged table -> SQL for the names of the ledger's counts that one of its rows adds to.
+_COUNTED_AS = {
+    "brands": "'new_brands'",
+    "cities": "'new_cities'",
+    "categories": "'new_categories'",
+    "tag_names": "'new_tags'",
+    "place_tags": "'new_place_tags'",
+    "link_changes": "'links_set'",
+    "places": (
+        "IF(is_placeholder, 'new_placeholders', 'new_places'), "
+        "IF(parent_key IS NULL, NULL, 'links_set')"
+    ),
+}
+
 
 def import_deliveries(rows: DataFrame, store: CatalogStore, source: str = "feed") -> None:
     """Import rows with the 17 delivery columns and a `batch_no`.
@@ -57,8 +70,9 @@ def append_places(rows: DataFrame, store: CatalogStore) -> DataFrame:
     stored = store.catalog()
     new = arrivals.new_places(accepted_rows(rows), stored.places)
     keyed = with_new_keys(new, "id_form", "place_key", key_bases(stored, ["places"])["places"])
-    places = dimensions.resolve_keys(keyed, stored).withColumn(
-        "parent_key", F.lit(None).cast("bigint")
+    places = (
+        dimensions.resolve_keys(keyed, stored)
+        .withColumn("parent_key", F.lit(None).cast("bigint"))
     )
     folder = store.new_folder("places")
     appended = write_table(places.select(*stored.places.columns, "batch_no"), folder)
@@ -87,9 +101,8 @@ class ImportRun:
 
     def _stage(self, table: str, rows: DataFrame, batch: str = "batch_no") -> DataFrame:
         folder = self._folders[table] = self.store.new_folder(table)
-        self._written[table] = write_table(
-            rows.withColumn("batch", F.col(batch)), folder, ("batch",)
-        )
+        by_batch = rows.withColumn("batch", F.col(batch))
+        self._written[table] = write_table(by_batch, folder, partition_by=("batch",))
         return self._written[table]
 
     def _waiting(self, rows: DataFrame) -> DataFrame:
@@ -128,49 +141,25 @@ class ImportRun:
     def stage_places(self, staged: Staged) -> None:
         """Write places, placeholders, place-tag pairs, link changes and notices."""
         changes = links.link_changes(staged.accepted, staged.register)
+        notices = dimensions.notices(staged.accepted, staged.catalog.brands)
         base_version = F.lit(self.store.version).cast("bigint")
         concurrently(
             self.store.spark,
             lambda: self._stage("places", _new_places(staged)),
             lambda: self._stage("place_tags", _new_place_tags(staged), "first_batch"),
             lambda: self._stage("link_changes", changes.withColumn("base_version", base_version)),
-            lambda: self._stage(
-                "notices", dimensions.notices(staged.accepted, staged.catalog.brands)
-            ),
+            lambda: self._stage("notices", notices),
         )
 
     def stage_ledger(self, staged: Staged) -> None:
         """Write one ledger entry per batch, counted from what was staged."""
-        places = self._written["places"]
-        checked = staged.checked.withColumnRenamed("batch_no", "batch")
-        counted = [
-            (checked, ["'n_rows'", "concat('n_', verdict)"]),
-            (self._written["brands"], ["'new_brands'"]),
-            (self._written["cities"], ["'new_cities'"]),
-            (self._written["categories"], ["'new_categories'"]),
-            (self._written["tag_names"], ["'new_tags'"]),
-            (self._written["place_tags"], ["'new_place_tags'"]),
-            (self._written["link_changes"], ["'links_set'"]),
-            (
-                places,
-                [
-                    "IF(is_placeholder, 'new_placeholders', 'new_places')",
-                    "IF(parent_key IS NULL, NULL, 'links_set')",
-                ],
-            ),
-        ]
-        marks = reduce(
-            DataFrame.union,
-            (
-                rows.selectExpr(
-                    "batch AS batch_no", f"explode(array({', '.join(names)})) AS counter"
-                )
-                for rows, names in counted
-            ),
-        )
+        marks = staged.checked.selectExpr("batch_no", "explode(array('n_rows', 'n_' || verdict))")
+        for table, counters in _COUNTED_AS.items():
+            rows = self._written[table]
+            marks = marks.union(rows.selectExpr("batch", f"explode(array({counters}))"))
         totals = [F.expr(f"count_if(counter = '{name}') AS {name}") for name in LEDGER_COUNTS]
-        ledger = marks.groupBy("batch_no").agg(*totals).withColumn("source", F.lit(self.source))
-        self._stage("ledger", ledger)
+        ledger = marks.toDF("batch_no", "counter").groupBy("batch_no").agg(*totals)
+        self._stage("ledger", ledger.withColumn("source", F.lit(self.source)))
 
     def commit(self) -> None:
         """Make the staged batches visible, each one whole, in order."""

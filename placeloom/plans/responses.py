@@ -33,11 +33,14 @@ def _data_document(documents: str) -> Column:
 
 def join_documents(documents: DataFrame) -> DataFrame:
     """Reduce `(search_id, part, id, document)` rows to one row per part, in the order of ids."""
-    return documents.groupBy("search_id", "part").agg(
-        F.expr("count(*) AS n_places"),
-        F.expr("min(id) AS first_id"),
-        F.expr("max(id) AS last_id"),
-        comma_joined("document", order="id").alias("documents"),
+    return (
+        documents.groupBy("search_id", "part")
+        .agg(
+            F.expr("count(*) AS n_places"),
+            F.expr("min(id) AS first_id"),
+            F.expr("max(id) AS last_id"),
+            comma_joined("document", order="id").alias("documents"),
+        )
     )
 
 
@@ -46,11 +49,14 @@ def whole_responses(statuses: DataFrame, parts: DataFrame) -> DataFrame:
 
     A response is one value, which Spark limits to 2 GB. `paged_responses` has no such limit.
     """
-    joined = parts.groupBy("search_id").agg(
-        F.expr("sum(n_places) AS n_places"),
-        F.expr("min(first_id) AS first_id"),
-        F.expr("max(last_id) AS last_id"),
-        comma_joined("documents", order="part").alias("documents"),
+    joined = (
+        parts.groupBy("search_id")
+        .agg(
+            F.expr("sum(n_places) AS n_places"),
+            F.expr("min(first_id) AS first_id"),
+            F.expr("max(last_id) AS last_id"),
+            comma_joined("documents", order="part").alias("documents"),
+        )
     )
     response = F.when(F.expr("status = 'ok'"), _data_document("documents"))
     for status, document in ERROR_DOCUMENTS.items():
@@ -75,8 +81,9 @@ def _answer_parts(prepared: DataFrame, catalog: Catalog, part_rows: int) -> Data
 
 
 def _responses_by_search(prepared: DataFrame, catalog: Catalog) -> DataFrame:
-    searches = prepared.groupBy("search_id", "status").agg(
-        F.expr("min(request_id) AS first_request_id"), F.expr("count(*) AS n_requests")
+    searches = (
+        prepared.groupBy("search_id", "status")
+        .agg(F.expr("min(request_id) AS first_request_id"), F.expr("count(*) AS n_requests"))
     )
     return whole_responses(searches, _answer_parts(prepared, catalog, PART_ROWS))
 

@@ -36,8 +36,9 @@ class SearchResult:
     def response(self) -> DataFrame:
         """One row with `status`, `n_places`, `first_id`, `last_id` and the JSON `response`."""
         only_search = once(F.lit(0))
-        status = self.rows.sparkSession.range(1).select(
-            only_search.alias("search_id"), F.lit(self.criteria.status).alias("status")
+        status = (
+            self.rows.sparkSession.range(1)
+            .select(only_search.alias("search_id"), F.lit(self.criteria.status).alias("status"))
         )
         documents = materialise(result_documents(self.rows).withColumn("search_id", only_search))
         parts = join_documents(with_parts(documents, [], "id"))

@@ -87,10 +87,13 @@ class Sessions(RequestTable):
 
     def output(self, rows: DataFrame) -> DataFrame:
         slot = F.expr(f"{_floored(_REQUEST_MICROS, self.gap_minutes)} AS slot")
-        slots = rows.groupBy("caller_id", slot).agg(
-            F.expr(f"timestamp_micros(min({_REQUEST_MICROS})) AS started_at"),
-            F.expr(f"timestamp_micros(max({_REQUEST_MICROS})) AS ended_at"),
-            F.expr("count(*) AS n_requests"),
+        slots = (
+            rows.groupBy("caller_id", slot)
+            .agg(
+                F.expr(f"timestamp_micros(min({_REQUEST_MICROS})) AS started_at"),
+                F.expr(f"timestamp_micros(max({_REQUEST_MICROS})) AS ended_at"),
+                F.expr("count(*) AS n_requests"),
+            )
         )
         earlier = self.read().join(rows.select("caller_id").distinct(), "caller_id", "left_semi")
         after_gap = (
@@ -113,8 +116,9 @@ class Sessions(RequestTable):
 
 
 def _in_time_order():
-    return Window.partitionBy("caller_id").orderBy(
-        "started_at", F.desc("ended_at"), F.desc("n_requests")
+    return (
+        Window.partitionBy("caller_id")
+        .orderBy("started_at", F.desc("ended_at"), F.desc("n_requests"))
     )
 
 

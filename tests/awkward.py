@@ -117,7 +117,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (3, "DefaultRadius", "wide"),
         ],
         "places": [_place(draw, key) for key in range(1, 241)],
-        "place_tags": sorted({(draw.randint(1, 250), draw.randint(1, 11)) for _ in range(700)}),
+        "place_tags": [(draw.randint(1, 250), draw.randint(1, 11)) for _ in range(700)],
         "place_feed": feed + draw.sample(feed, 40),
         "place_csv_lines": _csv_lines(draw),
         "search_requests": _requests(draw),

@@ -13,7 +13,12 @@ from tests.support import Dataset, settings, write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    sizing = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    sizing = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        # On tables this small, the JVM's optimising compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
     session = build_session("local[*]", sizing)
     session.sparkContext.setLogLevel("OFF")
     return session

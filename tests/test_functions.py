@@ -93,8 +93,9 @@ def test_wkt_with_typing_errors(spark):
         "POINT (1 2)",
     ]
     texts = mutations([*sound * 3, *EMPTY_SHAPES, *BAD_SHAPES], " \t(),.-e01", 4000)
-    rows = frame(spark, "wkt string", zip(texts)).select(
-        parse_wkt("wkt"), wkt_kind("wkt"), wkt_box("wkt")
+    rows = (
+        frame(spark, "wkt string", zip(texts))
+        .select(parse_wkt("wkt"), wkt_kind("wkt"), wkt_box("wkt"))
     )
     for text, (shape, kind, box) in zip(texts, rows.collect()):
         expected = shapes.parse(text)

@@ -52,8 +52,9 @@ def test_hot_key_is_joined_exactly_and_shared_among_tasks(
 
 
 def test_positions_and_medians_across_ranges(spark, many_small_tasks):
-    rows = spark.range(3000).selectExpr(
-        "id", "IF(id % 2 = 0, 0, id % 11) AS city", "hash(id) % 40 AS value"
+    rows = (
+        spark.range(3000)
+        .selectExpr("id", "IF(id % 2 = 0, 0, id % 11) AS city", "hash(id) % 40 AS value")
     )
     ordered, size = numbered(rows, ["value", "id"])
     assert [

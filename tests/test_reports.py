@@ -88,12 +88,15 @@ def test_estimated_distincts(spark, data):
 
 
 def test_large_estimates_ignore_repeats_spelling_and_partitioning(spark):
-    rows = spark.range(300_000).selectExpr(
-        "int(id % 2) AS batch_no",
-        "concat('p', id) AS id",
-        "string(id % 40001) AS city",
-        "'r' AS region",
-        "'c' AS country_code",
+    rows = (
+        spark.range(300_000)
+        .selectExpr(
+            "int(id % 2) AS batch_no",
+            "concat('p', id) AS id",
+            "string(id % 40001) AS city",
+            "'r' AS region",
+            "'c' AS country_code",
+        )
     )
     respelled = rows.selectExpr(
         "batch_no", "concat(upper(id), ' ')", "city", "'R '", "country_code"
