@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from placeloom.functions import geodesy
 from placeloom.functions.grids import cube_key, cube_keys_within
 from placeloom.functions.text import is_filled, match_form
-from placeloom.operators.joins import fan_out, look_up
-from placeloom.sources.tables import spread
+from placeloom.operators.joins import dealt_evenly, fan_out, look_up
 from placeloom.sources.workspace import materialise
 
+# The width of a neighbourhood's cube, and of a region, in radii.
+_CUBE_RADII = 3
+_REGION_RADII = 100
+
 
 def listings(places: DataFrame, *columns: str) -> DataFrame:
     """The named places with the given columns, their `name` in match form, and their position."""
@@ -39,7 +42,7 @@ class Likeness:
 
     @property
     def _side(self) -> str:
-        return f"{3 * self.radius_m}D"
+        return f"{_CUBE_RADII * self.radius_m}D"
 
     def _at_home(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("cube", cube_key("", self._side))
@@ -54,42 +57,57 @@ class Likeness:
 
         `name_edits` is their edit distance, and `n_other` the listings that may bear the name.
         """
+        homes = self._at_home(left).selectExpr("cube", "name", "x", "y", "z", "true AS is_home")
+        visits = self._visiting(right).selectExpr("cube", "name", "x", "y", "z", "false")
         names = materialise(
-            self._at_home(left).selectExpr("cube", "name", "1 AS home", "0 AS visit")
-            .union(self._visiting(right).selectExpr("cube", "name", "0", "1"))
+            homes.union(visits)
             .groupBy("cube", "name")
-            .agg(F.expr("sum(home) AS n_home"), F.expr("sum(visit) AS n_other"))
+            .agg(
+                F.expr("any(is_home) AS is_home"),
+                F.expr("count_if(NOT is_home) AS n_other"),
+                F.min(cube_key("", f"{_REGION_RADII * self.radius_m}D")).alias("region"),
+            )
         )
-        cubes = (
+        # The crowded cubes of a region have largely the same names, so they pool them.
+        pools = (
             names.groupBy("cube")
-            .agg(F.expr("double(count_if(n_home > 0)) * count_if(n_other > 0) AS n_pairs"))
+            .agg(
+                F.expr("double(count_if(is_home)) * count_if(n_other > 0) AS n_pairs"),
+                F.expr("min(region) AS region"),
+            )
             .where("n_pairs > 0")
+            .withColumn("is_crowded", F.col("n_pairs") > self.crowded_names**2)
+            .selectExpr("cube", "is_crowded", "IF(is_crowded, region, cube) AS pool")
         )
+        pooled = look_up(names, pools, "cube")
+        at_home = pooled.where("is_home").select("pool", "cube", "name")
+        different = at_home.join(self._similar_within_pools(pooled), ["pool", "name"])
+        same = at_home.selectExpr("*", "name AS other_name", "0 AS name_edits")
+        others = names.where("n_other > 0").selectExpr("cube", "name AS other_name", "n_other")
+        similar = different.unionByName(same).join(others, ["cube", "other_name"]).drop("pool")
+        return look_up(self._at_home(left), similar, ["cube", "name"])
+
+    def _similar_within_pools(self, pooled: DataFrame) -> DataFrame:
+        """Each two different names of a pool that are few edits apart, both ways."""
         shortened = f"""
             aggregate(sequence(1, {self.max_edits}), array(name), (texts, edit) ->
                 array_distinct(flatten(transform(texts, text ->
                     transform(sequence(1, length(text) + 1), i -> overlay(text, '', i, 1))))))"""
-        stems = f"IF(n_pairs > {self.crowded_names**2}, {shortened}, array(''))"
+        stems = f"IF(is_crowded, {shortened}, array(''))"
         blocks = (
-            look_up(spread(names), cubes, "cube")
-            .withColumn(
-                "block", F.expr(f"explode(transform({stems}, stem -> xxhash64(cube, stem)))")
-            )
-        )
-        others = (
-            blocks.where("n_other > 0")
-            .selectExpr("cube", "block", "name AS other_name", "n_other")
+            dealt_evenly(pooled, "pool", "name")
+            .select("pool", "is_crowded", "name")
+            .distinct()
+            .selectExpr(f"explode(transform({stems}, s -> xxhash64(pool, s)))", "pool", "name")
+            .toDF("block", "pool", "name")
         )
-        similar = (
-            blocks.where("n_home > 0")
-            .select("cube", "block", "name")
-            .join(others.hint("merge"), ["block", "cube"])
-            .withColumn("name_edits", F.levenshtein("name", "other_name", self.max_edits))
-            .where("name_edits >= 0")
-            .drop("block")
+        both_ways = "stack(2, name, other, other, name) AS (name, other_name)"
+        return (
+            blocks.join(blocks.toDF("block", "pool", "other").hint("merge"), ["block", "pool"])
+            .where(f"name < other AND levenshtein(name, other, {self.max_edits}) >= 0")
+            .selectExpr("pool", "levenshtein(name, other) AS name_edits", both_ways)
             .distinct()
         )
-        return look_up(self._at_home(left), similar, ["cube", "name"])
 
     def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Every alike left and right listing, with `name_edits` and `distance_m`.

@@ -14,6 +14,12 @@ from tests.naive.text import blank, form, nulls_first, number
 from tests.support import grouped
 
 
+def _fields(line: str) -> list[str]:
+    """Within a line, a carriage return is an ordinary character; the csv module would end it."""
+    fields = next(csv.reader([line.replace("\r", "\0")], strict=True))
+    return [field.replace("\0", "\r") for field in fields]
+
+
 def csv_rows(lines) -> list[Row]:
     rows = []
     for record in lines:
@@ -21,7 +27,7 @@ def csv_rows(lines) -> list[Row]:
         if record.line_no == 1 or blank(line):
             continue
         try:
-            fields = dict(zip(DELIVERY_COLUMNS, next(csv.reader([line], strict=True)), strict=True))
+            fields = dict(zip(DELIVERY_COLUMNS, _fields(line), strict=True))
             values = {name: text or None for name, text in fields.items()}
             for name in ("latitude", "longitude"):
                 values[name] = values[name] and float(number(values[name]))

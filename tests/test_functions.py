@@ -133,7 +133,7 @@ def test_csv_lines_with_typing_errors(spark, tmp_path):
     ]
     lines = [
         SimpleNamespace(file_id=1, line_no=line_no, batch_no=4, line=line)
-        for line_no, line in enumerate(["header", *mutations(sound, '",\\ x', 3000)], 1)
+        for line_no, line in enumerate(["header", *mutations(sound, '",\\ x\t\r', 3000)], 1)
     ]
     restore_files(frame(spark, "place_csv_lines", map(vars, lines)), str(tmp_path))
     assert_same_rows(
