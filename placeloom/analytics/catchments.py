@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
@@ -19,10 +19,11 @@ from placeloom.operators.ordering import first_per_group
 from placeloom.operators.point_tree import PointTree
 from placeloom.operators.views import with_category
 from placeloom.sources.tables import spread
-from placeloom.sources.workspace import materialise
+from placeloom.sources.workspace import materialise, materialise_observed
 
 _SPOT = ["latitude", "longitude"]
 _CIRCLE = ["centre_latitude", "centre_longitude", "radius_m"]
+_CUTOFF_STEP = 8
 
 
 def places_around(centres: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
@@ -108,35 +109,41 @@ def category_mix(centres: DataFrame, catalog: Catalog) -> DataFrame:
 def greedy_sites(centres: DataFrame, places: DataFrame, n_sites: int = 10) -> DataFrame:
     """Choose centres one by one, each reaching the most places that no earlier choice reaches.
 
-    Centres are paired with points once. Each choice is then one aggregation over those pairs, less
-    the points of the choices before it, and brings back a single row.
+    A centre never adds more than it reaches. So only the centres that reach some `cutoff` compete,
+    for as long as their best adds that much; then the cutoff is lowered. The choices are exactly
+    the greedy ones, but each costs one aggregation over the pairs of a few centres.
     """
-    spots = materialise(
-        places.groupBy(_SPOT).agg(F.expr("min(place_key) AS spot"), F.expr("count(*) AS n"))
-    )
-    reach = materialise(
-        circle_join(_distinct_circles(site_circles(centres)), spread(spots))
-        .select("centre_id", "spot", "n")
+    spots = places.groupBy(_SPOT).agg(F.expr("min(place_key) AS spot"), F.expr("count(*) AS n"))
+    spots = spread(materialise(spots))
+    circles, seen = materialise_observed(
+        circle_join(_distinct_circles(site_circles(centres)), spots)
+        .groupBy("centre_id", *_CIRCLE)
+        .agg(F.expr("sum(n) AS n_reached")),
+        most="coalesce(max(n_reached), 0L)",
     )
     picks: list[dict[str, int]] = []
-    while len(picks) < n_sites:
-        chosen = [pick["centre_id"] for pick in picks]
-        taken = (
-            reach.where(F.col("centre_id").isin(chosen))
-            .selectExpr("spot", "true AS is_taken")
-            .distinct()
-        )
-        best = (
-            reach.join(taken, "spot", "left")
-            .groupBy("centre_id")
-            .agg(F.expr("sum(n) AS n_reached"), F.expr("sum(IF(is_taken, 0, n)) AS n_added"))
-            .orderBy(F.desc("n_added"), "centre_id")
-            .first()
-        )
-        if best is None or not best.n_added:
-            break
-        n_total = sum(pick["n_added"] for pick in picks) + best.n_added
-        picks.append({"pick_no": len(picks) + 1, **best.asDict(), "n_total": n_total})
+    cutoff = seen["most"] + 1
+    while cutoff > 1 and len(picks) < n_sites:
+        cutoff = max(1, cutoff // _CUTOFF_STEP)
+        pairs = circle_join(circles.where(f"n_reached >= {cutoff}"), spots)
+        reach = materialise(pairs.select("centre_id", "n_reached", "spot", "n"))
+        while len(picks) < n_sites:
+            best = _best_addition(reach, [pick["centre_id"] for pick in picks])
+            if best is None or best.n_added < cutoff:
+                break
+            n_total = sum(pick["n_added"] for pick in picks) + best.n_added
+            picks.append({"pick_no": len(picks) + 1, **best.asDict(), "n_total": n_total})
     counts = [(name, pa.int64()) for name in ("centre_id", "n_reached", "n_added", "n_total")]
     table = pa.Table.from_pylist(picks, pa.schema([("pick_no", pa.int32()), *counts]))
     return places.sparkSession.createDataFrame(table)
+
+
+def _best_addition(reach: DataFrame, chosen: list[int]) -> Row | None:
+    taken = reach.where(F.col("centre_id").isin(chosen)).select("spot")
+    return (
+        reach.join(taken, "spot", "left_anti")
+        .groupBy("centre_id", "n_reached")
+        .agg(F.expr("sum(n) AS n_added"))
+        .orderBy(F.desc("n_added"), "centre_id")
+        .first()
+    )

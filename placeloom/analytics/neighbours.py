@@ -93,17 +93,7 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
     reached = materialise(
         tree.counts_within(probes, ["own_cube", "place_key"], radius_m, by=["cube"], among=cores)
     )
-    components = (
-        connected_components(
-            reached.where("own_cube <= cube").selectExpr("own_cube AS a", "cube AS b")
-        )
-        .withColumnRenamed("node", "cube")
-    )
-    cubes = materialise(
-        cores.groupBy("cube").agg(F.expr("min(id) AS first_id")).join(components, "cube")
-    )
-    names = cubes.groupBy("component").agg(F.expr("min(first_id) AS district_id"))
-    labels = materialise(look_up(cubes, names, "component").select("cube", "district_id"))
+    labels = materialise(_district_ids(cores, reached))
     borders = (
         reached.where("own_cube IS NULL")
         .join(labels, "cube")
@@ -123,6 +113,16 @@ def districts(places: DataFrame, radius_m: float = 100.0, min_places: int = 8) -
     )
 
 
+def _district_ids(cores: DataFrame, reached: DataFrame) -> DataFrame:
+    """For each cube of core places, the smallest id among all that it is connected with."""
+    edges = reached.where("own_cube <= cube").selectExpr("own_cube AS a", "cube AS b")
+    components = connected_components(edges).withColumnRenamed("node", "cube")
+    first_ids = cores.groupBy("cube").agg(F.expr("min(id) AS first_id"))
+    cubes = materialise(first_ids.join(components, "cube"))
+    names = cubes.groupBy("component").agg(F.expr("min(first_id) AS district_id"))
+    return look_up(cubes, names, "component").select("cube", "district_id")
+
+
 def strays(
     places: DataFrame, at_least_m: float = 20_000.0, times_typical: float = 10.0
 ) -> DataFrame:
@@ -131,13 +131,10 @@ def strays(
     middles = (
         lower_medians(coordinates, ["city_key", "axis"], "degrees", "place_key")
         .groupBy("city_key")
-        .agg(
-            *(
-                F.expr(f"max(median) FILTER (WHERE axis = '{axis}') AS middle_{axis}")
-                for axis in _SPOT
-            )
-        )
-        .withColumns(geodesy.position("middle_", "middle_latitude", "middle_longitude"))
+        .pivot("axis", _SPOT)
+        .max("median")
+        .withColumns(geodesy.position("middle_"))
+        .drop(*_SPOT)
     )
     distances = materialise(
         look_up(places, middles, "city_key")
@@ -146,8 +143,7 @@ def strays(
     )
     typical = lower_medians(distances, ["city_key"], "distance_m", "place_key")
     return (
-        distances.where(f"distance_m > {at_least_m}D")
-        .join(typical, "city_key")
+        look_up(distances.where(f"distance_m > {at_least_m}D"), typical, "city_key")
         .where(f"distance_m > {times_typical}D * median")
         .selectExpr("id", "city_key", "distance_m", "median AS typical_m")
     )

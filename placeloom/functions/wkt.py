@@ -83,7 +83,7 @@ def parse_wkt(wkt: str) -> Column:
 
 
 def wkt_kind(wkt: str) -> Column:
-    """The `kind` that `parse_wkt` would find, null for ill-formed text, at a tenth of the cost."""
+    """The `kind` that `parse_wkt` would find, null for ill-formed text, at far less cost."""
     return F.expr(f"IF({wkt} RLIKE r'{_USUAL_POLYGON}', 'POLYGON', ({shape_sql(wkt)}).kind)")
 
 

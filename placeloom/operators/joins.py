@@ -106,6 +106,14 @@ class Measured:
     n_bytes: int
     tiers: list[int]
 
+    @property
+    def fits_broadcast(self) -> bool:
+        return fits_broadcast(self.rows.sparkSession, self.n_bytes)
+
+    @property
+    def keys_fit_broadcast(self) -> bool:
+        return fits_broadcast(self.rows.sparkSession, self.n_keys * _BROADCAST_KEY_BYTES)
+
 
 def _bytes_in(value: str, kind: DataType, depth: int = 0) -> str:
     if isinstance(kind, (StringType, BinaryType)):
@@ -157,11 +165,11 @@ def balanced_join(
     """
     same_key = F.expr(f"{on} = _probe_key")
     matches = same_key if condition is None else same_key & condition
-    if fits_broadcast(rows.sparkSession, size.n_bytes):
+    if size.fits_broadcast:
         probes = F.broadcast(probes.withColumnRenamed(on, "_probe_key"))
         return rows.join(probes, matches).drop("_probe_key")
 
-    if fits_broadcast(rows.sparkSession, size.n_keys * _BROADCAST_KEY_BYTES):
+    if size.keys_fit_broadcast:
         rows = rows.join(F.broadcast(probes.select(on)), on, "left_semi")
     weight = max(1.0, size.n_bytes / max(size.n_keys, 1) / _ORDINARY_PROBE_BYTES)
     grids = F.broadcast(_block_grids(rows, probes, on, weight))

@@ -16,7 +16,7 @@ from placeloom.functions import planar
 from placeloom.functions.binding import once
 from placeloom.functions.text import is_filled
 from placeloom.functions.wkt import has_positions, parse_wkt, wkt_box, wkt_kind
-from placeloom.operators.joins import balanced_join, explode_keys, fits_broadcast, measure
+from placeloom.operators.joins import balanced_join, explode_keys, measure
 
 # Cell widths in degrees, from about 200 m up. The last tier is a single cell.
 _CELL_DEGREES = [2.0**-9, 2.0**-6, 2.0**-3, 1.0, 8.0, float("inf")]
@@ -95,9 +95,9 @@ def shape_join(areas: DataFrame, places: DataFrame, condition: Column | None = N
         outlined(areas).withColumn("tier", _tier("area")),
         copies=f"size({_meeting_keys('area', _ALL_TIERS, is_area=True)})",
     )
-    # Broadcast areas can afford keys for every tier. Shuffled ones get those that places are in.
+    # Areas are copied to every coarser tier. With very many, it pays to see which ones have places.
     places, place_tiers = with_box(places).withColumn("tier", _tier("box")), _ALL_TIERS
-    if not fits_broadcast(areas.sparkSession, sized.n_bytes):
+    if not sized.keys_fit_broadcast:
         boxed = measure(places)
         places, place_tiers = boxed.rows, boxed.tiers
 

@@ -45,6 +45,14 @@ def data(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def with_tight_broadcasts(spark):
+    """Make the medium tables count as large, while their keys and a few rows are still small."""
+    limits = {BROADCAST_SETTING: "200000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, limits):
+        yield
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take its path for large tables, and treat even small keys as hot."""

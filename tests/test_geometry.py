@@ -11,7 +11,15 @@ from placeloom.jobs import geometry
 from tests.naive import earth, shapes
 from tests.naive.catalog import NaiveCatalog
 from tests.naive.text import blank, strict_json
-from tests.support import assert_same_rows, grouped, records, stored, tuples, write_dataset
+from tests.support import (
+    assert_same_rows,
+    grouped,
+    physical_plan,
+    records,
+    stored,
+    tuples,
+    write_dataset,
+)
 
 
 def drawn(data) -> list[tuple]:
@@ -109,6 +117,12 @@ def test_join_without_broadcasts(spark, awkward, without_broadcasts, brute_force
     )
 
 
+def test_join_when_only_the_keys_of_areas_can_be_broadcast(spark, medium, with_tight_broadcasts):
+    pairs = geometry.polygon_join(spark, medium.folder)
+    assert "LeftSemi" in physical_plan(pairs)
+    assert_same_rows(pairs, polygon_join(medium))
+
+
 def test_crossing_containment_touching_and_holes(spark, tmp_path):
     places = [
         stored(1, footprint="POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (4 4, 6 4, 6 6, 4 6, 4 4))"),

@@ -1,5 +1,6 @@
 """Whole imports against a row-by-row one, and the rules and guarantees of the import."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -7,13 +8,24 @@ import pytest
 from placeloom import CatalogStore, import_csv, import_deliveries
 from placeloom.analytics.inventory import dangling_links
 from placeloom.jobs import imports
+from placeloom.operators.arrivals import place_register, with_id_form
 from placeloom.operators.views import catalog_listing
 from placeloom.plans.importing import ImportRun
 from placeloom.schemas import CATALOG_KEYS, CATALOG_SCHEMAS
 from placeloom.sources.csv_files import HEADER
+from placeloom.sources.tables import read_table
 from tests.naive import search
 from tests.naive.catalog import NaiveCatalog, accepted, csv_rows
-from tests.support import assert_same_rows, delivered, frame, records, stored, tuples, write_dataset
+from tests.support import (
+    assert_same_rows,
+    delivered,
+    frame,
+    physical_plan,
+    records,
+    stored,
+    tuples,
+    write_dataset,
+)
 
 
 def load(spark, store, *rows, source="feed"):
@@ -203,6 +215,17 @@ def test_import_without_broadcasts(spark, awkward, without_broadcasts):
     assert_same_rows(imports.incremental_import(spark, awkward.folder), expected.listing())
 
 
+def test_small_delivery_into_a_large_catalog(spark, medium, with_tight_broadcasts, tmp_path):
+    rows = medium.place_feed[:12]
+    store = CatalogStore(spark, str(tmp_path / "out")).start_from(medium.folder)
+    feed = write_dataset(tmp_path / "in", place_feed=map(vars, rows))
+    delivery = read_table(spark, feed.folder, "place_feed")
+    register = place_register(with_id_form(delivery), store.catalog().places, base=0)
+    assert re.search("BroadcastHashJoin.*LeftSemi", physical_plan(register))
+    import_deliveries(delivery, store)
+    assert_same_rows(catalog_listing(store.catalog()), NaiveCatalog(medium).load(rows).listing())
+
+
 def test_searching_after_an_import(spark, data):
     before = {place.id for place in data.places}
     expected = [

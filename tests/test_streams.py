@@ -8,7 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from placeloom import CatalogStore
 from placeloom.jobs import streams, streams_sql
+from placeloom.operators.views import catalog_listing
+from placeloom.sources.csv_files import HEADER
 from placeloom.sources.tables import read_table
+from placeloom.streaming.deliveries import import_arriving_files
 from placeloom.streaming.replay import replay_into
 from placeloom.streaming.requests import RequestTable, Sessions
 from tests.naive import search, shapes
@@ -28,6 +31,28 @@ def test_arriving_files_are_imported_once_each(spark, awkward, tmp_path):
     assert store.read("quarantine").count() == len(rows) - len(accepted(rows))
 
 
+def test_a_running_import_takes_folders_as_they_are_moved_in(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "catalog")
+    inbox.mkdir()
+    query = import_arriving_files(spark, str(inbox), location, every="100 milliseconds")
+    try:
+        for batch_no, place_id, parent_id in [(1, "shop", "mall"), (2, "mall", "park")]:
+            draft = tmp_path / f"batch_no={batch_no}"
+            draft.mkdir()
+            line = f"{place_id},{parent_id},,,,,,007,Name,1,2,XA,Alder,R1,,POINT,"
+            (draft / "places.csv").write_text(f"{HEADER}\n{line}\n")
+            draft.rename(inbox / draft.name)
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    store = CatalogStore(spark, location)
+    assert_same_rows(
+        catalog_listing(store.catalog()).select("id", "parent_id", "location_name"),
+        [("shop", "mall", "Name"), ("mall", "park", ""), ("park", None, "")],
+    )
+    assert_same_rows(store.read("ledger").select("batch_no"), [(1,), (2,)])
+
+
 def test_arriving_requests_are_answered_once_each(spark, awkward):
     expected = [
         (
