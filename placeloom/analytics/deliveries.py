@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions.text import match_form
 from placeloom.operators.arrivals import with_id_form
-from placeloom.operators.validation import accepted_rows
+from placeloom.operators.validation import accepted_rows, newest_rows
 from placeloom.operators.views import with_brand, with_category
-from placeloom.plans.refresh import newest_rows
 from placeloom.schemas import DELIVERY_TYPES, DELIVERY_WIDTHS
 from placeloom.sources.tables import spread
 
@@ -66,43 +65,38 @@ def key_conflicts(rows: DataFrame, catalog: Catalog) -> DataFrame:
 
     One variant means a harmless repeat; with several, the import has to choose.
     """
+    texts = F.array(match_form("location_name"), match_form("postal_code")).alias("texts")
+    places = _conflicts(
+        "place", rows, catalog.places, "id", F.struct(texts, "latitude", "longitude")
+    )
+    stored_brands = catalog.brands.withColumnRenamed("name", "brand")
+    return places.union(_conflicts("brand", rows, stored_brands, "brand_id", match_form("brand")))
 
-    def claims(table: DataFrame, entity: str, key: str, *variant) -> DataFrame:
-        fields = "struct<name: string, postal_code: string, latitude: double, longitude: double>"
-        padded = [*variant, *[F.lit(None)] * (4 - len(variant))]
-        return (
-            table.where(f"{key} IS NOT NULL")
-            .select(
-                "batch_no" if "batch_no" in table.columns else F.lit(None).alias("batch_no"),
-                F.lit(entity).alias("entity"),
-                match_form(key).alias("natural_key"),
-                F.struct(*padded).cast(fields).alias("variant"),
-            )
-        )
 
-    place = [match_form("location_name"), match_form("postal_code"), "latitude", "longitude"]
-    delivered = (
-        claims(rows, "place", "id", *place)
-        .union(claims(rows, "brand", "brand_id", match_form("brand")))
-    )
-    stored = (
-        claims(catalog.places, "place", "id", *place)
-        .union(claims(catalog.brands, "brand", "brand_id", match_form("name")))
-    )
-    group = ["batch_no", "entity", "natural_key"]
+def _conflicts(
+    entity: str, rows: DataFrame, stored: DataFrame, key: str, variant: Column
+) -> DataFrame:
+    """The stored rows are joined by key alone only after a hot key has been reduced to a count."""
+    claim = {"natural_key": match_form(key), "variant": variant}
+    stored = stored.withColumns(claim).selectExpr("natural_key AS stored_key", "variant AS kept")
+    group = ["batch_no", "natural_key"]
     return (
-        delivered.groupBy(*group, "variant")
+        rows.where(f"{key} IS NOT NULL")
+        .withColumns(claim)
+        .groupBy(*group, "variant")
         .count()
-        .join(
-            stored.selectExpr("entity", "natural_key", "variant AS stored"),
-            ["entity", "natural_key"],
-            "left",
-        )
+        .join(stored, F.expr("natural_key = stored_key AND variant = kept"), "left")
         .groupBy(group)
-        .agg(
-            F.expr("sum(count) + int(any(stored IS NOT NULL)) AS n_rows"),
-            F.expr("count_if(NOT variant <=> stored) + int(any(stored IS NOT NULL)) AS n_variants"),
-            F.expr("any(stored IS NOT NULL) AS is_stored"),
+        .agg(F.expr("sum(count) AS n_rows"), F.expr("count_if(kept IS NULL) AS n_other_variants"))
+        .join(stored, F.expr("natural_key = stored_key"), "left")
+        .withColumn("is_stored", F.isnotnull("stored_key"))
+        .selectExpr(
+            "batch_no",
+            f"'{entity}' AS entity",
+            "natural_key",
+            "n_rows + int(is_stored) AS n_rows",
+            "n_other_variants + int(is_stored) AS n_variants",
+            "is_stored",
         )
         .where("n_rows > 1")
     )
@@ -154,16 +148,11 @@ def estimated_distincts(rows: DataFrame) -> DataFrame:
         "ids": F.when(F.isnotnull("id"), F.xxhash64(match_form("id"))),
         "cities": F.when(is_complete, F.xxhash64(*map(match_form, triple))),
     }
+    sketches = [F.theta_sketch_agg(values[name], _SKETCH_LOG_SIZE).alias(name) for name in values]
     so_far = f"theta_union_agg({{}}, {_SKETCH_LOG_SIZE}) OVER (ORDER BY batch_no)"
     return (
         rows.groupBy("batch_no")
-        .agg(
-            F.expr("count(*) AS n_rows"),
-            *(
-                F.theta_sketch_agg(value, _SKETCH_LOG_SIZE).alias(name)
-                for name, value in values.items()
-            ),
-        )
+        .agg(F.expr("count(*) AS n_rows"), *sketches)
         .selectExpr(
             "batch_no",
             "n_rows",

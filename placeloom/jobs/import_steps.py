@@ -32,9 +32,8 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     folder = output_folder(spark, output_dir)
     restore_files(read_table(spark, data_dir, "place_csv_lines"), f"{folder}/files")
     rows = read_deliveries(spark, f"{folder}/files")
-    write_table(
-        rows.where("bad_line IS NOT NULL").select("batch_no", "bad_line"), f"{folder}/quarantine"
-    )
+    malformed = rows.where("bad_line IS NOT NULL").select("batch_no", "bad_line")
+    write_table(malformed, f"{folder}/quarantine")
     return rows
 
 
@@ -64,9 +63,8 @@ def _extend(
 ) -> DataFrame:
     """Write a catalog table together with the rows that the feed adds, and return those rows."""
     catalog = Catalog.from_folder(spark, data_dir)
-    added = materialise(
-        find_new(_feed(spark, data_dir), catalog, keys.key_bases(catalog, [table])[table])
-    )
+    base = keys.key_bases(catalog, [table])[table]
+    added = materialise(find_new(_feed(spark, data_dir), catalog, base))
     write_table(catalog.extended(**{table: added}).table(table), output_folder(spark, output_dir))
     return added
 
@@ -96,11 +94,10 @@ def tag_dimension(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder, feed = output_folder(spark, output_dir), _feed(spark, data_dir)
     catalog = Catalog.from_folder(spark, data_dir)
     bases = keys.key_bases(catalog, ["categories", "tag_names"])
+    needed = dimensions.new_categories(feed, catalog, bases["categories"])
     categories, _ = concurrently(
         spark,
-        lambda: write_table(
-            dimensions.new_categories(feed, catalog, bases["categories"]), f"{folder}/categories"
-        ),
+        lambda: write_table(needed, f"{folder}/categories"),
         lambda: write_table(dimensions.skipped_tags(feed), f"{folder}/skipped"),
     )
     tags = dimensions.new_tags(feed, catalog.extended(categories=categories), bases["tag_names"])

@@ -23,8 +23,8 @@ from placeloom.operators.joins import fan_out
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.point_tree import PointTree
 from placeloom.operators.similar_names import Likeness, listings
+from placeloom.operators.validation import newest_rows
 from placeloom.operators.views import described_places
-from placeloom.plans.refresh import newest_rows
 from placeloom.session import concurrently
 from placeloom.sources.tables import spread
 from placeloom.sources.workspace import materialise, materialise_observed

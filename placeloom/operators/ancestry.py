@@ -7,10 +7,11 @@ lists ancestor-descendant pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.operators.joins import look_up
+from placeloom.operators.links import is_parent
 from placeloom.sources.workspace import materialise, materialise_observed
 
 _CYCLE_STRETCH = 100_000
@@ -26,11 +27,9 @@ class LinkWalk:
 
     def __init__(self, places: DataFrame):
         self.places = places
-        venues = materialise(
-            places.select("place_key", "parent_key").join(
-                places.selectExpr("parent_key AS place_key").distinct(), "place_key", "left_semi"
-            )
-        )
+        links = places.select("place_key", "parent_key")
+        parents = links.selectExpr("parent_key AS place_key").distinct()
+        venues = materialise(links.join(parents, "place_key", "left_semi"))
         state = (
             venues.join(venues.selectExpr("place_key AS up"), F.expr("parent_key = up"), "left")
             .selectExpr(
@@ -81,7 +80,7 @@ class LinkWalk:
                  WHEN loops THEN 'in_cycle'
                  ELSE 'under_cycle' END"""
         return (
-            self.places.join(venues, F.expr("parent_key = venue"), "left")
+            self.places.join(venues, is_parent("venue"), "left")
             .join(on_cycles, "place_key", "left")
             .withColumn("status", F.expr(status))
             .selectExpr(
@@ -215,7 +214,7 @@ def _longest_approaches(below: DataFrame) -> DataFrame:
         .withColumn("stretch", F.expr(f"low_depth DIV {_CYCLE_STRETCH}"))
     )
 
-    def greatest_before(order, *partition: str):
+    def greatest_before(order: Column, *partition: str) -> Column:
         earlier = (
             Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
         )

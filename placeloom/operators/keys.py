@@ -24,15 +24,13 @@ def key_bases(catalog: Catalog, tables: Iterable[str] = CATALOG_KEYS) -> dict[st
     tables = list(tables)
     uses = [(table, CATALOG_KEYS[table], table) for table in tables]
     uses += [link for link in CATALOG_LINKS if link[2] in tables]
-    in_use = reduce(
-        DataFrame.union,
-        (catalog.table(table).selectExpr(f"'{target}' AS target", f"{column} AS key")
-         for table, column, target in uses),
-    )
+    in_use = [
+        catalog.table(table).selectExpr(f"'{target}' AS target", f"{column} AS key").dropna()
+        for table, column, target in uses
+    ]
+    ranges = reduce(DataFrame.union, in_use).groupBy("target").agg(F.min("key"), F.max("key"))
     bases = dict.fromkeys(tables, 0)
-    for table, least, greatest in in_use.dropna().groupBy("target").agg(
-        F.min("key"), F.max("key")
-    ).collect():
+    for table, least, greatest in ranges.collect():
         bases[table] = greatest if greatest < 2**63 - _HEADROOM else least - _HEADROOM
     return bases
 

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.text import match_form, match_forms
 from placeloom.operators.joins import narrowed
 
 
-def with_parent_id(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Add `parent_id`, the id of the place that `parent_key` names; null if it names none.
+def is_parent(key: str) -> Column:
+    """The condition for a left join from places to their parents, whose key is in `key`.
 
     Most places have no parent. They join under their own key, so that null isn't a hot key.
     """
+    return F.expr(f"coalesce(parent_key, place_key) = {key} AND parent_key IS NOT NULL")
+
+
+def with_parent_id(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """Add `parent_id`, the id of the place that `parent_key` names; null if it names none."""
     parents = places.selectExpr("place_key AS _parent", "id AS parent_id")
-    is_parent = F.expr("coalesce(parent_key, place_key) = _parent AND parent_key IS NOT NULL")
-    return rows.join(parents, is_parent, "left").drop("_parent")
+    return rows.join(parents, is_parent("_parent"), "left").drop("_parent")
 
 
 def parents_of(few: DataFrame, places: DataFrame) -> DataFrame:
@@ -27,8 +31,8 @@ def parents_of(few: DataFrame, places: DataFrame) -> DataFrame:
 def with_parent_key(rows: DataFrame, register: DataFrame) -> DataFrame:
     """The reverse of `with_parent_id` for delivered rows, through an `arrivals.place_register`."""
     parents = register.selectExpr("id_form AS _parent", "place_key AS parent_key")
-    is_parent = F.coalesce(match_form("parent_id"), "id_form") == F.col("_parent")
-    return rows.join(parents, is_parent & F.isnotnull("parent_id"), "left").drop("_parent")
+    names_it = F.coalesce(match_form("parent_id"), "id_form") == F.col("_parent")
+    return rows.join(parents, names_it & F.isnotnull("parent_id"), "left").drop("_parent")
 
 
 def link_changes(accepted: DataFrame, register: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def accepted_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def newest_rows(rows: DataFrame) -> DataFrame:
+    """Of the `accepted_rows` with one id, that of the latest batch."""
+    return first_per_group(accepted_rows(rows), ["id_form"], [F.desc("batch_no")])
+
+
 def with_verdicts(rows: DataFrame) -> DataFrame:
     """Add `reasons` and a `verdict` of 'accepted', 'duplicate' or 'rejected' to every row.
 

@@ -13,7 +13,7 @@ from placeloom.operators import dimensions
 from placeloom.operators.arrivals import stored_values, with_id_form
 from placeloom.operators.keys import key_bases
 from placeloom.operators.ordering import first_per_group
-from placeloom.operators.validation import accepted_rows
+from placeloom.operators.validation import accepted_rows, newest_rows
 from placeloom.operators.views import described_places
 from placeloom.session import concurrently
 from placeloom.sources.catalog_store import CatalogStore
@@ -25,11 +25,6 @@ _DIRECTORY_NUMBERS = ["latitude", "longitude"]
 _SAME_DEGREES = 1e-9
 
 
-def newest_rows(rows: DataFrame) -> DataFrame:
-    """The accepted row of the latest batch for each delivered id."""
-    return first_per_group(accepted_rows(rows), ["id_form"], [F.desc("batch_no")])
-
-
 def upgrade_placeholders(rows: DataFrame, store: CatalogStore) -> DataFrame:
     """Fill the store's placeholders from their earliest real record, in one commit.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from placeloom.sources.table_store import TableStore
@@ -51,7 +51,7 @@ class StreamedTable:
     replaces = False
     output_mode = "append"
 
-    def __init__(self, spark, location: str):
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
 
@@ -81,5 +81,10 @@ class StreamedTable:
             change = {"replace" if self.replaces else "append": staged}
             store.commit(**change, completes=("stream", epoch))
 
+    def compact(self) -> None:
+        """Rewrite the output of many micro-batches as one folder, while the stream is stopped."""
+        store = self._open()
+        store.commit(replace={"rows": store.stage("rows", self.read())})
+
     def _open(self) -> TableStore:
         return TableStore(self.spark, self.location, {"rows": self.schema})

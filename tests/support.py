@@ -2,6 +2,8 @@
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime
 from functools import cache
@@ -155,5 +157,11 @@ def settings(spark, values: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+def run_together(spark, jobs, data: Dataset) -> dict[Callable, Future]:
+    """Run jobs side by side, which saves minutes. A job's `result()` is its table or its error."""
+    with ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(lambda job=job: job(spark, data.folder).toArrow()) for job in jobs}
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -16,7 +16,7 @@ from placeloom.jobs import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, run_together
 
 STATED_IN_SQL = {
     imports.placeholder_upgrade_merge: imports_sql.UPGRADED_PLACEHOLDERS,
@@ -53,9 +53,14 @@ STATED_IN_SQL = {
 }
 
 
+@pytest.fixture(scope="session")
+def outcomes(spark, data):
+    return run_together(spark, STATED_IN_SQL, data)
+
+
 @pytest.mark.parametrize("job", STATED_IN_SQL)
-def test_job_equals_its_sql(spark, data, job):
-    actual, expected = job(spark, data.folder), data.sql(STATED_IN_SQL[job])
-    assert actual.columns == expected.column_names
+def test_job_equals_its_sql(outcomes, data, job):
+    actual, expected = outcomes[job].result(), data.sql(STATED_IN_SQL[job])
+    assert actual.column_names == expected.column_names
     assert expected.num_rows
     assert_same_rows(actual, expected)

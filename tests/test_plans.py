@@ -6,7 +6,7 @@ import pytest
 
 from placeloom.cli import jobs
 from placeloom.jobs import geometry, proximity, searches
-from tests.support import physical_plan, write_dataset
+from tests.support import physical_plan, run_together, write_dataset
 
 SEARCH_JOINS = [
     searches.batch_search,
@@ -39,7 +39,12 @@ def test_few_centres_leave_the_places_where_they_are(spark, medium):
     assert "hashpartitioning" not in physical_plan(proximity.radius_join(spark, medium.folder))
 
 
-@pytest.mark.parametrize("name", jobs())
-def test_job_on_empty_tables(spark, tmp_path, name):
-    expected = {"catalog_sink": 31, "geography_rollup": 1}.get(name, 0)
-    assert len(jobs()[name](spark, write_dataset(tmp_path).folder).collect()) == expected
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    return run_together(spark, jobs().values(), write_dataset(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.mark.parametrize("job", jobs().values())
+def test_job_on_empty_tables(on_empty_tables, job):
+    expected = {"catalog_sink": 31, "geography_rollup": 1}.get(job.__name__, 0)
+    assert on_empty_tables[job].result().num_rows == expected

@@ -201,31 +201,34 @@ def duplicate_groups(data):
     return [(place, survivor, sizes[survivor]) for place, survivor in survivors.items()]
 
 
-BRUTE_FORCE = [
-    radius_join,
-    tag_search,
-    nearest_places,
-    catchment_category_mix,
-    site_selection,
-    nearest_competitor,
-    category_colocation,
-    commercial_districts,
-    misplaced_places,
-    duplicate_listings,
-    duplicate_groups,
-]
-
-
-@pytest.mark.parametrize("brute_force", BRUTE_FORCE)
-def test_job_equals_brute_force(spark, data, brute_force):
-    job = getattr(proximity, brute_force.__name__)
-    assert_same_rows(job(spark, data.folder), brute_force(data), DISTANCE_TOLERANCE)
-
-
-@pytest.mark.parametrize("brute_force", BRUTE_FORCE)
-def test_job_without_broadcasts(spark, awkward, without_broadcasts, brute_force):
-    job = getattr(proximity, brute_force.__name__)
-    assert_same_rows(job(spark, awkward.folder), brute_force(awkward), DISTANCE_TOLERANCE)
+BRUTE_FORCE = {
+    proximity.radius_join: radius_join,
+    proximity.tag_search: tag_search,
+    proximity.nearest_places: nearest_places,
+    proximity.catchment_category_mix: catchment_category_mix,
+    proximity.site_selection: site_selection,
+    proximity.nearest_competitor: nearest_competitor,
+    proximity.category_colocation: category_colocation,
+    proximity.commercial_districts: commercial_districts,
+    proximity.misplaced_places: misplaced_places,
+    proximity.duplicate_listings: duplicate_listings,
+    proximity.duplicate_groups: duplicate_groups,
+}
+
+
+@pytest.fixture(scope="session")
+def outcomes(spark, data):
+    return run_together(spark, BRUTE_FORCE, data)
+
+
+@pytest.mark.parametrize("job", BRUTE_FORCE)
+def test_job_equals_brute_force(outcomes, data, job):
+    assert_same_rows(outcomes[job].result(), BRUTE_FORCE[job](data), DISTANCE_TOLERANCE)
+
+
+def test_jobs_without_broadcasts(spark, awkward, without_broadcasts):
+    for job, outcome in run_together(spark, BRUTE_FORCE, awkward).items():
+        assert_same_rows(outcome.result(), BRUTE_FORCE[job](awkward), DISTANCE_TOLERANCE)
 
 
 def test_comparing_only_shortened_names_misses_no_pair(spark, data):

@@ -106,8 +106,10 @@ def test_sessions_survive_any_order_of_arrival(spark, awkward, tmp_path):
     log = read_table(spark, awkward.folder, "search_requests")
     sent_twice = log.selectExpr("*", "explode(array(1, 2)) AS attempt")
     shuffled = "pmod(hash(request_id, attempt), 5)"
-    sessions = replay_into(Sessions(spark, str(tmp_path)), sent_twice, shuffled, waves=5)
-    assert_same_rows(sessions, awkward.sql(streams_sql.SEARCH_SESSIONS))
+    sessions, expected = Sessions(spark, str(tmp_path)), awkward.sql(streams_sql.SEARCH_SESSIONS)
+    assert_same_rows(replay_into(sessions, sent_twice, shuffled, waves=5), expected)
+    sessions.compact()
+    assert_same_rows(sessions.read(), expected)
 
 
 @pytest.mark.parametrize("fails_after_commit", [False, True])
