@@ -128,16 +128,20 @@ def _bytes_in(value: str, kind: DataType, depth: int = 0) -> str:
     return "8L"
 
 
+def _row_bytes(rows: DataFrame) -> str:
+    """SQL for about the memory that one of the rows takes in a join."""
+    return f"(32L + {' + '.join(_bytes_in(field.name, field.dataType) for field in rows.schema)})"
+
+
 def measure(rows: DataFrame, copies: str = "1") -> Measured:
     """Write and size one side of a join. `copies` is the number of keys that a row will have.
 
     A `tier` column, if there is one, must have few values, such as the levels of a grid.
     """
-    row_bytes = " + ".join(_bytes_in(field.name, field.dataType) for field in rows.schema)
     written, seen = materialise_observed(
         rows,
         n_keys=f"coalesce(sum({copies}), 0L)",
-        n_bytes=f"coalesce(sum((32L + {row_bytes}) * {copies}), 0L)",
+        n_bytes=f"coalesce(sum({_row_bytes(rows)} * {copies}), 0L)",
         tiers=f"concat_ws(',', collect_set(string({'tier' if 'tier' in rows.columns else 0})))",
     )
     tiers = sorted(int(tier) for tier in seen["tiers"].split(",") if tier)
@@ -171,8 +175,7 @@ def balanced_join(
 
     if size.keys_fit_broadcast:
         rows = rows.join(F.broadcast(probes.select(on)), on, "left_semi")
-    weight = max(1.0, size.n_bytes / max(size.n_keys, 1) / _ORDINARY_PROBE_BYTES)
-    grids = F.broadcast(_block_grids(rows, probes, on, weight))
+    grids = F.broadcast(_block_grids(rows, probes, on))
     rows = _in_blocks(rows, grids, on, own="row", other="probe")
     probes = (
         _in_blocks(probes, grids, on, own="probe", other="row")
@@ -190,26 +193,29 @@ def fan_out(
     return balanced_join(rows, measured.rows, measured, on, condition)
 
 
-def _block_grids(rows: DataFrame, probes: DataFrame, on: str, weight: float) -> DataFrame:
+def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:
     """Into how many slices to cut each side of the hottest keys. Other keys are joined uncut.
 
-    A pair counts `weight` times, so that bulky probes such as responses get smaller blocks.
+    A bulky probe, such as a long response, counts as many, so that its copies are shared out too.
     """
     spark = rows.sparkSession
     block_pairs = int(spark.conf.get(BLOCK_SETTING, str(_BLOCK_PAIRS)))
     most_blocks = _BLOCKS_PER_TASK * _shuffle_width(spark)
+    weight = f"greatest(1D, {_row_bytes(probes)} / {_ORDINARY_PROBE_BYTES})"
     sides = (
-        rows.selectExpr(on, "1D AS n_rows", "0D AS n_probes")
-        .union(probes.selectExpr(on, "0D", "1D"))
+        rows.selectExpr(on, "1D AS n_rows", "0D AS n_probes", "0D AS weight")
+        .union(probes.selectExpr(on, "0D", "1D", weight))
     )
     return materialise(
         sides.groupBy(on)
-        .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("sum(n_probes) AS n_probes"))
-        .withColumn("pairs", F.expr(f"n_rows * n_probes * {weight}D"))
+        .agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_probes", "weight")))
+        .withColumn("pairs", F.expr("n_rows * weight"))
         .where(f"pairs > {block_pairs}")
         .orderBy(F.desc("pairs"))
         .limit(_SALTED_KEYS)
-        .withColumn("blocks", F.expr(f"least(pairs / {block_pairs}, {most_blocks})"))
+        .withColumn(
+            "blocks", F.expr(f"least(pairs / {block_pairs}, n_rows * n_probes, {most_blocks})")
+        )
         .withColumn("slices", F.expr("ceil(least(blocks, sqrt(blocks * n_rows / n_probes)))"))
         .selectExpr(on, "slices AS _row_slices", "ceil(blocks / slices) AS _probe_slices")
     )

@@ -10,9 +10,15 @@ from placeloom.functions.grids import curve_order
 from placeloom.schemas import TABLE_SCHEMAS
 from placeloom.sources.files import Files
 
-# One cell may hold a response of many megabytes. Parquet normally looks at the size of a row
-# group only every hundred rows or more, which would let such rows outgrow a task's memory.
-WRITE_OPTIONS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "100"}
+# A value in one of these columns may be many megabytes of JSON. Parquet normally looks at the size
+# of a row group only every hundred rows or more, and such a group would outgrow a task's memory.
+_BULKY_COLUMNS = {"response", "documents", "collection"}
+_BULKY_OPTIONS = {
+    "parquet.block.size": str(16 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.enable.dictionary": "false",
+}
 
 _SPLIT_BYTES = 128 * 2**20
 _WORTH_SPREADING_BYTES = 64 * 2**10
@@ -29,7 +35,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing one is never replaced."""
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).parquet(path)
+    options = _BULKY_OPTIONS if _BULKY_COLUMNS.intersection(rows.columns) else {}
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(rows.columns) if partition_by else written
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.sources.files import TemporaryFolder
-from placeloom.sources.tables import WRITE_OPTIONS
+from placeloom.sources.tables import write_table
 
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
@@ -63,13 +63,11 @@ def materialise(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     The table lasts until the enclosing `scratch_scope` or else the application ends.
     """
-    spark = spark or rows.sparkSession
-    scratch = (
-        _scoped_scratch.get() or _application_scratch(spark.sparkContext, shared_folder(spark))
-    )
+    own = rows.sparkSession
+    scratch = _scoped_scratch.get() or _application_scratch(own.sparkContext, shared_folder(own))
     path = f"{scratch.path}/{uuid4().hex}"
-    rows.write.options(**WRITE_OPTIONS).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    written = write_table(rows, path)
+    return spark.read.schema(rows.schema).parquet(path) if spark else written
 
 
 def materialise_observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:

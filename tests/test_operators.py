@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placeloom.jobs import import_steps, proximity
 from placeloom.operators.components import connected_components
-from placeloom.operators.joins import fan_out
+from placeloom.operators.joins import BROADCAST_SETTING, fan_out
 from placeloom.operators.keys import portable_keys, require_unique, with_new_keys
 from placeloom.operators.ordering import lower_medians, numbered
 from placeloom.operators.validation import with_verdicts
@@ -51,6 +51,15 @@ def test_hot_key_is_joined_exactly_and_shared_among_tasks(
     assert max(Counter(row.task for row in joined).values()) < len(joined) / 4
 
 
+def test_copies_of_a_bulky_row_are_shared_among_tasks(spark, many_small_tasks):
+    askers = spark.range(40).selectExpr("IF(id < 30, 0, id) AS key", "id")
+    answers = spark.range(40).selectExpr("id AS key", "repeat('x', IF(id = 0, 9000000, 1)) AS text")
+    with settings(spark, {BROADCAST_SETTING: "1000000"}):
+        joined = fan_out(askers, answers, "key").select("key", F.spark_partition_id())
+        tasks = Counter(task for key, task in tuples(joined) if key == 0)
+    assert tasks.total() == 30 and len(tasks) >= 3
+
+
 def test_positions_and_medians_across_ranges(spark, many_small_tasks):
     rows = (
         spark.range(3000)

@@ -14,7 +14,7 @@ from placeloom.sources.tables import read_table
 from tests.naive.catalog import NaiveCatalog
 from tests.naive.earth import metres, point, usable, within
 from tests.naive.text import blank, edits, form
-from tests.support import assert_same_rows, grouped, records
+from tests.support import assert_same_rows, grouped, records, run_together
 
 DISTANCE_TOLERANCE = 1e-5
 
