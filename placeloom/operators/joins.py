@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from placeloom.sources.tables import stored_bytes
+from placeloom.sources.files import Files
 from placeloom.sources.workspace import materialise, materialise_observed
 
 # Two session settings, and their defaults.
@@ -43,8 +43,9 @@ def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
 
 
 def _is_small(table: DataFrame) -> bool:
-    n_bytes = stored_bytes(table, most_files=_SMALL_TABLE_FILES) * _PARQUET_SHRINKS_BY
-    return fits_broadcast(table.sparkSession, n_bytes)
+    spark = table.sparkSession
+    n_bytes = Files(spark.sparkContext).bytes_behind(table, most_files=_SMALL_TABLE_FILES)
+    return fits_broadcast(spark, n_bytes * _PARQUET_SHRINKS_BY)
 
 
 def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:

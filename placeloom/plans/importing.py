@@ -106,8 +106,9 @@ class ImportRun:
         return self._written[table]
 
     def _waiting(self, rows: DataFrame) -> DataFrame:
-        finished = self.store.committed_numbers(self.source)
-        return rows.where(~F.col("batch_no").isin(finished)) if finished else rows
+        runs = self.store.completed(self.source)
+        finished = ", ".join(str(n) for first, last in runs for n in range(first, last + 1))
+        return rows.where(f"batch_no NOT IN ({finished})") if finished else rows
 
     def stage_dimensions(self, rows: DataFrame) -> Staged:
         """Validate the waiting batches; write their quarantine and their new dimension rows."""

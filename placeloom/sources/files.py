@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from uuid import uuid4
 
 from pyspark import SparkContext
+from pyspark.sql import DataFrame
 
 
 class Files:
@@ -31,10 +33,20 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
-    def size(self, uri: str) -> int:
-        """The bytes in one of the files that `DataFrame.inputFiles` names."""
-        system, located = self._locate(getattr(self._jvm, "java.net.URI")(uri))
-        return system.getFileStatus(located).getLen()
+    def exists(self, path: str) -> bool:
+        system, located = self._locate(path)
+        return system.exists(located)
+
+    def bytes_behind(self, rows: DataFrame, most_files: int) -> float:
+        """The size of the files that rows come from; infinite if there are none or too many.
+
+        The list of files stays in the JVM, since a large table has hundreds of thousands.
+        """
+        uris = rows._jdf.inputFiles()
+        if not 0 < len(uris) <= most_files:
+            return math.inf
+        files = (self._locate(getattr(self._jvm, "java.net.URI")(uri)) for uri in uris)
+        return sum(system.getFileStatus(located).getLen() for system, located in files)
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)

@@ -9,6 +9,7 @@ writer at a time; a second one fails at its commit. Nothing is ever overwritten
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -26,9 +27,7 @@ class TableStore:
         self.schemas = schemas
         self.files = Files(spark.sparkContext)
         self.location = self.files.qualified(location)
-        names = self.files.names_in(f"{self.location}/commits")
-        versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self.version = max(versions, default=0)
+        self.version = self._latest_version()
         self._state = {"completed": {}, "folders": {}}
         if self.version:
             self._state = json.loads(self.files.read_text(self._commit_path(self.version)))
@@ -36,9 +35,20 @@ class TableStore:
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
 
-    def committed_numbers(self, source: str) -> list[int]:
-        """The numbers that commits have completed for a source of work."""
-        return list(self._state["completed"].get(source, []))
+    def _latest_version(self) -> int:
+        """Commits are numbered without gaps, so bisection finds the last without listing them."""
+
+        def is_missing(version: int) -> bool:
+            return not self.files.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=is_missing)
+
+    def completed(self, source: str) -> list[list[int]]:
+        """The numbers that commits have completed for a source of work, as `[first, last]` runs."""
+        return [list(run) for run in self._state["completed"].get(source, [])]
 
     def folders(self, table: str) -> list[str]:
         return list(self._state["folders"].get(table, []))
@@ -77,7 +87,11 @@ class TableStore:
         completed = dict(self._state["completed"])
         if completes:
             source, number = completes
-            completed[source] = [*completed.get(source, []), number]
+            runs = completed[source] = self.completed(source)
+            if runs and runs[-1][1] == number - 1:
+                runs[-1][1] = number
+            else:
+                runs.append([number, number])
         state = {"schemas": dict(self.schemas), "completed": completed, "folders": folders}
         self.files.publish_text(self._commit_path(self.version + 1), json.dumps(state, indent=1))
         self.version, self._state = self.version + 1, state

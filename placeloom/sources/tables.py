@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.functions.grids import curve_order
@@ -50,19 +48,12 @@ def by_location(places: DataFrame) -> DataFrame:
     return places.withColumn("_curve", curve_order()).orderBy("_curve", "place_key").drop("_curve")
 
 
-def stored_bytes(rows: DataFrame, most_files: int) -> float:
-    """The size of the files that the rows come from; infinite if there are none or too many."""
-    paths = rows.inputFiles()
-    if not 0 < len(paths) <= most_files:
-        return math.inf
-    return sum(map(Files(rows.sparkSession.sparkContext).size, paths))
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Share a table of few and small files among all cores, ahead of costly work on each row.
 
     A table that already splits into enough tasks is left alone, so this never shuffles a big one.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = stored_bytes(rows, most_files=cores - 1)
+    context = rows.sparkSession.sparkContext
+    cores = context.defaultParallelism
+    size = Files(context).bytes_behind(rows, most_files=cores - 1)
     return rows.repartition(cores) if _WORTH_SPREADING_BYTES < size < cores * _SPLIT_BYTES else rows

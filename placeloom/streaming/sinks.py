@@ -76,7 +76,7 @@ class StreamedTable:
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Commit the output for a micro-batch, unless that epoch is committed already."""
         store = self._open()
-        if epoch not in store.committed_numbers("stream"):
+        if not any(first <= epoch <= last for first, last in store.completed("stream")):
             staged = {"rows": store.stage("rows", self.output(rows))}
             change = {"replace" if self.replaces else "append": staged}
             store.commit(**change, completes=("stream", epoch))
