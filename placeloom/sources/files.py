@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
 
+class FileVersion(NamedTuple):
+    uri: str
+    n_bytes: int
+    modified_at: int
+
+
 class Files:
     """Hadoop's file system client, for listings and for the short texts that mark commits."""
 
@@ -37,16 +44,25 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
-    def bytes_behind(self, rows: DataFrame, most_files: int) -> float:
-        """The size of the files that rows come from; infinite if there are none or too many.
+    def versions_behind(self, rows: DataFrame, most_files: int) -> frozenset[FileVersion] | None:
+        """The files that rows come from, unless there are too many.
 
         The list of files stays in the JVM, since a large table has hundreds of thousands.
         """
         uris = rows._jdf.inputFiles()
-        if not 0 < len(uris) <= most_files:
-            return math.inf
-        files = (self._locate(getattr(self._jvm, "java.net.URI")(uri)) for uri in uris)
-        return sum(system.getFileStatus(located).getLen() for system, located in files)
+        if len(uris) > most_files:
+            return None
+        return frozenset(self._version(uri) for uri in uris)
+
+    def _version(self, uri: str) -> FileVersion:
+        system, located = self._locate(getattr(self._jvm, "java.net.URI")(uri))
+        status = system.getFileStatus(located)
+        return FileVersion(uri, status.getLen(), status.getModificationTime())
+
+    def bytes_behind(self, rows: DataFrame, most_files: int) -> float:
+        """The size of the files that rows come from; infinite if there are none or too many."""
+        files = self.versions_behind(rows, most_files)
+        return sum(file.n_bytes for file in files) if files else math.inf
 
     def read_text(self, path: str) -> str:
         system, located = self._locate(path)

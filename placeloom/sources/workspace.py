@@ -21,19 +21,23 @@ from pyspark.sql import functions as F
 from placeloom.sources.files import TemporaryFolder
 from placeloom.sources.tables import write_table
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may go without one."""
+    """The session's checkpoint folder.
+
+    Only a local session may go without one. It gets a folder that ends with the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="placeloom-"))
-    return context.getCheckpointDir()
+    return _application_scratch(context, f"file:{tempfile.gettempdir()}").path
 
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
@@ -75,3 +79,29 @@ def materialise_observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     return materialise(rows.observe(observation, *metrics)), observation.get
+
+
+@contextmanager
+def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialise` for a bulky table: it is discarded on leaving, unlike what is made from it."""
+    spark = rows.sparkSession
+    scratch = TemporaryFolder(spark.sparkContext, shared_folder(spark), "placeloom-scratch")
+    try:
+        yield write_table(rows, f"{scratch.path}/rows")
+    finally:
+        scratch.remove()
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have each write within free its shuffle files when it ends.
+
+    Spark otherwise keeps them until the application happens to collect its garbage, so that the
+    disks must hold the shuffles of all steps of a job at once.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
