@@ -14,7 +14,7 @@ from placeloom.functions.text import is_filled, match_form
 from placeloom.operators.circle_join import circle_join, site_circles
 from placeloom.operators.dimensions import named_tags
 from placeloom.operators.filters import matching
-from placeloom.operators.joins import broadcast_if_small, look_up
+from placeloom.operators.joins import join_table, look_up
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.point_tree import PointTree
 from placeloom.operators.views import with_category
@@ -40,7 +40,7 @@ def tagged_places(catalog: Catalog, top_category: str, tags: Sequence[str]) -> D
         .where(F.array_contains(wanted, match_form("name")))
     )
     carriers = (
-        catalog.place_tags.join(broadcast_if_small(keys), "tag_key")
+        join_table(catalog.place_tags, keys, "tag_key")
         .groupBy("place_key")
         .agg(F.count_distinct("tag_form").alias("n_carried"))
         .where(F.col("n_carried") == F.size(wanted))

@@ -14,7 +14,7 @@ from placeloom.functions.geodesy import wrapped_longitude
 from placeloom.functions.text import match_form, match_forms
 from placeloom.functions.wkt import footprint_text
 from placeloom.operators.dimensions import delivered_tags, named_tags
-from placeloom.operators.joins import absent_from, broadcast_if_small, narrowed
+from placeloom.operators.joins import absent_from, join_table, narrowed
 from placeloom.operators.keys import with_new_keys
 from placeloom.operators.ordering import first_per_group
 
@@ -133,8 +133,5 @@ def new_place_tags(rows: DataFrame, catalog: Catalog, place_keys: DataFrame) ->
         .groupBy(pair)
         .agg(F.expr("min(batch_no) AS first_batch"))
     )
-    stored = (
-        catalog.place_tags.join(place_keys, "place_key")
-        .join(broadcast_if_small(named_tags(catalog)), "tag_key")
-    )
-    return absent_from(delivered, stored, pair)
+    stored = catalog.place_tags.join(place_keys, "place_key")
+    return absent_from(delivered, join_table(stored, named_tags(catalog), "tag_key"), pair)

@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for attempt in count():
         both_ways = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         merged = materialise(
-            both_ways.repartition("a")
+            both_ways.hint("rebalance", "a")
             .sortWithinPartitions("a")
             .selectExpr(
                 "a", "b", f"xxhash64(a, {attempt}) AS rank_a", f"xxhash64(b, {attempt}) AS rank_b"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions.text import match_form
-from placeloom.operators.joins import absent_from, broadcast_if_small
+from placeloom.operators.joins import absent_from, join_table
 from placeloom.operators.keys import with_new_keys
 
 
@@ -91,7 +91,7 @@ def resolve_keys(rows: DataFrame, catalog: Catalog) -> DataFrame:
     ]
     for natural_key, keys in lookups:
         form = keys.columns[0]
-        rows = rows.join(broadcast_if_small(keys), natural_key == F.col(form), "left").drop(form)
+        rows = join_table(rows.withColumn(form, natural_key), keys, form, "left").drop(form)
     return rows
 
 
@@ -113,8 +113,7 @@ def notices(accepted: DataFrame, brands: DataFrame) -> DataFrame:
     """What the catalog doesn't take from accepted rows: other brand names, and skipped tags."""
     names = brands.select(match_form("brand_id").alias("brand_form"), "name")
     renamed = (
-        accepted.withColumn("brand_form", match_form("brand_id"))
-        .join(broadcast_if_small(names), "brand_form")
+        join_table(accepted.withColumn("brand_form", match_form("brand_id")), names, "brand_form")
         .where(match_form("brand") != match_form("name"))
         .selectExpr(
             "batch_no", "'renamed_brand' AS notice", "brand_id AS subject", "brand AS detail"

@@ -1,18 +1,19 @@
-"""Joins that hold up when one key has a third of the rows.
+"""Joins that hold up when one key has a third of the rows, whatever the session's settings.
 
-A *lookup* finds at most one row per key. Its cost follows its input size, which adaptive execution
-sees and splits. A *many-to-many* join can be hot without being large, as its cost is the product
-of the two sides; `balanced_join` looks after that itself.
+A *lookup* finds at most one row per key; `join_table` and `look_up` share the rows of a hot key
+among tasks. A *many-to-many* join can be hot without being large, as its cost is the product of
+the two sides; `balanced_join` looks after that. Nothing is broadcast before it has been measured.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from placeloom.sources.files import Files
 from placeloom.sources.workspace import materialise, materialise_observed
@@ -21,31 +22,61 @@ from placeloom.sources.workspace import materialise, materialise_observed
 BROADCAST_SETTING, _BROADCAST_BYTES = "spark.placeloom.broadcastBytes", 64 * 2**20
 BLOCK_SETTING, _BLOCK_PAIRS = "spark.placeloom.blockPairs", 50_000
 
-# A stored table counts as small by its files: few of them, allowing for their compression.
+# A stored table of more files than this is taken for large without being measured.
 _SMALL_TABLE_FILES = 200
-_PARQUET_SHRINKS_BY = 16
+
+# Up to this share of the broadcast limit, a table's files are too small to be worth any care.
+_TRIFLING_SHARE = 1 / 16
 
 _BROADCAST_KEY_BYTES = 64
 _ORDINARY_PROBE_BYTES = 512
 _BLOCKS_PER_TASK = 8
 
-# Bounds the broadcast list of hot keys. Any key beyond it has under 1/100,000 of the pairs.
-_SALTED_KEYS = 100_000
+# Bounds the broadcast list of hot keys. A key beyond it has under 1/64 of one task's fair share.
+_HOT_KEYS_PER_TASK = 64
+
+_REMEMBERED_SIZES = 1000
+_known_sizes: dict[tuple, int] = {}
 
 
-def _shuffle_width(spark: SparkSession) -> int:
+def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def block_size(spark: SparkSession) -> int:
+    """The rows or pairs that one key may bring to a task before it counts as hot."""
+    return int(spark.conf.get(BLOCK_SETTING, str(_BLOCK_PAIRS)))
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
     """Whether so many bytes, as held in memory, may be sent to every executor."""
     return n_bytes <= int(spark.conf.get(BROADCAST_SETTING, str(_BROADCAST_BYTES)))
 
 
-def _is_small(table: DataFrame) -> bool:
+def _is_trifling(table: DataFrame) -> bool:
     spark = table.sparkSession
     n_bytes = Files(spark.sparkContext).bytes_behind(table, most_files=_SMALL_TABLE_FILES)
-    return fits_broadcast(spark, n_bytes * _PARQUET_SHRINKS_BY)
+    return fits_broadcast(spark, n_bytes / _TRIFLING_SHARE)
+
+
+def size_in_memory(table: DataFrame) -> float:
+    """The measured bytes of a stored table or a view of one; infinite if its very files are large.
+
+    Files only give a lower bound, since they may be compressed to any degree. A measure is
+    remembered for as long as the plan and its files stay the same.
+    """
+    spark = table.sparkSession
+    files = Files(spark.sparkContext).versions_behind(table, most_files=_SMALL_TABLE_FILES)
+    if files is None or not fits_broadcast(spark, sum(file.n_bytes for file in files)):
+        return math.inf
+    key = (table.semanticHash(), files)
+    n_bytes = _known_sizes.get(key) if files else None
+    if n_bytes is None:
+        n_bytes = table.selectExpr(f"coalesce(sum({_row_bytes(table)}), 0L)").collect()[0][0]
+        if len(_known_sizes) >= _REMEMBERED_SIZES:
+            _known_sizes.clear()
+        _known_sizes[key] = n_bytes
+    return n_bytes
 
 
 def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:
@@ -55,16 +86,8 @@ def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores if _is_small(rows) else max(cores, _shuffle_width(spark)), *keys)
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are small; it must not multiply their rows.
-
-    Spark takes a table that comes out of a join for as large as the product of its inputs, and
-    would then rather shuffle or broadcast the places than their few categories.
-    """
-    return F.broadcast(table) if _is_small(table) else table
+    tasks = cores if _is_trifling(rows) else max(cores, shuffle_width(spark))
+    return rows.repartition(tasks, *keys)
 
 
 def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -73,20 +96,80 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     A left join can't broadcast its left side. With this on its right, a small delivery or answer
     scans the catalog without shuffling it. Unwanted rows may remain.
     """
-    if _is_small(table) or not _is_small(wanted):
+    keys = wanted.distinct()
+    if _is_trifling(table) or not fits_broadcast(table.sparkSession, size_in_memory(keys)):
         return table
-    return table.join(F.broadcast(wanted.distinct()), wanted.columns, "left_semi")
+    return table.join(F.broadcast(keys), wanted.columns, "left_semi")
+
+
+def join_table(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to a stored table, or a view of one, with one row per key or a bounded number."""
+    if fits_broadcast(table.sparkSession, size_in_memory(table)):
+        return rows.join(F.broadcast(table), on, how)
+    return salted_join(rows, table, on, how)
 
 
 def look_up(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    counted: str | None = None,
+) -> DataFrame:
+    """`join_table` for a summary that has yet to be computed; it is written and measured first."""
+    measured = measure(summary)
+    if measured.fits_broadcast:
+        return rows.join(F.broadcast(measured.rows), on, how)
+    return salted_join(rows, measured.rows, on, how, counted)
+
+
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    counted: str | None = None,
 ) -> DataFrame:
-    """Join rows to a summary that has one row per key, or a bounded number.
+    """A lookup by shuffle, in which the rows of a hot key, or of the null key, are shared out.
 
-    The summary is written first. Adaptive execution doesn't split a hot key while the other side
-    of the join is still being aggregated in the same stage.
+    The keys of `rows` are read once more to count them, unless the table's column `counted`
+    already tells how many rows have each key.
     """
-    return rows.join(broadcast_if_small(materialise(summary)), on, how)
+    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
+    width, block = shuffle_width(spark), block_size(spark)
+    digest = F.xxhash64(*keys).alias("_digest")
+    counts = (
+        table.select(digest, F.col(counted).alias("count"))
+        if counted
+        else rows.groupBy(digest).count()
+    )
+    hot, seen = materialise_observed(
+        counts.where(f"count > {block}")
+        .orderBy(F.desc("count"))
+        .limit(_HOT_KEYS_PER_TASK * width)
+        .groupBy("_digest")
+        .agg(F.expr(f"least(ceil(max(count) / {block}), {_BLOCKS_PER_TASK * width}) AS _slices")),
+        n_keys="count(*)",
+    )
+    if not seen["n_keys"]:
+        return rows.join(table.hint("merge"), keys, how)
+
+    def salted(side: DataFrame, salt: str) -> DataFrame:
+        sliced = side.select("*", digest).join(F.broadcast(hot), "_digest", "left")
+        sliced = sliced.fillna(1, ["_slices"]).withColumn("_salt", F.expr(salt))
+        return sliced.drop("_digest", "_slices")
+
+    shared_out = salted(rows, f"pmod({_row_hash(rows)}, _slices)")
+    copied = salted(table, "explode(sequence(0L, _slices - 1))")
+    return shared_out.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _row_hash(rows: DataFrame) -> str:
+    """SQL for a hash of a row's plain values. Unlike a random number, a retried task repeats it."""
+    plain = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
+    return f"xxhash64({', '.join(plain)})"
 
 
 def absent_from(rows: DataFrame, known: DataFrame, on: str | list[str]) -> DataFrame:
@@ -200,8 +283,8 @@ def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:
     A bulky probe, such as a long response, counts as many, so that its copies are shared out too.
     """
     spark = rows.sparkSession
-    block_pairs = int(spark.conf.get(BLOCK_SETTING, str(_BLOCK_PAIRS)))
-    most_blocks = _BLOCKS_PER_TASK * _shuffle_width(spark)
+    block_pairs = block_size(spark)
+    most_blocks = _BLOCKS_PER_TASK * shuffle_width(spark)
     weight = f"greatest(1D, {_row_bytes(probes)} / {_ORDINARY_PROBE_BYTES})"
     sides = (
         rows.selectExpr(on, "1D AS n_rows", "0D AS n_probes", "0D AS weight")
@@ -213,7 +296,7 @@ def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:
         .withColumn("pairs", F.expr("n_rows * weight"))
         .where(f"pairs > {block_pairs}")
         .orderBy(F.desc("pairs"))
-        .limit(_SALTED_KEYS)
+        .limit(_HOT_KEYS_PER_TASK * shuffle_width(spark))
         .withColumn(
             "blocks", F.expr(f"least(pairs / {block_pairs}, n_rows * n_probes, {most_blocks})")
         )
@@ -224,11 +307,10 @@ def _block_grids(rows: DataFrame, probes: DataFrame, on: str) -> DataFrame:
 
 def _in_blocks(side: DataFrame, grids: DataFrame, on: str, own: str, other: str) -> DataFrame:
     """Put each row in one slice of its own side, and copy it to every slice of the other side."""
-    flat = [f.name for f in side.schema if not isinstance(f.dataType, (ArrayType, StructType))]
     return (
         side.join(grids, on, "left")
         .fillna(1, ["_row_slices", "_probe_slices"])
-        .withColumn(f"_{own}_slice", F.expr(f"pmod(xxhash64({', '.join(flat)}), _{own}_slices)"))
+        .withColumn(f"_{own}_slice", F.expr(f"pmod({_row_hash(side)}, _{own}_slices)"))
         .withColumn(f"_{other}_slice", F.expr(f"explode(sequence(0L, _{other}_slices - 1))"))
         .selectExpr(*side.columns, "_row_slice * _probe_slices + _probe_slice AS _block")
     )

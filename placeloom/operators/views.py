@@ -15,7 +15,7 @@ from placeloom.functions.json_text import (
     text_members,
 )
 from placeloom.operators.geometry_columns import with_shape
-from placeloom.operators.joins import broadcast_if_small
+from placeloom.operators.joins import join_table
 from placeloom.operators.links import with_parent_id
 from placeloom.sources.tables import spread
 
@@ -53,19 +53,17 @@ def category_paths(categories: DataFrame) -> DataFrame:
 
 def with_category(rows: DataFrame, categories: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of `category_paths` for `category_key`."""
-    return rows.join(broadcast_if_small(category_paths(categories)), "category_key", how)
+    return join_table(rows, category_paths(categories), "category_key", how)
 
 
 def with_city(rows: DataFrame, cities: DataFrame, how: str = "inner") -> DataFrame:
     """Add `city`, `region` and `country_code` for `city_key`."""
-    return rows.join(broadcast_if_small(cities.withColumnRenamed("name", "city")), "city_key", how)
+    return join_table(rows, cities.withColumnRenamed("name", "city"), "city_key", how)
 
 
 def with_brand(rows: DataFrame, brands: DataFrame, how: str = "inner") -> DataFrame:
     """Add `brand_id` and `brand` for `brand_key`."""
-    return rows.join(
-        broadcast_if_small(brands.withColumnRenamed("name", "brand")), "brand_key", how
-    )
+    return join_table(rows, brands.withColumnRenamed("name", "brand"), "brand_key", how)
 
 
 def searchable_places(catalog: Catalog) -> DataFrame:
