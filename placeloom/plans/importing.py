@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.operators import arrivals, dimensions, links
-from placeloom.operators.joins import broadcast_if_small
+from placeloom.operators.joins import join_table
 from placeloom.operators.keys import key_bases, with_new_keys
 from placeloom.operators.settings import missing_settings
 from placeloom.operators.validation import accepted_rows, with_verdicts
@@ -196,9 +196,9 @@ def _new_places(staged: Staged) -> DataFrame:
 
 
 def _new_place_tags(staged: Staged) -> DataFrame:
+    pairs = arrivals.new_place_tags(staged.accepted, staged.catalog, staged.register)
     return (
-        arrivals.new_place_tags(staged.accepted, staged.catalog, staged.register)
-        .join(broadcast_if_small(dimensions.tag_keys(staged.catalog)), "tag_form")
+        join_table(pairs, dimensions.tag_keys(staged.catalog), "tag_form")
         .join(staged.register, "id_form")
         .select("place_key", "tag_key", "first_batch")
     )
