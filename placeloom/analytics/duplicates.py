@@ -25,7 +25,12 @@ def duplicate_pairs(places: DataFrame, likeness: Likeness = Likeness()) -> DataF
 
 
 def duplicate_sets(places: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The places that chains of `duplicate_pairs` connect, with `survivor_id` and `group_size`.
+    """The places that chains of `duplicate_pairs` connect, with `survivor_id` and `group_size`."""
+    return duplicate_members(places, likeness).select("id", "survivor_id", "group_size")
+
+
+def duplicate_members(places: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
+    """`duplicate_sets` with each one's `place_key` and `survivor_key`.
 
     The pairs themselves are never listed. Listings of one name in a small enough cube are all
     alike, so they become one node, and only nodes are linked.
@@ -48,12 +53,11 @@ def duplicate_sets(places: DataFrame, likeness: Likeness = Likeness()) -> DataFr
     components = connected_components(
         tree.counts_within(probes, ["a"], likeness.radius_m, by=["b"])
     )
-    members = look_up(tree.points.selectExpr("id", "b AS node"), components, "node")
-    groups = (
-        members.groupBy("component")
-        .agg(F.expr("min(id) AS survivor_id"), F.expr("count(*) AS group_size"))
-    )
-    return (
-        look_up(members, groups.where("group_size > 1"), "component")
-        .select("id", "survivor_id", "group_size")
+    members = look_up(tree.points.selectExpr("place_key", "id", "b AS node"), components, "node")
+    groups = members.groupBy("component").agg(
+        F.expr("min(id) AS survivor_id"),
+        F.expr("min_by(place_key, struct(id, place_key)) AS survivor_key"),
+        F.expr("count(*) AS group_size"),
     )
+    found = look_up(members, groups.where("group_size > 1"), "component", counted="group_size")
+    return found.drop("component", "node")

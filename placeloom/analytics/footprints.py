@@ -65,18 +65,30 @@ def audited_footprints(places: DataFrame) -> DataFrame:
 
 
 def brand_shares(areas: DataFrame, catalog: Catalog) -> DataFrame:
-    """Each brand's places in each area, with their share and rank among its branded places."""
-    branded = spread(catalog.places).join(catalog.brands, "brand_key", "left_semi")
-    in_area = Window.partitionBy("area_id")
+    """Each brand's places in each area, with their share and rank among its branded places.
+
+    Geometry is compared once per different area and footprint, however many copies each has.
+    """
+    outlets = materialise(
+        catalog.places.join(catalog.brands, "brand_key", "left_semi")
+        .where(has_positions("footprint"))
+        .groupBy("footprint", "brand_key")
+        .count()
+        .groupBy("footprint")
+        .agg(F.expr("collect_list(struct(brand_key, count)) AS brands"))
+    )
+    areas = areas.withColumn("digest", digest("wkt"))
+    in_area = Window.partitionBy("digest")
     shares = (
-        shape_join(spread(areas), branded.select("brand_key", "footprint"))
-        .groupBy("area_id", "brand_key")
-        .agg(F.expr("count(*) AS n_places"))
+        shape_join(areas.select("digest", "wkt").distinct(), spread(outlets))
+        .selectExpr("digest", "inline(brands)")
+        .groupBy("digest", "brand_key")
+        .agg(F.expr("sum(count) AS n_places"))
         .withColumn("share", F.col("n_places") / F.sum("n_places").over(in_area))
         .withColumn("brand_rank", F.rank().over(in_area.orderBy(F.desc("n_places"))))
     )
     return (
-        with_brand(shares, catalog.brands)
+        with_brand(look_up(areas.select("area_id", "digest"), shares, "digest"), catalog.brands)
         .select("area_id", "brand_id", "brand", "n_places", "share", "brand_rank")
     )
 

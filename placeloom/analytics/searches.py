@@ -25,9 +25,7 @@ def open_when_asked(log: DataFrame, catalog: Catalog) -> DataFrame:
     """
     prepared = prepare_requests(log.where("sent_at IS NOT NULL"), catalog, "sent_at")
     requests = prepared.select("request_id", "search_id", minute_of_week("sent_at").alias("minute"))
-    found = match_places(
-        distinct_searches(prepared), ["search_id"], searchable_places(catalog), ["operation_hours"]
-    )
+    found = match_places(distinct_searches(prepared), ["search_id"], catalog, ["operation_hours"])
     schedules = with_intervals(spread(materialise(found.groupBy(found.columns).count())))
     asked = ["search_id", "minute"]
     counts = (
@@ -54,7 +52,7 @@ def exposure(log: DataFrame, catalog: Catalog) -> DataFrame:
     prepared = prepare_requests(log, catalog, "caller_id", "received_at")
     places = searchable_places(catalog)
     searches = distinct_searches(prepared)
-    matches = materialise(match_places(searches, ["search_id"], places, ["place_key"]))
+    matches = materialise(match_places(searches, ["search_id"], catalog, ["place_key"]))
     found_by = "struct(bit_xor(xxhash64(search_id)), bit_xor(xxhash64(1, search_id))) AS found_by"
     finds, sizes = concurrently(
         log.sparkSession,

@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeloom.schemas import CATALOG_SCHEMAS
-from placeloom.sources.tables import read_table
+from placeloom.schemas import CATALOG_SCHEMAS, PLACE_HINTS
+from placeloom.sources.tables import read_hinted_places, read_table
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Places with their cities, two-level categories, brands and tags, and the search settings."""
+    """Places with their cities, two-level categories, brands and tags, and the search settings.
 
-    places: DataFrame
+    `hinted_places` are the `places` with any `schemas.PLACE_HINTS` that are stored beside them.
+    """
+
+    hinted_places: DataFrame
     cities: DataFrame
     categories: DataFrame
     brands: DataFrame
@@ -22,18 +26,27 @@ class Catalog:
     place_tags: DataFrame
     search_settings: DataFrame
 
+    @classmethod
+    def of(cls, tables: Mapping[str, DataFrame]) -> Catalog:
+        """A catalog of tables by their names."""
+        return cls(*(tables[name] for name in CATALOG_SCHEMAS))
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Catalog:
         """A catalog kept as one `<table>.parquet` per table."""
-        return cls(**{name: read_table(spark, folder, name) for name in CATALOG_SCHEMAS})
+        others = (read_table(spark, folder, name) for name in CATALOG_SCHEMAS if name != "places")
+        return cls(read_hinted_places(spark, folder), *others)
+
+    @property
+    def places(self) -> DataFrame:
+        return self.hinted_places.drop(*PLACE_HINTS)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def extended(self, **additions: DataFrame) -> Catalog:
         """This catalog with more rows in some tables. Further columns of those rows are dropped."""
-        tables = {
-            name: self.table(name).unionByName(rows.select(self.table(name).columns))
-            for name, rows in additions.items()
-        }
-        return replace(self, **tables)
+        tables = {name: self.table(name) for name in CATALOG_SCHEMAS}
+        for name, rows in additions.items():
+            tables[name] = tables[name].unionByName(rows.select(tables[name].columns))
+        return Catalog.of(tables)

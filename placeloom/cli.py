@@ -1,4 +1,4 @@
-"""The command line: import CSV files, search a catalog, compact it, or run a ready-made job."""
+"""The command line: import CSV files, search or look after a catalog, or run a ready-made job."""
 
 from __future__ import annotations
 
@@ -20,15 +20,19 @@ from placeloom.jobs import (
     reports,
     searches,
     streams,
+    upkeep,
 )
 from placeloom.plans.importing import import_csv
+from placeloom.plans.maintenance import compact
 from placeloom.plans.search import search
+from placeloom.plans.withdrawal import withdraw
 from placeloom.session import build_session
 from placeloom.sources.catalog_store import CatalogStore
 from placeloom.sources.tables import write_table
 
 _JOB_MODULES = [
     imports,
+    upkeep,
     import_steps,
     searches,
     exports,
@@ -77,7 +81,12 @@ def _search(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _existing_store(spark, arguments.catalog).compact()
+    report = compact(_existing_store(spark, arguments.catalog))
+    print(json.dumps([line.asDict() for line in report.collect()]))
+
+
+def _withdraw(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    withdraw(_existing_store(spark, arguments.catalog), arguments.batch, arguments.source)
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -109,6 +118,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("compact", _compact, "rewrite a catalog after many imports").add_argument("catalog")
 
+    withdrawing = command("withdraw", _withdraw, "take an imported delivery back out of a catalog")
+    withdrawing.add_argument("catalog")
+    withdrawing.add_argument("--batch", type=int, required=True)
+    withdrawing.add_argument("--source", default="csv")
+
     running = command(
         "run",
         _run,

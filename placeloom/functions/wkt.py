@@ -87,16 +87,20 @@ def wkt_kind(wkt: str) -> Column:
     return F.expr(f"IF({wkt} RLIKE r'{_USUAL_POLYGON}', 'POLYGON', ({shape_sql(wkt)}).kind)")
 
 
-def wkt_box(wkt: str) -> Column:
-    """Only the bounds that `parse_wkt` would find; null for an empty or ill-formed shape."""
+def wkt_bounds(wkt: str) -> Column:
+    """`wkt_box` without checking the text, so an ill-formed shape may have any bounds."""
     xs, ys = (
         f"TRY_CAST(regexp_extract_all({wkt}, r'{pattern}', 1) AS array<double>)"
         for pattern in (r"[(,]\s*+([-+.0-9eE]++)", r"[0-9.]\s++([-+.0-9eE]++)")
     )
     bounds = """named_struct('xmin', array_min(xs), 'ymin', array_min(ys),
                              'xmax', array_max(xs), 'ymax', array_max(ys))"""
-    is_drawn = has_positions(wkt) & wkt_kind(wkt).isNotNull()
-    return F.when(is_drawn, F.expr(let("xs", xs, let("ys", ys, bounds))))
+    return F.when(has_positions(wkt), F.expr(let("xs", xs, let("ys", ys, bounds))))
+
+
+def wkt_box(wkt: str) -> Column:
+    """Only the bounds that `parse_wkt` would find; null for an empty or ill-formed shape."""
+    return F.when(has_positions(wkt) & wkt_kind(wkt).isNotNull(), wkt_bounds(wkt))
 
 
 def surface_wkt(kind: str, members: str) -> Column:

@@ -31,7 +31,7 @@ def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Restore the archived CSV files and read them as typed rows; quarantine malformed lines."""
     folder = output_folder(spark, output_dir)
     restore_files(read_table(spark, data_dir, "place_csv_lines"), f"{folder}/files")
-    rows = read_deliveries(spark, f"{folder}/files")
+    rows = write_table(read_deliveries(spark, f"{folder}/files"), f"{folder}/rows")
     malformed = rows.where("bad_line IS NOT NULL").select("batch_no", "bad_line")
     write_table(malformed, f"{folder}/quarantine")
     return rows

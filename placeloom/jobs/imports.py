@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from placeloom.analytics.inventory import column_counts
 from placeloom.catalog import Catalog
+from placeloom.operators.joins import join_table
 from placeloom.operators.views import catalog_listing
 from placeloom.plans.batch_search import search_all
 from placeloom.plans.importing import ImportRun, import_deliveries
@@ -14,7 +15,7 @@ from placeloom.plans.refresh import Directory, upgrade_placeholders
 from placeloom.sources.catalog_store import CatalogStore
 from placeloom.sources.csv_files import read_deliveries, restore_files
 from placeloom.sources.tables import read_table
-from placeloom.sources.workspace import output_folder
+from placeloom.sources.workspace import materialise, output_folder
 
 
 def _stored_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> CatalogStore:
@@ -35,7 +36,7 @@ def csv_import(spark: SparkSession, data_dir: str, output_dir: str | None = None
     store = _stored_catalog(spark, data_dir, output_dir)
     files = store.new_folder("files")
     restore_files(read_table(spark, data_dir, "place_csv_lines"), files)
-    import_deliveries(read_deliveries(spark, files), store, source="csv")
+    import_deliveries(materialise(read_deliveries(spark, files)), store, source="csv")
     return catalog_listing(store.catalog())
 
 
@@ -75,7 +76,7 @@ def import_then_search(
     found, _ = search_all(read_table(spark, data_dir, "search_requests"), store.catalog())
     before = read_table(spark, data_dir, "places").selectExpr("id", "false AS is_new")
     return (
-        found.join(before, "id", "left")
+        join_table(found, before, "id", "left")
         .selectExpr(
             "request_id",
             "id",

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.catalog import Catalog
+from placeloom.functions.text import match_form
 from placeloom.models.categories import predict_categories, prediction_report
 from placeloom.models.conflation import Conflation
 from placeloom.models.segments import segment_cities
 from placeloom.models.tags import TagModel
+from placeloom.operators.validation import with_reasons
 from placeloom.sources.tables import read_table, write_table
 from placeloom.sources.workspace import output_folder
 
@@ -40,9 +42,27 @@ def listing_conflation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Tell which new ids in the feed are stored places, and give the best record for each."""
+    folder, catalog = output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir)
+    model = Conflation.of_feed(read_table(spark, data_dir, "place_feed"), catalog)
+    write_table(model.report(), f"{folder}/report")
+    stored = catalog.places.select(match_form("id").alias("record_key"))
+    unstored = model.merged().join(stored, "record_key", "left_anti").drop("record_key")
+    return write_table(unstored, f"{folder}/records")
+
+
+def partner_conflation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Learn from reviews which of a partner's valid listings are stored places."""
     folder = output_folder(spark, output_dir)
+    checked = with_reasons(read_table(spark, data_dir, "partner_listings"))
+    write_table(checked.where("reasons IS NOT NULL"), f"{folder}/quarantine")
     model = Conflation(
-        read_table(spark, data_dir, "place_feed"), Catalog.from_folder(spark, data_dir)
+        checked.where("reasons IS NULL").withColumnRenamed("listing_key", "record_key"),
+        read_table(spark, data_dir, "listing_reviews").toDF("record_key", "place_key"),
+        Catalog.from_folder(spark, data_dir),
+        threshold=0.5,
     )
     write_table(model.report(), f"{folder}/report")
-    return write_table(model.merged(), f"{folder}/records")
+    records = model.merged().withColumnRenamed("record_key", "listing_key")
+    return write_table(records, f"{folder}/records")

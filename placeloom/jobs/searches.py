@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.analytics.corrections import corrections
 from placeloom.analytics.inventory import category_expansions
 from placeloom.catalog import Catalog
 from placeloom.operators import filters, requests
@@ -17,7 +18,7 @@ from placeloom.operators.views import result_rows, searchable_places, with_city
 from placeloom.plans.batch_search import search_all
 from placeloom.plans.responses import distinct_responses, paged_responses, respond_to_all
 from placeloom.plans.search import search
-from placeloom.sources.tables import read_table, spread, write_table
+from placeloom.sources.tables import read_hinted_places, read_table, write_table
 from placeloom.sources.workspace import output_folder
 
 # What the single searches ask for unless they are told otherwise.
@@ -59,9 +60,9 @@ def poi_search(
     output_dir: str | None = None,
     request: str | None = EXAMPLE_REQUEST,
 ) -> DataFrame:
-    """Answer one JSON request: write its response document, and return the places it finds."""
+    """Answer one JSON request: write its response in ordered parts, and return its places."""
     result = search(Catalog.from_folder(spark, data_dir), request)
-    write_table(result.response(), output_folder(spark, output_dir))
+    result.write_response(output_folder(spark, output_dir))
     return result.rows
 
 
@@ -87,7 +88,7 @@ def search_responses(
 
 
 def response_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The response to each different search in the log, and how often it is asked: a cache."""
+    """A cache: the response to each different search in the log, in parts, and its frequency."""
     return distinct_responses(*_log_and_catalog(spark, data_dir))
 
 
@@ -138,6 +139,11 @@ def request_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("request_id", "status", "n_cities", "n_categories")
 
 
+def request_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city or category that each request probably meant, where it names none that exists."""
+    return corrections(*_log_and_catalog(spark, data_dir))
+
+
 def city_filter(
     spark: SparkSession,
     data_dir: str,
@@ -155,7 +161,7 @@ def city_filter(
 
 def name_filter(spark: SparkSession, data_dir: str, name: str = EXAMPLE_NAME) -> DataFrame:
     """The places that bear a name, whatever its case and trailing spaces."""
-    places = filters.matching(read_table(spark, data_dir, "places"), location_name=name)
+    places = filters.named(read_hinted_places(spark, data_dir), name)
     return places.select("id", "location_name", "postal_code", "latitude", "longitude")
 
 
@@ -180,7 +186,5 @@ def radius_search(
 
 def polygon_search(spark: SparkSession, data_dir: str, area: str = EXAMPLE_AREA) -> DataFrame:
     """The places whose footprint intersects one area."""
-    return (
-        filters.intersecting(spread(read_table(spark, data_dir, "places")), area)
-        .select("id", "location_name")
-    )
+    places = filters.intersecting(read_hinted_places(spark, data_dir), area)
+    return places.select("id", "location_name")

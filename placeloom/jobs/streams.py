@@ -1,4 +1,7 @@
-"""Backfills: each replays an archived table through a stream, with a restart on the way."""
+"""Backfills: each replays an archived table through a stream, with a restart on the way.
+
+Run again with the same `output_dir`, a job finishes what is left and repeats nothing.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from placeloom.catalog import Catalog
 from placeloom.operators.views import catalog_listing
 from placeloom.sources.catalog_store import CatalogStore
-from placeloom.sources.csv_files import restore_files
 from placeloom.sources.tables import read_table
 from placeloom.sources.workspace import output_folder
-from placeloom.streaming.deliveries import AreaAlerts, DeliveryQuality, import_arriving_files
+from placeloom.streaming.deliveries import AreaAlerts, DeliveryQuality
+from placeloom.streaming.inbox import deliver_archived, import_arriving_files
 from placeloom.streaming.replay import replay, replay_into
 from placeloom.streaming.requests import Answers, HourlyTraffic, RequestTable, Sessions
 
@@ -30,7 +33,7 @@ def streaming_import(
     replay(
         read_table(spark, data_dir, "place_csv_lines"),
         arrival="batch_no",
-        deliver=lambda lines: restore_files(lines, inbox),
+        deliver=lambda lines, _: deliver_archived(lines, inbox),
         start=lambda: import_arriving_files(spark, inbox, location),
     )
     return catalog_listing(CatalogStore(spark, location).catalog())
@@ -39,9 +42,10 @@ def streaming_import(
 def streaming_search(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the response to each arriving request once, and return the outcome of each."""
+    """Write the response to each arriving request once, in parts, and return its outcome."""
     answers = Answers(spark, output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir))
-    return _replay_requests(answers, data_dir).drop("response")
+    parts = _replay_requests(answers, data_dir)
+    return parts.where("from_id <=> first_id").drop("from_id", "response_part")
 
 
 def stream_request_traffic(
@@ -69,7 +73,8 @@ def stream_area_alerts(
         read_table(spark, data_dir, "search_areas"), read_table(spark, data_dir, "places")
     )
     alerts = AreaAlerts(spark, output_folder(spark, output_dir), areas, places)
-    return replay_into(alerts, read_table(spark, data_dir, "place_feed"), arrival="batch_no")
+    feed = read_table(spark, data_dir, "place_feed")
+    return replay_into(alerts, feed, arrival="batch_no").drop("id_bucket")
 
 
 def stream_feed_quality(

@@ -1,37 +1,38 @@
-"""Recognise stored places that come again under a new id, and merge the two records.
+"""Recognise stored places that come again under another id, and merge the two records.
 
-No hand labels are needed. Deliveries repeat many stored places under their own id, with the same
-drift in name and point. Those are the matches to learn from; the other stored places that such a
-row resembles or adjoins are the non-matches.
+A record is compared with the stored places that share a telling clue with it, and a logistic model
+scores each pair. It learns from reviewers' verdicts, or from the stored places that a feed repeats
+under their own id, which drift in name and point just the same.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions import geodesy
+from placeloom.functions.grids import cube_key, cube_keys_within
 from placeloom.functions.text import digest, is_filled, match_form
 from placeloom.functions.wkt import has_positions
+from placeloom.models import logistic
 from placeloom.operators.arrivals import stored_values, with_id_form
-from placeloom.operators.joins import fan_out
+from placeloom.operators.joins import fan_out, join_table, look_up
 from placeloom.operators.ordering import first_per_group
-from placeloom.operators.point_tree import PointTree
 from placeloom.operators.similar_names import Likeness, listings
 from placeloom.operators.validation import newest_rows
 from placeloom.operators.views import described_places
 from placeloom.session import concurrently
 from placeloom.sources.tables import spread
-from placeloom.sources.workspace import materialise, materialise_observed
+from placeloom.sources.workspace import materialise
 
 _LIKENESS = Likeness(radius_m=100.0)
+_CUBE_SIDE = f"{3 * _LIKENESS.radius_m}D"
 _IS_HELD_OUT = "pmod(xxhash64(digest), 5) = 0"
 
+# A clue is telling if no more stored records than this share it.
+_TELLING = 8
+
 # Fields that belong together come from one record: the delivered one, if it has the first of them.
 _FIELD_GROUPS = [
     ["location_name"],
@@ -43,62 +44,81 @@ _FIELD_GROUPS = [
     ["operation_hours"],
     ["footprint"],
 ]
-_COMPARED = [
-    "location_name",
-    "postal_code",
-    "city",
-    "brand_id",
-    "top_category",
-    "sub_category",
-    "operation_hours",
-    "footprint",
-]
+
+# The log odds that a field adds if both records have it and agree, or differ, until labels tell.
+_FIELD_PRIORS = {
+    "location_name": (1.0, 0.0),
+    "postal_code": (0.5, -1.0),
+    "city": (0.5, -2.0),
+    "brand_id": (1.0, -3.0),
+    "top_category": (0.5, -2.0),
+    "sub_category": (0.5, -1.0),
+    "operation_hours": (1.0, -0.5),
+    "footprint": (1.0, -0.5),
+}
 
 
 class Conflation:
-    """Scores each delivered place against the stored ones that it could be.
+    """Scores valid delivered rows, each with a `record_key`, against the stored places.
 
-    Records that differ only in their id are compared once, under the `digest` of their contents.
+    `verdicts` give the `place_key` that some records are known to describe, or null for a new
+    place. Records that differ only in their id are compared once, under their `digest`.
     """
 
-    def __init__(self, rows: DataFrame, catalog: Catalog, threshold: float = 0.9):
-        self._delivered, self._stored = concurrently(
+    def __init__(
+        self, rows: DataFrame, verdicts: DataFrame, catalog: Catalog, threshold: float = 0.9
+    ):
+        named = described_places(catalog).where(is_filled("location_name"))
+        self._delivered, stored = concurrently(
             rows.sparkSession,
-            lambda: _records(newest_rows(rows).withColumns(stored_values())),
-            lambda: _records(with_id_form(described_places(catalog))),
+            lambda: _records(rows.withColumns(stored_values()), "record_key"),
+            lambda: _records(named, "place_key"),
         )
         new, old = concurrently(
             rows.sparkSession,
-            lambda: materialise(first_per_group(self._delivered, ["digest"], ["id"])),
-            lambda: materialise(first_per_group(self._stored, ["digest"], ["id"])),
+            lambda: materialise(first_per_group(self._delivered, ["digest"], ["record_key"])),
+            lambda: materialise(first_per_group(stored, ["digest"], ["id"])),
         )
         self._old = old.selectExpr("digest AS right_digest", "struct(*) AS old")
-        self._repeats = (
-            self._delivered.join(
-                self._stored.selectExpr("id_form", "digest AS own_digest"), "id_form"
-            )
+        own = stored.selectExpr("place_key", "digest AS own_digest")
+        self._judged = materialise(
+            join_table(self._delivered.join(verdicts, "record_key"), own, "place_key", "left")
+            .where("place_key IS NULL OR own_digest IS NOT NULL")
             .select("digest", "own_digest")
         )
-        truth = self._repeats.groupBy("digest").agg(F.expr("min(own_digest) AS own_digest"))
-        pairs, labels = materialise_observed(
-            _candidates(new, old)
+        truth = self._judged.groupBy("digest").agg(F.expr("struct(min(own_digest) AS own) truth"))
+        self.pairs = materialise(
+            join_table(_candidates(new, old), self._old, "right_digest")
             .join(new.selectExpr("digest", "struct(*) AS new"), "digest")
             .join(truth, "digest", "left")
-            .join(self._old, "right_digest")
             .select(
-                "digest", "right_digest", _features().alias("features"), _label().alias("label")
-            ),
-            mean=f"coalesce(avg(IF({_IS_HELD_OUT}, NULL, label)), 0D)",
+                "digest",
+                "right_digest",
+                "new.record_key",
+                "old.place_key",
+                F.array(*(feature.cast("double") for feature, _ in _features())).alias("features"),
+                _label().alias("label"),
+            )
+        )
+        examples = self.pairs.where(f"label IS NOT NULL AND NOT {_IS_HELD_OUT}")
+        weights = logistic.fit(examples, [prior for _, prior in _features()])
+        likely = (
+            self.pairs.withColumn("probability", logistic.probability(weights))
+            .where(F.col("probability") >= threshold)
+            .select("digest", "right_digest", "probability")
         )
-        probability = _learn(pairs) if 0 < labels["mean"] < 1 else F.lit(0.0)
-        scored = pairs.select("digest", "right_digest", probability.alias("probability"))
-        likely = scored.where(F.col("probability") >= threshold)
         self._matches = materialise(
             first_per_group(likely, ["digest"], [F.desc("probability"), "right_digest"])
         )
 
+    @classmethod
+    def of_feed(cls, rows: DataFrame, catalog: Catalog) -> Conflation:
+        """Each id's newest row, keyed by its match form. A stored id is its own verdict."""
+        verdicts = with_id_form(catalog.places).selectExpr("id_form AS record_key", "place_key")
+        return cls(newest_rows(rows).withColumnRenamed("id_form", "record_key"), verdicts, catalog)
+
     def merged(self) -> DataFrame:
-        """One best record per delivered id that isn't stored.
+        """One best record for every `record_key`.
 
         For a match, `id` is the stored id, and stored values fill in what the delivery lacks.
         """
@@ -107,107 +127,128 @@ class Conflation:
             for group in _FIELD_GROUPS
             for field in group
         ]
-        return (
-            self._delivered.join(self._stored, "id_form", "left_anti")
-            .join(self._matches.join(self._old, "right_digest"), "digest", "left")
-            .selectExpr(
-                "id AS delivered_id",
-                "coalesce(old.id, id) AS id",
-                "old IS NOT NULL AS is_match",
-                "probability",
-                *best_values,
-            )
+        matched = join_table(self._matches, self._old, "right_digest")
+        return look_up(self._delivered, matched, "digest", "left").selectExpr(
+            "record_key",
+            "id AS delivered_id",
+            "coalesce(old.id, id) AS id",
+            "old.place_key",
+            "old IS NOT NULL AS is_match",
+            "probability",
+            *best_values,
         )
 
     def report(self) -> DataFrame:
-        """One row: precision and recall on held-out repeats, matched as if their id were new."""
-        return (
-            self._repeats.where(_IS_HELD_OUT)
-            .join(self._matches, "digest", "left")
-            .selectExpr(
-                "count(*) AS n_held_out",
-                "avg(int(right_digest = own_digest)) AS precision",
-                "avg(int(right_digest <=> own_digest)) AS recall",
-            )
+        """One row: precision and recall on the verdicts that were held out from learning."""
+        held_out = self._judged.where(_IS_HELD_OUT)
+        return join_table(held_out, self._matches, "digest", "left").selectExpr(
+            "count(*) AS n_held_out",
+            "try_divide(count_if(right_digest = own_digest), count(right_digest)) AS precision",
+            "try_divide(count_if(right_digest = own_digest), count(own_digest)) AS recall",
         )
 
 
-def _records(places: DataFrame) -> DataFrame:
+def _records(places: DataFrame, key: str) -> DataFrame:
     fields = [field for group in _FIELD_GROUPS for field in group]
+    words = F.regexp_extract_all(F.lower("location_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
     return materialise(
-        places.where(is_filled("location_name"))
-        .withColumn("footprint", F.when(has_positions("footprint"), F.col("footprint")))
-        .select(digest(*fields).alias("digest"), "id_form", "id", *fields)
-        .withColumns(geodesy.position())
+        places.withColumn("footprint", F.when(has_positions("footprint"), F.col("footprint")))
+        .select(digest(*fields).alias("digest"), key, "id", *fields)
+        .withColumns({**geodesy.position(), "words": F.array_distinct(words)})
     )
 
 
 def _candidates(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Three ways to the stored record: for a misspelt place, a renamed one and a moved one."""
+    """The stored records with a like name nearby, and those that share a clue with a new one.
+
+    A record follows all of its telling clues, and its rarest one however common that is. So it is
+    compared with a whole crowd only if nothing singles out a part of it.
+    """
 
     def alike() -> DataFrame:
         return _LIKENESS.pairs(listings(spread(new), "digest"), listings(spread(old), "digest"))
 
-    def nearest_two() -> DataFrame:
-        points = old.selectExpr("digest AS right_digest", "latitude", "longitude")
-        spots = first_per_group(points, ["latitude", "longitude"], ["right_digest"], n=2)
-        return PointTree(spots, "right_digest").nearest(new, "digest", 2, _LIKENESS.radius_m)
-
-    def same_name_and_footprint() -> DataFrame:
-        premises = F.xxhash64(match_form("location_name"), "footprint").alias("premises")
-        left, right = (
-            side.dropna(subset="footprint").select(premises, "digest") for side in (new, old)
+    def sharing_a_clue() -> DataFrame:
+        reached = cube_keys_within("", _CUBE_SIDE, f"{_LIKENESS.radius_m}D")
+        offered = _clues(spread(old), reached).withColumnRenamed("digest", "right_digest")
+        rarest = F.min("count").over(Window.partitionBy("digest"))
+        asked = _clues(spread(new), F.array(cube_key("", _CUBE_SIDE)))
+        followed = (
+            look_up(asked, offered.groupBy("clue").count(), "clue")
+            .withColumn("rarest", rarest)
+            .where(f"count <= greatest(rarest, {_TELLING})")
         )
-        return fan_out(right.toDF("premises", "right_digest"), left, "premises")
+        return fan_out(offered, followed.select("clue", "digest"), "clue")
 
-    found = concurrently(new.sparkSession, alike, nearest_two, same_name_and_footprint)
-    return (
-        reduce(DataFrame.union, (rows.select("digest", "right_digest") for rows in found))
-        .distinct()
+    by_name, by_clue = (
+        rows.select("digest", "right_digest")
+        for rows in concurrently(new.sparkSession, alike, sharing_a_clue)
     )
+    return by_name.union(by_clue).distinct()
+
+
+def _clues(records: DataFrame, cubes: Column) -> DataFrame:
+    """`(digest, clue)`: traits that count within the same cube, and those that count anywhere."""
+
+    def clue(kind: str, *values: Column | str) -> Column:
+        return F.when(F.isnotnull(values[0]), F.xxhash64(F.lit(kind), *values))
+
+    traits = F.array(
+        clue("anything", F.lit(True)),
+        clue("brand", match_form("brand_id")),
+        clue("category", match_form("top_category"), match_form("sub_category")),
+        clue("hours", "operation_hours"),
+    )
+    nearby = F.concat(F.array_compact(traits), F.transform("words", lambda w: clue("word", w)))
+    anywhere = F.array(
+        clue("point", "latitude", "longitude"),
+        clue("footprint", "footprint"),
+        clue("premises", "footprint", match_form("location_name")),
+        clue("name", match_form("location_name"), match_form("city"), match_form("postal_code")),
+    )
+    in_cubes = F.expr("flatten(transform(cubes, c -> transform(nearby, t -> xxhash64(c, t))))")
+    clues = F.explode(F.concat(in_cubes, F.array_compact(anywhere))).alias("clue")
+    return records.withColumns({"cubes": cubes, "nearby": nearby}).select("digest", clues)
 
 
 def _label() -> Column:
-    """1 for a repeat and its own stored record, 0 for it and another place, else null.
+    """1 for a record and the stored one of its verdict, 0 for it and another place, else null.
 
     The catalog itself lists some places twice. Such a twin is no example of a different place.
     """
     names = match_form("new.location_name"), match_form("old.location_name")
     twins = Likeness()
     is_twin = (
-        (F.levenshtein(*names) <= twins.max_edits)
+        F.isnotnull("truth.own")
+        & (F.levenshtein(*names) <= twins.max_edits)
         & (geodesy.chord("new.", "old.") <= twins.radius_m)
         & F.expr("new.top_category <=> old.top_category AND new.brand_id <=> old.brand_id")
     )
-    return (
-        F.when(F.expr("own_digest = right_digest"), 1.0)
-        .when(F.isnotnull("own_digest") & ~is_twin, 0.0)
-    )
+    is_other = F.isnotnull("truth") & ~is_twin
+    return F.when(F.expr("truth.own = right_digest"), 1.0).when(is_other, 0.0)
 
 
-def _features() -> Column:
-    """How far apart the records `new` and `old` are, on the ground and field by field."""
-    new, old = (
-        {name: match_form(f"{side}.{name}") for name in _COMPARED} for side in ("new", "old")
-    )
+def _features() -> list[tuple[Column, float]]:
+    """How alike the records `new` and `old` are, each way with its weight until labels tell."""
     metres = geodesy.chord("new.", "old.")
-    names = new["location_name"], old["location_name"]
+    names = match_form("new.location_name"), match_form("old.location_name")
+    n_shared = F.size(F.array_intersect("new.words", "old.words"))
+    n_words = F.size("new.words"), F.size("old.words")
     features = [
-        metres < 0.01,
-        F.least(metres / _LIKENESS.radius_m, F.lit(1.0)),
-        F.levenshtein(*names) / F.greatest(*map(F.length, names)),
-        F.expr("(new.footprint = old.footprint) IS TRUE"),
-        *(new[name].eqNullSafe(old[name]) for name in _COMPARED),
+        (F.lit(1), -14.0),
+        (metres < 0.01, 1.5),
+        (1 - F.least(metres / _LIKENESS.radius_m, F.lit(1.0)), 3.0),
+        (1 - F.least(metres / (10 * _LIKENESS.radius_m), F.lit(1.0)), 4.0),
+        (1 - F.levenshtein(*names) / F.greatest(*map(F.length, names)), 3.0),
+        (n_shared / F.greatest(*n_words, F.lit(1)), 2.0),
+        ((n_shared > 0) & (n_shared == F.least(*n_words)), 4.5),
+        (names[0] == "", 4.0),
     ]
-    return F.array(*(feature.cast("double") for feature in features))
-
-
-def _learn(pairs: DataFrame) -> Column:
-    """Fit a logistic regression, and return its probability as an expression on `features`."""
-    examples = pairs.where(f"label IS NOT NULL AND NOT {_IS_HELD_OUT}")
-    model = (
-        LogisticRegression(regParam=1e-3, tol=1e-4)
-        .fit(examples.select("label", array_to_vector(F.col("features")).alias("features")))
-    )
-    terms = [f"{float(weight)}D * features[{i}]" for i, weight in enumerate(model.coefficients)]
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+    for field, (if_equal, if_different) in _FIELD_PRIORS.items():
+        new, old = (F.nullif(match_form(f"{side}.{field}"), F.lit("")) for side in ("new", "old"))
+        features += [
+            ((new == old).eqNullSafe(True), if_equal),
+            ((new != old).eqNullSafe(True), if_different),
+            (new.isNull() != old.isNull(), 0.0),
+        ]
+    return features

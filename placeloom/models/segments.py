@@ -24,7 +24,6 @@ from placeloom.sources.workspace import materialise
 ship_with_tasks(__name__)
 
 _STARTS = 48
-_MOST_PASSES = 30
 _WORTHWHILE_GAIN = 0.005
 _SQUARED_DISTANCE = (
     "aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)), 0D, (s, d) -> s + d)"
@@ -82,12 +81,11 @@ def _best_centres(cities: DataFrame, k: int) -> list[list[float]]:
     if not centres.size:
         return []
     least = np.inf
-    for _ in range(_MOST_PASSES):
+    while True:
         centres, costs = _improved(cities, centres)
         if costs.min() >= least * (1 - _WORTHWHILE_GAIN):
-            break
+            return centres[costs.argmin()].tolist()
         least = costs.min()
-    return centres[costs.argmin()].tolist()
 
 
 def _starting_centres(cities: DataFrame, k: int) -> np.ndarray:

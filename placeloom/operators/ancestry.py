@@ -2,7 +2,8 @@
 
 Only *venues*, the places that are somebody's parent, take part. After k passes each knows its
 ancestor 2^k links up, so the passes grow with the logarithm of the longest chain, and no pass
-lists ancestor-descendant pairs.
+lists ancestor-descendant pairs. Walks converge on their root, so every join towards an ancestor is
+one that shares the rows of a hot key among tasks.
 """
 
 from __future__ import annotations
@@ -10,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.operators.joins import look_up
-from placeloom.operators.links import is_parent
+from placeloom.operators.joins import join_table, look_up
+from placeloom.operators.links import with_parent
 from placeloom.sources.workspace import materialise, materialise_observed
 
 _CYCLE_STRETCH = 100_000
@@ -20,7 +21,7 @@ _CYCLE_STRETCH = 100_000
 class LinkWalk:
     """The walks up from all venues among `places`.
 
-    In the state of a pass, `jump` is where a `venue`'s walk has got to, after `depth` links; a root
+    In each of `passes`, `jump` is where a `venue`'s walk has got to, after `depth` links; a root
     jumps to itself. `low` is the smallest key passed, first after `low_depth` links. A walk that
     passes its `low` twice has gone around a cycle. `head` is then that key, or else the root.
     """
@@ -30,8 +31,9 @@ class LinkWalk:
         links = places.select("place_key", "parent_key")
         parents = links.selectExpr("parent_key AS place_key").distinct()
         venues = materialise(links.join(parents, "place_key", "left_semi"))
+        above = venues.selectExpr("place_key AS parent_key", "place_key AS up")
         state = (
-            venues.join(venues.selectExpr("place_key AS up"), F.expr("parent_key = up"), "left")
+            join_table(venues, above, "parent_key", "left")
             .selectExpr(
                 "place_key AS venue",
                 "coalesce(up, place_key) AS jump",
@@ -41,10 +43,10 @@ class LinkWalk:
                 "IF(up IS NULL, place_key, NULL) AS head",
             )
         )
-        self._passes: list[DataFrame] = []
+        self.passes: list[DataFrame] = []
         while True:
             state, seen = materialise_observed(state, walking="count_if(head IS NULL)")
-            self._passes.append(state)
+            self.passes.append(state)
             if not seen["walking"]:
                 break
             state = _doubled(state)
@@ -55,14 +57,14 @@ class LinkWalk:
         Every finished walk has jumped onto a root or a cycle, and the members of a cycle onto all
         of its members. So the jumps that didn't end at a root mark exactly the cycles.
         """
-        final = self._passes[-1]
+        final = self.passes[-1]
         ends = final.selectExpr("jump AS venue", "true AS is_end").distinct()
         roots = final.where("depth = 0").selectExpr("venue AS head", "true AS is_rooted")
         status = (
             "CASE WHEN is_rooted THEN 'rooted' WHEN is_end THEN 'in_cycle' ELSE 'under_cycle' END"
         )
         return (
-            final.join(roots, "head", "left")
+            join_table(final, roots, "head", "left")
             .join(ends, "venue", "left")
             .selectExpr("venue", "head", "depth", "low_depth", f"{status} AS status")
         )
@@ -70,17 +72,17 @@ class LinkWalk:
     def ancestry(self) -> DataFrame:
         """Each place's `status` ('rooted', 'in_cycle' or 'under_cycle'), `root_id` and `depth`."""
         ids = self.places.selectExpr("place_key AS head", "id AS head_id")
-        venues = materialise(self.venues().join(ids, "head"))
+        venues = materialise(join_table(self.venues(), ids, "head"))
         on_cycles = (
             venues.where("status = 'in_cycle'")
             .selectExpr("venue AS place_key", "true AS loops")
         )
         status = """
-            CASE WHEN venue IS NULL OR status = 'rooted' THEN 'rooted'
+            CASE WHEN status IS NULL OR status = 'rooted' THEN 'rooted'
                  WHEN loops THEN 'in_cycle'
                  ELSE 'under_cycle' END"""
         return (
-            self.places.join(venues, is_parent("venue"), "left")
+            with_parent(self.places, venues.select("venue", "status", "head_id", "depth"))
             .join(on_cycles, "place_key", "left")
             .withColumn("status", F.expr(status))
             .selectExpr(
@@ -133,8 +135,8 @@ class LinkWalk:
             )
         )
         cycle_jumps = cycles.selectExpr("venue AS jump")
-        for k, state in enumerate(self._passes):
-            jumps = state.where(f"depth = {2**k}").join(cycle_jumps, "jump", "left_anti")
+        for k, state in enumerate(self.passes):
+            jumps = join_table(state.where(f"depth = {2**k}"), cycle_jumps, "jump", "left_anti")
             kept_and_handed_up = (
                 f"stack(2, venue, levels, jump, levels + {2**k}) AS (venue, levels)"
             )
@@ -157,7 +159,7 @@ class LinkWalk:
         """All that is on or under a cycle descends from each member, bar the member itself."""
         places = self.places.selectExpr("place_key AS venue", "brand_key", "parent_key")
         brands = materialise(
-            places.join(unrooted.selectExpr("venue AS parent_key", "head"), "parent_key")
+            join_table(places, unrooted.selectExpr("venue AS parent_key", "head"), "parent_key")
             .groupBy("head", "brand_key")
             .agg(F.expr("count(*) AS n"), F.expr("min(venue) AS venue"))
         )
@@ -167,7 +169,7 @@ class LinkWalk:
         )
         sole_outlets = brands.where("n = 1 AND brand_key IS NOT NULL").select("venue", "n")
         hanging = (
-            places.join(cycles.withColumnRenamed("venue", "parent_key"), "parent_key")
+            join_table(places, cycles.withColumnRenamed("venue", "parent_key"), "parent_key")
             .join(cycles.select("venue"), "venue", "left_anti")
             .join(trees, "venue", "left")
             .selectExpr("head", "low_depth", "coalesce(n_levels, 0) + 1 AS levels")
@@ -187,9 +189,9 @@ class LinkWalk:
 
 
 def _doubled(state: DataFrame) -> DataFrame:
-    onward = state.toDF(*(f"next_{column}" for column in state.columns))
+    onward = state.toDF("jump", *(f"next_{column}" for column in state.columns[1:]))
     return (
-        state.join(onward, F.expr("jump = next_venue"))
+        join_table(state, onward, "jump")
         .selectExpr(
             "venue",
             "next_jump AS jump",

@@ -1,14 +1,22 @@
-"""Filters for one search. Their values are literals, so Spark applies them at the scan."""
+"""Filters for one search.
+
+Their values are literals, so Parquet tests points, and the `schemas.PLACE_HINTS` of names and
+footprints, at the scan. Places that were stored without hints are all read.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.functions import geodesy, planar
 from placeloom.functions.binding import once
 from placeloom.functions.text import match_form
-from placeloom.operators.shape_join import outlined, with_box
+from placeloom.functions.wkt import wkt_bounds, wkt_kind
+from placeloom.operators.shape_join import outlined
+from placeloom.sources.tables import spread
 
 
 def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
@@ -19,6 +27,12 @@ def matching(rows: DataFrame, **wanted: str | None) -> DataFrame:
     return rows
 
 
+def named(places: DataFrame, name: str) -> DataFrame:
+    """The places whose `location_name` matches a text as a whole."""
+    hinted = _by_hints(places, F.col("name_form") == match_form(F.lit(name)))
+    return matching(hinted, location_name=name)
+
+
 def matching_cities(
     cities: DataFrame,
     country: str | None = None,
@@ -54,9 +68,25 @@ def intersecting(places: DataFrame, wkt: str) -> DataFrame:
     prepared = area.select(F.to_json("area")).first()
     if prepared is None:
         return places.limit(0)
+    bounds = json.loads(prepared[0])
+    is_near = " AND ".join(
+        f"footprint_box.{axis}min <= {bounds[f'{axis}max']}D"
+        f" AND footprint_box.{axis}max >= {bounds[f'{axis}min']}D"
+        for axis in "xy"
+    )
+    is_well_formed = wkt_kind("footprint").isNotNull()
+    meets = is_well_formed & planar.intersects("area", "footprint", "box")
     return (
-        with_box(places)
+        spread(_by_hints(places, F.expr(is_near)))
+        .withColumn("box", once(wkt_bounds("footprint")))
         .withColumn("area", F.from_json(F.lit(prepared[0]), area.schema["area"].dataType))
-        .where(planar.boxes_meet("area", "box") & planar.intersects("area", "footprint", "box"))
+        .where(F.when(planar.boxes_meet("area", "box"), meets))
         .select(places.columns)
     )
+
+
+def _by_hints(places: DataFrame, condition: Column) -> DataFrame:
+    """The places whose hints meet a condition, and those that have none."""
+    if "name_form" not in places.columns:
+        return places
+    return places.where(condition | F.isnull("name_form"))

@@ -103,12 +103,16 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def join_table(
-    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    counted: str | None = None,
 ) -> DataFrame:
     """Join rows to a stored table, or a view of one, with one row per key or a bounded number."""
     if fits_broadcast(table.sparkSession, size_in_memory(table)):
         return rows.join(F.broadcast(table), on, how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, counted)
 
 
 def look_up(
@@ -167,9 +171,12 @@ def salted_join(
 
 
 def _row_hash(rows: DataFrame) -> str:
-    """SQL for a hash of a row's plain values. Unlike a random number, a retried task repeats it."""
+    """SQL for a hash of a row's plain values and its task, which tells even exact copies apart.
+
+    Unlike a random number, a retried task repeats it.
+    """
     plain = [f"`{field.name}`" for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    return f"xxhash64({', '.join(plain)})"
+    return f"xxhash64({', '.join([*plain, 'spark_partition_id()'])})"
 
 
 def absent_from(rows: DataFrame, known: DataFrame, on: str | list[str]) -> DataFrame:
@@ -249,7 +256,7 @@ def balanced_join(
     Probes whose measured `size` fits are broadcast, so the rows never move and no key is hot.
     Otherwise the pairs of each hot key are cut into a grid of blocks that go to different tasks
     (Okcan and Riedewald, 2011), and every pair meets in exactly one block. If at least the probes'
-    keys can be broadcast, rows without a partner are spared the shuffle.
+    different keys can be broadcast, rows without a partner are spared the shuffle.
     """
     same_key = F.expr(f"{on} = _probe_key")
     matches = same_key if condition is None else same_key & condition
@@ -257,8 +264,9 @@ def balanced_join(
         probes = F.broadcast(probes.withColumnRenamed(on, "_probe_key"))
         return rows.join(probes, matches).drop("_probe_key")
 
-    if size.keys_fit_broadcast:
-        rows = rows.join(F.broadcast(probes.select(on)), on, "left_semi")
+    keys = measure(probes.select(on).distinct())
+    if keys.fits_broadcast:
+        rows = rows.join(F.broadcast(keys.rows), on, "left_semi")
     grids = F.broadcast(_block_grids(rows, probes, on))
     rows = _in_blocks(rows, grids, on, own="row", other="probe")
     probes = (

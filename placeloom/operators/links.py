@@ -2,25 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.functions.text import match_form, match_forms
-from placeloom.operators.joins import narrowed
+from placeloom.operators.joins import join_table, narrowed
 
 
-def is_parent(key: str) -> Column:
-    """The condition for a left join from places to their parents, whose key is in `key`.
+def with_parent(rows: DataFrame, parents: DataFrame) -> DataFrame:
+    """Add the columns that `parents` has for each row's `parent_key`; its first column is the key.
 
     Most places have no parent. They join under their own key, so that null isn't a hot key.
     """
-    return F.expr(f"coalesce(parent_key, place_key) = {key} AND parent_key IS NOT NULL")
+    key, *added = parents.columns
+    keyed = rows.withColumn("_parent", F.coalesce("parent_key", "place_key"))
+    return (
+        join_table(keyed, parents.withColumnRenamed(key, "_parent"), "_parent", "left")
+        .selectExpr(*rows.columns, *(f"IF(parent_key IS NULL, NULL, {c}) AS {c}" for c in added))
+    )
 
 
 def with_parent_id(rows: DataFrame, places: DataFrame) -> DataFrame:
     """Add `parent_id`, the id of the place that `parent_key` names; null if it names none."""
-    parents = places.selectExpr("place_key AS _parent", "id AS parent_id")
-    return rows.join(parents, is_parent("_parent"), "left").drop("_parent")
+    return with_parent(rows, places.selectExpr("place_key", "id AS parent_id"))
 
 
 def parents_of(few: DataFrame, places: DataFrame) -> DataFrame:
@@ -31,8 +35,11 @@ def parents_of(few: DataFrame, places: DataFrame) -> DataFrame:
 def with_parent_key(rows: DataFrame, register: DataFrame) -> DataFrame:
     """The reverse of `with_parent_id` for delivered rows, through an `arrivals.place_register`."""
     parents = register.selectExpr("id_form AS _parent", "place_key AS parent_key")
-    names_it = F.coalesce(match_form("parent_id"), "id_form") == F.col("_parent")
-    return rows.join(parents, names_it & F.isnotnull("parent_id"), "left").drop("_parent")
+    keyed = rows.withColumn("_parent", F.coalesce(match_form("parent_id"), "id_form"))
+    return (
+        join_table(keyed, parents, "_parent", "left")
+        .selectExpr(*rows.columns, "IF(parent_id IS NULL, NULL, parent_key) AS parent_key")
+    )
 
 
 def link_changes(accepted: DataFrame, register: DataFrame) -> DataFrame:

@@ -62,8 +62,11 @@ def with_parts(
     rows: DataFrame, keys: Sequence[str], order: str, part_rows: int = PART_ROWS
 ) -> DataFrame:
     """Cut each group, in `order`, into stretches of at most `part_rows`; `part` sorts likewise."""
-    ordered, _ = numbered(rows, [*keys, order])
-    return ordered.withColumn("part", F.expr(f"position DIV {part_rows}")).drop("position")
+    return (
+        rows.repartitionByRange(*keys, order)
+        .sortWithinPartitions(*keys, order)
+        .withColumn("part", F.expr(f"monotonically_increasing_id() DIV {part_rows}"))
+    )
 
 
 def comma_joined(text: str, order: str) -> Column:

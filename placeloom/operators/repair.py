@@ -70,7 +70,10 @@ def repaired_rows(rows: DataFrame) -> DataFrame:
     Rings are closed, unreadable positions dropped, and crossing rings cut into simple ones that
     cover the same ground. `is_repaired` tells whether that worked; `damaged_wkt` is the text as
     delivered. `reasons` are those for which validation would still reject the row.
+
+    Only rings that still cross themselves once they are closed are handed to Python.
     """
+    untangled = F.arrow_udf(_untangle_all, MEMBERS_TYPE)
     damaged = (
         with_shape(spread(rows).where(is_filled("polygon_wkt")), "polygon_wkt")
         .withColumn("is_tangled", crosses_itself("shape"))
@@ -79,7 +82,9 @@ def repaired_rows(rows: DataFrame) -> DataFrame:
         .withColumn(
             "members", once(F.expr(f"IF(defect = 'not_a_polygon', array(), {_salvaged_members()})"))
         )
-        .withColumn("members", F.arrow_udf(_untangle_all, MEMBERS_TYPE)("members"))
+        .withColumn("salvaged", F.expr("named_struct('kind', 'MULTIPOLYGON', 'members', members)"))
+        .withColumn("tangle", once(F.when(crosses_itself("salvaged"), F.col("members"))))
+        .withColumn("members", F.coalesce(untangled("tangle"), "members"))
         .withColumn("kind", F.expr("IF(size(members) = 1, 'POLYGON', 'MULTIPOLYGON')"))
         .withColumn("mended", surface_wkt("kind", "members"))
     )
@@ -94,30 +99,44 @@ def repaired_rows(rows: DataFrame) -> DataFrame:
 
 def _untangle_all(shapes: pa.Array) -> pa.Array:
     """Redraw polygons with simple rings. Exact fractions make edges meet in truly one spot."""
+    is_tangled = shapes.is_valid().to_numpy(zero_copy_only=False)
     untangled = [
         [
             [[{"x": float(x), "y": float(y)} for x, y in ring] for ring in polygon]
             for rings in members
             for polygon in _nested(_loops(_boundary_pieces(rings)))
         ]
-        for members in shapes.to_pylist()
+        for members in shapes.drop_null().to_pylist()
     ]
-    return pa.array(untangled, shapes.type)
+    rows = pa.array(np.cumsum(is_tangled) - 1, mask=~is_tangled)
+    return pa.array(untangled, shapes.type).take(rows)
 
 
 def _turn(a: Spot, b: Spot, c: Spot) -> Fraction:
     return (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
 
 
+def _touching_boxes(low: np.ndarray, high: np.ndarray) -> list[np.ndarray]:
+    """For each box, the others that it meets, by a sweep from west to east."""
+    order = np.argsort(low[:, 0])
+    firsts = np.arange(1, len(order) + 1)
+    counts = np.searchsorted(low[order, 0], high[order, 0], "right") - firsts
+    west = np.repeat(order, counts)
+    east = order[np.arange(counts.sum()) + np.repeat(firsts - (counts.cumsum() - counts), counts)]
+    meet = (low[west, 1] <= high[east, 1]) & (low[east, 1] <= high[west, 1])
+    own, other = np.hstack([[west[meet], east[meet]], [east[meet], west[meet]]])
+    return np.split(other[np.argsort(own)], np.bincount(own, minlength=len(order)).cumsum()[:-1])
+
+
 def _boundary_pieces(rings: list[list[dict]]) -> list[tuple[Spot, Spot]]:
     """Cut the edges wherever they meet. A piece that is drawn twice bounds nothing, and goes."""
     ends = np.array([[(p["x"], p["y"]) for p in edge] for ring in rings for edge in pairwise(ring)])
-    low, high = ends.min(axis=1), ends.max(axis=1)
     edges = [[tuple(map(Fraction, end)) for end in edge] for edge in ends]
+    neighbours = _touching_boxes(ends.min(axis=1), ends.max(axis=1))
     pieces = Counter()
-    for i, (a, b) in enumerate(edges):
+    for (a, b), others in zip(edges, neighbours):
         stops = {a, b}
-        for j in np.flatnonzero(((low <= high[i]) & (high >= low[i])).all(axis=1)):
+        for j in others:
             c, d = edges[j]
             before, after = _turn(a, b, c), _turn(a, b, d)
             if before == after == 0:
@@ -136,14 +155,16 @@ def _loops(pieces: list[tuple[Spot, Spot]]) -> list[list[Spot]]:
         onward[b].append(a)
     loops = []
     for start in onward:
-        trail = [start]
+        trail, positions = [start], {start: 0}
         while onward[trail[-1]]:
             spot = onward[trail[-1]].pop(0)
             onward[spot].remove(trail[-1])
-            if spot in trail:
-                first = trail.index(spot)
+            if spot in positions:
+                first = positions[spot]
                 loops.append([*trail[first:], spot])
-                del trail[first:]
+                while len(trail) > first:
+                    del positions[trail.pop()]
+            positions[spot] = len(trail)
             trail.append(spot)
     return loops
 

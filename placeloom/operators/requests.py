@@ -14,6 +14,7 @@ from placeloom.functions.json_text import (
 )
 from placeloom.functions.text import decimal_number, match_forms
 from placeloom.functions.wkt import wkt_kind
+from placeloom.operators.joins import join_table
 from placeloom.operators.settings import SearchDefaults
 from placeloom.operators.views import category_paths
 
@@ -118,7 +119,6 @@ def _count_matches(parsed: DataFrame, table: DataFrame, name: str, **columns: st
     )
     asked = F.array(*match_forms(**{criterion: criterion for criterion in columns}).values())
     return (
-        parsed.withColumn("_asked", asked)
-        .join(counts, "_asked", "left")
+        join_table(parsed.withColumn("_asked", asked), counts, "_asked", "left")
         .selectExpr(*parsed.columns, f"IF(form = 'invalid', NULL, coalesce(_count, 0)) AS {name}")
     )

@@ -16,7 +16,7 @@ from placeloom.functions import planar
 from placeloom.functions.binding import once
 from placeloom.functions.text import is_filled
 from placeloom.functions.wkt import has_positions, parse_wkt, wkt_box, wkt_kind
-from placeloom.operators.joins import balanced_join, explode_keys, measure
+from placeloom.operators.joins import Measured, balanced_join, explode_keys, measure
 
 # Cell widths in degrees, from about 200 m up. The last tier is a single cell.
 _CELL_DEGREES = [2.0**-9, 2.0**-6, 2.0**-3, 1.0, 8.0, float("inf")]
@@ -84,17 +84,26 @@ def _meeting_keys(box: str, other_tiers: Iterable[int], is_area: bool) -> str:
     return f"concat({leading}, {following})"
 
 
+def prepare_areas(areas: DataFrame) -> Measured:
+    """The outlines of areas' `wkt`, written, for any number of calls of `join_prepared`."""
+    return measure(
+        outlined(areas).withColumn("tier", _tier("area")),
+        copies=f"size({_meeting_keys('area', _ALL_TIERS, is_area=True)})",
+    )
+
+
 def shape_join(areas: DataFrame, places: DataFrame, condition: Column | None = None) -> DataFrame:
-    """Every area and place whose `wkt` and `footprint` share a point, with their other columns.
+    """Every area and place whose `wkt` and `footprint` share a point, with their other columns."""
+    return join_prepared(prepare_areas(areas), places, condition)
+
+
+def join_prepared(sized: Measured, places: DataFrame, condition: Column | None = None) -> DataFrame:
+    """`shape_join` for the result of `prepare_areas`.
 
     A pair that shares several cells is kept in the one with the lower left corner of the boxes'
     overlap (Dittrich and Seeger, 2000), so nothing has to be deduplicated.
     """
-    columns = [*areas.drop("wkt").columns, *places.drop("footprint").columns]
-    sized = measure(
-        outlined(areas).withColumn("tier", _tier("area")),
-        copies=f"size({_meeting_keys('area', _ALL_TIERS, is_area=True)})",
-    )
+    columns = [*sized.rows.drop("area", "tier").columns, *places.drop("footprint").columns]
     # Areas are copied to every coarser tier. With very many, it pays to see which ones have places.
     places, place_tiers = with_box(places).withColumn("tier", _tier("box")), _ALL_TIERS
     if not sized.keys_fit_broadcast:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from placeloom.functions import geodesy
 from placeloom.functions.grids import cube_key, cube_keys_within
 from placeloom.functions.text import is_filled, match_form
-from placeloom.operators.joins import dealt_evenly, fan_out, look_up
+from placeloom.operators.joins import balanced_join, dealt_evenly, fan_out, look_up, measure
 from placeloom.sources.workspace import materialise
 
 # The width of a neighbourhood's cube, and of a region, in radii.
@@ -23,6 +23,14 @@ _CUBE_RADII = 3
 _REGION_RADII = 100
 
 
+def shortened(name: str, max_edits: int) -> str:
+    """SQL for a name and all that deleting up to `max_edits` of its characters leaves."""
+    return f"""
+        aggregate(sequence(1, {max_edits}), array({name}), (texts, edit) ->
+            array_distinct(flatten(transform(texts, text ->
+                transform(sequence(1, length(text) + 1), i -> overlay(text, '', i, 1))))))"""
+
+
 def listings(places: DataFrame, *columns: str) -> DataFrame:
     """The named places with the given columns, their `name` in match form, and their position."""
     return (
@@ -52,10 +60,11 @@ class Likeness:
             "cube", F.explode(cube_keys_within("", self._side, f"{self.radius_m}D"))
         )
 
-    def nearby_names(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Each left listing with every similar `other_name` that may be within reach on the right.
+    def pooled_names(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """The names at home in each cube on the left, or within reach of it on the right.
 
-        `name_edits` is their edit distance, and `n_other` the listings that may bear the name.
+        Each has the `pool` within which it is compared. That is its cube, unless the cube has many
+        names: the crowded cubes of a region have largely the same ones, so they pool them.
         """
         homes = self._at_home(left).selectExpr("cube", "name", "x", "y", "z", "true AS is_home")
         visits = self._visiting(right).selectExpr("cube", "name", "x", "y", "z", "false")
@@ -68,43 +77,51 @@ class Likeness:
                 F.min(cube_key("", f"{_REGION_RADII * self.radius_m}D")).alias("region"),
             )
         )
-        # The crowded cubes of a region have largely the same names, so they pool them.
         pools = (
             names.groupBy("cube")
             .agg(
-                F.expr("double(count_if(is_home)) * count_if(n_other > 0) AS n_pairs"),
+                F.expr("any(is_home) AND any(n_other > 0) AS has_pairs"),
+                F.expr(f"count(*) > {self.crowded_names} AS is_crowded"),
                 F.expr("min(region) AS region"),
             )
-            .where("n_pairs > 0")
-            .withColumn("is_crowded", F.col("n_pairs") > self.crowded_names**2)
+            .where("has_pairs")
             .selectExpr("cube", "is_crowded", "IF(is_crowded, region, cube) AS pool")
         )
-        pooled = look_up(names, pools, "cube")
+        return look_up(names, pools, "cube")
+
+    def blocks(self, pooled: DataFrame) -> DataFrame:
+        """`(block, pool, name)`: the keys under which `pooled_names` meet to be compared."""
+        stems = f"IF(is_crowded, {shortened('name', self.max_edits)}, array(''))"
+        return (
+            dealt_evenly(pooled, "pool", "name")
+            .select("pool", "is_crowded", "name")
+            .distinct()
+            .selectExpr(f"explode(transform({stems}, s -> xxhash64(pool, s)))", "pool", "name")
+            .toDF("block", "pool", "name")
+        )
+
+    def nearby_names(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Each left listing with every similar `other_name` that may be within reach on the right.
+
+        `name_edits` is their edit distance, and `n_other` the listings that may bear the name.
+        """
+        pooled = self.pooled_names(left, right)
         at_home = pooled.where("is_home").select("pool", "cube", "name")
         different = at_home.join(self._similar_within_pools(pooled), ["pool", "name"])
         same = at_home.selectExpr("*", "name AS other_name", "0 AS name_edits")
-        others = names.where("n_other > 0").selectExpr("cube", "name AS other_name", "n_other")
+        others = pooled.where("n_other > 0").selectExpr("cube", "name AS other_name", "n_other")
         similar = different.unionByName(same).join(others, ["cube", "other_name"]).drop("pool")
         return look_up(self._at_home(left), similar, ["cube", "name"])
 
     def _similar_within_pools(self, pooled: DataFrame) -> DataFrame:
         """Each two different names of a pool that are few edits apart, both ways."""
-        shortened = f"""
-            aggregate(sequence(1, {self.max_edits}), array(name), (texts, edit) ->
-                array_distinct(flatten(transform(texts, text ->
-                    transform(sequence(1, length(text) + 1), i -> overlay(text, '', i, 1))))))"""
-        stems = f"IF(is_crowded, {shortened}, array(''))"
-        blocks = (
-            dealt_evenly(pooled, "pool", "name")
-            .select("pool", "is_crowded", "name")
-            .distinct()
-            .selectExpr(f"explode(transform({stems}, s -> xxhash64(pool, s)))", "pool", "name")
-            .toDF("block", "pool", "name")
-        )
+        blocks = measure(self.blocks(pooled))
+        others = blocks.rows.toDF("block", "other_pool", "other")
+        is_near = f"levenshtein(name, other, {self.max_edits}) >= 0"
+        is_similar = F.expr(f"pool = other_pool AND name < other AND {is_near}")
         both_ways = "stack(2, name, other, other, name) AS (name, other_name)"
         return (
-            blocks.join(blocks.toDF("block", "pool", "other").hint("merge"), ["block", "pool"])
-            .where(f"name < other AND levenshtein(name, other, {self.max_edits}) >= 0")
+            balanced_join(blocks.rows, others, blocks, "block", is_similar)
             .selectExpr("pool", "levenshtein(name, other) AS name_edits", both_ways)
             .distinct()
         )

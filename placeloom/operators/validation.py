@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from placeloom.functions.binding import once
 from placeloom.functions.text import is_filled, match_form
 from placeloom.functions.wkt import FOOTPRINT_KINDS, wkt_kind
+from placeloom.operators.joins import look_up
 from placeloom.operators.ordering import first_per_group
 from placeloom.schemas import DELIVERY_COLUMNS, DELIVERY_REQUIRED, DELIVERY_WIDTHS
+from placeloom.sources.tables import spread
 
 MALFORMED_LINE = "malformed_line"
 
@@ -58,24 +60,34 @@ def newest_rows(rows: DataFrame) -> DataFrame:
 def with_verdicts(rows: DataFrame) -> DataFrame:
     """Add `reasons` and a `verdict` of 'accepted', 'duplicate' or 'rejected' to every row.
 
-    Of the valid rows with one id in one batch, the smallest in column order is accepted. Rows first
-    compete with those read by the same task, and only the winners of these heats meet in a final.
-    So no task ever holds all the copies of a much-repeated id.
+    Of the valid rows with one id in one batch, the smallest in column order is accepted. The ids
+    alone tell which rows have a rival, and only those are shuffled. `rows` is read more than once,
+    so it should be a stored table.
+    """
+    keyed = rows.withColumn("_entry", F.xxhash64(match_form("id"), "batch_no"))
+    repeated = keyed.groupBy("_entry").agg(F.expr("count(*) AS _n_rivals")).where("_n_rivals > 1")
+    checked = with_reasons(look_up(spread(keyed), repeated, "_entry", "left", counted="_n_rivals"))
+    unrivalled = checked.where("_n_rivals IS NULL").withColumn("has_won", F.lit(True))
+    verdict = "IF(reasons IS NOT NULL, 'rejected', IF(has_won, 'accepted', 'duplicate'))"
+    return (
+        unrivalled.union(_contest(checked.where("_n_rivals IS NOT NULL")))
+        .selectExpr(*rows.columns, f"{verdict} AS verdict", "reasons")
+    )
+
+
+def _contest(rivals: DataFrame) -> DataFrame:
+    """Add `has_won`. Rows first compete with those read by the same task, and only the winners of
+    these heats meet in a final. So no task ever holds all the copies of a much-repeated id.
     """
 
     def wins(lane: Column | str) -> Column:
         contest = Window.partitionBy("id_form", "batch_no", "reasons", lane)
         return F.row_number().over(contest.orderBy(*DELIVERY_COLUMNS)) == 1
 
-    verdict = """
-        CASE WHEN reasons IS NOT NULL THEN 'rejected'
-             WHEN won_heat AND won_final THEN 'accepted'
-             ELSE 'duplicate' END"""
     return (
-        with_reasons(rows)
-        .withColumns({"id_form": match_form("id"), "heat": F.spark_partition_id()})
+        rivals.withColumns({"id_form": match_form("id"), "heat": F.spark_partition_id()})
         .withColumn("won_heat", wins("heat"))
         .withColumn("lane", F.expr("IF(won_heat, -1, heat)"))
         .withColumn("won_final", wins("lane"))
-        .selectExpr(*rows.columns, f"{verdict} AS verdict", "reasons")
+        .selectExpr(*rivals.columns, "won_heat AND won_final AS has_won")
     )

@@ -66,24 +66,26 @@ def with_brand(rows: DataFrame, brands: DataFrame, how: str = "inner") -> DataFr
     return join_table(rows, brands.withColumnRenamed("name", "brand"), "brand_key", how)
 
 
-def searchable_places(catalog: Catalog) -> DataFrame:
+def searchable_places(catalog: Catalog, among: DataFrame | None = None) -> DataFrame:
     """The places that a search can find: those with a city and a top category, spelled out."""
-    return with_city(with_category(spread(catalog.places), catalog.categories), catalog.cities)
+    places = spread(catalog.places) if among is None else among
+    return with_city(with_category(places, catalog.categories), catalog.cities)
 
 
-def described_places(catalog: Catalog) -> DataFrame:
+def described_places(catalog: Catalog, *hints: str) -> DataFrame:
     """All places with parent id, brand, categories and city spelled out; null where links fail."""
-    places = with_parent_id(catalog.places, catalog.places)
+    own = catalog.places.columns
+    places = with_parent_id(catalog.hinted_places.select(*own, *hints), catalog.places)
     places = with_brand(places, catalog.brands, "left")
     places = with_category(places, catalog.categories, "left")
     return with_city(places, catalog.cities, "left")
 
 
-def catalog_listing(catalog: Catalog) -> DataFrame:
+def catalog_listing(catalog: Catalog, *hints: str) -> DataFrame:
     """One readable row per place, with its number of tags, for reviewing an import."""
     n_tags = F.expr("count(DISTINCT tag_key) AS n_tags")
     return (
-        described_places(catalog)
+        described_places(catalog, *hints)
         .join(catalog.place_tags.groupBy("place_key").agg(n_tags), "place_key", "left")
         .selectExpr(
             "id",
@@ -102,14 +104,20 @@ def catalog_listing(catalog: Catalog) -> DataFrame:
             "operation_hours",
             "geometry_type",
             "coalesce(n_tags, 0) AS n_tags",
+            *hints,
         )
     )
 
 
 def result_rows(found: DataFrame, places: DataFrame) -> DataFrame:
     """Rows of `searchable_places` as search results. Parents are looked up among all `places`."""
+    return as_results(with_parent_id(found, places))
+
+
+def as_results(found: DataFrame) -> DataFrame:
+    """`result_rows` for rows that have their `parent_id`; their order is kept."""
     return (
-        with_shape(with_parent_id(found, places), "footprint")
+        with_shape(found, "footprint")
         .withColumns({"point": point_geojson(), "polygon": shape_geojson("shape")})
         .withColumnsRenamed(
             {"region": "region_code", "city": "city_name", "top_category": "category"}

@@ -2,22 +2,23 @@
 
 Criteria are optional, and a join on "matches or wasn't asked" would compare every request with
 every place. Instead each request takes one of three equi-joins, by its area, by its circle, or by
-exactly the texts it gives; whatever else it asks for is checked within that join.
+its name and city; whatever else it asks for is checked within that join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions import geodesy
-from placeloom.functions.text import digest, match_form
+from placeloom.functions.text import digest, match_form, match_forms
 from placeloom.operators.circle_join import circle_join
-from placeloom.operators.joins import balanced_join, explode_keys, measure
+from placeloom.operators.joins import balanced_join, explode_keys, fan_out, measure
 from placeloom.operators.links import with_parent_id
 from placeloom.operators.requests import (
     CRITERIA,
@@ -69,7 +70,7 @@ def search_all(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
     matches = match_places(
         prepared.where("status = 'ok'"),
         ["request_id"],
-        searchable_places(catalog),
+        catalog,
         ["place_key", "id", "parent_key", *shown],
     )
     found = (
@@ -84,12 +85,12 @@ def search_all(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
 def match_places(
     searches: DataFrame,
     search_columns: Sequence[str],
-    places: DataFrame,
+    catalog: Catalog,
     place_columns: Sequence[str],
 ) -> DataFrame:
     """The named columns of every search and place that meets all of its criteria.
 
-    `searches` holds criteria from `prepare_requests`; `places` extends `searchable_places`.
+    `searches` holds criteria from `prepare_requests`; the places are the `searchable_places`.
     """
     asked = searches.selectExpr(
         *search_columns,
@@ -101,16 +102,16 @@ def match_places(
         "polygon_wkt",
     )
     forms = {f"has_{criterion}": match_form(column) for criterion, column in _COMPARED.items()}
-    needed = dict.fromkeys([*place_columns, *forms, "latitude", "longitude"])
-    with_footprints = places.withColumns(forms).select(*needed, "footprint")
+    needed = dict.fromkeys([*place_columns, *forms, "city_key", "latitude", "longitude"])
+    with_footprints = searchable_places(catalog).withColumns(forms).select(*needed, "footprint")
     offered = with_footprints.drop("footprint")
 
     no_area = asked.where("polygon_wkt IS NULL").drop("polygon_wkt")
     routes = concurrently(
-        places.sparkSession,
+        searches.sparkSession,
         lambda: _by_area(asked.where("polygon_wkt IS NOT NULL"), with_footprints),
         lambda: circle_join(no_area.where("has_centre"), offered, F.expr(_TEXTS_MATCH)),
-        lambda: _by_texts(no_area.where("NOT has_centre"), offered),
+        lambda: _by_texts(no_area.where("NOT has_centre"), offered, catalog.cities),
     )
     return reduce(
         DataFrame.union, (route.select(*search_columns, *place_columns) for route in routes)
@@ -130,20 +131,35 @@ def _by_area(asked: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def _by_texts(asked: DataFrame, places: DataFrame) -> DataFrame:
-    """A request's tier says which texts it gives. A place has one key for each tier in use."""
+def _by_texts(asked: DataFrame, places: DataFrame, cities: DataFrame) -> DataFrame:
+    """A request goes by its name, by its name and city, or else by the keys of its cities.
 
-    def key(side: str, tier: str) -> Column:
-        given = (
-            f"IF(getbit({tier}, {bit}) = 1, {side}_{c}, NULL)" for bit, c in enumerate(_COMPARED)
-        )
-        return F.expr(f"xxhash64({tier}, {', '.join(given)})")
+    These are its `tier`s. A place has one key for each that is in use, so three at most.
+    """
+
+    def keys(side: str) -> list[str]:
+        return [
+            f"xxhash64(0, {side}_name)",
+            f"xxhash64(1, {side}_name, {side}_city)",
+            "xxhash64(2, city_key)",
+        ]
 
-    tier = " + ".join(f"IF(want_{c} IS NULL, 0, {1 << bit})" for bit, c in enumerate(_COMPARED))
-    sized = measure(asked.withColumn("tier", F.expr(tier)))
+    named = asked.where("want_name IS NOT NULL").selectExpr("*", "int(want_city IS NOT NULL) tier")
+    nameless = _per_city(asked.where("want_name IS NULL"), cities).selectExpr("*", "2 AS tier")
+    sized = measure(named.unionByName(nameless, allowMissingColumns=True))
     return balanced_join(
-        explode_keys(places, [key("has", str(tier)) for tier in sized.tiers]),
-        sized.rows.withColumn("bucket", key("want", "tier")),
+        explode_keys(places, [F.expr(keys("has")[tier]) for tier in sized.tiers]),
+        sized.rows.selectExpr(*asked.columns, f"array({', '.join(keys('want'))})[tier] AS bucket"),
         sized,
         condition=F.expr(_TEXTS_MATCH),
     )
+
+
+def _per_city(asked: DataFrame, cities: DataFrame) -> DataFrame:
+    """Each request with the `city_key` of every city that has the texts it gives."""
+    forms = match_forms(city="name", region="region", country="country_code")
+    left_out = F.lit(None).cast("string")
+    ways = [F.array(*given) for given in product(*((form, left_out) for form in forms.values()))]
+    offered = cities.select("city_key", F.explode(F.array_distinct(F.array(*ways))).alias("way"))
+    wanted = asked.withColumn("way", F.array(*(f"want_{criterion}" for criterion in forms)))
+    return fan_out(offered, wanted, "way").drop("way")

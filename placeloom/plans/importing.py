@@ -3,15 +3,18 @@
 The rules are those of loading one batch after another: the first record of a place stays, a missing
 parent gets a placeholder, the latest parent link wins and tags accumulate. All waiting batches are
 nevertheless worked out together, in one pass over the catalog. Every new row is written under the
-batch that causes it, and the batches are then committed one by one, in order.
+batch that causes it, and the batches are then committed one by one, in order. The delivered rows
+are kept beside the catalog, so that a batch can be withdrawn later.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
@@ -20,10 +23,11 @@ from placeloom.operators.joins import join_table
 from placeloom.operators.keys import key_bases, with_new_keys
 from placeloom.operators.settings import missing_settings
 from placeloom.operators.validation import accepted_rows, with_verdicts
+from placeloom.schemas import CATALOG_KEYS
 from placeloom.session import concurrently
 from placeloom.sources.catalog_store import LEDGER_COUNTS, CatalogStore
 from placeloom.sources.csv_files import read_delivery
-from placeloom.sources.tables import write_table
+from placeloom.sources.tables import by_location, write_table
 from placeloom.sources.workspace import materialise, scratch_scope
 
 # Staged table -> SQL for the names of the ledger's counts that one of its rows adds to.
@@ -59,25 +63,44 @@ def import_csv(
     paths: str | list[str], store: CatalogStore, batch_no: int, source: str = "csv"
 ) -> None:
     """Import CSV files that form one delivery. Malformed lines go to the quarantine."""
-    import_deliveries(read_delivery(store.spark, paths, batch_no), store, source)
+    with scratch_scope(store.spark):
+        import_deliveries(materialise(read_delivery(store.spark, paths, batch_no)), store, source)
 
 
 def append_places(rows: DataFrame, store: CatalogStore) -> DataFrame:
     """Add only the places whose id is new, and return them with the `batch_no` that brought them.
 
-    Nothing else is added, so they have no parent, and only link to dimension rows already stored.
+    The brands, cities and categories that they need are added with them. They get no parent or tag.
     """
     stored = store.catalog()
     new = arrivals.new_places(accepted_rows(rows), stored.places)
-    keyed = with_new_keys(new, "id_form", "place_key", key_bases(stored, ["places"])["places"])
-    places = (
-        dimensions.resolve_keys(keyed, stored)
-        .withColumn("parent_key", F.lit(None).cast("bigint"))
-    )
-    folder = store.new_folder("places")
-    appended = write_table(places.select(*stored.places.columns, "batch_no"), folder)
-    store.commit({"places": folder})
-    return appended
+    base = key_bases(stored, ["places"])["places"]
+    keyed = materialise(with_new_keys(new, "id_form", "place_key", base))
+    resolved, added = stage_needed_dimensions(keyed, store)
+    places = resolved.withColumn("parent_key", F.lit(None).cast("bigint"))
+    folder = store.stage("places", places.select(*stored.places.columns, "batch_no"))
+    store.commit({**added, "places": folder})
+    return store.spark.read.schema(f"{store.schemas['places']}, batch_no int").parquet(folder)
+
+
+def stage_needed_dimensions(
+    records: DataFrame, store: CatalogStore
+) -> tuple[DataFrame, dict[str, str]]:
+    """The records with their keys resolved, and folders with the dimension rows that took."""
+    stored = store.catalog()
+    finders = {
+        "brands": dimensions.new_brands,
+        "cities": dimensions.new_cities,
+        "categories": dimensions.new_categories,
+    }
+    bases = key_bases(stored, finders)
+
+    def stage_new(table: str) -> str:
+        return store.stage(table, finders[table](records, stored, bases[table]))
+
+    added = dict(zip(finders, concurrently(store.spark, *(partial(stage_new, t) for t in finders))))
+    extended = stored.extended(**{table: store.read_staged(table, added[table]) for table in added})
+    return dimensions.resolve_keys(records, extended), added
 
 
 @dataclass(frozen=True)
@@ -98,27 +121,41 @@ class ImportRun:
     source: str = "feed"
     _folders: dict[str, str] = field(default_factory=dict)
     _written: dict[str, DataFrame] = field(default_factory=dict)
+    _key_bases: dict[str, int] = field(default_factory=dict)
+    _delivered: str | None = None
 
     def _stage(self, table: str, rows: DataFrame, batch: str = "batch_no") -> DataFrame:
         folder = self._folders[table] = self.store.new_folder(table)
-        by_batch = rows.withColumn("batch", F.col(batch))
-        self._written[table] = write_table(by_batch, folder, partition_by=("batch",))
+        rows, observation = rows.withColumn("batch", F.col(batch)), Observation()
+        if table == "places":
+            rows = by_location(rows, "batch")
+        if table in CATALOG_KEYS:
+            base = F.coalesce(F.max(CATALOG_KEYS[table]), F.lit(self._key_bases[table]))
+            rows = rows.observe(observation, base.alias(table))
+        self._written[table] = write_table(rows, folder, partition_by=("batch",))
+        if table in CATALOG_KEYS:
+            self._key_bases.update(observation.get)
         return self._written[table]
 
     def _waiting(self, rows: DataFrame) -> DataFrame:
-        runs = self.store.completed(self.source)
-        finished = ", ".join(str(n) for first, last in runs for n in range(first, last + 1))
-        return rows.where(f"batch_no NOT IN ({finished})") if finished else rows
+        runs = json.dumps(self.store.completed(self.source))
+        is_finished = f"""
+            exists(from_json('{runs}', 'array<array<int>>'), run ->
+                batch_no >= run[0] AND batch_no <= run[1])"""
+        return rows if runs == "[]" else rows.where(f"NOT {is_finished}")
 
     def stage_dimensions(self, rows: DataFrame) -> Staged:
         """Validate the waiting batches; write their quarantine and their new dimension rows."""
         spark, stored = self.store.spark, self.store.catalog()
+        self._delivered = self.store.new_folder("delivered")
+        noted_bases = self.store.note.get("key_bases")
         checked, bases, _ = concurrently(
             spark,
-            lambda: materialise(with_verdicts(self._waiting(rows))),
-            lambda: key_bases(stored),
+            lambda: write_table(with_verdicts(self._waiting(rows)), self._delivered),
+            lambda: noted_bases or key_bases(stored),
             lambda: add_missing_settings(self.store),
         )
+        self._key_bases.update(bases)
         accepted = arrivals.with_id_form(checked.where("verdict = 'accepted'"))
         set_aside = checked.where("verdict != 'accepted'").hint("rebalance")
 
@@ -174,7 +211,9 @@ class ImportRun:
         }
         for batch_no in sorted(parts["ledger"]):
             folders = {table: own[batch_no] for table, own in parts.items() if batch_no in own}
-            self.store.commit(folders, completes=(self.source, batch_no))
+            batch = (self.source, batch_no)
+            note = {"imports": batch, "delivered": self._delivered, "key_bases": self._key_bases}
+            self.store.commit(folders, completes=batch, note=note)
 
 
 def add_missing_settings(store: CatalogStore) -> None:

@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.functions.geodesy import wrapped_longitude
 from placeloom.functions.text import is_blank, is_filled, match_forms
-from placeloom.operators import dimensions
 from placeloom.operators.arrivals import stored_values, with_id_form
-from placeloom.operators.keys import key_bases
 from placeloom.operators.ordering import first_per_group
 from placeloom.operators.validation import accepted_rows, newest_rows
 from placeloom.operators.views import described_places
-from placeloom.session import concurrently
+from placeloom.plans.importing import stage_needed_dimensions
 from placeloom.sources.catalog_store import CatalogStore
 from placeloom.sources.table_store import TableStore
 from placeloom.sources.workspace import materialise
@@ -34,28 +30,14 @@ def upgrade_placeholders(rows: DataFrame, store: CatalogStore) -> DataFrame:
     stored = store.catalog()
     placeholders = with_id_form(stored.places.where(is_blank("location_name")))
     named = accepted_rows(rows).where(is_filled("location_name"))
-    finders = {
-        "brands": dimensions.new_brands,
-        "cities": dimensions.new_cities,
-        "categories": dimensions.new_categories,
-    }
-    records, bases = concurrently(
-        store.spark,
-        lambda: materialise(
-            first_per_group(named, ["id_form"], ["batch_no"])
-            .drop("id")
-            .join(placeholders.select("id_form", "place_key", "id", "parent_key"), "id_form")
-            .withColumns(stored_values())
-        ),
-        lambda: key_bases(stored, finders),
+    records = materialise(
+        first_per_group(named, ["id_form"], ["batch_no"])
+        .drop("id")
+        .join(placeholders.select("id_form", "place_key", "id", "parent_key"), "id_form")
+        .withColumns(stored_values())
     )
-
-    def stage_new(table: str) -> str:
-        return store.stage(table, finders[table](records, stored, bases[table]))
-
-    added = dict(zip(finders, concurrently(store.spark, *(partial(stage_new, t) for t in finders))))
-    extended = stored.extended(**{table: store.read_staged(table, added[table]) for table in added})
-    upgraded = dimensions.resolve_keys(records, extended).select(stored.places.columns)
+    resolved, added = stage_needed_dimensions(records, store)
+    upgraded = resolved.select(stored.places.columns)
     places = stored.places.join(records, "place_key", "left_anti").unionByName(upgraded)
     store.commit(added, replace={"places": store.stage("places", places), "link_changes": None})
 

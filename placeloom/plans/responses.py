@@ -1,4 +1,8 @@
-"""The JSON response to each request: `{"data":[...]}` with its places, or an error document."""
+"""The JSON response to each request: `{"data":[...]}` with its places, or an error document.
+
+A response is worked out in parts, each a stretch of its places, so no task holds a whole answer
+unless the caller asks for it as one value.
+"""
 
 from __future__ import annotations
 
@@ -6,12 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
-from placeloom.operators.joins import fan_out
+from placeloom.operators.joins import block_size, join_table, shuffle_width
 from placeloom.operators.links import parents_of
 from placeloom.operators.ordering import PART_ROWS, comma_joined, with_parts
 from placeloom.operators.views import result_documents, result_rows, searchable_places
 from placeloom.plans.batch_search import distinct_searches, match_places, prepare_requests
-from placeloom.sources.tables import spread
+from placeloom.session import concurrently
 from placeloom.sources.workspace import materialise
 
 # The exact texts that callers expect: around their places, and if no city or category matches.
@@ -21,88 +25,54 @@ ERROR_DOCUMENTS = {
     "no_categories": '{"error": "No Categories found. Please refine input criteria."}',
 }
 
-RESPONSE_SCHEMA = (
+PARTS_SCHEMA = (
     "request_id bigint, status string, n_places bigint, first_id string, last_id string, "
-    "response string"
+    "from_id string, response_part string"
 )
 
+_OUTCOME = ["status", "n_places", "first_id", "last_id"]
 
-def _data_document(documents: str) -> Column:
-    return F.concat(F.lit(DATA_OPENING), F.coalesce(documents, F.lit("")), F.lit(DATA_CLOSING))
 
+def placeless_response(status: Column) -> Column:
+    """The response of a search that finds nothing; null for an invalid request."""
+    response = F.when(status == "ok", DATA_OPENING + DATA_CLOSING)
+    for name, document in ERROR_DOCUMENTS.items():
+        response = response.when(status == name, document)
+    return response
 
-def join_documents(documents: DataFrame) -> DataFrame:
-    """Reduce `(search_id, part, id, document)` rows to one row per part, in the order of ids."""
-    return (
-        documents.groupBy("search_id", "part")
-        .agg(
-            F.expr("count(*) AS n_places"),
-            F.expr("min(id) AS first_id"),
-            F.expr("max(id) AS last_id"),
-            comma_joined("document", order="id").alias("documents"),
-        )
-    )
 
+def punctuated(documents: str, is_first: Column, is_last: Column) -> Column:
+    """A stretch of documents with all that stands before it in the response, and after the last."""
+    opening = F.when(is_first, DATA_OPENING).otherwise(",")
+    return F.concat(opening, documents, F.when(is_last, DATA_CLOSING).otherwise(""))
 
-def whole_responses(statuses: DataFrame, parts: DataFrame) -> DataFrame:
-    """The response to each `(search_id, status)`, put together from `join_documents`.
 
-    A response is one value, which Spark limits to 2 GB. `paged_responses` has no such limit.
-    """
-    joined = (
-        parts.groupBy("search_id")
-        .agg(
-            F.expr("sum(n_places) AS n_places"),
-            F.expr("min(first_id) AS first_id"),
-            F.expr("max(last_id) AS last_id"),
-            comma_joined("documents", order="part").alias("documents"),
-        )
-    )
-    response = F.when(F.expr("status = 'ok'"), _data_document("documents"))
-    for status, document in ERROR_DOCUMENTS.items():
-        response = response.when(F.expr(f"status = '{status}'"), document)
-    return (
-        statuses.join(joined, "search_id", "left")
-        .fillna(0, ["n_places"])
-        .withColumn("response", response)
-        .drop("documents")
-    )
+def respond_in_parts(log: DataFrame, catalog: Catalog, part_rows: int = PART_ROWS) -> DataFrame:
+    """Rows of `PARTS_SCHEMA`, at least one for each logged request, for answers of any size.
 
-
-def _answer_parts(prepared: DataFrame, catalog: Catalog, part_rows: int) -> DataFrame:
-    """Each distinct search is run once, and each place that any of them finds is rendered once."""
-    places = searchable_places(catalog)
-    searches = distinct_searches(prepared)
-    matches = materialise(match_places(searches, ["search_id"], places, ["id", "parent_key"]))
-    found = places.join(matches.select("id").distinct(), "id", "left_semi")
-    documents = result_documents(result_rows(found, parents_of(matches, catalog.places)))
-    parts = with_parts(matches.drop("parent_key"), ["search_id"], "id", part_rows)
-    return join_documents(parts.join(documents, "id"))
-
-
-def _responses_by_search(prepared: DataFrame, catalog: Catalog) -> DataFrame:
-    searches = (
-        prepared.groupBy("search_id", "status")
-        .agg(F.expr("min(request_id) AS first_request_id"), F.expr("count(*) AS n_requests"))
-    )
-    return whole_responses(searches, _answer_parts(prepared, catalog, PART_ROWS))
-
-
-def _to_each_asker(prepared: DataFrame, answers: DataFrame) -> DataFrame:
-    askers = spread(prepared.select("request_id", "search_id"))
-    return fan_out(askers, answers, "search_id").drop("search_id")
+    A request's `response_part`s, joined in the order of their `from_id`, are its response.
+    """
+    answers = _Answers(log, catalog, part_rows)
+    return answers.to_each_asker(answers.parts(), *_OUTCOME, "from_id", "response_part")
 
 
-def distinct_responses(log: DataFrame, catalog: Catalog) -> DataFrame:
-    """One response per different search in a log, with its first request and number of requests."""
-    return _responses_by_search(prepare_requests(log, catalog), catalog).drop("search_id")
+def distinct_responses(log: DataFrame, catalog: Catalog, part_rows: int = PART_ROWS) -> DataFrame:
+    """`respond_in_parts` once per different search, with its first and its number of requests."""
+    parts = _Answers(log, catalog, part_rows).parts()
+    return parts.select("first_request_id", "n_requests", *_OUTCOME, "from_id", "response_part")
 
 
 def respond_to_all(log: DataFrame, catalog: Catalog) -> DataFrame:
-    """One row of `RESPONSE_SCHEMA` per logged request. An invalid request has a null response."""
-    prepared = prepare_requests(log, catalog)
-    responses = _responses_by_search(prepared, catalog).drop("first_request_id", "n_requests")
-    return _to_each_asker(prepared, responses)
+    """One row per logged request, with its `response` as one value, which Spark limits to 2 GB."""
+    answers = _Answers(log, catalog, PART_ROWS)
+    wholes = answers.stretches.groupBy("search_id").agg(
+        comma_joined("documents", order="from_id").alias("documents")
+    )
+    found = punctuated("documents", is_first=F.lit(True), is_last=F.lit(True))
+    responses = answers.outcomes.join(wholes.hint("merge"), "search_id", "left").withColumn(
+        "response", F.coalesce(found, placeless_response(F.col("status")))
+    )
+    return answers.to_each_asker(responses, *_OUTCOME, "response")
 
 
 def paged_responses(log: DataFrame, catalog: Catalog, page_size: int = PART_ROWS) -> DataFrame:
@@ -111,18 +81,96 @@ def paged_responses(log: DataFrame, catalog: Catalog, page_size: int = PART_ROWS
     No task holds more than a page, so this serves answers of any size. `page_no` counts from 1 in
     the order of ids. Any page may be short, and requests that find nothing have none.
     """
-    prepared = prepare_requests(log, catalog)
-    parts = materialise(_answer_parts(prepared, catalog, page_size))
+    answers = _Answers(log, catalog, page_size)
+    stretches = materialise(answers.stretches)
     of_search = Window.partitionBy("search_id")
-    numbers = parts.select(
+    numbers = stretches.select(
         "search_id",
-        "part",
-        F.row_number().over(of_search.orderBy("part")).alias("page_no"),
-        F.count("part").over(of_search).cast("int").alias("n_pages"),
+        "from_id",
+        F.row_number().over(of_search.orderBy("from_id")).alias("page_no"),
+        F.count("from_id").over(of_search).cast("int").alias("n_pages"),
     )
     pages = (
-        numbers.join(parts, ["search_id", "part"])
-        .withColumn("response", _data_document("documents"))
-        .drop("part", "documents")
+        numbers.join(answers.outcomes.select("search_id", "n_slices"), "search_id")
+        .join(stretches.hint("merge"), ["search_id", "from_id"])
+        .withColumnsRenamed({"n_documents": "n_places", "from_id": "first_id", "to_id": "last_id"})
+        .withColumn("response", punctuated("documents", is_first=F.lit(True), is_last=F.lit(True)))
+    )
+    shown = ["page_no", "n_pages", "n_places", "first_id", "last_id", "response"]
+    return answers.to_each_asker(pages, *shown)
+
+
+class _Answers:
+    """Each different search of a log is run once, and each place that is found is rendered once.
+
+    `outcomes` has one row per search. `stretches` has its `documents` from `from_id` to `to_id`.
+    """
+
+    def __init__(self, log: DataFrame, catalog: Catalog, part_rows: int):
+        self._requests = prepare_requests(log, catalog)
+        searches = distinct_searches(self._requests)
+        matches = materialise(match_places(searches, ["search_id"], catalog, ["id", "parent_key"]))
+        self.outcomes, self.stretches = concurrently(
+            log.sparkSession,
+            lambda: materialise(_outcomes(self._requests, matches)),
+            lambda: _stretches(matches, catalog, part_rows),
+        )
+
+    def parts(self) -> DataFrame:
+        """The outcomes, each with every `response_part` that it has."""
+        text = punctuated("documents", F.expr("from_id = first_id"), F.expr("to_id = last_id"))
+        found = join_table(self.stretches, self.outcomes, "search_id", counted="n_places")
+        others = self.outcomes.where("n_places = 0")
+        return found.withColumn("response_part", text).unionByName(
+            others.withColumn("response_part", placeless_response(F.col("status"))),
+            allowMissingColumns=True,
+        )
+
+    def to_each_asker(self, answers: DataFrame, *columns: str) -> DataFrame:
+        """`request_id` and the given columns of its search's rows, which must have `n_slices`."""
+        on, width = ["search_id", "slice"], shuffle_width(answers.sparkSession)
+        sizes = self.outcomes.select("search_id", "n_requests", "n_slices")
+        requests = self._requests.select("request_id", "search_id")
+        askers = (
+            join_table(requests, sizes, "search_id", counted="n_requests")
+            .selectExpr("request_id", "search_id", "pmod(xxhash64(request_id), n_slices) AS slice")
+        )
+        each_slice = "explode(sequence(0L, n_slices - 1)) AS slice"
+        copies = answers.selectExpr("search_id", each_slice, *columns)
+        return (
+            askers.repartition(width, *on)
+            .join(copies.repartition(width, *on).hint("merge"), on)
+            .select("request_id", *columns)
+        )
+
+
+def _outcomes(requests: DataFrame, matches: DataFrame) -> DataFrame:
+    """`n_slices` is the number of tasks that share a search's askers, by all they are sent."""
+    spark = requests.sparkSession
+    asked = requests.groupBy("search_id", "status").agg(
+        F.expr("min(request_id) AS first_request_id"), F.expr("count(*) AS n_requests")
+    )
+    found = matches.groupBy("search_id").agg(
+        *map(F.expr, ["count(*) AS n_places", "min(id) AS first_id", "max(id) AS last_id"])
+    )
+    n_blocks = f"ceil(n_requests * (n_places + 1D) / {block_size(spark)})"
+    return (
+        asked.join(found, "search_id", "left")
+        .fillna(0, ["n_places"])
+        .withColumn("n_slices", F.expr(f"least({n_blocks}, n_requests, {shuffle_width(spark)})"))
+    )
+
+
+def _stretches(matches: DataFrame, catalog: Catalog, part_rows: int) -> DataFrame:
+    found = searchable_places(catalog).join(matches.select("id").distinct(), "id", "left_semi")
+    documents = result_documents(result_rows(found, parents_of(matches, catalog.places)))
+    return (
+        with_parts(matches.drop("parent_key"), ["search_id"], "id", part_rows)
+        .join(documents, "id")
+        .groupBy("search_id", "part")
+        .agg(
+            *map(F.expr, ["count(*) AS n_documents", "min(id) AS from_id", "max(id) AS to_id"]),
+            comma_joined("document", order="id").alias("documents"),
+        )
+        .drop("part")
     )
-    return _to_each_asker(prepared, pages)

@@ -9,50 +9,45 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
-from placeloom.functions.binding import once
 from placeloom.operators import filters
-from placeloom.operators.links import parents_of
-from placeloom.operators.ordering import with_parts
+from placeloom.operators.links import parents_of, with_parent_id
 from placeloom.operators.requests import apply_defaults, parse_requests, with_status
 from placeloom.operators.settings import search_defaults
-from placeloom.operators.views import result_documents, result_rows, searchable_places
-from placeloom.plans.responses import (
-    DATA_CLOSING,
-    DATA_OPENING,
-    ERROR_DOCUMENTS,
-    join_documents,
-    whole_responses,
-)
-from placeloom.sources.workspace import materialise
+from placeloom.operators.views import as_results, result_documents, searchable_places
+from placeloom.plans.responses import placeless_response, punctuated
+from placeloom.sources.workspace import materialise_observed
 
 
 @dataclass(frozen=True)
 class SearchResult:
-    """The `criteria` as they were understood, with their `status`, and the result `rows`."""
+    """The `criteria` as they were understood, with their `status`, and the places `found`."""
 
     criteria: Row
-    rows: DataFrame
-
-    def response(self) -> DataFrame:
-        """One row with `status`, `n_places`, `first_id`, `last_id` and the JSON `response`."""
-        only_search = once(F.lit(0))
-        status = (
-            self.rows.sparkSession.range(1)
-            .select(only_search.alias("search_id"), F.lit(self.criteria.status).alias("status"))
-        )
-        documents = materialise(result_documents(self.rows).withColumn("search_id", only_search))
-        parts = join_documents(with_parts(documents, [], "id"))
-        return whole_responses(status, parts).drop("search_id")
+    found: DataFrame
+    n_places: int
+    first_id: str | None
+    last_id: str | None
+
+    @property
+    def rows(self) -> DataFrame:
+        """The twelve columns of each place."""
+        return as_results(self.found)
+
+    def write_response(self, folder: str) -> None:
+        """Write the response in parallel, as text files that give it when joined by their names."""
+        self._pieces().write.text(folder)
 
     def response_text(self) -> Iterator[str]:
         """The response piece by piece, to stream it to a caller; nothing for an invalid request."""
-        if self.criteria.status != "ok":
-            yield ERROR_DOCUMENTS.get(self.criteria.status, "")
-            return
-        yield DATA_OPENING
-        for index, row in enumerate(result_documents(self.rows).orderBy("id").toLocalIterator()):
-            yield f",{row.document}" if index else row.document
-        yield DATA_CLOSING
+        return (piece for (piece,) in self._pieces().toLocalIterator())
+
+    def _pieces(self) -> DataFrame:
+        if not self.n_places:
+            whole = placeless_response(F.lit(self.criteria.status)).alias("piece")
+            return self.found.sparkSession.range(1, numPartitions=1).select(whole).dropna()
+        is_first, is_last = (F.col("id") == end for end in (self.first_id, self.last_id))
+        documents = result_documents(as_results(self.found.orderBy("id")))
+        return documents.select(punctuated("document", is_first, is_last).alias("piece"))
 
 
 def search(catalog: Catalog, request: str | None) -> SearchResult:
@@ -62,29 +57,33 @@ def search(catalog: Catalog, request: str | None) -> SearchResult:
     `radius` (metres) and `polygonWKT`. An empty request searches around the configured centre. A
     bad request raises nothing: it finds no rows, and its status says why.
     """
-    body = catalog.places.sparkSession.sql("SELECT string(:body) AS body", {"body": request})
+    body = catalog.cities.sparkSession.sql("SELECT string(:body) AS body", {"body": request})
     parsed = apply_defaults(parse_requests(body), search_defaults(catalog.search_settings))
     criteria = with_status(parsed, catalog.cities, catalog.categories).first()
-    found = materialise(_meeting(criteria, catalog))
-    return SearchResult(criteria, result_rows(found, parents_of(found, catalog.places)))
+    found, totals = materialise_observed(
+        _meeting(criteria, catalog), n_places="count(*)", first_id="min(id)", last_id="max(id)"
+    )
+    linked = with_parent_id(found, parents_of(found, catalog.places))
+    return SearchResult(criteria, linked, **totals)
 
 
 def _meeting(criteria: Row, catalog: Catalog) -> DataFrame:
-    places = filters.matching(
-        searchable_places(catalog),
-        country_code=criteria.country,
-        region=criteria.region,
-        city=criteria.city,
-        top_category=criteria.category,
-        location_name=criteria.name,
-    )
+    places = catalog.hinted_places
     has_centre = criteria.latitude is not None and criteria.longitude is not None
     if criteria.status != "ok" or (has_centre and criteria.radius is None):
-        return places.limit(0)
+        return searchable_places(catalog, places).limit(0)
+    if criteria.name is not None:
+        places = filters.named(places, criteria.name)
     if has_centre:
         places = filters.within_radius(
             places, criteria.latitude, criteria.longitude, criteria.radius
         )
     if criteria.polygon_wkt is not None:
         places = filters.intersecting(places, criteria.polygon_wkt)
-    return places
+    return filters.matching(
+        searchable_places(catalog, places),
+        country_code=criteria.country,
+        region=criteria.region,
+        city=criteria.city,
+        top_category=criteria.category,
+    )

@@ -67,6 +67,14 @@ CATALOG_SCHEMAS = {
     "search_settings": "setting_id bigint, name string, value string",
 }
 
+# Written places also hold what searches filter on, so that Parquet can skip the others unread: the
+# match form of the name, and the bounds of the footprint. Both are null in a table that lacks them.
+PLACE_HINTS = ["name_form", "footprint_box"]
+HINTED_PLACES_SCHEMA = (
+    f"{CATALOG_SCHEMAS['places']}, name_form string, "
+    "footprint_box struct<xmin: double, ymin: double, xmax: double, ymax: double>"
+)
+
 # The key column of each catalog table that has one.
 CATALOG_KEYS = {
     "places": "place_key",
@@ -97,4 +105,6 @@ TABLE_SCHEMAS = {
     ),
     "search_centres": "centre_id bigint, latitude double, longitude double, radius_m double",
     "search_areas": "area_id bigint, wkt string",
+    "partner_listings": f"listing_key bigint, {DELIVERY_SCHEMA}",
+    "listing_reviews": "listing_key bigint, place_key bigint",
 }

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
-from placeloom.schemas import CATALOG_SCHEMAS, DELIVERY_SCHEMA
+from placeloom.schemas import CATALOG_SCHEMAS, DELIVERY_SCHEMA, HINTED_PLACES_SCHEMA
 from placeloom.session import concurrently
 from placeloom.sources.table_store import TableStore
 from placeloom.sources.tables import by_location, table_path
@@ -35,16 +35,17 @@ _SCHEMAS = {
         f"{DELIVERY_SCHEMA}, batch_no int, bad_line string, verdict string, reasons string"
     ),
     "notices": "batch_no int, notice string, subject string, detail string, n_rows bigint",
+    "redirects": "id string, survivor_id string",
     "ledger": "source string, batch_no int, " + ", ".join(f"{n} bigint" for n in LEDGER_COUNTS),
 }
 
 
 class CatalogStore(TableStore):
-    """The seven catalog tables, plus `quarantine`, `notices`, `ledger` and `link_changes`.
+    """The catalog tables, plus `quarantine`, `notices`, `ledger`, `redirects` and `link_changes`.
 
     The parent link is the only stored value that an import changes. Such changes are appended to
     `link_changes` and applied on reading, so that a delivery costs writes in proportion to its own
-    size. `compact` folds them into the places.
+    size. `plans.maintenance.compact` folds them into the places.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -52,20 +53,19 @@ class CatalogStore(TableStore):
 
     def catalog(self) -> Catalog:
         """The catalog as committed."""
-        stored = Catalog(**{name: self.read(name) for name in CATALOG_SCHEMAS})
-        if not self.folders("link_changes"):
-            return stored
-        latest = (
-            self.read("link_changes")
-            .groupBy("place_key")
-            .agg(F.expr("max_by(parent_key, struct(base_version, batch_no)) AS changed_to"))
-        )
-        places = (
-            stored.places.join(latest, "place_key", "left")
-            .withColumn("parent_key", F.coalesce("changed_to", "parent_key"))
-            .drop("changed_to")
-        )
-        return replace(stored, places=places)
+        places = self.read("places", HINTED_PLACES_SCHEMA)
+        if self.folders("link_changes"):
+            latest = (
+                self.read("link_changes")
+                .groupBy("place_key")
+                .agg(F.expr("max_by(parent_key, struct(base_version, batch_no)) AS changed_to"))
+            )
+            places = (
+                places.join(latest, "place_key", "left")
+                .withColumn("parent_key", F.coalesce("changed_to", "parent_key"))
+                .drop("changed_to")
+            )
+        return Catalog(places, *(self.read(name) for name in CATALOG_SCHEMAS if name != "places"))
 
     def start_empty(self) -> CatalogStore:
         """Let a new store begin with typed tables that have no rows."""
@@ -80,13 +80,16 @@ class CatalogStore(TableStore):
             self.commit({name: table_path(folder, name) for name in CATALOG_SCHEMAS})
         return self
 
+    def stage(self, table: str, rows: DataFrame) -> str:
+        """Places are always written `by_location`, so that searches can skip the distant ones."""
+        return super().stage(table, by_location(rows) if table == "places" else rows)
+
+    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, str]:
+        """`stage` several tables side by side."""
+        writes = (partial(self.stage, name, rows) for name, rows in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes)))
+
     def save(self, catalog: Catalog) -> None:
         """Write a whole catalog in place of whatever the store holds."""
-        writes = [partial(self.stage, name, catalog.table(name)) for name in CATALOG_SCHEMAS]
-        folders = dict(zip(CATALOG_SCHEMAS, concurrently(self.spark, *writes)))
+        folders = self.stage_all({name: catalog.table(name) for name in CATALOG_SCHEMAS})
         self.commit(replace={**folders, "link_changes": None})
-
-    def compact(self) -> None:
-        """Rewrite each table as one folder; the places by location, with link changes applied."""
-        catalog = self.catalog()
-        self.save(replace(catalog, places=by_location(catalog.places)))

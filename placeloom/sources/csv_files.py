@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from placeloom.functions.binding import once
 from placeloom.functions.text import DECIMAL, is_filled
 from placeloom.schemas import DELIVERY_COLUMNS, DELIVERY_SCHEMA, DELIVERY_TYPES
+from placeloom.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 HEADER = ",".join(DELIVERY_COLUMNS)
 
@@ -20,11 +26,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Spark's CSV reader accepts an unclosed quote and numbers such as 'NaN', so a line has to be seen
-# whole before it is split. With quoting off and Unicode non-characters as the separator, the
-# reader returns whole lines, and still skips each file's header and splits large files.
-_WHOLE_LINES = {"header": "true", "sep": "\uffff\ufffe", "quote": "", "lineSep": "\n"}
-
+# Spark's CSV reader accepts an unclosed quote and numbers such as 'NaN', and drops a line of tabs.
+# So lines are read as text, and only split once they match these patterns.
 _FIELDS = {
     "string": r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)',
     "double": rf'(?:"(?: *+{DECIMAL} *+)?+"|(?: *+{DECIMAL} *+)?+)',
@@ -55,29 +58,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _whole_lines(
-    reader: DataFrameReader | DataStreamReader, paths: str | list[str], *folder_columns: str
-) -> DataFrame:
-    """The one column is named after the header, so that Spark warns of a file with another."""
-    schema = ", ".join([f"`{HEADER}` string", *folder_columns])
-    return (
-        reader.schema(schema).options(**_WHOLE_LINES).csv(paths).withColumnRenamed(HEADER, "line")
-    )
+def _without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the first line of each file from a scan, whatever it says. Large files still split."""
 
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in batches:
+            heads = np.append(previous, batch["head_of"])
+            previous = heads[-1]
+            yield batch.drop_columns("head_of").filter((heads[1:] == 0) | (heads[1:] == heads[:-1]))
 
-def read_delivery(spark: SparkSession, paths: str | list[str], batch_no: int) -> DataFrame:
-    """Read CSV files that together form one delivery; see `parse_lines`."""
-    return parse_lines(_whole_lines(spark.read, paths).withColumn("batch_no", F.lit(batch_no)))
+    # Lines in the first split of a file carry a number for that file, and all others 0.
+    head_of = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS head_of"
+    marked = lines.selectExpr("batch_no", "line", head_of)
+    return marked.mapInArrow(drop, "batch_no int, line string")
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a folder that has one `batch_no=<n>` folder of CSV files per delivery."""
-    return parse_lines(_whole_lines(spark.read, folder, "batch_no int"))
+def read_delivery(spark: SparkSession, paths: str | list[str], batch_no: int) -> DataFrame:
+    """Read CSV files that together form one delivery; see `parse_lines`."""
+    lines = spark.read.schema("line string").text(paths, lineSep="\n")
+    return parse_lines(_without_headers(lines.withColumn("batch_no", F.lit(batch_no))))
 
 
-def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_deliveries` as a stream."""
-    return parse_lines(_whole_lines(spark.readStream, folder, "batch_no int"))
+def read_deliveries(spark: SparkSession, folder: str, only: list[str] | None = None) -> DataFrame:
+    """Read a folder with one `batch_no=<n>` folder per delivery, or `only` some of its files."""
+    reader = spark.read.schema("line string, batch_no int").option("basePath", folder)
+    return parse_lines(_without_headers(reader.text(only or folder, lineSep="\n")))
 
 
 def write_delivery(rows: DataFrame, folder: str) -> DataFrame:

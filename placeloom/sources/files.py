@@ -16,6 +16,11 @@ class FileVersion(NamedTuple):
     modified_at: int
 
 
+def count_files(rows: DataFrame) -> int:
+    """The number of files that rows come from, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 class Files:
     """Hadoop's file system client, for listings and for the short texts that mark commits."""
 
@@ -40,6 +45,17 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(located))
 
+    def files_under(self, folder: str) -> list[str]:
+        """The sorted full paths of the files at any depth, but for those that Spark hides."""
+        system, located = self._locate(folder)
+        found = []
+        for status in system.listStatus(located):
+            path = status.getPath()
+            if not path.getName().startswith(("_", ".")):
+                own = path.toString()
+                found += self.files_under(own) if status.isDirectory() else [own]
+        return sorted(found)
+
     def exists(self, path: str) -> bool:
         system, located = self._locate(path)
         return system.exists(located)
@@ -81,9 +97,19 @@ class Files:
             stream.write(text.encode())
         finally:
             stream.close()
-        if system.exists(located) or not system.rename(draft, located):
+        self.publish(draft.toString(), path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a file or folder that was just written its lasting name. Fails if that is taken."""
+        system, located = self._locate(path)
+        system.mkdirs(located.getParent())
+        if system.exists(located) or not system.rename(self._path_class(draft), located):
             raise FileExistsError(path)
 
+    def make_folder(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.mkdirs(located)
+
 
 class TemporaryFolder(Files):
     """A new folder under `parent`. It goes when `remove` is called or the application ends."""

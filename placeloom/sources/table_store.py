@@ -11,6 +11,8 @@ from __future__ import annotations
 import json
 from bisect import bisect_left
 from collections.abc import Mapping
+from copy import copy
+from typing import Any, Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +30,19 @@ class TableStore:
         self.files = Files(spark.sparkContext)
         self.location = self.files.qualified(location)
         self.version = self._latest_version()
-        self._state = {"completed": {}, "folders": {}}
-        if self.version:
-            self._state = json.loads(self.files.read_text(self._commit_path(self.version)))
+        self._state = self._state_of(self.version)
+
+    def as_of(self, version: int, location: str | None = None) -> Self:
+        """The store after an earlier commit. Given a scratch `location`, it can go on there."""
+        earlier = copy(self)
+        earlier.version, earlier._state = version, self._state_of(version)
+        earlier.location = location or self.location
+        return earlier
+
+    def _state_of(self, version: int) -> dict[str, Any]:
+        if not version:
+            return {"completed": {}, "folders": {}}
+        return json.loads(self.files.read_text(self._commit_path(version)))
 
     def _commit_path(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}.json"
@@ -50,14 +62,23 @@ class TableStore:
         """The numbers that commits have completed for a source of work, as `[first, last]` runs."""
         return [list(run) for run in self._state["completed"].get(source, [])]
 
+    def has_completed(self, source: str, number: int) -> bool:
+        return any(first <= number <= last for first, last in self.completed(source))
+
+    @property
+    def note(self) -> Mapping[str, Any]:
+        """What the writer of the last commit recorded with it."""
+        return self._state.get("note", {})
+
     def folders(self, table: str) -> list[str]:
         return list(self._state["folders"].get(table, []))
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The committed rows of a table; it is empty until something is committed to it."""
+        schema = schema or self.schemas[table]
         if not self.folders(table):
-            return self.spark.createDataFrame([], self.schemas[table]).limit(0)
-        return self.spark.read.schema(self.schemas[table]).parquet(*self.folders(table))
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*self.folders(table))
 
     def new_folder(self, table: str) -> str:
         return f"{self.location}/{table}/{uuid4().hex}"
@@ -77,6 +98,7 @@ class TableStore:
         append: Mapping[str, str] | None = None,
         replace: Mapping[str, str | None] | None = None,
         completes: tuple[str, int] | None = None,
+        note: Mapping[str, Any] | None = None,
     ) -> None:
         """Add staged folders to some tables and put others in place of a table's present rows."""
         folders = dict(self._state["folders"])
@@ -93,5 +115,6 @@ class TableStore:
             else:
                 runs.append([number, number])
         state = {"schemas": dict(self.schemas), "completed": completed, "folders": folders}
+        state["note"] = dict(note or {})
         self.files.publish_text(self._commit_path(self.version + 1), json.dumps(state, indent=1))
         self.version, self._state = self.version + 1, state

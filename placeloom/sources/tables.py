@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.functions.grids import curve_order
-from placeloom.schemas import TABLE_SCHEMAS
+from placeloom.functions.text import match_form
+from placeloom.functions.wkt import wkt_bounds
+from placeloom.schemas import HINTED_PLACES_SCHEMA, TABLE_SCHEMAS
 from placeloom.sources.files import Files
 
 # A value in one of these columns may be many megabytes of JSON. Parquet normally looks at the size
 # of a row group only every hundred rows or more, and such a group would outgrow a task's memory.
-_BULKY_COLUMNS = {"response", "documents", "collection"}
+_BULKY_COLUMNS = {"response", "response_part", "documents", "collection"}
 _BULKY_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",
@@ -31,6 +33,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def read_hinted_places(spark: SparkSession, folder: str) -> DataFrame:
+    """The places table with its `schemas.PLACE_HINTS`."""
+    return spark.read.schema(HINTED_PLACES_SCHEMA).parquet(table_path(folder, "places"))
+
+
 def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing one is never replaced."""
     options = _BULKY_OPTIONS if _BULKY_COLUMNS.intersection(rows.columns) else {}
@@ -39,13 +46,20 @@ def write_table(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return written.select(rows.columns) if partition_by else written
 
 
-def by_location(places: DataFrame) -> DataFrame:
-    """The places in the order in which to write them: along a space-filling curve.
+def by_location(places: DataFrame, *first: str) -> DataFrame:
+    """The places as they are to be written: with their hints, and along a space-filling curve.
 
-    Each file and row group then covers a compact patch of ground, so a filter on coordinates skips
-    the distant ones unread. The key breaks ties, which lets a crowded spot run over several files.
+    Each file and row group then covers a compact patch of ground, so a filter on points or boxes
+    skips the distant ones unread. The key breaks ties, which lets a crowded spot run over several
+    files. Columns named `first`, such as one to partition by, come before all that in the order.
     """
-    return places.withColumn("_curve", curve_order()).orderBy("_curve", "place_key").drop("_curve")
+    return (
+        places.withColumn("_curve", curve_order())
+        .orderBy(*first, "_curve", "place_key")
+        .drop("_curve")
+        .withColumn("name_form", match_form("location_name"))
+        .withColumn("footprint_box", wkt_bounds("footprint"))
+    )
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -51,12 +51,12 @@ def _application_scratch(context: SparkContext, parent: str) -> TemporaryFolder:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Discard, on leaving, all that was materialised within; for work that saves its own result."""
+def scratch_scope(spark: SparkSession) -> Iterator[str]:
+    """A new folder, discarded on leaving with all that was materialised within the scope."""
     scratch = TemporaryFolder(spark.sparkContext, shared_folder(spark), "placeloom-scratch")
     token = _scoped_scratch.set(scratch)
     try:
-        yield
+        yield scratch.path
     finally:
         _scoped_scratch.reset(token)
         scratch.remove()

@@ -1,37 +1,22 @@
-"""Streams over arriving deliveries: the import, quality counts and alerts for saved areas."""
+"""Streams over arriving delivered rows: quality counts, and alerts for saved areas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from placeloom.functions.text import match_form
-from placeloom.operators.arrivals import with_id_form
 from placeloom.operators.joins import absent_from, narrowed
-from placeloom.operators.shape_join import shape_join
+from placeloom.operators.shape_join import join_prepared, prepare_areas
 from placeloom.operators.validation import row_checks, with_reasons
-from placeloom.plans.importing import import_deliveries
-from placeloom.sources.catalog_store import CatalogStore
-from placeloom.sources.csv_files import watch_deliveries
+from placeloom.session import concurrently
 from placeloom.sources.tables import spread
-from placeloom.sources.workspace import materialise
-from placeloom.streaming.sinks import StreamedTable, for_each_micro_batch
+from placeloom.sources.workspace import materialise, materialise_observed
+from placeloom.streaming.sinks import StreamedTable
 
-
-def import_arriving_files(
-    spark: SparkSession, inbox: str, location: str, every: str | None = None
-) -> StreamingQuery:
-    """Import the `batch_no=<n>` folders of CSV files that arrive in `inbox` into a catalog.
-
-    Move each folder into the inbox whole, so that its files are seen as one delivery. Deliveries
-    that wait together are committed one by one, in order, and a restart resumes between them.
-    """
-
-    def apply(rows: DataFrame, epoch: int) -> None:
-        import_deliveries(rows, CatalogStore(spark, location), source=f"inbox-{epoch}")
-
-    return for_each_micro_batch(watch_deliveries(spark, inbox), location, apply, every)
+# Ids are stored in the order of so many hash buckets, and read by the buckets that are needed.
+_ID_BUCKETS = 1024
+_ID_BUCKET = f"int(pmod(xxhash64(id), {_ID_BUCKETS})) AS id_bucket"
 
 
 class DeliveryQuality(StreamedTable):
@@ -62,27 +47,51 @@ class DeliveryQuality(StreamedTable):
 
 
 class AreaAlerts(StreamedTable):
-    """One alert per saved area and unstored place, when a valid row first puts it in the area."""
+    """One alert per saved area and unstored place, when a valid row first puts it in the area.
+
+    Areas and stored ids are prepared once. Of those ids and of the earlier alerts, a micro-batch
+    reads only the buckets of its own ids.
+    """
 
-    schema = "area_id bigint, id string, first_batch int"
+    schema = "area_id bigint, id string, first_batch int, id_bucket int"
 
     def __init__(self, spark: SparkSession, location: str, areas: DataFrame, places: DataFrame):
         super().__init__(spark, location)
-        self.areas = areas
-        self.places = places
+        ids = places.select(match_form("id").alias("id")).selectExpr("id", _ID_BUCKET)
+        self._areas, self._stored = concurrently(
+            spark,
+            lambda: prepare_areas(spread(areas)),
+            lambda: materialise(ids.orderBy("id_bucket")),
+        )
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy("id_bucket", "id", "area_id")
 
     def output(self, rows: DataFrame) -> DataFrame:
-        footprints = (
-            with_id_form(with_reasons(rows).where("reasons IS NULL"))
-            .groupBy("id_form", F.expr("polygon_wkt AS footprint"))
+        footprints, seen = materialise_observed(
+            with_reasons(rows)
+            .where("reasons IS NULL")
+            .groupBy(match_form("id").alias("id"), F.expr("polygon_wkt AS footprint"))
             .agg(F.expr("min(batch_no) AS batch_no"))
+            .selectExpr("*", _ID_BUCKET),
+            buckets="concat_ws(',', collect_set(string(id_bucket)))",
         )
-        ids = with_id_form(rows).select("id_form")
-        stored = narrowed(with_id_form(self.places), ids)
-        unstored = materialise(absent_from(footprints, stored, "id_form"))
+        is_touched = _is_any_of("id_bucket", seen["buckets"].split(",") if seen["buckets"] else [])
+        stored, alerted = (
+            narrowed(table.where(is_touched), footprints.select("id"))
+            for table in (self._stored, self.read())
+        )
+        unstored = materialise(absent_from(footprints, stored, "id"))
         hits = (
-            shape_join(spread(self.areas), spread(unstored))
-            .groupBy("area_id", F.expr("id_form AS id"))
+            join_prepared(self._areas, spread(unstored))
+            .groupBy("area_id", "id", "id_bucket")
             .agg(F.expr("min(batch_no) AS first_batch"))
         )
-        return absent_from(hits, narrowed(self.read(), ids.toDF("id")), ["area_id", "id"])
+        return absent_from(hits, alerted, ["area_id", "id"])
+
+
+def _is_any_of(column: str, numbers: list[str]) -> str:
+    """SQL that Parquet tests number by number. A long IN list is only tested by its two ends."""
+    if len(numbers) <= 1:
+        return f"{column} = {numbers[0]}" if numbers else "false"
+    return f"({_is_any_of(column, numbers[::2])} OR {_is_any_of(column, numbers[1::2])})"

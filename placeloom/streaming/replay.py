@@ -3,30 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from placeloom.streaming.sinks import StreamedTable
+from placeloom.sources.files import Files
+from placeloom.streaming.sinks import StreamedTable, watching
 
 
 def replay(
     archive: DataFrame,
     arrival: str,
-    deliver: Callable[[DataFrame], None],
+    deliver: Callable[[DataFrame, int], None],
     start: Callable[[], StreamingQuery],
     waves: int = 2,
 ) -> None:
     """Deliver all archived rows in waves, by the whole number `arrival`, from small to great.
 
     The stream is started for each wave and stops when it has caught up, so every wave after the
-    first is a restart from the stored progress.
+    first is a restart from the stored progress. `deliver(rows, wave_no)` must pass over what an
+    earlier run has delivered; replaying the same archive again then changes nothing.
     """
     first, last = archive.selectExpr(f"min({arrival})", f"max({arrival})").fillna(0).first()
     span = (last - first) // waves + 1
-    for since in range(first, last + 1, span):
-        deliver(archive.where(F.expr(arrival).between(since, since + span - 1)))
+    for wave_no, since in enumerate(range(first, last + 1, span)):
+        deliver(archive.where(F.expr(arrival).between(since, since + span - 1)), wave_no)
         start().awaitTermination()
 
 
@@ -34,12 +37,15 @@ def replay_into(
     table: StreamedTable, archive: DataFrame, arrival: str, waves: int = 2
 ) -> DataFrame:
     """`replay` through a folder of Parquet files beside the table, and return that table."""
-    inbox = f"{table.location}/inbox"
-    replay(
-        archive,
-        arrival,
-        deliver=lambda wave: wave.write.mode("append").parquet(inbox),
-        start=lambda: table.start(table.spark.readStream.schema(archive.schema).parquet(inbox)),
-        waves=waves,
-    )
+    files, inbox = Files(table.spark.sparkContext), f"{table.location}/inbox"
+
+    def deliver(rows: DataFrame, wave_no: int) -> None:
+        if not files.exists(folder := f"{inbox}/wave-{wave_no}"):
+            rows.write.parquet(draft := f"{inbox}-drafts/{uuid4().hex}")
+            files.publish(draft, folder)
+
+    def start() -> StreamingQuery:
+        return table.start(watching(table.spark).schema(archive.schema).parquet(inbox))
+
+    replay(archive, arrival, deliver, start, waves)
     return table.read()

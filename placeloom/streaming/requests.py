@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.operators.requests import parse_requests, with_status
-from placeloom.plans.responses import RESPONSE_SCHEMA, respond_to_all
+from placeloom.plans.responses import PARTS_SCHEMA, respond_in_parts
+from placeloom.sources.workspace import materialise_observed
 from placeloom.streaming.sinks import StreamedTable
 
 _MINUTE_MICROS = 60_000_000
@@ -30,16 +31,16 @@ class RequestTable(StreamedTable):
 
 
 class Answers(RequestTable):
-    """The response to each request, against a catalog that stands still."""
+    """The response to each request, in parts, against a catalog that stands still."""
 
-    schema = RESPONSE_SCHEMA
+    schema = PARTS_SCHEMA
 
     def __init__(self, spark: SparkSession, location: str, catalog: Catalog):
         super().__init__(spark, location)
         self.catalog = catalog
 
     def output(self, rows: DataFrame) -> DataFrame:
-        return respond_to_all(rows, self.catalog)
+        return respond_in_parts(rows, self.catalog)
 
 
 class HourlyTraffic(RequestTable):
@@ -73,6 +74,7 @@ class Sessions(RequestTable):
     Requests are first counted per slot of that length, all of which share a session. A caller thus
     has a few dozen rows a day, however busy. Only sessions that changed are appended; a session
     that a late request extends or joins lies within its successor, by which `read` leaves it out.
+    A micro-batch reads only the sessions that come near its own span of time.
     """
 
     schema = "caller_id bigint, started_at timestamp, ended_at timestamp, n_requests bigint"
@@ -81,24 +83,33 @@ class Sessions(RequestTable):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return super().prepare(stream.where("caller_id IS NOT NULL").drop("body"))
 
-    def read(self) -> DataFrame:
-        written = super().read().withColumn("reached", _latest_earlier_end())
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("ended_at")
+
+    def read(self, overlaps: str = "true") -> DataFrame:
+        """The sessions, or those that meet an SQL condition which says that they overlap a span."""
+        written = super().read().where(overlaps).withColumn("reached", _latest_earlier_end())
         return written.where("reached IS NULL OR ended_at > reached").drop("reached")
 
     def output(self, rows: DataFrame) -> DataFrame:
         slot = F.expr(f"{_floored(_REQUEST_MICROS, self.gap_minutes)} AS slot")
-        slots = (
+        slots, span = materialise_observed(
             rows.groupBy("caller_id", slot)
             .agg(
                 F.expr(f"timestamp_micros(min({_REQUEST_MICROS})) AS started_at"),
                 F.expr(f"timestamp_micros(max({_REQUEST_MICROS})) AS ended_at"),
                 F.expr("count(*) AS n_requests"),
-            )
+            ),
+            first="coalesce(unix_micros(min(started_at)), 0L)",
+            last="coalesce(unix_micros(max(ended_at)), 0L)",
         )
-        earlier = self.read().join(rows.select("caller_id").distinct(), "caller_id", "left_semi")
-        after_gap = (
-            f"unix_micros(started_at) - unix_micros(reached) > {self.gap_minutes * _MINUTE_MICROS}"
+        gap = self.gap_minutes * _MINUTE_MICROS
+        nearby = self.read(
+            f"ended_at >= timestamp_micros({span['first'] - gap})"
+            f" AND started_at <= timestamp_micros({span['last'] + gap})"
         )
+        earlier = nearby.join(slots, "caller_id", "left_semi")
+        after_gap = f"unix_micros(started_at) - unix_micros(reached) > {gap}"
         return (
             slots.unionByName(earlier, allowMissingColumns=True)
             .withColumn("reached", _latest_earlier_end())

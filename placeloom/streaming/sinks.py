@@ -5,12 +5,20 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from placeloom.sources.table_store import TableStore
 from placeloom.sources.workspace import materialise, scratch_scope
 
 
+def watching(spark: SparkSession) -> DataStreamReader:
+    """A reader of the files that arrive at any depth of a folder, however old they claim to be.
+
+    By default, Spark passes over a file that is a week older than the newest.
+    """
+    return spark.readStream.options(recursiveFileLookup=True, maxFileAge="3650000d")
+
+
 def for_each_micro_batch(
     stream: DataFrame,
     location: str,
@@ -63,6 +71,10 @@ class StreamedTable:
         """What to write for one micro-batch of `prepare`; `read` gives the table before it."""
         return rows
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows in the order in which to write them, so that later micro-batches can skip most."""
+        return rows
+
     def read(self) -> DataFrame:
         """The table as last committed."""
         return self._open().read("rows")
@@ -76,15 +88,15 @@ class StreamedTable:
     def write(self, rows: DataFrame, epoch: int) -> None:
         """Commit the output for a micro-batch, unless that epoch is committed already."""
         store = self._open()
-        if not any(first <= epoch <= last for first, last in store.completed("stream")):
-            staged = {"rows": store.stage("rows", self.output(rows))}
+        if not store.has_completed("stream", epoch):
+            staged = {"rows": store.stage("rows", self.arranged(self.output(rows)))}
             change = {"replace" if self.replaces else "append": staged}
             store.commit(**change, completes=("stream", epoch))
 
     def compact(self) -> None:
         """Rewrite the output of many micro-batches as one folder, while the stream is stopped."""
         store = self._open()
-        store.commit(replace={"rows": store.stage("rows", self.read())})
+        store.commit(replace={"rows": store.stage("rows", self.arranged(self.read()))})
 
     def _open(self) -> TableStore:
         return TableStore(self.spark, self.location, {"rows": self.schema})
