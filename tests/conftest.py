@@ -48,6 +48,17 @@ def with_tight_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def many_small_tasks(spark):
+    """Keep small shuffles in many tasks, and small Arrow batches, as large tables would be."""
+    sizes = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
+    }
+    with settings(spark, sizes):
+        yield
+
+
 @pytest.fixture
 def without_broadcasts(spark):
     """Make every join take its path for large tables, and treat even small keys as hot."""

@@ -16,6 +16,8 @@ import pyarrow.parquet as pq
 
 from placeloom.schemas import TABLE_SCHEMAS
 
+_METADATA_LENGTH = "spark.sql.maxMetadataStringLength"
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "double": pa.float64(),
@@ -163,5 +165,23 @@ def run_together(spark, jobs, data: Dataset) -> dict[Callable, Future]:
         return {job: pool.submit(lambda job=job: job(spark, data.folder).toArrow()) for job in jobs}
 
 
+@contextmanager
+def executed_plans(spark):
+    """A list that, on leaving, holds the final plan of every query that has run within."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        listed = store.executionsList()
+        return [listed.apply(i) for i in range(max(listed.size() - 200, 0), listed.size())]
+
+    last_before = max((execution.executionId() for execution in executions()), default=-1)
+    with settings(spark, {"spark.sql.ui.explainMode": "simple", _METADATA_LENGTH: "5000"}):
+        yield plans
+    for execution in executions():
+        if execution.executionId() > last_before:
+            plans.append(execution.physicalPlanDescription().partition("== Initial Plan ==")[0])
+
+
 def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from placeloom.cli import main
 from placeloom.sources.csv_files import HEADER
 
 
-def test_import_compact_and_search(spark, tmp_path, capsys):
+def test_import_compact_search_and_withdraw(spark, tmp_path, capsys):
     def run(*arguments: str):
         main(arguments)
         return json.loads(capsys.readouterr().out or "null")
@@ -21,7 +21,8 @@ def test_import_compact_and_search(spark, tmp_path, capsys):
     catalog = str(tmp_path / "catalog")
     entry = run("import", catalog, str(tmp_path / "delivery.csv"), "--batch", "1")
     assert (entry["new_places"], entry["new_placeholders"]) == (1, 1)
-    run("compact", catalog)
+    report = {line["table_name"]: line for line in run("compact", catalog)}
+    assert (report["places"]["rows_before"], report["places"]["rows_after"]) == (2, 2)
 
     assert run("search", catalog)["data"] == [
         {
@@ -50,6 +51,10 @@ def test_import_compact_and_search(spark, tmp_path, capsys):
     )
     with pytest.raises(SystemExit, match="isn't a valid"):
         run("search", catalog, "{bad")
+    capsys.readouterr()
+
+    run("withdraw", catalog, "--batch", "1")
+    assert run("search", catalog)["error"].startswith("No cities found.")
 
 
 def test_running_a_job_by_name(spark, small, tmp_path):

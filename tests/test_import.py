@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from placeloom import CatalogStore, import_csv, import_deliveries
+from placeloom import CatalogStore, compact, import_csv, import_deliveries
 from placeloom.analytics.inventory import dangling_links
 from placeloom.jobs import imports
 from placeloom.operators.arrivals import place_register, with_id_form
@@ -125,7 +125,7 @@ def test_importing_the_same_rows_again_changes_nothing(spark, awkward, tmp_path)
     assert load(spark, store, *rows) == first
     assert store.version == version
     assert load(spark, store, *rows, source="sent again") == first
-    store.compact()
+    compact(store)
     assert {place.id: place for place in records(catalog_listing(store.catalog()))} == first
     assert all(len(store.folders(table)) == 1 for table in CATALOG_SCHEMAS)
 

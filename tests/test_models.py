@@ -7,10 +7,14 @@ from itertools import product
 import numpy as np
 import pytest
 
+from placeloom import Catalog
 from placeloom.jobs import learning
-from tests.naive.catalog import NaiveCatalog
+from placeloom.models import logistic
+from placeloom.models.conflation import Conflation
+from placeloom.sources.tables import read_table
+from tests.naive.catalog import NaiveCatalog, reasons
 from tests.naive.text import blank, form
-from tests.support import grouped, records, tuples, write_dataset
+from tests.support import delivered, grouped, records, stored, tuples, write_dataset
 
 
 def test_categories_are_predicted_far_better_than_by_guessing(spark, medium, tmp_path):
@@ -172,3 +176,54 @@ def test_places_that_come_again_under_a_new_id_are_recognised(spark, medium, tmp
     assert all(blank(hours[row.id]) for row in rows if row.is_match and blank(row.operation_hours))
     [report] = records(spark.read.parquet(str(tmp_path / "out" / "report")))
     assert report.precision >= 0.97 and report.recall >= 0.9
+
+
+def test_renamed_tenants_exact_copies_and_nameless_rows_without_any_label(spark, tmp_path):
+    # The names and the new ids are made up for the test.
+    draw = random.Random(1)
+    names = [f"{''.join(draw.choices('abcdefghijklmnop', k=9))} Outlet" for _ in range(60)]
+    tenants = [stored(key, location_name=names[key]) for key in range(40)]
+    loners = [stored(key, location_name=names[key], latitude=key / 2) for key in range(40, 60)]
+    feed = [
+        *(delivered(f"n{key}", location_name=f"{names[key]} Store") for key in range(40)),
+        *(delivered(f"n{k}", location_name=names[k], latitude=k / 2) for k in range(40, 60)),
+        delivered("nameless", location_name=" ", latitude=-5.0),
+    ]
+    data = write_dataset(
+        tmp_path, places=tenants + loners, cities=[(1, "Alder", "R1", "XA")], place_feed=feed
+    )
+    model = Conflation.of_feed(
+        read_table(spark, data.folder, "place_feed"), Catalog.from_folder(spark, data.folder)
+    )
+    expected = {f"n{key}": key for key in range(60)}
+    assert sorted(tuples(model.pairs.select("record_key", "place_key"))) == sorted(expected.items())
+    matched = dict(tuples(model.merged().select("delivered_id", "place_key")))
+    assert matched == {**expected, "nameless": None}
+
+
+def test_a_partners_listings_are_matched_as_unseen_reviews_say(spark, medium, tmp_path):
+    tables = ("partner_listings", "places", "cities", "categories", "brands")
+    data = write_dataset(
+        tmp_path / "in",
+        listing_reviews=[vars(review) for review in medium.listing_reviews[::2]],
+        **{table: map(vars, getattr(medium, table)) for table in tables},
+    )
+    rows = records(learning.partner_conflation(spark, data.folder, str(tmp_path / "out")))
+    found = {row.listing_key: row.place_key for row in rows}
+    valid = [listing.listing_key for listing in medium.partner_listings if not reasons(listing)]
+    assert sorted(found) == sorted(valid) and len(rows) == len(valid)
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert quarantine.count() == len(medium.partner_listings) - len(valid)
+
+    unseen = [review for review in medium.listing_reviews[1::2] if review.listing_key in found]
+    n_right = sum(found[r.listing_key] == r.place_key for r in unseen if r.place_key is not None)
+    assert n_right >= 0.9 * sum(found[r.listing_key] is not None for r in unseen)
+    assert n_right >= 0.85 * sum(r.place_key is not None for r in unseen)
+
+
+def test_logistic_weights_move_from_their_prior_to_the_truth(spark):
+    examples = spark.range(8000).selectExpr(
+        "array(1D, double(id % 2)) AS features", "double(id % 8 IN (0, 1, 3, 5)) AS label"
+    )
+    assert logistic.fit(examples, [9, -9]) == pytest.approx([-np.log(3), np.log(9)], abs=0.2)
+    assert list(logistic.fit(examples.limit(0), [9, -9])) == [9, -9]

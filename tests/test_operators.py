@@ -9,18 +9,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from placeloom.jobs import import_steps, proximity
+from placeloom.operators.ancestry import LinkWalk
 from placeloom.operators.components import connected_components
-from placeloom.operators.joins import BROADCAST_SETTING, fan_out
+from placeloom.operators.joins import BROADCAST_SETTING, fan_out, join_table, look_up
 from placeloom.operators.keys import portable_keys, require_unique, with_new_keys
 from placeloom.operators.ordering import lower_medians, numbered
+from placeloom.operators.similar_names import Likeness, listings
 from placeloom.operators.validation import with_verdicts
+from placeloom.sources.files import Files
 from placeloom.sources.tables import read_table
-from tests.naive.text import forms
+from placeloom.sources.workspace import materialise
+from tests.naive.text import edits, forms
 from tests.support import (
     assert_same_rows,
     delivered,
     frame,
     grouped,
+    physical_plan,
     records,
     settings,
     stored,
@@ -29,16 +34,49 @@ from tests.support import (
 )
 
 
-@pytest.fixture
-def many_small_tasks(spark):
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "50",
-        },
-    ):
-        yield
+def test_a_compressible_table_is_not_broadcast_for_its_small_files(spark):
+    table = materialise(spark.range(400).selectExpr("id", "repeat('x', 500000) AS text"))
+    assert Files(spark.sparkContext).bytes_behind(table, most_files=100) < 2**24
+    for joined in (join_table(spark.range(9), table, "id"), look_up(spark.range(9), table, "id")):
+        assert "Broadcast" not in physical_plan(joined)
+    assert "Broadcast" in physical_plan(join_table(table, table.select("id"), "id"))
+
+
+@pytest.mark.parametrize("hot_key", ["0", "NULL"])
+def test_a_lookup_shares_a_hot_key_among_tasks_unaided(spark, without_broadcasts, hot_key):
+    rows = spark.range(3000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key", "id")
+    table = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_table(rows, table, "key", "left").withColumn("task", F.spark_partition_id())
+        found = tuples(joined)
+    assert_same_rows([row[:3] for row in found], rows.join(table, "key", "left"))
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 4
+
+
+def test_walks_that_converge_on_one_root_are_shared_among_tasks(spark, without_broadcasts):
+    parent = "CASE WHEN id >= 3000 THEN id - 3000 WHEN id % 3 = 1 THEN 0 END AS parent_key"
+    places = spark.range(6000).selectExpr("id AS place_key", "string(id) AS id", parent)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        walk = LinkWalk(places)
+        per_task = walk.passes[-1].groupBy(F.input_file_name()).count()
+        assert max(row.count for row in records(per_task)) < 3000 / 4
+        assert walk.ancestry().where("root_id = '0'").count() == 2002
+
+
+def test_a_lone_place_beside_a_crowd_does_not_pair_all_of_its_names(spark):
+    draw = random.Random(3)
+    names = ["".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(20_000)]
+    # The equator divides cubes: the crowd is just north of it, and the kiosk 22 m to the south.
+    crowd = [stored(key, location_name=name, latitude=1e-4) for key, name in enumerate(names)]
+    lone = stored(-1, location_name=names[0][2:], latitude=-1e-4)
+    places = frame(spark, "places", [*crowd, lone])
+    likeness, named = Likeness(), listings(places, "id")
+    kiosk = named.where("id = 'p-1'")
+    blocks = likeness.blocks(likeness.pooled_names(kiosk, named)).groupBy("block").count()
+    assert blocks.agg(F.max("count")).first()[0] <= likeness.crowded_names
+    near = [f"p{key}" for key, name in enumerate(names) if edits(name, names[0][2:]) <= 2]
+    found = likeness.pairs(kiosk, named).select("right_id")
+    assert_same_rows(found, [(place_id,) for place_id in ["p-1", *near]])
 
 
 def test_hot_key_is_joined_exactly_and_shared_among_tasks(

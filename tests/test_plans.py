@@ -1,12 +1,28 @@
 """The shape of the physical plans, and every job on tables without rows."""
 
+import json
 import re
+from itertools import compress, product
 
 import pytest
+from pyspark.sql import functions as F
 
+from placeloom import CatalogStore, import_deliveries, search
 from placeloom.cli import jobs
-from placeloom.jobs import geometry, proximity, searches
-from tests.support import physical_plan, run_together, write_dataset
+from placeloom.jobs import geometry, import_steps, proximity, searches
+from placeloom.operators.joins import balanced_join
+from placeloom.operators.shape_join import shape_join
+from placeloom.sources.tables import read_table
+from tests.support import (
+    assert_same_rows,
+    executed_plans,
+    physical_plan,
+    run_together,
+    stored,
+    tuples,
+    write_dataset,
+)
+from tests.test_search import expected_pairs
 
 SEARCH_JOINS = [
     searches.batch_search,
@@ -16,11 +32,17 @@ SEARCH_JOINS = [
 ]
 
 
+def all_plans(spark, job, folder: str) -> str:
+    """The plans of a job's intermediate tables as well as of its result."""
+    with executed_plans(spark) as plans:
+        job(spark, folder).write.format("noop").mode("append").save()
+    return "".join(plans)
+
+
 @pytest.mark.parametrize("job", SEARCH_JOINS)
 def test_searches_are_equi_joins_within_the_jvm(spark, medium, job):
-    assert not re.search(
-        "Cartesian|NestedLoop|Python|InArrow|InPandas", physical_plan(job(spark, medium.folder))
-    )
+    plans = all_plans(spark, job, medium.folder)
+    assert "Join" in plans and not re.search("Cartesian|NestedLoop|Python|InArrow|InPandas", plans)
 
 
 @pytest.mark.parametrize("job", SEARCH_JOINS)
@@ -39,6 +61,68 @@ def test_few_centres_leave_the_places_where_they_are(spark, medium):
     assert "hashpartitioning" not in physical_plan(proximity.radius_join(spark, medium.folder))
 
 
+def test_text_searches_of_every_kind_copy_a_place_three_times_at_most(
+    spark, small, without_broadcasts, tmp_path, monkeypatch
+):
+    texts = list(json.loads(searches.EXAMPLE_REQUEST).items())[:5]
+    bodies = [dict(compress(texts, given), unknown=1) for given in product([0, 1], repeat=5)]
+    tables = {name: map(vars, getattr(small, name)) for name in ("places", "cities", "categories")}
+    log = [{"request_id": i, "body": json.dumps(body)} for i, body in enumerate(bodies)]
+    data, shuffled = write_dataset(tmp_path, search_requests=log, **tables), []
+
+    def counting_join(places, *others, **options):
+        shuffled.append(places.count())
+        return balanced_join(places, *others, **options)
+
+    monkeypatch.setattr("placeloom.plans.batch_search.balanced_join", counting_join)
+    assert_same_rows(searches.batch_search(spark, data.folder), expected_pairs(data))
+    assert 0 < sum(shuffled) <= 3 * len(small.places)
+
+
+def test_searches_on_an_imported_catalog_skip_distant_files(
+    spark, medium, many_small_tasks, tmp_path
+):
+    store = CatalogStore(spark, str(tmp_path))
+    import_deliveries(read_table(spark, medium.folder, "place_feed").where("batch_no = 6"), store)
+    with executed_plans(spark) as plans:
+        search(store.catalog(), searches.EXAMPLE_REQUEST)
+    pushed = "".join(re.findall(r"PushedFilters: \[.*?\]", "".join(plans)))
+    for test in ("ThanOrEqual(latitude,", "ThanOrEqual(footprint_box.xmin,", "EqualTo(name_form,"):
+        assert test in pushed
+    holds_centre = """33.4886 BETWEEN min(latitude) AND max(latitude)
+        AND -112.0738 BETWEEN min(longitude) AND max(longitude)"""
+    files = store.read("places").groupBy("_metadata.file_path").agg(F.expr(holds_centre))
+    needed = [is_needed for _, is_needed in tuples(files)]
+    assert 0 < sum(needed) <= len(needed) / 2
+
+
+def test_validation_sorts_only_the_rows_that_have_a_rival(spark, medium):
+    plans = all_plans(spark, import_steps.row_validation, medium.folder)
+    unrivalled, _, contested = plans.partition("Window")
+    assert re.search(r"isnull\(_n_rivals", unrivalled)
+    assert re.search(r"BroadcastHashJoin \[_entry.*Inner", contested)
+
+
+def test_copies_of_areas_and_footprints_are_compared_once(spark, tmp_path, monkeypatch):
+    square, compared = "POLYGON ((0 0, 1 0, 1 1, 0 0))", []
+    data = write_dataset(
+        tmp_path,
+        places=[stored(key, brand_key=key % 3 // 2, footprint=square) for key in range(30)],
+        brands=[(0, "B0", "Major"), (1, "B1", "Minor")],
+        search_areas=[(area_id, square) for area_id in range(20)],
+    )
+
+    def counting_join(areas, footprints):
+        compared.append((areas.count(), footprints.count()))
+        return shape_join(areas, footprints)
+
+    monkeypatch.setattr("placeloom.analytics.footprints.shape_join", counting_join)
+    shares = [("B0", "Major", 20, 2 / 3, 1), ("B1", "Minor", 10, 1 / 3, 2)]
+    expected = [(area_id, *share) for area_id in range(20) for share in shares]
+    assert_same_rows(geometry.area_brand_share(spark, data.folder), expected)
+    assert compared == [(1, 1)]
+
+
 @pytest.fixture(scope="module")
 def on_empty_tables(spark, tmp_path_factory):
     return run_together(spark, jobs().values(), write_dataset(tmp_path_factory.mktemp("empty")))

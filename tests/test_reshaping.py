@@ -4,6 +4,8 @@ import math
 import random
 from itertools import pairwise
 
+import pyarrow as pa
+
 from placeloom.jobs import geometry
 from placeloom.operators.repair import repaired_rows
 from tests.naive import shapes
@@ -112,6 +114,17 @@ def test_each_defect_is_mended(spark):
         assert shapes.parse(row.polygon_wkt) == shapes.parse(mended or row.damaged_wkt)
 
 
+def test_only_crossing_rings_reach_python(spark, monkeypatch):
+    def refuse(shapes: pa.Array) -> pa.Array:
+        if shapes.null_count < len(shapes):
+            raise ValueError("a simple ring was handed to Python")
+        return shapes
+
+    monkeypatch.setattr("placeloom.operators.repair._untangle_all", refuse)
+    rows = frame(spark, "place_feed", [delivered("a", polygon_wkt="POLYGON ((0 0, 4 0, 4 4))")])
+    assert repaired_rows(rows).first().is_repaired
+
+
 def test_repairs_are_valid_and_untangling_keeps_the_ground_covered(spark, data):
     draw = random.Random(1)
     rows = records(geometry.footprint_repair(spark, data.folder))

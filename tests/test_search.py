@@ -1,11 +1,13 @@
 """Requests, searches and responses against a search that looks at every place."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 
-from placeloom import Catalog, search
+from placeloom import Catalog, respond_in_parts, search
 from placeloom.jobs import searches
+from placeloom.sources.tables import read_table
 from tests.naive import earth, shapes
 from tests.naive import search as naive
 from tests.naive.catalog import NaiveCatalog
@@ -38,6 +40,20 @@ def check_response(response, status: str, found: list) -> None:
         }.get(status)
 
 
+def joined(parts, key: str) -> list:
+    """The whole responses that rows with a `response_part` make up."""
+    responses = []
+    for own in grouped(records(parts), lambda part: getattr(part, key)).values():
+        texts = [part.response_part for part in sorted(own, key=lambda part: part.from_id)]
+        whole = None if texts == [None] else "".join(texts)
+        responses.append(SimpleNamespace(**vars(own[0]), response=whole))
+    return responses
+
+
+def written_text(folder) -> str:
+    return "".join(file.read_text() for file in sorted(folder.glob("part-*")))
+
+
 def test_parsed_criteria(spark, data):
     expected = [(r.request_id, *vars(naive.parse(r.body)).values()) for r in naive.answers(data)]
     assert_same_rows(searches.request_parse(spark, data.folder), expected)
@@ -94,7 +110,7 @@ def test_responses(spark, data):
 
 def test_equal_searches_share_one_response(spark, awkward):
     requests = {request.request_id: request for request in naive.answers(awkward)}
-    responses = records(searches.response_envelope(spark, awkward.folder))
+    responses = joined(searches.response_envelope(spark, awkward.folder), "first_request_id")
     assert sum(response.n_requests for response in responses) == len(requests)
     assert len(responses) < len({request.body for request in requests.values()})
     for response in responses:
@@ -102,6 +118,25 @@ def test_equal_searches_share_one_response(spark, awkward):
         check_response(response, request.status, request.found)
 
 
+def test_parts_are_bounded_and_join_to_each_response(spark, awkward, without_broadcasts):
+    log = read_table(spark, awkward.folder, "search_requests")
+    parts = respond_in_parts(log, Catalog.from_folder(spark, awkward.folder), part_rows=5).toArrow()
+    assert max((part.response_part or "").count('{"id":') for part in records(parts)) == 5
+    responses = {response.request_id: response for response in joined(parts, "request_id")}
+    assert len(responses) == len(naive.answers(awkward))
+    for request in naive.answers(awkward):
+        check_response(responses[request.request_id], request.status, request.found)
+
+
+def test_many_tasks_write_a_search_for_everything(spark, medium, many_small_tasks, tmp_path):
+    searches.poi_search(spark, medium.folder, str(tmp_path / "out"), request="{ }")
+    sizes = [file.stat().st_size for file in (tmp_path / "out").glob("part-*")]
+    assert max(sizes) < sum(sizes) / 4
+    catalog = NaiveCatalog(medium)
+    found = naive.find("{ }", catalog, naive.searchable(catalog))
+    assert strict_json(written_text(tmp_path / "out")) == {"data": list(map(naive.document, found))}
+
+
 def test_pages_are_bounded_and_add_up_to_the_answer(spark, awkward):
     pages = grouped(
         records(searches.response_pages(spark, awkward.folder, page_size=7)), lambda p: p.request_id
@@ -126,7 +161,7 @@ def test_single_search_jobs(spark, data, tmp_path, job, body):
     assert results(job(spark, data.folder, str(tmp_path / "out"))) == {
         p.id: p.result for p in found
     }
-    check_response(*records(spark.read.parquet(str(tmp_path / "out"))), "ok", found)
+    assert strict_json(written_text(tmp_path / "out")) == {"data": list(map(naive.document, found))}
 
 
 def test_one_search_of_each_kind_agrees_with_the_batch(spark, awkward):
@@ -144,9 +179,10 @@ def test_one_search_of_each_kind_agrees_with_the_batch(spark, awkward):
     catalog = Catalog.from_folder(spark, awkward.folder)
     for requests in grouped(naive.answers(awkward), kind).values():
         request = max(requests, key=lambda request: len(request.found))
-        check_response(
-            *records(search(catalog, request.body).response()), request.status, request.found
-        )
+        result = search(catalog, request.body)
+        text = "".join(result.response_text()) or None
+        response = SimpleNamespace(**vars(result), status=result.criteria.status, response=text)
+        check_response(response, request.status, request.found)
 
 
 def test_criteria_are_shown_as_understood(spark, awkward):

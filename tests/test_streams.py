@@ -1,7 +1,11 @@
 """Streams give the result of the batch rules, however they are cut up, ordered and restarted."""
 
+import os
+import re
+import time
 from collections import Counter
-from datetime import timedelta
+from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,24 +15,107 @@ from placeloom.jobs import streams, streams_sql
 from placeloom.operators.views import catalog_listing
 from placeloom.sources.csv_files import HEADER
 from placeloom.sources.tables import read_table
-from placeloom.streaming.deliveries import import_arriving_files
+from placeloom.streaming.deliveries import AreaAlerts
+from placeloom.streaming.inbox import MARKER, import_arriving_files
 from placeloom.streaming.replay import replay_into
 from placeloom.streaming.requests import RequestTable, Sessions
 from tests.naive import search, shapes
 from tests.naive.catalog import NaiveCatalog, accepted, csv_rows, reasons
 from tests.naive.text import form
-from tests.support import assert_same_rows, grouped, tuples
-
-
-def test_arriving_files_are_imported_once_each(spark, awkward, tmp_path):
+from tests.support import (
+    assert_same_rows,
+    delivered,
+    executed_plans,
+    frame,
+    grouped,
+    stored,
+    tuples,
+)
+
+
+def test_arriving_files_are_imported_once_each_however_often_the_job_runs(spark, awkward, tmp_path):
     rows = csv_rows(awkward.place_csv_lines)
     expected = NaiveCatalog(awkward).load(rows)
+    for _ in range(2):
+        assert_same_rows(
+            streams.streaming_import(spark, awkward.folder, str(tmp_path)), expected.listing()
+        )
+        store = CatalogStore(spark, str(tmp_path))
+        assert_same_rows(store.read("ledger").drop("source"), expected.ledger)
+        assert store.read("quarantine").count() == len(rows) - len(accepted(rows))
+        assert store.read("notices").where("notice = 'late_file'").count() == 0
+
+
+def test_running_a_backfill_again_changes_nothing(spark, small, tmp_path):
+    def run_twice(job) -> None:
+        folder = tmp_path / job.__name__
+        first = job(spark, small.folder, str(folder)).toArrow()
+        commits = sorted((folder / "commits").iterdir())
+        assert_same_rows(job(spark, small.folder, str(folder)), first)
+        assert first.num_rows and sorted((folder / "commits").iterdir()) == commits
+
+    jobs = [
+        streams.streaming_search,
+        streams.stream_request_traffic,
+        streams.stream_search_sessions,
+        streams.stream_area_alerts,
+        streams.stream_feed_quality,
+    ]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(run_twice, jobs))
+
+
+def test_a_delivery_waits_for_its_marker_and_no_file_is_too_old(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "catalog")
+
+    def arrive(batch_no: int, name: str, ids: str | None = None, age_days: int = 0) -> None:
+        file = inbox / f"batch_no={batch_no}" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"{HEADER}\n{ids},,,,,,007,Name,1,2,XA,Alder,R1,,POINT,\n" if ids else "")
+        os.utime(file, (time.time() - age_days * 86_400,) * 2)
+
+    def run() -> CatalogStore:
+        import_arriving_files(spark, str(inbox), location).awaitTermination()
+        return CatalogStore(spark, location)
+
+    arrive(1, "first half.csv", "shop,mall")
+    arrive(2, "whole.csv", "kiosk,")
+    arrive(2, MARKER)
+    assert run().read("ledger").count() == 0
+    arrive(1, "second half.csv", "mall,", age_days=30)
+    arrive(1, MARKER, age_days=30)
+    assert_same_rows(run().read("ledger").select("batch_no", "n_rows"), [(1, 2), (2, 1)])
+    arrive(1, "straggler.csv", "late,")
+    store = run()
     assert_same_rows(
-        streams.streaming_import(spark, awkward.folder, str(tmp_path)), expected.listing()
+        catalog_listing(store.catalog()).select("id", "parent_id", "location_name"),
+        [("shop", "mall", "Name"), ("mall", None, "Name"), ("kiosk", None, "Name")],
     )
-    store = CatalogStore(spark, str(tmp_path))
-    assert_same_rows(store.read("ledger").drop("source"), expected.ledger)
-    assert store.read("quarantine").count() == len(rows) - len(accepted(rows))
+    [(batch_no, notice, path, _, _)] = tuples(store.read("notices"))
+    assert (batch_no, notice) == (1, "late_file") and path.endswith("/straggler.csv")
+
+
+def test_a_micro_batch_reads_only_the_history_that_it_touches(spark, tmp_path):
+    square = "POLYGON ((0 0, 1 0, 1 1, 0 0))"
+    areas, places = frame(spark, "search_areas", [(7, square)]), frame(spark, "places", [stored(1)])
+    alerts = AreaAlerts(spark, str(tmp_path / "alerts"), areas, places)
+    sessions = Sessions(spark, str(tmp_path / "sessions"))
+
+    def write(epoch: int) -> None:
+        moment = datetime(2024, 1, 1 + epoch, tzinfo=UTC)
+        arrival = delivered(f"n{epoch}", polygon_wkt=square)
+        alerts.write(frame(spark, "place_feed", [arrival]), epoch)
+        sessions.write(frame(spark, "search_requests", [(epoch, 5, moment, moment)]), epoch)
+
+    write(0)
+    with executed_plans(spark) as plans:
+        write(1)
+    scans = re.findall("FileScan.*", "".join(plans))
+    for table, pushed in [("alerts", "EqualTo(id_bucket,"), ("sessions", "OrEqual(ended_at,")]:
+        own = [scan for scan in scans if f"/{table}/rows/" in scan]
+        assert own and all(pushed in scan for scan in own)
+    assert not re.search(r"\bwkt#", "".join(plans))
+    assert (alerts.read().count(), sessions.read().count()) == (2, 2)
 
 
 def test_a_running_import_takes_folders_as_they_are_moved_in(spark, tmp_path):
@@ -41,6 +128,7 @@ def test_a_running_import_takes_folders_as_they_are_moved_in(spark, tmp_path):
             draft.mkdir()
             line = f"{place_id},{parent_id},,,,,,007,Name,1,2,XA,Alder,R1,,POINT,"
             (draft / "places.csv").write_text(f"{HEADER}\n{line}\n")
+            (draft / MARKER).touch()
             draft.rename(inbox / draft.name)
             query.processAllAvailable()
     finally:
