@@ -125,8 +125,8 @@ class ShardSearcher:
         self._postings = postings.reshape(self.n_dimensions, -1).astype(np.intp)
         self._impacts = impacts.reshape(self.n_dimensions, -1)
         # `_ends[d, i]` is where the segments of dimension d with an impact of i or more end.
-        levels = np.arange(_TOP_IMPACT + 2)
-        self._ends = np.array([np.searchsorted(-abs(own), -levels, "right") for own in self._impacts])
+        levels, rising = np.arange(_TOP_IMPACT + 2), -abs(self._impacts)
+        self._ends = np.array([np.searchsorted(own, -levels, "right") for own in rising])
         self._highest = abs(self._impacts[:, 0]).astype(np.int64)
         self.n_read = 0
 

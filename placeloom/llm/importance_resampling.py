@@ -91,7 +91,8 @@ def gumbel_top_k(weights: DataFrame, share: float, seed: int = 0) -> DataFrame:
     drawn last and never kept.
     """
     uniform = f"(shiftrightunsigned(xxhash64(doc_id, {int(seed)}L), 12) + 0.5D) / {2**52}"
-    keyed = materialise(weights.withColumn("gumbel_key", F.expr(f"log_weight - ln(-ln({uniform}))")))
+    key = F.expr(f"log_weight - ln(-ln({uniform}))")
+    keyed = materialise(weights.withColumn("gumbel_key", key))
     falling = keyed.withColumn("_order", F.expr("coalesce(-gumbel_key, double('inf'))"))
     drawn, n_rows = numbered(falling, ["_order", "doc_id"])
     kept = F.expr(f"position < {round(share * n_rows)} AND gumbel_key IS NOT NULL")

@@ -51,8 +51,8 @@ def url_words(
     """A written table of `page_id`, `host`, `path`, `host_words` and `path_words` for every row.
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased, and the path runs
-    on to `?` or `#`. Both are empty for a null `url` or one without `://`. Their runs of letters are
-    divided by `segmentation.segment`. `row_key` tells repeated rows apart.
+    on to `?` or `#`. Both are empty for a null `url` or one without `://`. Their runs of letters
+    are divided by `segmentation.segment`. `row_key` tells repeated rows apart.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.regexp_extract(url, _URL, 1)

@@ -25,7 +25,8 @@ def ngrams(text: str) -> list:
 
 
 def test_every_document_is_drawn_once_and_the_first_are_kept(spark, corpus):
-    rows = sorted(records(queries.importance_resampling(spark, corpus.folder)), key=lambda r: r.draw)
+    rows = records(queries.importance_resampling(spark, corpus.folder))
+    rows.sort(key=lambda row: row.draw)
     texts = corpus.texts
     assert [row.draw for row in rows] == list(range(1, len(texts) + 1))
     keys = [row.gumbel_key for row in rows if words_of(texts[row.doc_id])]

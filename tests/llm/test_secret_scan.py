@@ -24,8 +24,8 @@ def scanned(text: str) -> tuple:
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
-    spans = sorted((s, i, f"{kind}:{s}:{e}") for i, kind in enumerate(found) for s, e in found[kind])
-    listed = ",".join(span for *_, span in spans)
+    spans = [(s, i, f"{kind}:{s}:{e}") for i, kind in enumerate(found) for s, e in found[kind]]
+    listed = ",".join(span for *_, span in sorted(spans))
     return *map(len, found.values()), sha256(listed.encode()).hexdigest(), listed
 
 

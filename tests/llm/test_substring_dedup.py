@@ -51,7 +51,8 @@ def test_crowded_anchors_over_many_shards_and_passes(spark, without_broadcasts,
 
 
 def test_layout_repeated_rows_null_ids_and_clashing_columns(spark):
-    rows = [(1, "a b c"), (1, "a b c"), (1, "z"), (None, "a b c"), (2, " x\n\na  b c\ty \n"), (3, None)]
+    rows = [(1, "a b c"), (1, "a b c"), (1, "z"), (None, "a b c"), (3, None)]
+    rows.append((2, " x\n\na  b c\ty \n"))
     left = remove_repeats(documents(spark, rows, "start", "spans", "_spans", "words"), window=3)
     assert_same_rows(
         left.selectExpr("doc_id", "text", "n_words", "n_removed", "to_json(spans)"),

@@ -56,8 +56,9 @@ def test_the_classifier_judges_hosts_that_it_has_not_seen(spark, counts):
     wanted = ["gardentools", "bookshop", "essexnews", "bestbook"] * 30
     unseen = {"luckybonuswin": "block", "gardenshop": "allow", "qzxv": "allow", "winqq": "allow"}
     labels = [1] * len(unwanted) + [0] * len(wanted) + [None] * len(unseen)
-    rows = [(0, f"http://{n}.test/", label) for n, label in zip([*unwanted, *wanted, *unseen], labels)]
-    urls = url_words(frame(spark, "page_id bigint, url string, bad int", rows), counts, carry=["bad"])
+    rows = [(0, f"http://{n}.test/", bad) for n, bad in zip([*unwanted, *wanted, *unseen], labels)]
+    pages = frame(spark, "page_id bigint, url string, bad int", rows)
+    urls = url_words(pages, counts, carry=["bad"])
     judged = judge(urls.where("bad IS NULL"), train(urls, F.col("bad") == 1), rules={})
     assert {row.host.removesuffix(".test"): row.verdict for row in records(judged)} == unseen
 
