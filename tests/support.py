@@ -167,7 +167,7 @@ def run_together(spark, jobs, data: Dataset) -> dict[Callable, Future]:
 
 @contextmanager
 def executed_plans(spark):
-    """A list that, on leaving, holds the final plan of every query that has run within."""
+    """A list that, on leaving, holds the first and final plan of every query run within."""
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
     def executions() -> list:
@@ -180,7 +180,7 @@ def executed_plans(spark):
         yield plans
     for execution in executions():
         if execution.executionId() > last_before:
-            plans.append(execution.physicalPlanDescription().partition("== Initial Plan ==")[0])
+            plans.append(execution.physicalPlanDescription())
 
 
 def physical_plan(rows) -> str:
