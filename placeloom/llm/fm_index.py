@@ -109,10 +109,9 @@ def _enclosing_ranges(depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _range_minima(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """`values[low:high].min()` for each range, from the minima over ever wider powers of two."""
-    minima, asking, width = np.zeros(len(low), values.dtype), np.arange(len(low)), 1
-    while len(asking):
-        minima[asking] = np.minimum(values[low[asking]], values[high[asking] - width])
+    minima, levels = np.zeros(len(low), values.dtype), np.frexp(high - low)[1] - 1
+    for level in range(levels.max(initial=0) + 1):
+        own, width = np.flatnonzero(levels == level), 2**level
+        minima[own] = np.minimum(values[low[own]], values[high[own] - width])
         values = np.minimum(values[:-width], values[width:])
-        width *= 2
-        asking = asking[high[asking] - low[asking] > width]
     return minima

@@ -23,11 +23,10 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeloom.llm.batches import counting_up, map_rows, slices, text_and, texts_of
+from placeloom.llm.batches import counting_up, map_rows, offsets_of, slices, text_and, texts_of
 from placeloom.llm.fm_index import FMIndex
 from placeloom.llm.tables import one_per_id
 from placeloom.llm.words import Words, is_space, window_hashes, words_in
@@ -153,37 +152,50 @@ def _searched(passages: DataFrame, n_shards: int, window: int) -> DataFrame:
 def _search_shard(passages: pa.Table, window: int) -> pa.Table:
     """The repeated intervals of a shard, and with their `text` the windows that it can't settle."""
     passages = passages.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    words = Words(passages["text"].combine_chunks().cast(pa.string()))
+    texts = passages["text"].combine_chunks().cast(pa.string())
+    searched, stand_ins = _stand_ins(texts)
+    words = Words(texts.take(searched))
     statistics = FMIndex(words.ids, words.offsets).matching_statistics(words.ids, words.offsets)
 
-    def findings(first: np.ndarray, end: np.ndarray, texts: pa.Array) -> pa.Table:
-        owners = words.owners[first]
-        shift = passages["start"].to_numpy()[owners] - words.offsets[owners]
+    def in_copies(rows: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row with each of the positions that lie in its stand-in."""
+        bounds = np.searchsorted(positions, words.offsets)
+        sizes = np.diff(bounds)[stand_ins[rows]]
+        return np.repeat(rows, sizes), positions[counting_up(bounds[stand_ins[rows]], sizes)]
+
+    def findings(rows: np.ndarray, first: np.ndarray, end: np.ndarray, texts: pa.Array) -> pa.Table:
+        shift = passages["start"].to_numpy()[rows] - words.offsets[stand_ins[rows]]
         return pa.table(
             {
-                "doc_id": passages["doc_id"].take(owners),
+                "doc_id": passages["doc_id"].take(rows),
                 "start": (first + shift).astype(np.int32),
                 "end": (end + shift).astype(np.int32),
                 "text": texts.cast(passages["text"].type),
-                "n_slices": passages["n_slices"].take(owners),
+                "n_slices": passages["n_slices"].take(rows),
             }
         )
 
     # A match that is one word shorter than the one before it lies within that one.
-    repeats = np.flatnonzero((statistics >= window) & (np.diff(statistics, prepend=0) >= 0))
+    longest = np.flatnonzero((statistics >= window) & (np.diff(statistics, prepend=0) >= 0))
+    rows, first = in_copies(np.arange(len(texts)), longest)
+    repeats = findings(rows, first, first + statistics[first], pa.nulls(len(rows)))
+
     starts = words.window_starts(window)
-    is_sliced = passages["n_slices"].to_numpy()[words.owners[starts]] > 1
-    unsettled = starts[is_sliced & (statistics[starts] < window)]
-    spelled = pa.ListArray.from_arrays(
-        np.arange(len(unsettled) + 1) * window,
-        words.strings.take(counting_up(unsettled, np.full(len(unsettled), window))),
-    )
-    return pa.concat_tables(
-        [
-            findings(repeats, repeats + statistics[repeats], pa.nulls(len(repeats))),
-            findings(unsettled, unsettled + window, pc.binary_join(spelled, " ")),
-        ]
-    )
+    sliced = np.flatnonzero(passages["n_slices"].to_numpy() > 1)
+    rows, first = in_copies(sliced, starts[statistics[starts] < window])
+    spelled = words.phrases(first, np.full(len(first), window))
+    return pa.concat_tables([repeats, findings(rows, first, first + window, spelled)])
+
+
+def _stand_ins(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows to search, and for every row the one among them that has its statistics.
+
+    From the second copy of a passage on, all copies match alike, so the second stands for them.
+    """
+    ids = texts.dictionary_encode().indices.to_numpy()
+    by_text, bounds = np.argsort(ids, kind="stable"), offsets_of(np.bincount(ids))
+    seconds = by_text[np.minimum(bounds[:-1] + 1, bounds[1:] - 1)]
+    return np.unique(np.minimum(np.arange(len(ids)), seconds[ids]), return_inverse=True)
 
 
 def _merged(intervals: DataFrame) -> DataFrame:

@@ -57,12 +57,13 @@ class WaveletTree:
         asking = np.arange(len(symbols) if self._root != _LEAF else 0)
         nodes = np.full(len(asking), self._root)
         while len(asking):
-            upper = symbols[asking] >= nodes
+            upper = (symbols[asking] >= nodes).astype(np.int64)
+            lower = upper - 1
             starts, before = self._starts[nodes], self._ones_before[nodes]
             for own in ranks:
                 at = own[asking]
                 ones = self.bits.ones_before(starts + at) - before
-                own[asking] = np.where(upper, ones, at - ones)
+                own[asking] = np.abs((at & lower) - ones)
             nodes = self._children[2 * nodes + upper]
             inner = np.flatnonzero(nodes)
             asking, nodes = asking[inner], nodes[inner]

@@ -61,6 +61,11 @@ class Words:
         """The words at which `size` consecutive words of one text start."""
         return counting_up(self.offsets[:-1], np.maximum(self.counts - size + 1, 0))
 
+    def phrases(self, starts: np.ndarray, sizes: np.ndarray) -> pa.StringArray:
+        """The words from each start on, joined by single spaces."""
+        chosen = self.strings.take(counting_up(starts, sizes))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets_of(sizes), chosen), " ")
+
 
 def window_hashes(values: np.ndarray, size: int) -> np.ndarray:
     """A hash of the `size` values from each position on, for as far as so many are left."""
