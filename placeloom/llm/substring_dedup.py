@@ -30,8 +30,13 @@ from placeloom.llm.batches import counting_up, map_rows, offsets_of, slices, tex
 from placeloom.llm.fm_index import FMIndex
 from placeloom.llm.tables import one_per_id
 from placeloom.llm.words import Words, is_space, window_hashes, words_in
-from placeloom.operators.joins import look_up, shuffle_width
-from placeloom.sources.workspace import materialise_observed, shuffles_released, temporarily
+from placeloom.operators.joins import look_up, salted_join, shuffle_width
+from placeloom.sources.workspace import (
+    materialise,
+    materialise_observed,
+    shuffles_released,
+    temporarily,
+)
 
 SHARD_WORDS = 200_000
 FAN_IN = 512
@@ -99,9 +104,9 @@ def repeated_spans(
 def _shared_passages(docs: DataFrame, window: int, fan_in: int) -> tuple[DataFrame, int]:
     """The passages whose anchor recurs, with their `text`, and the number of words in them."""
     with temporarily(docs.mapInArrow(partial(_passages, window=window), _PASSAGES)) as passages:
-        recurring = passages.groupBy("anchor").count().where("count > 1")
+        recurring = materialise(passages.groupBy("anchor").count().where("count > 1"))
         wanted, seen = materialise_observed(
-            look_up(passages, recurring, "anchor", counted="count")
+            salted_join(passages, recurring, "anchor", counted="count")
             .withColumn("n_slices", F.expr(f"ceil(count / {fan_in})")),
             n_words="coalesce(sum(n_words), 0L)",
         )
