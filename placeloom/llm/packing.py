@@ -20,7 +20,7 @@ from placeloom.llm.batches import counting_up, offsets_of, schema_with, slices,
 from placeloom.llm.bpe_stream import BOUNDARY, Vocabulary
 from placeloom.llm.tables import one_per_id
 from placeloom.llm.tokenization import ID_TYPE, id_stream, packed_ids
-from placeloom.operators.joins import look_up, shuffle_width
+from placeloom.operators.joins import shuffle_width
 from placeloom.operators.ordering import numbered
 from placeloom.sources.workspace import materialise, materialise_observed
 
@@ -94,7 +94,7 @@ def pack(
     )
     steps = _balanced_steps(placed, tiers, n_devices)
     own = sharded.drop("_shard").columns
-    return look_up(placed, steps, ["_shard", "_window"]).select(*own, *_LAYOUT)
+    return placed.join(steps, ["_shard", "_window"]).select(*own, *_LAYOUT)
 
 
 def assemble(packed: DataFrame, pad_id: int = 0) -> DataFrame:
