@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
 from placeloom.functions.text import match_form
-from placeloom.operators.joins import absent_from, join_table
+from placeloom.operators.joins import absent_from, join_table, measure_ahead
 from placeloom.operators.keys import with_new_keys
 
 
@@ -89,6 +89,7 @@ def resolve_keys(rows: DataFrame, catalog: Catalog) -> DataFrame:
         (_category_form(), category_keys(catalog.categories)),
         (_forms("city", "region", "country_code"), city_keys(catalog.cities)),
     ]
+    measure_ahead(*(keys for _, keys in lookups))
     for natural_key, keys in lookups:
         form = keys.columns[0]
         rows = join_table(rows.withColumn(form, natural_key), keys, form, "left").drop(form)

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
+from placeloom.session import concurrently
 from placeloom.sources.files import Files
 from placeloom.sources.workspace import materialise, materialise_observed
 
@@ -55,7 +57,8 @@ def fits_broadcast(spark: SparkSession, n_bytes: float) -> bool:
 
 def _is_trifling(table: DataFrame) -> bool:
     spark = table.sparkSession
-    n_bytes = Files(spark.sparkContext).bytes_behind(table, most_files=_SMALL_TABLE_FILES)
+    files = Files(spark.sparkContext).versions_behind(table, most_files=_SMALL_TABLE_FILES)
+    n_bytes = math.inf if files is None else sum(file.n_bytes for file in files)
     return fits_broadcast(spark, n_bytes / _TRIFLING_SHARE)
 
 
@@ -79,6 +82,11 @@ def size_in_memory(table: DataFrame) -> float:
     return n_bytes
 
 
+def measure_ahead(*tables: DataFrame) -> None:
+    """Take several `size_in_memory` side by side, for joins that will ask one after the other."""
+    concurrently(tables[0].sparkSession, *(partial(size_in_memory, table) for table in tables))
+
+
 def dealt_evenly(rows: DataFrame, *keys: str) -> DataFrame:
     """Shuffle rows that are small but costly into a fixed number of tasks, by `keys` if given.
 

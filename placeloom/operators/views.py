@@ -15,7 +15,7 @@ from placeloom.functions.json_text import (
     text_members,
 )
 from placeloom.operators.geometry_columns import with_shape
-from placeloom.operators.joins import join_table
+from placeloom.operators.joins import join_table, measure_ahead
 from placeloom.operators.links import with_parent_id
 from placeloom.sources.tables import spread
 
@@ -74,11 +74,17 @@ def searchable_places(catalog: Catalog, among: DataFrame | None = None) -> DataF
 
 def described_places(catalog: Catalog, *hints: str) -> DataFrame:
     """All places with parent id, brand, categories and city spelled out; null where links fail."""
-    own = catalog.places.columns
-    places = with_parent_id(catalog.hinted_places.select(*own, *hints), catalog.places)
-    places = with_brand(places, catalog.brands, "left")
-    places = with_category(places, catalog.categories, "left")
-    return with_city(places, catalog.cities, "left")
+    lookups = {
+        "brand_key": catalog.brands.withColumnRenamed("name", "brand"),
+        "category_key": category_paths(catalog.categories),
+        "city_key": catalog.cities.withColumnRenamed("name", "city"),
+    }
+    measure_ahead(*lookups.values())
+    places = catalog.hinted_places.select(*catalog.places.columns, *hints)
+    places = with_parent_id(places, catalog.places)
+    for key, table in lookups.items():
+        places = join_table(places, table, key, "left")
+    return places
 
 
 def catalog_listing(catalog: Catalog, *hints: str) -> DataFrame:

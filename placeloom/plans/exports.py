@@ -63,7 +63,7 @@ def export_map_tiles(catalog: Catalog, folder: str, zoom: int = 12) -> DataFrame
     """Write one GeoJSON FeatureCollection per tile, sorted by tile so that one is quick to fetch.
 
     A place shows as its footprint, or as its point if it has none that can be drawn. A crowded
-    tile is rendered and sorted in parts, and only concatenated in one piece.
+    tile is rendered and sorted in parts, which are concatenated once, as it is written.
     """
     properties = ["location_name", "top_category AS category", "sub_category"]
     tiled = (
@@ -93,14 +93,16 @@ def export_map_tiles(catalog: Catalog, folder: str, zoom: int = 12) -> DataFrame
         F.lit("]}"),
     )
     tiles = (
-        parts.groupBy(_TILE)
+        materialise(parts)
+        .repartitionByRange(*_TILE)
+        .groupBy(_TILE)
         .agg(
             F.expr("sum(n_features) AS n_features"),
             F.expr("sum(n_footprints) AS n_footprints"),
             collection.alias("collection"),
         )
     )
-    return write_table(materialise(tiles).orderBy(_TILE), folder)
+    return write_table(tiles.sortWithinPartitions(_TILE), folder)
 
 
 def export_by_location(places: DataFrame, folder: str, cells_per_degree: int = 100) -> DataFrame:

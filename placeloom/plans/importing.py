@@ -64,7 +64,7 @@ def import_csv(
 ) -> None:
     """Import CSV files that form one delivery. Malformed lines go to the quarantine."""
     with scratch_scope(store.spark):
-        import_deliveries(materialise(read_delivery(store.spark, paths, batch_no)), store, source)
+        import_deliveries(read_delivery(store.spark, paths, batch_no), store, source)
 
 
 def append_places(rows: DataFrame, store: CatalogStore) -> DataFrame:
@@ -145,7 +145,7 @@ class ImportRun:
         return rows if runs == "[]" else rows.where(f"NOT {is_finished}")
 
     def stage_dimensions(self, rows: DataFrame) -> Staged:
-        """Validate the waiting batches; write their quarantine and their new dimension rows."""
+        """Validate the waiting batches; write their quarantine, brands, cities and categories."""
         spark, stored = self.store.spark, self.store.catalog()
         self._delivered = self.store.new_folder("delivered")
         noted_bases = self.store.note.get("key_bases")
@@ -159,34 +159,40 @@ class ImportRun:
         accepted = arrivals.with_id_form(checked.where("verdict = 'accepted'"))
         set_aside = checked.where("verdict != 'accepted'").hint("rebalance")
 
-        def stage_new(table: str, find_new: Callable, catalog: Catalog = stored) -> DataFrame:
-            return self._stage(table, find_new(accepted, catalog, bases[table]), "first_batch")
+        def stage_new(table: str, find_new: Callable) -> DataFrame:
+            return self._stage(table, find_new(accepted, stored, bases[table]), "first_batch")
 
-        def stage_categories_and_tags() -> Catalog:
-            catalog = stored.extended(categories=stage_new("categories", dimensions.new_categories))
-            return catalog.extended(tag_names=stage_new("tag_names", dimensions.new_tags, catalog))
-
-        catalog, brands, cities, register, _ = concurrently(
+        categories, brands, cities, register, _ = concurrently(
             spark,
-            stage_categories_and_tags,
+            lambda: stage_new("categories", dimensions.new_categories),
             lambda: stage_new("brands", dimensions.new_brands),
             lambda: stage_new("cities", dimensions.new_cities),
             lambda: materialise(arrivals.place_register(accepted, stored.places, bases["places"])),
             lambda: self._stage("quarantine", set_aside),
         )
-        return Staged(checked, accepted, register, catalog.extended(brands=brands, cities=cities))
+        grown = stored.extended(categories=categories, brands=brands, cities=cities)
+        return Staged(checked, accepted, register, grown)
 
     def stage_places(self, staged: Staged) -> None:
-        """Write places, placeholders, place-tag pairs, link changes and notices."""
-        changes = links.link_changes(staged.accepted, staged.register)
-        notices = dimensions.notices(staged.accepted, staged.catalog.brands)
-        base_version = F.lit(self.store.version).cast("bigint")
+        """Write places, placeholders, tags, place-tag pairs, link changes and notices."""
+        accepted, catalog = staged.accepted, staged.catalog
+
+        def stage_tags() -> None:
+            tags = dimensions.new_tags(accepted, catalog, self._key_bases["tag_names"])
+            tagged = catalog.extended(tag_names=self._stage("tag_names", tags, "first_batch"))
+            self._stage("place_tags", _new_place_tags(staged, tagged), "first_batch")
+
+        def stage_link_changes() -> None:
+            changes = links.link_changes(accepted, staged.register)
+            base_version = F.lit(self.store.version).cast("bigint")
+            self._stage("link_changes", changes.withColumn("base_version", base_version))
+
         concurrently(
             self.store.spark,
             lambda: self._stage("places", _new_places(staged)),
-            lambda: self._stage("place_tags", _new_place_tags(staged), "first_batch"),
-            lambda: self._stage("link_changes", changes.withColumn("base_version", base_version)),
-            lambda: self._stage("notices", notices),
+            stage_tags,
+            stage_link_changes,
+            lambda: self._stage("notices", dimensions.notices(accepted, catalog.brands)),
         )
 
     def stage_ledger(self, staged: Staged) -> None:
@@ -234,10 +240,10 @@ def _new_places(staged: Staged) -> DataFrame:
     )
 
 
-def _new_place_tags(staged: Staged) -> DataFrame:
-    pairs = arrivals.new_place_tags(staged.accepted, staged.catalog, staged.register)
+def _new_place_tags(staged: Staged, tagged: Catalog) -> DataFrame:
+    pairs = arrivals.new_place_tags(staged.accepted, tagged, staged.register)
     return (
-        join_table(pairs, dimensions.tag_keys(staged.catalog), "tag_form")
+        join_table(pairs, dimensions.tag_keys(tagged), "tag_form")
         .join(staged.register, "id_form")
         .select("place_key", "tag_key", "first_batch")
     )

@@ -17,6 +17,9 @@ from placeloom.sources.catalog_store import CatalogStore
 from placeloom.sources.files import count_files
 from placeloom.sources.workspace import materialise
 
+# What imports write beside the catalog, one folder per batch.
+_RECORDS = ["quarantine", "notices", "ledger"]
+
 
 class CompactionError(RuntimeError):
     """The rewritten tables don't hold the rows of the old ones, which therefore stay in force."""
@@ -26,10 +29,11 @@ def compact(store: CatalogStore) -> DataFrame:
     """Rewrite each table as files by its size; the places by location, with link changes applied.
 
     All rows are compared before and after, and only then does one commit put the new tables in
-    force. Returns the numbers of files and of rows per table, before and after.
+    force. Returns the numbers of files and of rows per catalog table, before and after.
     """
     catalog = store.catalog()
     before = {name: catalog.table(name) for name in CATALOG_SCHEMAS}
+    before |= {name: store.read(name) for name in _RECORDS if len(store.folders(name)) > 1}
     n_files = {name: count_files(store.read(name)) for name in CATALOG_SCHEMAS}
     folders = store.stage_all({name: rows.hint("rebalance") for name, rows in before.items()})
     after = {name: store.read_staged(name, folder) for name, folder in folders.items()}

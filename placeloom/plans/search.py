@@ -15,8 +15,11 @@ from placeloom.operators.requests import apply_defaults, parse_requests, with_st
 from placeloom.operators.settings import search_defaults
 from placeloom.operators.views import as_results, result_documents, searchable_places
 from placeloom.plans.responses import placeless_response, punctuated
+from placeloom.session import concurrently
 from placeloom.sources.workspace import materialise_observed
 
+_TOTALS = {"n_places": "count(*)", "first_id": "min(id)", "last_id": "max(id)"}
+
 
 @dataclass(frozen=True)
 class SearchResult:
@@ -59,9 +62,10 @@ def search(catalog: Catalog, request: str | None) -> SearchResult:
     """
     body = catalog.cities.sparkSession.sql("SELECT string(:body) AS body", {"body": request})
     parsed = apply_defaults(parse_requests(body), search_defaults(catalog.search_settings))
-    criteria = with_status(parsed, catalog.cities, catalog.categories).first()
-    found, totals = materialise_observed(
-        _meeting(criteria, catalog), n_places="count(*)", first_id="min(id)", last_id="max(id)"
+    criteria, (found, totals) = concurrently(
+        body.sparkSession,
+        lambda: with_status(parsed, catalog.cities, catalog.categories).first(),
+        lambda: materialise_observed(_meeting(parsed.first(), catalog), **_TOTALS),
     )
     linked = with_parent_id(found, parents_of(found, catalog.places))
     return SearchResult(criteria, linked, **totals)
@@ -70,7 +74,7 @@ def search(catalog: Catalog, request: str | None) -> SearchResult:
 def _meeting(criteria: Row, catalog: Catalog) -> DataFrame:
     places = catalog.hinted_places
     has_centre = criteria.latitude is not None and criteria.longitude is not None
-    if criteria.status != "ok" or (has_centre and criteria.radius is None):
+    if criteria.form == "invalid" or (has_centre and criteria.radius is None):
         return searchable_places(catalog, places).limit(0)
     if criteria.name is not None:
         places = filters.named(places, criteria.name)

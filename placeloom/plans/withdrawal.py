@@ -63,7 +63,10 @@ def withdraw(store: CatalogStore, batch_no: int, source: str = "feed") -> None:
 def _history_since(
     store: CatalogStore, batch: tuple[str, int]
 ) -> tuple[int, list[_Delivery]] | None:
-    """The last version without this batch or any withdrawn one, and the deliveries that follow."""
+    """The last version without this batch or any withdrawn one, and the deliveries that follow.
+
+    There is none if the batch was never imported, had no rows, or is withdrawn already.
+    """
     if not store.has_completed(*batch):
         return None
     unwanted, deliveries = {batch}, []
@@ -80,6 +83,8 @@ def _history_since(
             deliveries.append(_Delivery(note["delivered"], note["imports"][1]))
         elif "compacts" not in note and has_changed:
             raise ValueError(f"commit {store.version} changed the catalog other than by an import")
+        elif batch in unwanted and not earlier.has_completed(*batch):
+            return None
         store = earlier
     return store.version, deliveries[::-1]
 

@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.functions.binding import once
 from placeloom.functions.text import DECIMAL, is_filled
+from placeloom.operators.joins import join_table
 from placeloom.schemas import DELIVERY_COLUMNS, DELIVERY_SCHEMA, DELIVERY_TYPES
-from placeloom.session import ship_with_tasks
-
-ship_with_tasks(__name__)
+from placeloom.sources.files import count_files
+from placeloom.sources.workspace import materialise
 
 HEADER = ",".join(DELIVERY_COLUMNS)
 
@@ -37,53 +33,50 @@ _RECORD = rf"\A{','.join(_FIELDS[kind] for kind in DELIVERY_TYPES.values())}\z"
 _LINES_PER_FILE = 1_000_000
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Split `(batch_no, line)` rows into `batch_no`, the 17 columns and `bad_line`.
+def read_delivery(spark: SparkSession, paths: str | list[str], batch_no: int) -> DataFrame:
+    """CSV files that form one delivery, as a written table of `batch_no`, 17 columns, `bad_line`.
 
-    Blank lines are skipped, and empty fields are null. A line with an unclosed quote, the wrong
-    number of fields or a coordinate that isn't a number is kept whole in `bad_line`.
+    The first line of each file and blank lines are skipped, and empty fields are null. A line with
+    an unclosed quote, the wrong number of fields or a coordinate that isn't a number is kept whole
+    in `bad_line`.
     """
+    lines = spark.read.schema("line string").text(paths, lineSep="\n")
+    return _records(lines.withColumn("batch_no", F.lit(batch_no)))
+
+
+def read_deliveries(spark: SparkSession, folder: str, only: list[str] | None = None) -> DataFrame:
+    """`read_delivery` for a folder of `batch_no=<n>` folders, or for `only` some files in them."""
+    reader = spark.read.schema("line string").option("basePath", folder)
+    lines = reader.text(only or folder, lineSep="\n")
+    if not count_files(lines):
+        lines = lines.withColumn("batch_no", F.lit(None).cast("int"))
+    return _records(lines)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Large files still split: a header is the earliest line of the split at a file's start."""
     record = F.when(F.rlike("line", F.lit(_RECORD)), F.from_csv("line", DELIVERY_SCHEMA, _DIALECT))
     fields = [
         f"nullif(record.{name}, '') AS {name}" if kind == "string" else f"record.{name}"
         for name, kind in DELIVERY_TYPES.items()
     ]
-    return (
-        lines.withColumn(
-            "line", F.expr(r"IF(endswith(line, '\r'), left(line, len(line) - 1), line)")
+    parsed = materialise(
+        lines.selectExpr(
+            "monotonically_increasing_id() AS serial",
+            "IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS file",
+            "batch_no",
+            r"IF(endswith(line, '\r'), left(line, len(line) - 1), line) AS line",
         )
-        .where(is_filled("line"))
         .withColumn("record", once(record))
-        .selectExpr("batch_no", *fields, "IF(record IS NULL, line, NULL) AS bad_line")
+        .withColumn("bad_line", F.expr("IF(record IS NULL, line, NULL)"))
+        .selectExpr("serial", "file", "batch_no", *fields, "bad_line")
+    )
+    headers = parsed.where("file IS NOT NULL").groupBy("file").agg(F.expr("min(serial) AS serial"))
+    return (
+        join_table(parsed, headers.select("serial"), "serial", "left_anti")
+        .where(F.isnull("bad_line") | is_filled("bad_line"))
+        .drop("serial", "file")
     )
-
-
-def _without_headers(lines: DataFrame) -> DataFrame:
-    """Drop the first line of each file from a scan, whatever it says. Large files still split."""
-
-    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        previous = 0
-        for batch in batches:
-            heads = np.append(previous, batch["head_of"])
-            previous = heads[-1]
-            yield batch.drop_columns("head_of").filter((heads[1:] == 0) | (heads[1:] == heads[:-1]))
-
-    # Lines in the first split of a file carry a number for that file, and all others 0.
-    head_of = "IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS head_of"
-    marked = lines.selectExpr("batch_no", "line", head_of)
-    return marked.mapInArrow(drop, "batch_no int, line string")
-
-
-def read_delivery(spark: SparkSession, paths: str | list[str], batch_no: int) -> DataFrame:
-    """Read CSV files that together form one delivery; see `parse_lines`."""
-    lines = spark.read.schema("line string").text(paths, lineSep="\n")
-    return parse_lines(_without_headers(lines.withColumn("batch_no", F.lit(batch_no))))
-
-
-def read_deliveries(spark: SparkSession, folder: str, only: list[str] | None = None) -> DataFrame:
-    """Read a folder with one `batch_no=<n>` folder per delivery, or `only` some of its files."""
-    reader = spark.read.schema("line string, batch_no int").option("basePath", folder)
-    return parse_lines(_without_headers(reader.text(only or folder, lineSep="\n")))
 
 
 def write_delivery(rows: DataFrame, folder: str) -> DataFrame:

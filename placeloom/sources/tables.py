@@ -12,7 +12,7 @@ from placeloom.sources.files import Files
 
 # A value in one of these columns may be many megabytes of JSON. Parquet normally looks at the size
 # of a row group only every hundred rows or more, and such a group would outgrow a task's memory.
-_BULKY_COLUMNS = {"response", "response_part", "documents", "collection"}
+_BULKY_COLUMNS = {"response", "response_part", "documents", "features", "collection"}
 _BULKY_OPTIONS = {
     "parquet.block.size": str(16 * 2**20),
     "parquet.page.size.row.check.min": "1",

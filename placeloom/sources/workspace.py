@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
@@ -18,11 +18,10 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from placeloom.session import configured
 from placeloom.sources.files import TemporaryFolder
 from placeloom.sources.tables import write_table
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 _scoped_scratch: ContextVar[TemporaryFolder | None] = ContextVar("scoped_scratch", default=None)
 
 
@@ -92,16 +91,10 @@ def temporarily(rows: DataFrame) -> Iterator[DataFrame]:
         scratch.remove()
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have each write within free its shuffle files when it ends.
 
     Spark otherwise keeps them until the application happens to collect its garbage, so that the
     disks must hold the shuffles of all steps of a job at once.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return configured(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})

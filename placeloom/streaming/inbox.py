@@ -14,7 +14,6 @@ from placeloom.plans.importing import import_deliveries
 from placeloom.sources.catalog_store import CatalogStore
 from placeloom.sources.csv_files import read_deliveries, restore_files
 from placeloom.sources.files import Files
-from placeloom.sources.workspace import materialise
 from placeloom.streaming.sinks import for_each_micro_batch, watching
 
 # A supplier adds a file of this name to a delivery's folder after all of its other files.
@@ -77,7 +76,7 @@ def _import_whole_deliveries(inbox: str, store: CatalogStore) -> None:
             files.publish_text(receipt, json.dumps(files.files_under(folders[batch_no])))
         paths += [p for p in json.loads(files.read_text(receipt)) if not p.endswith(f"/{MARKER}")]
     if paths:
-        import_deliveries(materialise(read_deliveries(store.spark, inbox, paths)), store, _SOURCE)
+        import_deliveries(read_deliveries(store.spark, inbox, paths), store, _SOURCE)
     for batch_no in whole:
         if not store.has_completed(_SOURCE, batch_no):
             store.commit(completes=(_SOURCE, batch_no))

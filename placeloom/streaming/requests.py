@@ -1,7 +1,7 @@
 """Streams over arriving search requests: their answers, hourly traffic and callers' sessions.
 
 Requests arrive at least once and may be days late, and none may be dropped or counted twice. So
-these streams remember every request id and set no watermark; give them the RocksDB state store.
+these streams remember every request id, in the RocksDB state store, and set no watermark.
 """
 
 from __future__ import annotations

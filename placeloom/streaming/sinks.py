@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from placeloom.session import STREAM_SETTINGS, configured
 from placeloom.sources.table_store import TableStore
 from placeloom.sources.workspace import materialise, scratch_scope
 
@@ -39,13 +40,14 @@ def for_each_micro_batch(
             apply(materialise(rows, spark), epoch)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{location}/progress")
-        .foreachBatch(handle)
-        .trigger(**trigger)
-        .start()
-    )
+    with configured(spark, STREAM_SETTINGS):
+        return (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", f"{location}/progress")
+            .foreachBatch(handle)
+            .trigger(**trigger)
+            .start()
+        )
 
 
 class StreamedTable:

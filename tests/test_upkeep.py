@@ -31,6 +31,8 @@ def test_compaction_folds_the_files_and_changes_no_row(spark, awkward, tmp_path)
     store = CatalogStore(spark, str(tmp_path))
     before = contents(store.as_of(store.version - 1))
     assert contents(store) == before
+    assert len(store.folders("ledger")) == 1
+    assert_same_rows(store.read("ledger").drop("source"), naive.ledger)
     report = records(spark.read.parquet(f"{store.location}/compactions/{store.version}"))
     assert {line.table_name: (line.rows_before, line.rows_after) for line in report} == {
         name: (rows.total(), rows.total()) for name, rows in before.items()
@@ -70,9 +72,10 @@ def test_a_withdrawal_equals_importing_the_other_batches(spark, data, tmp_path):
         kept, held = ({(row[0], form(row[name])) for row in own[table]} for own in (new, old))
         assert kept <= held
 
+    store.commit(completes=("feed", 50))
     version = store.version
-    withdraw(store, 3)
-    withdraw(store, 99)
+    for withdrawn_rowless_or_absent in (3, 50, 99):
+        withdraw(store, withdrawn_rowless_or_absent)
     assert store.version == version
 
 
