@@ -25,7 +25,7 @@ from placeloom.operators.ordering import first_per_group
 from placeloom.sources.workspace import materialise, materialise_observed
 
 SHARD_POSTINGS = 2**19
-BLOCK_QUERIES = 256
+BLOCK_QUERIES = 4096
 
 _TOP_IMPACT = 127
 
