@@ -1,4 +1,4 @@
-"""Running array code over the texts of a DataFrame, a few megabytes at a time."""
+"""Running array code over the texts of a DataFrame, a megabyte at a time."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # The working memory of a task is a small multiple of this, or of its longest text.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 _ROW_BYTES = 64
 
 
@@ -25,6 +25,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES))
             yield batch.slice(start, stop - start)
             start = stop
+    # Spark keeps an idle worker for later tasks, and with it all the memory that it once needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_and(docs: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """An inverted index from trigrams to documents, as a table of segments.
 
-A row is one segment: about two megabytes of `documents`, and `postings` that map each trigram to
+A row is one segment: about a megabyte of `documents`, and `postings` that map each trigram to
 the positions of the documents that hold it. Since postings lie with their texts, neither building
 the index nor fetching a query's candidates needs a shuffle, and no trigram is a hot key.
 """
