@@ -77,7 +77,7 @@ def pack(
     """
     tiers = sorted(set(tiers))
     pieces, seen = materialise_observed(
-        pieces.drop(*_LAYOUT).withColumn("_row", F.monotonically_increasing_id()),
+        pieces.drop(*_LAYOUT, "_window").withColumn("_row", F.monotonically_increasing_id()),
         n_pieces="count(*)",
         n_misfits=f"count_if(length IS NULL OR length NOT BETWEEN 1 AND {tiers[-1]})",
     )

@@ -44,6 +44,11 @@ def iban_remainder(value: str) -> int:
     return int("".join(str(int(c, 36)) for c in value[4:] + value[:4])) % 97
 
 
+def _is_card(digits: str) -> bool:
+    """A right check digit, after the leading digits of one of the large card networks."""
+    return bool(re.match("4|2[2-7]|3[04-8]|5[1-5]|6[0245]", digits)) and passes_luhn(digits)
+
+
 def _bare(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
@@ -67,11 +72,11 @@ _FORMATS = (
         r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[0-9]{1,3})?)\b",
         is_valid=lambda value: iban_remainder(value) == 1,
     ),
-    _Format("card", r"\b(?<![0-9]\.)([2-6][0-9]{12,18})\b", is_valid=passes_luhn),
+    _Format("card", r"\b(?<![0-9]\.)([2-6][0-9]{12,18})\b", is_valid=_is_card),
     _Format(
         "card",
         r"\b([2-6][0-9]{3}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))\b",
-        is_valid=passes_luhn,
+        is_valid=_is_card,
     ),
     _Format(
         "ip_address",

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -137,6 +138,14 @@ def binomial_upper_bound(n_events: int, n_trials: int, error: float) -> float:
     return high
 
 
+def certified_bounds(
+    n_rejected: Sequence[int], n_holdout: int, limit: float, error: float
+) -> list[float]:
+    """The bounds of the rungs, from the most lenient on, for as long as they are within `limit`."""
+    bounds = (binomial_upper_bound(n_events, n_holdout, error) for n_events in n_rejected)
+    return list(takewhile(lambda bound: bound <= limit, bounds))
+
+
 def _stratum(strata: Sequence[str]) -> Column:
     return F.array(*(F.col(column).cast("string") for column in strata)).cast("array<string>")
 
@@ -181,13 +190,8 @@ def _certified(
 
     @F.udf("struct<cutoffs: array<int>, n_rejected: bigint, risk_bound: double>")
     def highest_rung(n_holdout, by_rung):
-        reached = None
-        for cutoffs, n_events in zip(ladder, by_rung):
-            bound = binomial_upper_bound(n_events, n_holdout, error_each)
-            if bound > limit:
-                break
-            reached = cutoffs, n_events, bound
-        return reached
+        bounds = certified_bounds(by_rung, n_holdout, limit, error_each)
+        return list(zip(ladder, by_rung, bounds))[-1] if bounds else None
 
     return materialise(
         tallies.withColumn("rung", highest_rung("n_holdout", "by_rung"))

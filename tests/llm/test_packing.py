@@ -78,7 +78,7 @@ def test_assembling_with_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b c d e f g h i"), (1, "a b c d e f g h i"), (None, "x"), (None, "y"), (2, None)]
     docs = documents(spark, rows, "length", "ids", "offset")
     pieces = cut_pieces(docs, Vocabulary.load(), end_id=1, longest=8)
-    packed = pack(pieces.selectExpr("*", "7 AS offset"), [4, 8])
+    packed = pack(pieces.selectExpr("*", "7 AS offset", "7 AS _window", "7 AS position"), [4, 8])
     sequences = records(assemble(packed, pad_id=60_000))
     held = Counter()
     for sequence in sequences:

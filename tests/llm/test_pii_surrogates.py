@@ -58,6 +58,7 @@ def test_a_surrogate_is_keyed_and_has_the_kind_and_shape_of_its_entity(kind, wri
 def test_lookalikes_are_left_alone():
     text = "4111111111111112, 1.2.3.4.5, 300.1.1.1, 2024-01-15, 0.4111111111111111, @home, Mary had"
     assert find_mentions(text) == []
+    assert passes_luhn("2900000000000007") and find_mentions("2900000000000007") == []
 
 
 def test_people_keep_gender_script_and_identity(spark):

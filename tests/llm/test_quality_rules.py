@@ -3,10 +3,17 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from placeloom.llm import queries
-from placeloom.llm.quality_rules import RULES, apply_rules, binomial_upper_bound, calibrate
+from placeloom.llm.quality_rules import (
+    RULES,
+    apply_rules,
+    binomial_upper_bound,
+    calibrate,
+    certified_bounds,
+)
 from tests.llm.corpora import babble, documents, words_of
 from tests.support import assert_same_rows, frame, records
 
@@ -50,6 +57,14 @@ def test_the_bound_solves_the_binomial_tail(n_events, n_trials):
     assert binomial_upper_bound(n_trials, n_trials, 0.01) == 1
 
 
+def test_a_rung_just_over_the_limit_is_certified_no_more_often_than_allowed():
+    true_risks = [0.001, 0.01, 0.051, 0.052]
+    holdouts = np.random.default_rng(1).random((400, 500, 1)) < true_risks
+    reached = Counter(len(certified_bounds(own.sum(axis=0), 500, 0.05, 0.1)) for own in holdouts)
+    assert 0 < reached[3] + reached[4] <= 0.1 * len(holdouts)
+    assert reached[0] + reached[1] == 0
+
+
 def test_each_stratum_gets_only_the_cutoffs_that_its_holdout_supports(spark):
     # The texts are made up, and deliberately littered with symbols.
     kinds = {
