@@ -14,7 +14,16 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    AtomicType,
+    BinaryType,
+    DataType,
+    IntegralType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from placeloom.session import concurrently
 from placeloom.sources.files import Files
@@ -151,7 +160,7 @@ def salted_join(
     """
     spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
     width, block = shuffle_width(spark), block_size(spark)
-    digest = F.xxhash64(*keys).alias("_digest")
+    digest = F.xxhash64(*map(_widened, rows.select(keys).schema)).alias("_digest")
     counts = (
         table.select(digest, F.col(counted).alias("count"))
         if counted
@@ -178,6 +187,12 @@ def salted_join(
     return shared_out.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
+def _widened(key: StructField) -> Column:
+    """Equal whole numbers join whatever their width, but only hash alike at the same width."""
+    column = F.col(key.name)
+    return column.cast("bigint") if isinstance(key.dataType, IntegralType) else column
+
+
 def _row_hash(rows: DataFrame) -> str:
     """SQL for a hash of a row's plain values and its task, which tells even exact copies apart.
 

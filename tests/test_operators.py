@@ -45,7 +45,7 @@ def test_a_compressible_table_is_not_broadcast_for_its_small_files(spark):
 @pytest.mark.parametrize("hot_key", ["0", "NULL"])
 def test_a_lookup_shares_a_hot_key_among_tasks_unaided(spark, without_broadcasts, hot_key):
     rows = spark.range(3000).selectExpr(f"IF(id % 3 = 0, {hot_key}, id) AS key", "id")
-    table = spark.range(2000).selectExpr("id AS key", "-id AS value")
+    table = spark.range(2000).selectExpr("int(id) AS key", "-id AS value")
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = join_table(rows, table, "key", "left").withColumn("task", F.spark_partition_id())
         found = tuples(joined)
