@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placeloom.llm.batches import schema_with
 from placeloom.llm.trigram_index import build_index, candidates
 from placeloom.llm.trigram_queries import trigram_query, trigrams_in
+from placeloom.sources.workspace import materialise
 
 _SPANS = "spans array<struct<kind: string, start: int, end: int>>"
 _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
@@ -66,10 +67,16 @@ def find_secrets(
     rules: Sequence[SecretRule] = RULES,
     redact_with: str | None = None,
     carry: Sequence[str] = (),
+    write_index: bool = False,
 ) -> DataFrame:
-    """Index the documents by the trigrams that the rules ask for, and `scan_index`."""
+    """Index the documents by the trigrams that the rules ask for, and `scan_index`.
+
+    Doing both in one task takes two Python workers. `write_index` puts the index on disk between
+    them instead, for executors that are short of memory.
+    """
     trigrams = set().union(*(trigrams_in(trigram_query(rule.pattern)) for rule in rules))
-    return scan_index(build_index(docs, trigrams, carry), rules, redact_with)
+    index = build_index(docs, trigrams, carry)
+    return scan_index(materialise(index) if write_index else index, rules, redact_with)
 
 
 def scan_index(
