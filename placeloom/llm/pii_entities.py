@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from ipaddress import AddressValueError, IPv6Address
 from typing import NamedTuple
 
 # Common given names, by gender. They start the search for people and serve as surrogates.
@@ -53,6 +54,14 @@ def _bare(written: str) -> str:
     return "".join(filter(str.isalnum, written))
 
 
+def _ipv6_in_full(written: str) -> str:
+    """All eight groups of an address; empty if it isn't one."""
+    try:
+        return IPv6Address(written).exploded
+    except AddressValueError:
+        return ""
+
+
 class _Format(NamedTuple):
     """The last group of `pattern` is the entity, and `value_of` gives its one spelling."""
 
@@ -62,7 +71,7 @@ class _Format(NamedTuple):
     is_valid: Callable[[str], bool] = bool
 
 
-_COUNTRY = r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?"
+_COUNTRY = r"\+(?:[17]|[0-9]{2,3}(?=[ .(-])|[0-9]{2})[ .-]?(?:\(0\) ?)?"
 
 # Where two overlap, the one that is listed first wins.
 _FORMATS = (
@@ -84,10 +93,22 @@ _FORMATS = (
         lambda written: ".".join(str(int(part)) for part in written.split(".")),
         lambda value: all(int(part) < 256 for part in value.split(".")),
     ),
+    _Format(
+        "ipv6_address",
+        r"(?i)\b(?<![0-9a-f]:)([23f][0-9a-f]{3}(?:::?[0-9a-f]{1,4}){1,7})\b(?![:.]\w)",
+        _ipv6_in_full,
+    ),
+    _Format(
+        "mac_address",
+        r"(?i)\b(?<![0-9a-f]{2}[:-])([0-9a-f]{2}(?:[:-][0-9a-f]{2}){5})\b(?![:-]\w)",
+        lambda written: _bare(written).lower(),
+        lambda value: not value.isdigit(),
+    ),
     _Format("social_security", r"\b(?<!-)([0-8][0-9]{2}-[0-9]{2}-[0-9]{4})\b(?!-)"),
     _Format("phone", r"(\([0-9]{2,4}\) ?[0-9]{3,4}[ .-][0-9]{3,4})\b"),
     _Format("phone", r"\b([0-9]{3}[.-][0-9]{3}[.-][0-9]{4})\b"),
     _Format("phone", rf"(?<![\w+]){_COUNTRY}([0-9](?:[ .-]?[0-9]){{6,11}})\b"),
+    _Format("phone", r"\b(?<![0-9] )([2-9][0-9]{2} [2-9][0-9]{2} [0-9]{4})\b(?! [0-9])"),
 )
 
 _GENDER_OF_NAME = {name: gender for gender, names in GIVEN_NAMES.items() for name in names}
@@ -95,8 +116,11 @@ _GENDER_OF_TITLE = {title: gender for gender, titles in TITLES.items() for title
 _OPENERS = "|".join([*_GENDER_OF_TITLE, *_GENDER_OF_NAME])
 _NAME = r"[^\W\d_]++(?:-[^\W\d_]++|['’][^\W\d_]{3,}+)*+"
 
+# What may stand before a part of a name, and stays as it is: initials, and particles like "van".
+_LINK = r"(?: [A-ZА-ЯΑ-Ω]\.){0,3}(?: (?:v[ao]n(?: de[nr])?|de(?: la)?|del|d[aiu]|bin))?"
+
 # Every text with an entity matches this pattern, which is quick to test on whole columns.
-HINT = rf"@|[0-9][ .()-]*[0-9]|(?:{_OPENERS})\.? "
+HINT = rf"@|[0-9][ .()-]*[0-9]|[0-9a-fA-F]{{2}}(?::[0-9a-fA-F:]|-..-)|(?:{_OPENERS})\.? "
 
 
 def find_mentions(text: str) -> list[Mention]:
@@ -112,20 +136,29 @@ def find_mentions(text: str) -> list[Mention]:
 def _formatted(text: str) -> Iterator[Mention]:
     for kind, pattern, value_of, is_valid in _FORMATS:
         for match in re.finditer(pattern, text):
-            if is_valid(value := value_of(match[1])):
-                yield Mention(*match.span(1), kind, value)
+            for written in _readings(match):
+                if is_valid(value := value_of(written)):
+                    yield Mention(match.start(1), match.start(1) + len(written), kind, value)
+                    break
+
+
+def _readings(match: re.Match) -> Iterator[str]:
+    """A match, and then ever less of it, in case it has run on into the words that follow."""
+    yield (written := match[1])
+    while match.re.fullmatch(written := written.rpartition(" ")[0]):
+        yield written
 
 
 def _people(text: str) -> Iterator[Mention]:
     """Names that a title or a known given name introduces, and all other uses of their parts."""
     kinds = {}
-    for match in re.finditer(rf"\b({_OPENERS})(\.?)(?=((?: {_NAME}){{1,3}}))", text):
+    for match in re.finditer(rf"\b({_OPENERS})(\.?)(?=((?:{_LINK} {_NAME}){{1,3}}))", text):
         opener, full_stop, following = match.groups()
         if full_stop and opener in _GENDER_OF_NAME:
             continue
         names = [opener] if opener in _GENDER_OF_NAME else []
         n_openers = len(names)
-        for word in following.split():
+        for word in re.findall(rf"{_LINK} ({_NAME})", following):
             if not word[0].isupper() or len(word) < 2 or word in _GENDER_OF_TITLE:
                 break
             names.append(word)
@@ -134,7 +167,8 @@ def _people(text: str) -> Iterator[Mention]:
         if len(names) > n_openers:
             for given in names[:-1]:
                 gender = _GENDER_OF_NAME.get(given) or _GENDER_OF_TITLE[opener]
-                kinds.setdefault(given.lower(), f"{gender}_name")
+                if kinds.get(given.lower()) in (None, "unknown_name"):
+                    kinds[given.lower()] = f"{gender}_name"
             kinds.setdefault(names[-1].lower(), "family_name")
     for match in re.finditer(_NAME, text) if kinds else ():
         if match[0][0].isupper() and (value := match[0].lower()) in kinds:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hmac
+import re
 import string
 import unicodedata
 from random import Random
@@ -12,6 +13,9 @@ from placeloom.llm.pii_entities import GIVEN_NAMES, iban_remainder, passes_luhn
 # From this attempt on, a form grows or loosens, in case all surrogates of its size are taken.
 _STRICT_ATTEMPTS = 8
 
+# A longer phone number is of another format, so that is tried much later.
+_STRICT_PHONE_ATTEMPTS = 64
+
 # The consonants and vowels from which names are made up, by script.
 _LETTERS = {
     "LATIN": ("bdfgklmnprstv", "aeiou"),
@@ -23,10 +27,13 @@ _LETTERS = {
 _GIVEN_ENDINGS = {"LATIN": ("a", "o"), "CYRILLIC": ("ина", "ислав"), "GREEK": ("ία", "ίας")}
 _FAMILY_ENDINGS = {"LATIN": ("er", "er"), "CYRILLIC": ("ова", "ов"), "GREEK": ("άκη", "άκης")}
 
+# The endings, without accents, in which the women's and men's forms of one family name differ.
+_GENDERED_ENDING = "(ая|ий|ой|а|ος|ου|ης|ας|η|α)$"
+
 
 def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
     """A surrogate for an entity's value. Without the key, it tells nothing but the value's form."""
-    random = _keyed_random(key, kind, value, attempt)
+    random = _keyed_random(key, kind, _stem(value) if kind == "family_name" else value, attempt)
     extra = (attempt // _STRICT_ATTEMPTS).bit_length()
     match kind:
         case "email":
@@ -44,26 +51,39 @@ def propose(key: bytes, kind: str, value: str, attempt: int) -> str:
             by_width = {1: (1, 9), 2: (10, 99), 3: (100, 223)}
             ranges = [(1, 223) if extra else by_width[len(part)] for part in value.split(".")]
             return ".".join(str(random.randint(*bounds)) for bounds in ranges)
+        case "ipv6_address":
+            return _ipv6_address(value, random, is_loose=extra > 0)
+        case "mac_address":
+            classes = (string.digits if c.isdigit() else "abcdef" for c in value)
+            return "".join(map(random.choice, classes))
         case "social_security":
             area, group, serial = (random.randint(1, most) for most in (665, 99, 9999))
             return f"{area:03}{group:02}{serial:04}"
         case "phone":
             first = value[0] if value[0] in "01" else random.choice("23456789")
-            return first + _scrambled(value[1:], random)
+            return first + _scrambled(value[1:] + "0" * (attempt // _STRICT_PHONE_ATTEMPTS), random)
     return _name(kind, value, random, extra)
 
 
 def written_like(written: str, kind: str, surrogate: str) -> str:
     """The surrogate with the separators or the capitals of one mention."""
     if kind == "ip_address":
-        return surrogate
+        return ".".join(map(_padded_like, written.split("."), surrogate.split(".")))
+    if kind in ("ipv6_address", "mac_address") and written.isupper():
+        surrogate = surrogate.upper()
+    if kind == "ipv6_address":
+        old, new = written.split(":"), surrogate.split(":")
+        if "" in old:
+            gap = old.index("")
+            del new[gap : gap + len(new) - len(old)]
+        return ":".join(own and _padded_like(own, group) for own, group in zip(old, new))
     if kind == "email":
         cased = (new.upper() if old.isupper() else new for old, new in zip(written, surrogate))
         return "".join(cased) + surrogate[len(written) :]
     if kind.endswith("_name"):
         return surrogate.upper() if written.isupper() else surrogate.title()
     characters = iter(surrogate)
-    return "".join(next(characters) if old.isalnum() else old for old in written)
+    return "".join([*(next(characters) if old.isalnum() else old for old in written), *characters])
 
 
 def script_of(text: str) -> str:
@@ -75,6 +95,25 @@ def _keyed_random(key: bytes, kind: str, value: str, attempt: int) -> Random:
     return Random(hmac.digest(key, f"{kind}:{attempt}:{value}".encode(), "sha256"))
 
 
+def _padded_like(old: str, new: str) -> str:
+    """A number with leading zeros only if the one that it replaces had them."""
+    return new.lstrip("0").zfill(len(old) if old.startswith("0") else 1)
+
+
+def _ipv6_address(value: str, random: Random, is_loose: bool) -> str:
+    """Groups of zeros stay, so that the surrogate can be shortened wherever its entity can."""
+    first, *groups = value.split(":")
+    widths = [len(group.lstrip("0")) for group in groups]
+    numbers = [n and random.randrange(16 ** (n - 1), 16 ** (4 if is_loose else n)) for n in widths]
+    network = random.randrange(0x2000, 0x4000) if is_loose else int(first, 16)
+    return ":".join(f"{number:04x}" for number in [network, *numbers])
+
+
+def _stem(family_name: str) -> str:
+    unaccented = unicodedata.normalize("NFD", family_name).replace("\N{COMBINING ACUTE ACCENT}", "")
+    return re.sub(_GENDERED_ENDING, "", unicodedata.normalize("NFC", unaccented))
+
+
 def _name(kind: str, value: str, random: Random, extra: int) -> str:
     script, gender = script_of(value), kind.removesuffix("_name")
     if script not in _LETTERS:

@@ -35,10 +35,11 @@ _SPAN_FIELDS = [("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()
 def replace_entities(docs: DataFrame, key: bytes, carry: Sequence[str] = ()) -> DataFrame:
     """`doc_id`, the `text` with surrogates, and their `spans` in it, for every row.
 
-    Entities are e-mail and IPv4 addresses; phone, card, IBAN and social security numbers; and names
-    that a title or a common given name introduces. A surrogate keeps the separators, capitals and
-    script of each mention, the gender of a name, and a valid check digit. Given and family names
-    are replaced separately, so "Mary Jones" and a later "Ms Jones" remain one person.
+    Entities are e-mail, IP and MAC addresses; phone, card, IBAN and social security numbers; and
+    names that a title or a common given name introduces. A surrogate keeps the separators, capitals
+    and script of each mention, the gender of a name, and a valid check digit. Given and family
+    names are replaced separately, so "Mary Jones" and a later "Ms Jones" remain one person. Barring
+    a collision, the women's and men's forms of a family name get the same stem.
 
     A text without entities, a null or empty one too, is returned unchanged with no spans. Repeated
     rows and null ids are treated like any others.

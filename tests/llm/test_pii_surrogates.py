@@ -2,10 +2,14 @@
 
 import re
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from placeloom.llm import queries
-from placeloom.llm.pii_entities import GIVEN_NAMES, find_mentions, passes_luhn
+from placeloom.llm.pii_entities import GIVEN_NAMES, HINT, find_mentions, passes_luhn
 from placeloom.llm.pii_forms import propose, script_of, written_like
 from placeloom.llm.pii_surrogates import assign_surrogates, replace_entities
 from tests.llm.corpora import documents
@@ -24,6 +28,10 @@ WRITTEN = [
     ("iban", "DE89 3704 0044 0532 0130 00"),
     ("social_security", "078-05-1120"),
     ("ip_address", "192.0.2.17"),
+    ("ip_address", "192.000.002.017"),
+    ("phone", "202 555 0143"),
+    ("mac_address", "00:00:5E:00:53:AF"),
+    ("mac_address", "ab-cd-ef-ab-cd-ef"),
 ]
 
 
@@ -31,6 +39,17 @@ def shape(text: str) -> list:
     return [(script_of(c), c.isupper()) if c.isalnum() else c for c in text]
 
 
+def found_in(text: str) -> list[tuple[str, str]]:
+    return [(mention.kind, text[mention.start : mention.end]) for mention in find_mentions(text)]
+
+
+def surrogates_in(text: str, attempt: int = 0) -> list[str]:
+    return [
+        written_like(text[start:end], kind, propose(KEY, kind, value, attempt))
+        for start, end, kind, value in find_mentions(text)
+    ]
+
+
 def test_personal_data_goes_and_all_else_stays(spark, corpus):
     texts, rows = corpus.texts, records(queries.pii_surrogates(spark, corpus.folder))
     assert sorted(row.doc_id for row in rows) == sorted(texts)
@@ -61,6 +80,61 @@ def test_lookalikes_are_left_alone():
     assert passes_luhn("2900000000000007") and find_mentions("2900000000000007") == []
 
 
+def test_times_and_scoped_names_are_no_addresses():
+    assert find_mentions("12:30:45, 2024:10:15, 24-01-15-10-30-00, std::face, a::b") == []
+
+
+@pytest.mark.parametrize("after", ["BANK", "2024", "EURO 2024 12"])
+def test_an_account_number_is_found_before_words_that_look_like_more_of_it(after):
+    assert found_in(f"BE68 5390 0754 7034 {after}") == [("iban", "BE68 5390 0754 7034")]
+
+
+def test_a_trunk_prefix_does_not_make_another_phone_number():
+    first, second = surrogates_in("+44 (0)20 7946 0958 or +44 20 7946 0958")
+    assert first == second != "20 7946 0958"
+
+
+@pytest.mark.parametrize("attempt", [0, 20])
+def test_all_spellings_of_an_ipv6_address_stay_one_address(attempt):
+    spellings = ["2001:db8::a:1", "2001:DB8:0:0:0:0:A:1", "2001:0db8:0000::000a:0001"]
+    new = surrogates_in(", ".join(spellings), attempt)
+    assert [written.count(":") for written in new] == [written.count(":") for written in spellings]
+    values = [mention.value for mention in find_mentions(" ".join([*new, spellings[0]]))]
+    assert values[0] == values[1] == values[2] != values[3]
+
+
+def test_family_names_are_found_behind_initials_and_particles():
+    assert found_in("Mr. John Q. Tolvik") == [("male_name", "John"), ("family_name", "Tolvik")]
+    assert found_in("Ms van der Tol, Dr. A. B. Ulm") == [("family_name", n) for n in ("Tol", "Ulm")]
+    assert found_in("Mr Tolvik de facto left") == [("family_name", "Tolvik")]
+
+
+def test_a_later_title_tells_the_gender_of_all_mentions():
+    assert found_in("Dr Alex Roe, or Mr Alex Roe").count(("male_name", "Alex")) == 2
+
+
+def test_a_couple_still_shares_its_family_name():
+    hers, his = surrogates_in("госпожа Иванова и господин Иванов")
+    assert hers == his + "а"
+    hers, his = surrogates_in("κυρία Παπαδοπούλου, κύριος Παπαδόπουλος")
+    assert hers + "ς" == his
+
+
+def test_a_phone_number_grows_only_as_a_last_resort():
+    (early,), (late,) = (surrogates_in("+1 555-0143", attempt) for attempt in (63, 64))
+    assert re.fullmatch(r"\d{3}-\d{4}", early) and re.fullmatch(r"\d{3}-\d{5}", late)
+
+
+FRAGMENTS = [written for _, written in WRITTEN] + [*" .:-@+0aİß李", "Mr ", "Анна ", "ffff::", "Ab"]
+
+
+@settings(max_examples=500, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.integers(0, 255))
+def test_any_text_with_a_mention_is_hinted_at_and_can_be_rewritten(text, attempt):
+    if new := surrogates_in(text, attempt):
+        assert all(new) and pc.match_substring_regex(pa.scalar(text), HINT).as_py()
+
+
 def test_people_keep_gender_script_and_identity(spark):
     rows = [
         (1, "Mary Jones met Peter Jones. Ms Jones left; Mary's JONES sign stayed."),
@@ -82,6 +156,7 @@ def test_people_keep_gender_script_and_identity(spark):
 def test_a_crowded_format_stays_free_of_collisions(spark, without_broadcasts):
     crowd = [("ip_address", ".".join(str(n))) for n in range(1111, 4000)]
     crowd += [("email", f"{letter}@a.io") for letter in "aeiou"]
+    crowd += [("ipv6_address", f"fe80{':0000' * 6}:000{digit:x}") for digit in range(16)]
     crowd += [("female_name", name.lower()) for name in GIVEN_NAMES["female"]]
     entities = frame(spark, "kind string, value string", crowd * 2)
     assigned = {row.value: row.surrogate for row in records(assign_surrogates(entities, KEY))}
