@@ -152,11 +152,12 @@ def salted_join(
     on: str | list[str],
     how: str = "inner",
     counted: str | None = None,
+    condition: Column | None = None,
 ) -> DataFrame:
     """A lookup by shuffle, in which the rows of a hot key, or of the null key, are shared out.
 
     The keys of `rows` are read once more to count them, unless the table's column `counted`
-    already tells how many rows have each key.
+    already tells how many rows have each key. See `join_where` for the `condition`.
     """
     spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
     width, block = shuffle_width(spark), block_size(spark)
@@ -175,7 +176,7 @@ def salted_join(
         n_keys="count(*)",
     )
     if not seen["n_keys"]:
-        return rows.join(table.hint("merge"), keys, how)
+        return join_where(rows, table.hint("merge"), keys, condition, how)
 
     def salted(side: DataFrame, salt: str) -> DataFrame:
         sliced = side.select("*", digest).join(F.broadcast(hot), "_digest", "left")
@@ -184,7 +185,20 @@ def salted_join(
 
     shared_out = salted(rows, f"pmod({_row_hash(rows)}, _slices)")
     copied = salted(table, "explode(sequence(0L, _slices - 1))")
-    return shared_out.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    joined = join_where(shared_out, copied.hint("merge"), [*keys, "_salt"], condition, how)
+    return joined.drop("_salt")
+
+
+def join_where(
+    rows: DataFrame, table: DataFrame, keys: list[str], condition: Column | None, how: str
+) -> DataFrame:
+    """Join on the `keys` that both sides have. Partners must also meet any `condition`."""
+    if condition is None:
+        return rows.join(table, keys, how)
+    theirs = {key: f"_table_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(their_key) for key, their_key in theirs.items()]
+    joined = rows.join(table.withColumnsRenamed(theirs), [*same_keys, condition], how)
+    return joined.drop(*theirs.values())
 
 
 def _widened(key: StructField) -> Column:

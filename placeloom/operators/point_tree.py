@@ -3,13 +3,15 @@
 Points are sorted along a space-filling curve and cut into boxes of 32; those boxes are grouped by
 32 in turn, and so on up. A table of probes walks down these levels with one equi-join each. A box
 wholly out of reach is dropped, and one wholly within reach is counted from its summary, unopened.
-Every join key has at most 32 partners, however crowded a spot is.
+Every join key has at most 32 partners, however crowded a spot is, and probes that crowd into one
+box are shared among tasks.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from placeloom.functions import geodesy
 from placeloom.functions.binding import once
 from placeloom.functions.grids import curve_order
-from placeloom.operators.joins import dealt_evenly, fits_broadcast
+from placeloom.operators.joins import dealt_evenly, fits_broadcast, join_where, salted_join
 from placeloom.operators.ordering import first_per_group, numbered
 from placeloom.sources.workspace import materialise
 
@@ -50,10 +52,20 @@ def _with_defaults(rows: DataFrame) -> DataFrame:
     return rows.withColumns(missing) if missing else rows
 
 
-def _as_lookup(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Broadcast few rows. Else ask for a shuffle, as Spark underrates the probes' growth."""
-    is_few = fits_broadcast(rows.sparkSession, n_rows * _ROW_BYTES)
-    return F.broadcast(rows) if is_few else rows.hint("merge")
+@dataclass(frozen=True)
+class _Level:
+    """About `n_rows` boxes or points, each with the `node` of the tree that it lies under."""
+
+    rows: DataFrame
+    n_rows: int
+
+    def under(
+        self, probes: DataFrame, condition: Column | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Each probe with the rows under its `node`: by broadcast if they are few, else salted."""
+        if fits_broadcast(probes.sparkSession, self.n_rows * _ROW_BYTES):
+            return join_where(probes, F.broadcast(self.rows), ["node"], condition, how)
+        return salted_join(materialise(probes), self.rows, "node", how, condition=condition)
 
 
 def _compiled_apart(rows: DataFrame) -> DataFrame:
@@ -81,7 +93,7 @@ class PointTree:
             self._per_level(ordered)
             .groupBy("level", "box")
             .agg(*map(F.expr, [*bounds, "count(*) AS n_points", "min(position) AS first", *ends]))
-            .withColumn("parent", F.expr(_box_id("first", "level + 1")))
+            .withColumn("node", F.expr(_box_id("first", "level + 1")))
             .drop("first")
         )
 
@@ -92,10 +104,10 @@ class PointTree:
             .withColumn("box", F.expr(_box_id("position", "level")))
         )
 
-    def _levels(self) -> list[DataFrame]:
-        """The boxes of each level from the top down, marked for broadcast while they are few."""
+    def _levels(self) -> list[_Level]:
+        """The boxes of each level from the top down."""
         return [
-            _as_lookup(self._boxes.where(f"level = {level}"), self.size >> (_FAN_OUT_BITS * level))
+            _Level(self._boxes.where(f"level = {level}"), self.size >> (_FAN_OUT_BITS * level))
             for level in range(self._height, 0, -1)
         ]
 
@@ -134,7 +146,7 @@ class PointTree:
             mostly_inside = f"{_NEAR} + {_FAR} <= 2 * reach"
             opens = f"({_NEAR} <= least_reach OR {mostly_inside})"
             is_inside = f"{_FAR} <= most_reach AND {mostly_inside}"
-        goes_into = F.expr(f"node = parent AND NOT whole AND {_HAS_SCOPE} AND {opens}")
+        goes_into = F.expr(f"NOT whole AND {_HAS_SCOPE} AND {opens}")
 
         frontier = (
             self._at_root(dealt_evenly(probes))
@@ -143,8 +155,7 @@ class PointTree:
         )
         for boxes in self._levels():
             frontier = (
-                _compiled_apart(frontier)
-                .join(boxes, goes_into, "left")
+                boxes.under(_compiled_apart(frontier), goes_into, "left")
                 .where("whole OR box IS NOT NULL")
                 .selectExpr(
                     *carried,
@@ -155,9 +166,8 @@ class PointTree:
         in_reach = F.expr("scope = probe_scope") & (geodesy.chord("probe_", "") <= F.col("reach"))
         contents = self._contents(self.points if among is None else among, by, radius_m)
         return (
-            _compiled_apart(frontier)
-            .withColumn("holder", F.expr("IF(whole, -node, node)"))
-            .join(_as_lookup(contents, self.size), "holder")
+            _Level(contents, self.size)
+            .under(_compiled_apart(frontier).withColumn("node", F.expr("IF(whole, -node, node)")))
             .where(F.col("whole") | in_reach)
             .groupBy(*keys, *by)
             .agg(F.expr("sum(weight) AS n_near"))
@@ -172,11 +182,11 @@ class PointTree:
                 self._boxes.where(f"{longest_side} <= {2 * radius_m}"), "box", "left_semi"
             )
         summaries = (
-            boxed.groupBy(F.expr("-box AS holder"), *by)
+            boxed.groupBy(F.expr("-box AS node"), *by)
             .agg(F.expr("sum(weight) AS weight"))
         )
         singles = points.selectExpr(
-            f"{_box_id('position', '1')} AS holder", *by, "weight", "x", "y", "z", "scope"
+            f"{_box_id('position', '1')} AS node", *by, "weight", "x", "y", "z", "scope"
         )
         return singles.unionByName(summaries, allowMissingColumns=True)
 
@@ -213,9 +223,7 @@ class PointTree:
         frontier = dealt_evenly(frontier, key)
         for boxes in self._levels():
             frontier = (
-                frontier.join(
-                    boxes, F.expr(f"node = parent AND {eligible_box} AND {_NEAR} <= bound")
-                )
+                boxes.under(frontier, F.expr(f"{eligible_box} AND {_NEAR} <= bound"))
                 .withColumn("span", _distance_span(is_short))
                 .withColumn("known", F.expr(f"IF({has_enough}, span.most, NULL)"))
                 .withColumn("bound", F.least("bound", F.min("known").over(Window.partitionBy(key))))
@@ -225,7 +233,8 @@ class PointTree:
         points = self.points.selectExpr(f"{_box_id('position', '1')} AS node", self.key, *_BOUNDED)
         distance = geodesy.short_distance if is_short else geodesy.distance
         candidates = (
-            frontier.join(_as_lookup(points, self.size), "node")
+            _Level(points, self.size)
+            .under(frontier)
             .where(F.expr(eligible_point) & (geodesy.chord("probe_", "") <= F.col("bound")))
             .withColumn("distance_m", distance("probe_", ""))
             .select(key, self.key, "distance_m")
@@ -235,18 +244,17 @@ class PointTree:
 
     def _with_first_bound(self, probes: DataFrame, holds_answers: str) -> DataFrame:
         """Tighten `bound` by following only the boxes around the probe's own spot on the curve."""
-        holds_probe = f"""
-            trail = parent AND {holds_answers} AND curve_first <= curve AND curve < curve_last"""
-        walk = probes.withColumn("curve", once(curve_order())).selectExpr("*", "node AS trail")
+        holds_probe = f"{holds_answers} AND curve_first <= curve AND curve < curve_last"
+        walk = probes.withColumn("curve", once(curve_order())).selectExpr("*", "node AS root")
         for boxes in self._levels():
             _, most = geodesy.distance_bounds(_NEAR, _FAR)
             found = {
-                "trail": F.coalesce("box", "trail"),
+                "node": F.coalesce("box", "node"),
                 "bound": F.least("bound", F.when(F.isnotnull("box"), most)),
             }
-            step = walk.join(boxes, F.expr(holds_probe), "left").withColumns(found)
+            step = boxes.under(walk, F.expr(holds_probe), "left").withColumns(found)
             walk = _compiled_apart(step.select(walk.columns))
-        return walk.select(probes.columns)
+        return walk.withColumn("node", F.col("root")).select(probes.columns)
 
 
 def _distance_span(is_short: bool) -> Column:

@@ -9,11 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from placeloom.jobs import import_steps, proximity
+from placeloom.operators import point_tree
 from placeloom.operators.ancestry import LinkWalk
 from placeloom.operators.components import connected_components
-from placeloom.operators.joins import BROADCAST_SETTING, fan_out, join_table, look_up
+from placeloom.operators.joins import BROADCAST_SETTING, fan_out, join_table, look_up, salted_join
 from placeloom.operators.keys import portable_keys, require_unique, with_new_keys
 from placeloom.operators.ordering import lower_medians, numbered
+from placeloom.operators.point_tree import PointTree
 from placeloom.operators.similar_names import Likeness, listings
 from placeloom.operators.validation import with_verdicts
 from placeloom.sources.files import Files
@@ -63,6 +65,25 @@ def test_walks_that_converge_on_one_root_are_shared_among_tasks(spark, without_b
         assert walk.ancestry().where("root_id = '0'").count() == 2002
 
 
+def test_probes_that_crowd_into_one_box_are_shared_among_tasks(
+    spark, without_broadcasts, monkeypatch
+):
+    def tallied_join(*sides, **options):
+        joined = salted_join(*sides, **options)
+        loads.append(Counter(tuples(joined.select(F.spark_partition_id()))))
+        return joined
+
+    loads = []
+    monkeypatch.setattr(point_tree, "salted_join", tallied_join)
+    points = spark.range(500).selectExpr("id AS point", "id / 100 AS latitude", "0D AS longitude")
+    crowded = "IF(id % 3 = 0, 0, id % 500) / 100 AS latitude"
+    probes = spark.range(1500).selectExpr("id", crowded, "0D AS longitude")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        counts = PointTree(points, "point").counts_within(probes, ["id"], 10.0)
+        assert_same_rows(counts, [(probe, 1) for probe in range(1500)])
+    assert len(loads) == 2 and all(max(load.values()) < load.total() / 4 for load in loads)
+
+
 def test_a_lone_place_beside_a_crowd_does_not_pair_all_of_its_names(spark):
     draw = random.Random(3)
     names = ["".join(draw.choices("abcdefghijklmnop", k=7)) for _ in range(20_000)]
