@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
-from placeloom.functions.geodesy import is_usable_point
+from placeloom.functions.geodesy import SHORT_RANGE_M, is_usable_point
 from placeloom.functions.text import is_filled, match_form
 from placeloom.operators.circle_join import circle_join, site_circles
 from placeloom.operators.dimensions import named_tags
@@ -25,6 +25,9 @@ _SPOT = ["latitude", "longitude"]
 _CIRCLE = ["centre_latitude", "centre_longitude", "radius_m"]
 _CUTOFF_STEP = 8
 
+# Counting with this tolerance, in a circle this much wider, misses no place of the circle itself.
+_BOUND_TOLERANCE, _BOUND_WIDENING = 0.04, 1.05
+
 
 def places_around(centres: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
     """`centre_id`, the given columns and `distance_m` of all places within each centre's radius."""
@@ -109,24 +112,22 @@ def category_mix(centres: DataFrame, catalog: Catalog) -> DataFrame:
 def greedy_sites(centres: DataFrame, places: DataFrame, n_sites: int = 10) -> DataFrame:
     """Choose centres one by one, each reaching the most places that no earlier choice reaches.
 
-    A centre never adds more than it reaches. So only the centres that reach some `cutoff` compete,
-    for as long as their best adds that much; then the cutoff is lowered. The choices are exactly
-    the greedy ones, but each costs one aggregation over the pairs of a few centres.
+    A centre never adds more than it reaches. So only the centres that may reach some `cutoff`
+    compete, for as long as their best adds that much; then the cutoff is lowered. The choices are
+    exactly the greedy ones, but only these few centres are ever paired with their places.
     """
     spots = places.groupBy(_SPOT).agg(F.expr("min(place_key) AS spot"), F.expr("count(*) AS n"))
     spots = spread(materialise(spots))
     circles, seen = materialise_observed(
-        circle_join(_distinct_circles(site_circles(centres)), spots)
-        .groupBy("centre_id", *_CIRCLE)
-        .agg(F.expr("sum(n) AS n_reached")),
-        most="coalesce(max(n_reached), 0L)",
+        _with_reach_bounds(materialise(_distinct_circles(site_circles(centres))), spots),
+        most="coalesce(max(n_at_most), 0L)",
     )
     picks: list[dict[str, int]] = []
     cutoff = seen["most"] + 1
     while cutoff > 1 and len(picks) < n_sites:
         cutoff = max(1, cutoff // _CUTOFF_STEP)
-        pairs = circle_join(circles.where(f"n_reached >= {cutoff}"), spots)
-        reach = materialise(pairs.select("centre_id", "n_reached", "spot", "n"))
+        pairs = circle_join(circles.where(f"n_at_most >= {cutoff}"), spots)
+        reach = materialise(pairs.select("centre_id", "spot", "n"))
         while len(picks) < n_sites:
             best = _best_addition(reach, [pick["centre_id"] for pick in picks])
             if best is None or best.n_added < cutoff:
@@ -138,12 +139,26 @@ def greedy_sites(centres: DataFrame, places: DataFrame, n_sites: int = 10) -> Da
     return places.sparkSession.createDataFrame(table)
 
 
+def _with_reach_bounds(circles: DataFrame, spots: DataFrame) -> DataFrame:
+    """The circles that may hold a place, with `n_at_most`, a bound that lists none of them."""
+    tree = PointTree(spots.withColumnRenamed("n", "weight"), key="spot")
+    widened = f"{_BOUND_WIDENING}D * radius_m"
+    is_short = F.expr(widened) <= SHORT_RANGE_M
+    probes = circles.where(is_short).selectExpr(
+        "*", *(f"centre_{axis} AS {axis}" for axis in _SPOT), f"{widened} AS wider_m"
+    )
+    counted = tree.counts_within(probes, circles.columns, "wider_m", tolerance=_BOUND_TOLERANCE)
+    n_places = spots.selectExpr("coalesce(sum(n), 0L)").first()[0]
+    vast = circles.where(~is_short).withColumn("n_near", F.lit(n_places))
+    return counted.unionByName(vast).withColumnRenamed("n_near", "n_at_most")
+
+
 def _best_addition(reach: DataFrame, chosen: list[int]) -> Row | None:
-    taken = reach.where(F.col("centre_id").isin(chosen)).select("spot")
+    taken = reach.where(F.col("centre_id").isin(chosen)).selectExpr("spot", "true AS is_taken")
     return (
-        reach.join(taken, "spot", "left_anti")
-        .groupBy("centre_id", "n_reached")
-        .agg(F.expr("sum(n) AS n_added"))
+        reach.join(taken.distinct(), "spot", "left")
+        .groupBy("centre_id")
+        .agg(F.expr("sum(n) AS n_reached"), F.expr("sum(IF(is_taken, 0, n)) AS n_added"))
         .orderBy(F.desc("n_added"), "centre_id")
         .first()
     )
