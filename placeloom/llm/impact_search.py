@@ -3,8 +3,9 @@
 Vectors are dealt into shards. In a shard, each dimension has a list of postings, cut into segments
 of equal quantised impact, highest first. A query adds up the segments of all its dimensions in the
 order of what they contribute. What is unread, and what quantising has lost, bounds how wrong any
-sum can be. The search stops once that proves all but a few vectors out of the top, and scores
-those few exactly. Sparse or peaked vectors allow that early, dense ones late.
+sum can be, and the exact scores of the k leading sums are a floor for the top. The search stops
+once all but a few vectors are proven to lie below that floor, and scores those few exactly. Sparse
+or peaked vectors allow that early, dense ones late.
 """
 
 from __future__ import annotations
@@ -154,7 +155,9 @@ class ShardSearcher:
             done = ends
             # No sum is further than this from the true score, in units of impact.
             doubt = weights @ (lowest - 1 + _ROUNDING)
-            possible = np.flatnonzero(sums + doubt >= np.partition(sums, -k)[-k] - doubt)
+            leaders = np.argpartition(-sums, k - 1)[:k]
+            floor = (self._vectors[leaders] @ query).min() / _impact_unit(self._largest)
+            possible = np.flatnonzero(sums + doubt >= floor)
             if len(possible) <= max(k, _RESCORED_SHARE * len(sums)) or (lowest == 1).all():
                 return possible
 
@@ -173,6 +176,11 @@ class ShardSearcher:
                 self.n_read += end - start
 
 
+def _impact_unit(largest: float) -> float:
+    """What an impact of 1 stands for in a shard, given the size of its largest component."""
+    return max(largest / _TOP_IMPACT, 1.0)
+
+
 def _matrix(vectors: pa.ChunkedArray, at_least: int) -> np.ndarray:
     sizes = pc.list_value_length(vectors).to_numpy()
     matrix = np.zeros((len(sizes), max(sizes.max(), at_least)), np.int64)
@@ -183,7 +191,7 @@ def _matrix(vectors: pa.ChunkedArray, at_least: int) -> np.ndarray:
 
 def _index_shard(rows: pa.Table) -> pa.Table:
     vectors = _matrix(rows["vector"], at_least=1)
-    unit = max(np.abs(vectors.astype(float)).max() / _TOP_IMPACT, 1.0)
+    unit = _impact_unit(np.abs(vectors.astype(float)).max())
     impacts = np.rint(vectors.T / unit).astype(np.int8)
     postings = np.argsort(-abs(impacts), axis=1, kind="stable")
     arrays = {

@@ -43,6 +43,16 @@ def test_peaked_vectors_are_settled_after_few_postings(spark):
     assert searcher.n_read < 20 * matrix.size / 4
 
 
+def test_one_huge_vector_coarsens_all_impacts_but_no_result(spark):
+    matrix = np.random.default_rng(2).integers(-300, 300, (500, 8))
+    matrix[0] *= 100
+    index = build_index(vectors_of(spark, enumerate(matrix.tolist())))
+    searcher = ShardSearcher(index.shards.toArrow())
+    for query in [*matrix[:50], *-matrix[:50], 0 * matrix[0]]:
+        best = np.argsort(-matrix @ query, kind="stable")[:5]
+        assert searcher.search(query, 5)[0].tolist() == best.tolist()
+
+
 def test_repeated_rows_null_ids_huge_scores_and_clashing_columns(spark):
     rows = [(1, [4e9, 1]), (1, [4e9, 1]), (None, [9, 9]), (2, [4e9]), (3, [0, 2, 5]), (4, None)]
     vectors = vectors_of(spark, rows, score=[0] * 6, vector=[0] * 6, shard=[0] * 6)
