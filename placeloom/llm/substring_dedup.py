@@ -44,6 +44,9 @@ FAN_IN = 512
 # Long enough to be rare in ordinary prose, and short enough for many windows to share it.
 _ANCHOR_WORDS = 8
 
+# Where a text stutters and one anchor comes again and again, a passage has about so many windows.
+_STUTTER_WINDOWS = 32
+
 _PASSAGES = "anchor bigint, doc_id bigint, start int, n_words int"
 _FINDINGS = "doc_id bigint, start int, end int, text string, n_slices bigint"
 
@@ -65,7 +68,8 @@ def remove_repeats(
     share an id are one document, the smallest text. Rows without an id have no place in the order,
     so they are returned whole and remove nothing from others.
     """
-    docs = one_per_id(text_and(docs, ["doc_id", *carry]).select("doc_id", "text", *carry))
+    columns = list(dict.fromkeys(["doc_id", "text", *carry]))
+    docs = one_per_id(text_and(docs, columns).select(columns))
     found = repeated_spans(docs, window, shard_words, fan_in).groupBy("doc_id")
     with shuffles_released(docs.sparkSession):
         spans = found.agg(F.expr("sort_array(collect_list(struct(start, end))) AS _spans"))
@@ -132,7 +136,8 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         for _ in range(window - anchor_words):
             least = np.minimum(least[:-1], least[1:])
         anchors = (least[starts] & 0xFFFF_FFFF).astype(np.int64)
-        firsts = np.flatnonzero(np.diff(anchors, prepend=-1))
+        moves = np.flatnonzero(np.diff(anchors, prepend=-1))
+        firsts = _first_windows(moves, phrases[anchors[moves]], words.owners[starts[moves]])
         owners = words.owners[starts[firsts]]
         yield pa.record_batch(
             {
@@ -144,6 +149,19 @@ def _passages(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Rec
         )
 
 
+def _first_windows(moves: np.ndarray, anchors: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Of the windows at which the anchor moves on, those that start a passage.
+
+    In a text like "ha ha ha" it moves with every word, and a passage for each move would copy the
+    text a window's length times. The first passage of such a run stays apart from the rest, so that
+    its anchor is seen to recur.
+    """
+    opens_run = np.ones(len(moves), bool)
+    opens_run[1:] = (anchors[1:] != anchors[:-1]) | (owners[1:] != owners[:-1])
+    into_run = moves - np.maximum.accumulate(np.where(opens_run, moves, 0))
+    return moves[opens_run | (np.diff(np.ceil(into_run / _STUTTER_WINDOWS), prepend=0) != 0)]
+
+
 def _searched(passages: DataFrame, n_shards: int, window: int) -> DataFrame:
     shard = f"pmod(xxhash64(anchor, pmod(xxhash64(doc_id, start), n_slices)), {n_shards}) AS shard"
     return (

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placeloom.llm import queries
+from placeloom.llm import queries, substring_dedup
 from placeloom.llm.fm_index import FMIndex
 from placeloom.llm.substring_dedup import remove_repeats
 from placeloom.llm.wavelet_tree import WaveletTree
@@ -86,3 +86,18 @@ def test_matching_statistics_are_the_longest_earlier_matches(passages):
     ids = np.unique(list("".join(passages)), return_inverse=True)[1]
     offsets = np.cumsum([0, *map(len, passages)])
     assert FMIndex(ids, offsets).matching_statistics(ids, offsets).tolist() == expected
+
+
+def test_stuttering_texts_keep_their_first_period_and_are_not_multiplied(spark, monkeypatch):
+    def tallied_search(passages, *sizes):
+        n_sent.append(passages.selectExpr("sum(size(split(text, ' ')))").first()[0])
+        return search(passages, *sizes)
+
+    n_sent, search = [], substring_dedup._searched
+    monkeypatch.setattr(substring_dedup, "_searched", tallied_search)
+    shapes = list(enumerate([(1, 200_000), (1, 21), (2, 22), (3, 500), (7, 90), (13, 90)]))
+    rows = [(i, " ".join(f"w{i}-{at % period}" for at in range(n))) for i, (period, n) in shapes]
+    left = remove_repeats(documents(spark, rows), carry=["doc_id", "text"])
+    expected = [(i, n - period) for i, (period, n) in shapes]
+    assert_same_rows(left.select("doc_id", "n_removed"), expected)
+    assert sum(n_sent) < 2 * sum(n for _, (_, n) in shapes)
