@@ -47,16 +47,17 @@ BASE_RULES = (
 FORMAT_RULES = (
     SecretRule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]++"
-        r"-----END [A-Z ]{0,20}PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[\w\s+/=\\:,.()]++|-(?!-))++"
+        r"-----END [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----",
     ),
-    SecretRule("github_token", r"\bgh[pousr]_[A-Za-z0-9]{36,}"),
+    SecretRule("github_token", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{82})"),
     SecretRule("slack_token", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe_key", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
     SecretRule("google_key", r"\bAIza[\w-]{35}"),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)authorization: *bearer +([\w.~+/=-]{16,})", group=1),
-    SecretRule("url_password", r"://[^\s:/@]++:([^\s/@]{4,}+)@", group=1),
+    SecretRule("url_password", r"://[^\s:/@]*+:([^\s/@]{4,}+)@", group=1),
 )
 
 RULES = BASE_RULES + FORMAT_RULES

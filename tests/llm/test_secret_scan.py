@@ -89,6 +89,20 @@ def test_each_published_format_is_found_without_a_shuffle(spark):
     assert_same_rows(kinds, enumerate(rule.kind for rule in FORMAT_RULES))
 
 
+def test_escaped_and_encrypted_keys_and_nameless_logins_are_redacted(spark):
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n"
+    secrets = [
+        ('"key": "{}"', r"-----BEGIN PRIVATE KEY-----\nTUFERQ==\n-----END PRIVATE KEY-----"),
+        ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{headers}\nVVA=\n-----END RSA PRIVATE KEY-----"),
+        ("{}", "-----BEGIN PGP PRIVATE KEY BLOCK-----\nVVA=\n-----END PGP PRIVATE KEY BLOCK-----"),
+        ("use {} here", "github_pat_" + "X" * 82),
+        ("redis://:{}@example.com", "XXXXXX"),
+    ]
+    docs = documents(spark, enumerate(around.format(secret) for around, secret in secrets))
+    expected = enumerate(around.format("#") for around, _ in secrets)
+    assert_same_rows(find_secrets(docs, redact_with="#").select("doc_id", "text"), expected)
+
+
 def test_redaction_with_repeated_rows_null_ids_and_clashing_columns(spark):
     leak = "é token=Z" + "ab" * 20 + "Z, AKIA" + "Q" * 12
     docs = documents(spark, [(1, leak), (1, leak), (None, "clean"), (2, None)], "spans", "postings")
