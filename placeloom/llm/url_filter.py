@@ -30,6 +30,7 @@ _SMOOTHING = 2.0
 _URL = r"://([^/?#]*)([^?#]*)"
 _MARKUP = r"(?is)<(script|style)\b.*?(?:</\1>|\z)|<[^<>]*>|&#?\w+;"
 _TOKEN = ["part", "word"]
+_URL_WORDS = {"row_key", "page_id", "host", "path", "host_words", "path_words"}
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,8 @@ def url_words(
 
     The host follows the first `://` up to `/`, `?` or `#`, with A-Z lower-cased, and the path runs
     on to `?` or `#`. Both are empty for a null `url` or one without `://`. Their runs of letters
-    are divided by `segmentation.segment`. `row_key` tells repeated rows apart.
+    are divided by `segmentation.segment`, with percent escapes decoded unless one is malformed.
+    `row_key` tells repeated rows apart. These columns replace any of their names in `carry`.
     """
     url = F.coalesce("url", F.lit(""))
     host = F.regexp_extract(url, _URL, 1)
@@ -62,11 +64,12 @@ def url_words(
             "page_id",
             F.translate(host, string.ascii_uppercase, string.ascii_lowercase).alias("host"),
             F.regexp_extract(url, _URL, 2).alias("path"),
-            *carry,
+            *(column for column in dict.fromkeys(carry) if column.lower() not in _URL_WORDS),
         )
     )
+    decoded = F.coalesce(F.try_url_decode("text"), "text")
     names = urls.unpivot("row_key", ["host", "path"], "part", "text").select(
-        "row_key", "part", F.posexplode(letter_runs("text")).alias("position", "name")
+        "row_key", "part", F.posexplode(letter_runs(decoded)).alias("position", "name")
     )
     in_order = "sort_array(collect_list(struct(position, words)) FILTER (WHERE part = '{0}'))"
     words = (

@@ -63,6 +63,16 @@ def test_the_classifier_judges_hosts_that_it_has_not_seen(spark, counts):
     assert {row.host.removesuffix(".test"): row.verdict for row in records(judged)} == unseen
 
 
+def test_percent_escapes_hide_no_words(spark, counts):
+    rows = [(1, "http://win.test/%63asino%2Fbonus"), (2, "http://win.test/best%win")]
+    pages = frame(spark, "page_id bigint, url string, path int", rows)
+    urls = records(url_words(pages, counts, carry=["page_id", "path"]))
+    assert {row.path: row.path_words for row in urls} == {
+        "/%63asino%2Fbonus": ["casino", "bonus"],
+        "/best%win": ["best", "win"],
+    }
+
+
 def test_repeated_rows_null_ids_tied_rules_and_clashing_columns(spark):
     rows = [(1, "http://a.b.test/cd"), (1, "http://a.b.test/cd"), (None, "http://c.test/")]
     pages = frame(spark, "page_id bigint, url string, html string, host int, verdict int", rows)
