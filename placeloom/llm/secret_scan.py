@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,13 +23,15 @@ _SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa
 class SecretRule:
     """In each leftmost, non-overlapping match, `group` is a secret if it is long enough.
 
-    The pattern is Python's, with ASCII classes and case folding.
+    The pattern is Python's, with ASCII classes and case folding. The span is that of the group,
+    or with `whole_match` also of the text that gave it away, such as the name it is assigned to.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    whole_match: bool = False
 
 
 BASE_RULES = (
@@ -62,6 +64,9 @@ FORMAT_RULES = (
 
 RULES = BASE_RULES + FORMAT_RULES
 
+# A report points at the whole assignment, whereas a redaction leaves its name standing.
+REPORT_RULES = (*(replace(rule, whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
+
 
 def find_secrets(
     docs: DataFrame,
@@ -123,7 +128,8 @@ def _matches(
             for match in pattern.finditer(texts[position] or ""):
                 start, end = match.span(rule.group)
                 if end - start >= rule.min_length:
-                    spans[position].append((rule.kind, start, end))
+                    span = match.span() if rule.whole_match else (start, end)
+                    spans[position].append((rule.kind, *span))
     return [sorted(own, key=lambda span: span[1]) for own in spans]
 
 

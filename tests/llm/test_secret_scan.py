@@ -20,7 +20,7 @@ ASSIGN = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-
 def scanned(text: str) -> tuple:
     assigned = re.finditer(ASSIGN, text, re.ASCII | re.IGNORECASE)
     found = {
-        "assign": [m.span(2) for m in assigned if len(m[2]) >= 8],
+        "assign": [m.span() for m in assigned if len(m[2]) >= 8],
         "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16],
         "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 32],
     }
@@ -40,6 +40,17 @@ def test_spans_equal_a_full_scan(spark, corpus):
     assert_same_rows(queries.secret_scan(spark, corpus.folder), expected)
 
 
+def test_an_assignment_is_reported_whole_but_judged_by_its_value(spark, tmp_path):
+    texts = ["😀 Token = '" + "ab" * 16 + "'", "password = short", None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:43,hex:11:43"
+    clean = (0, 0, 0, sha256(b"").hexdigest(), "")
+    assert_same_rows(
+        queries.secret_scan(spark, str(tmp_path)),
+        [(0, 1, 0, 1, sha256(listed.encode()).hexdigest(), listed), (1, *clean), (2, *clean)],
+    )
+
+
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "é", "abc", "cab", "[ab]", "[a-c]", "[^a]", ".", r"\w"]),
     lambda inner: st.one_of(
