@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from placeloom.catalog import Catalog
-from placeloom.functions.text import match_form
 from placeloom.models.categories import predict_categories, prediction_report
 from placeloom.models.conflation import Conflation
 from placeloom.models.segments import segment_cities
@@ -45,9 +44,7 @@ def listing_conflation(
     folder, catalog = output_folder(spark, output_dir), Catalog.from_folder(spark, data_dir)
     model = Conflation.of_feed(read_table(spark, data_dir, "place_feed"), catalog)
     write_table(model.report(), f"{folder}/report")
-    stored = catalog.places.select(match_form("id").alias("record_key"))
-    unstored = model.merged().join(stored, "record_key", "left_anti").drop("record_key")
-    return write_table(unstored, f"{folder}/records")
+    return write_table(model.merged("NOT is_stored").drop("record_key"), f"{folder}/records")
 
 
 def partner_conflation(

@@ -44,17 +44,19 @@ def with_reasons(rows: DataFrame) -> DataFrame:
     )
 
 
+def _valid_rows(rows: DataFrame) -> DataFrame:
+    valid = with_reasons(rows).where("reasons IS NULL").drop("reasons")
+    return valid.withColumn("id_form", match_form("id"))
+
+
 def accepted_rows(rows: DataFrame) -> DataFrame:
     """The rows that `with_verdicts` accepts, with the match form of their id in `id_form`."""
-    valid = with_reasons(rows).where("reasons IS NULL").drop("reasons")
-    return first_per_group(
-        valid.withColumn("id_form", match_form("id")), ["id_form", "batch_no"], DELIVERY_COLUMNS
-    )
+    return first_per_group(_valid_rows(rows), ["id_form", "batch_no"], DELIVERY_COLUMNS)
 
 
 def newest_rows(rows: DataFrame) -> DataFrame:
     """Of the `accepted_rows` with one id, that of the latest batch."""
-    return first_per_group(accepted_rows(rows), ["id_form"], [F.desc("batch_no")])
+    return first_per_group(_valid_rows(rows), ["id_form"], [F.desc("batch_no"), *DELIVERY_COLUMNS])
 
 
 def with_verdicts(rows: DataFrame) -> DataFrame:

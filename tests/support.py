@@ -166,7 +166,7 @@ def run_together(spark, jobs, data: Dataset) -> dict[Callable, Future]:
 
 
 @contextmanager
-def executed_plans(spark):
+def executed_plans(spark, mode: str = "simple"):
     """A list that, on leaving, holds the first and final plan of every query run within."""
     store, plans = spark._jsparkSession.sharedState().statusStore(), []
 
@@ -176,7 +176,7 @@ def executed_plans(spark):
         return [listed.apply(i) for i in range(max(listed.size() - 200, 0), listed.size())]
 
     last_before = max((execution.executionId() for execution in executions()), default=-1)
-    with settings(spark, {"spark.sql.ui.explainMode": "simple", _METADATA_LENGTH: "5000"}):
+    with settings(spark, {"spark.sql.ui.explainMode": mode, _METADATA_LENGTH: "5000"}):
         yield plans
     for execution in executions():
         if execution.executionId() > last_before:
