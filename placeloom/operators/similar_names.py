@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 from placeloom.functions import geodesy
 from placeloom.functions.grids import cube_key, cube_keys_within
 from placeloom.functions.text import is_filled, match_form
-from placeloom.operators.joins import balanced_join, dealt_evenly, fan_out, look_up, measure
+from placeloom.operators.joins import (
+    balanced_join,
+    dealt_evenly,
+    fan_out,
+    join_table,
+    look_up,
+    measure,
+)
 from placeloom.sources.workspace import materialise
 
 # The width of a neighbourhood's cube, and of a region, in radii.
@@ -66,8 +73,11 @@ class Likeness:
         Each has the `pool` within which it is compared. That is its cube, unless the cube has many
         names: the crowded cubes of a region have largely the same ones, so they pool them.
         """
-        homes = self._at_home(left).selectExpr("cube", "name", "x", "y", "z", "true AS is_home")
-        visits = self._visiting(right).selectExpr("cube", "name", "x", "y", "z", "false")
+        return self._pooled_names(self._at_home(left), self._visiting(right))
+
+    def _pooled_names(self, homes: DataFrame, visits: DataFrame) -> DataFrame:
+        homes = homes.selectExpr("cube", "name", "x", "y", "z", "true AS is_home")
+        visits = visits.selectExpr("cube", "name", "x", "y", "z", "false")
         names = materialise(
             homes.union(visits)
             .groupBy("cube", "name")
@@ -105,13 +115,16 @@ class Likeness:
 
         `name_edits` is their edit distance, and `n_other` the listings that may bear the name.
         """
-        pooled = self.pooled_names(left, right)
+        return self._nearby_names(self._at_home(left), self._visiting(right))
+
+    def _nearby_names(self, homes: DataFrame, visits: DataFrame) -> DataFrame:
+        pooled = self._pooled_names(homes, visits)
         at_home = pooled.where("is_home").select("pool", "cube", "name")
         different = at_home.join(self._similar_within_pools(pooled), ["pool", "name"])
         same = at_home.selectExpr("*", "name AS other_name", "0 AS name_edits")
         others = pooled.where("n_other > 0").selectExpr("cube", "name AS other_name", "n_other")
         similar = different.unionByName(same).join(others, ["cube", "other_name"]).drop("pool")
-        return look_up(self._at_home(left), similar, ["cube", "name"])
+        return look_up(homes, similar, ["cube", "name"])
 
     def _similar_within_pools(self, pooled: DataFrame) -> DataFrame:
         """Each two different names of a pool that are few edits apart, both ways."""
@@ -129,22 +142,34 @@ class Likeness:
     def pairs(self, left: DataFrame, right: DataFrame) -> DataFrame:
         """Every alike left and right listing, with `name_edits` and `distance_m`.
 
-        The right listing's columns get the prefix `right_`.
+        The right listing's columns get the prefix `right_`. In a cube with few listings they meet
+        directly, in one shuffle. Only the busy cubes are worth comparing the names first.
         """
+        homes, visits = self._at_home(left), self._visiting(right)
+        sizes = homes.select("cube").union(visits.select("cube")).groupBy("cube").count()
+        busy = materialise(sizes.where(f"count > {self.crowded_names}").select("cube"))
+        busy_homes, busy_visits, quiet_homes, quiet_visits = (
+            join_table(side, busy, "cube", how)
+            for how in ("left_semi", "left_anti")
+            for side in (homes, visits)
+        )
+        prefixed = [f"{column} AS right_{column}" for column in right.columns]
+        in_reach = geodesy.chord("", "right_") <= geodesy.chord_of(f"{self.radius_m}D")
+        edits = F.when(in_reach, F.levenshtein("name", "right_name", self.max_edits))
+        directly = (
+            quiet_homes.join(quiet_visits.selectExpr("cube", *prefixed).hint("merge"), "cube")
+            .withColumn("name_edits", edits)
+            .where("name_edits >= 0")
+        )
         wanted = (
-            self.nearby_names(left, right)
+            self._nearby_names(busy_homes, busy_visits)
             .withColumn("bucket", F.xxhash64("cube", "other_name"))
         )
-        offered = (
-            self._visiting(right)
-            .selectExpr(
-                "xxhash64(cube, name) AS bucket",
-                *(f"{column} AS right_{column}" for column in right.columns),
-            )
-        )
-        in_reach = geodesy.chord("", "right_") <= geodesy.chord_of(f"{self.radius_m}D")
+        offered = busy_visits.selectExpr("xxhash64(cube, name) AS bucket", *prefixed)
+        by_name = fan_out(offered, wanted, "bucket", in_reach & F.expr("right_name = other_name"))
+        columns = by_name.drop("bucket", "cube", "other_name", "n_other").columns
         return (
-            fan_out(offered, wanted, "bucket", in_reach & F.expr("right_name = other_name"))
+            by_name.select(columns)
+            .union(directly.select(columns))
             .withColumn("distance_m", geodesy.short_distance("", "right_"))
-            .drop("bucket", "cube", "other_name", "n_other")
         )

@@ -8,8 +8,9 @@ import pytest
 from placeloom import Catalog
 from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
+from placeloom.operators.similar_names import Likeness, listings
 from placeloom.sources.tables import read_table
-from tests.support import delivered, executed_plans, settings, stored, tuples, write_dataset
+from tests.support import delivered, executed_plans, frame, settings, stored, tuples, write_dataset
 
 SHAPE = "POLYGON ((20 10, 20.001 10, 20 10.001, 20 10))"
 KEYS = range(100, 200)
@@ -61,3 +62,21 @@ def test_pairs_are_scored_without_moving_their_footprints(spark, town):
     assert shuffles_of("footprint|polygon_wkt", plans) == 1
     matched = model.merged("NOT is_stored").select("delivered_id", "place_key")
     assert sorted(tuples(matched)) == [(str(key), key) for key in KEYS]
+
+
+def test_only_the_names_of_busy_neighbourhoods_are_pooled(spark, monkeypatch):
+    crowd = [stored(key, location_name=f"Stall {key}") for key in range(6)]
+    loners = [stored(key, location_name=f"Farm {key}", latitude=11.0) for key in (6, 7)]
+    places = listings(frame(spark, "places", crowd + loners), "place_key")
+    pooled, blocks = set(), Likeness.blocks
+
+    def noting_blocks(likeness, names):
+        pooled.update(name for (name,) in tuples(names.select("name")))
+        return blocks(likeness, names)
+
+    monkeypatch.setattr(Likeness, "blocks", noting_blocks)
+    pairs = Likeness(crowded_names=4).pairs(places, places)
+    assert sorted(tuples(pairs.select("place_key", "right_place_key", "name_edits"))) == [
+        (a, b, int(a != b)) for a in range(8) for b in range(8) if (a < 6) == (b < 6)
+    ]
+    assert pooled == {f"stall {key}" for key in range(6)}
