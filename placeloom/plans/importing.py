@@ -230,10 +230,13 @@ def add_missing_settings(store: CatalogStore) -> None:
 
 
 def _new_places(staged: Staged) -> DataFrame:
+    """Both keys are worked out from the ids alone, so that whole records are joined only once."""
     added = staged.register.where("added_batch IS NOT NULL").select("id_form", "place_key")
-    records = arrivals.first_records(staged.accepted).join(added, "id_form")
+    records = arrivals.first_records(staged.accepted)
+    children = materialise(records.where("parent_id IS NOT NULL").select("id_form", "parent_id"))
+    parents = links.with_parent_key(children, staged.register).drop("parent_id")
     linked = dimensions.resolve_keys(
-        links.with_parent_key(records, staged.register), staged.catalog
+        records.join(added, "id_form").join(parents, "id_form", "left"), staged.catalog
     )
     return linked.selectExpr(
         *staged.catalog.places.columns, "batch_no", "child_id IS NOT NULL AS is_placeholder"

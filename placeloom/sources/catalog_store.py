@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeloom.catalog import Catalog
+from placeloom.operators.joins import fits_broadcast, size_in_memory
 from placeloom.schemas import CATALOG_SCHEMAS, DELIVERY_SCHEMA, HINTED_PLACES_SCHEMA
 from placeloom.session import concurrently
 from placeloom.sources.table_store import TableStore
@@ -60,6 +61,8 @@ class CatalogStore(TableStore):
                 .groupBy("place_key")
                 .agg(F.expr("max_by(parent_key, struct(base_version, batch_no)) AS changed_to"))
             )
+            if fits_broadcast(self.spark, size_in_memory(latest)):
+                latest = F.broadcast(latest)
             places = (
                 places.join(latest, "place_key", "left")
                 .withColumn("parent_key", F.coalesce("changed_to", "parent_key"))

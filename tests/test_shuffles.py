@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 import pytest
 
 from placeloom import Catalog
+from placeloom.jobs import imports
 from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
 from placeloom.operators.similar_names import Likeness, listings
@@ -80,3 +81,14 @@ def test_only_the_names_of_busy_neighbourhoods_are_pooled(spark, monkeypatch):
         (a, b, int(a != b)) for a in range(8) for b in range(8) if (a < 6) == (b < 6)
     ]
     assert pooled == {f"stall {key}" for key in range(6)}
+
+
+def test_an_import_moves_its_records_twice_and_a_search_matches_once(spark, town):
+    with executed_plans(spark, "formatted") as plans:
+        found = tuples(imports.import_then_search(spark, town.folder))
+    assert sorted(row[:3] for row in found) == [
+        (request_id, f"p{key}", "p100") for request_id in range(3) for key in KEYS
+    ]
+    importing = [plan for plan in plans if "is_placeholder" in plan]
+    assert shuffles_of("footprint|polygon_wkt", importing) == 2
+    assert sum(bool(re.search(r"want_region#\d+ = has_region", plan)) for plan in plans) == 1
