@@ -1,12 +1,13 @@
 """How often the bulky columns are shuffled once the places are too many to broadcast."""
 
+import json
 import re
 from datetime import UTC, datetime
 
 import pytest
 
 from placeloom import Catalog
-from placeloom.jobs import imports
+from placeloom.jobs import imports, searches
 from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
 from placeloom.operators.similar_names import Likeness, listings
@@ -92,3 +93,15 @@ def test_an_import_moves_its_records_twice_and_a_search_matches_once(spark, town
     importing = [plan for plan in plans if "is_placeholder" in plan]
     assert shuffles_of("footprint|polygon_wkt", importing) == 2
     assert sum(bool(re.search(r"want_region#\d+ = has_region", plan)) for plan in plans) == 1
+
+
+def ids_in(response: str) -> list[str]:
+    return [document["id"] for document in json.loads(response)["data"]]
+
+
+def test_pages_are_put_together_by_one_shuffle_of_the_documents(spark, town):
+    with executed_plans(spark, "formatted") as plans:
+        pages = searches.response_pages(spark, town.folder, page_size=30)
+    assert shuffles_of("documents?|response", plans) == 1
+    in_order = sorted(tuples(pages.select("request_id", "page_no", "response")))
+    assert [i for *_, page in in_order for i in ids_in(page)] == 3 * [f"p{key}" for key in KEYS]
