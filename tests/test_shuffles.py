@@ -7,7 +7,7 @@ from datetime import UTC, datetime
 import pytest
 
 from placeloom import Catalog
-from placeloom.jobs import imports, searches
+from placeloom.jobs import imports, searches, streams
 from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
 from placeloom.operators.similar_names import Likeness, listings
@@ -105,3 +105,10 @@ def test_pages_are_put_together_by_one_shuffle_of_the_documents(spark, town):
     assert shuffles_of("documents?|response", plans) == 1
     in_order = sorted(tuples(pages.select("request_id", "page_no", "response")))
     assert [i for *_, page in in_order for i in ids_in(page)] == 3 * [f"p{key}" for key in KEYS]
+
+
+def test_a_micro_batch_shuffles_its_documents_once(spark, town):
+    with executed_plans(spark, "formatted") as plans:
+        outcomes = streams.streaming_search(spark, town.folder)
+    assert shuffles_of("documents?|response_part", plans) == 1
+    assert sorted(tuples(outcomes)) == [(i, "ok", 100, "p100", "p199") for i in range(3)]
