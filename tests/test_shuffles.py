@@ -112,3 +112,10 @@ def test_a_micro_batch_shuffles_its_documents_once(spark, town):
         outcomes = streams.streaming_search(spark, town.folder)
     assert shuffles_of("documents?|response_part", plans) == 1
     assert sorted(tuples(outcomes)) == [(i, "ok", 100, "p100", "p199") for i in range(3)]
+
+
+def test_whole_responses_are_written_where_they_are_put_together(spark, town):
+    with executed_plans(spark, "formatted") as plans:
+        responses = searches.search_responses(spark, town.folder)
+    assert shuffles_of("documents?|response", plans) == 1
+    assert [ids_in(row[-1]) for row in tuples(responses)] == 3 * [[f"p{key}" for key in KEYS]]
