@@ -39,14 +39,16 @@ def delivery_rollback(
     store = _after_import(spark, data_dir, output_dir)
 
     def listed(side: str) -> DataFrame:
-        listing = catalog_listing(store.catalog())
-        values = F.struct(*listing.drop("id").columns)
-        return listing.select(match_form("id").alias("id"), values.alias(side))
+        listing = catalog_listing(store.catalog(), "place_key")
+        values = F.struct(*listing.drop("id", "place_key").columns)
+        return listing.select("place_key", match_form("id").alias("id"), values.alias(side))
 
     before = listed("before")
     withdraw(store, batch_no)
     action = "IF(after IS NULL, 'removed', IF(after = before, 'kept', 'changed')) AS action"
-    return before.join(listed("after"), "id", "left").selectExpr("id", action, "after.*")
+    # Places keep their keys, and both listings are already arranged by them.
+    compared = before.join(listed("after").drop("id"), "place_key", "left")
+    return compared.selectExpr("id", action, "after.*")
 
 
 def duplicate_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Take one delivery back out of a catalog, as if it had never been imported.
 
 The later deliveries are imported again, in scratch space, on top of the catalog as it was before.
-That result gets the keys that its rows have now, and replaces the tables in one commit.
+That result gets the keys that its rows have now, and replaces the tables in one commit. The places
+that were there before stay in their files, so only those of the later deliveries are rewritten.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from placeloom.catalog import Catalog
 from placeloom.operators import dimensions
 from placeloom.operators.arrivals import with_id_form
 from placeloom.operators.joins import join_table
+from placeloom.operators.links import with_parent
 from placeloom.plans.importing import import_deliveries
 from placeloom.schemas import CATALOG_KEYS, CATALOG_LINKS, DELIVERY_COLUMNS, TABLE_SCHEMAS
 from placeloom.session import concurrently
@@ -26,6 +28,9 @@ from placeloom.sources.workspace import materialise, scratch_scope
 
 _TABLES = [*CATALOG_KEYS, "place_tags"]
 
+# The tables that keep their earlier folders; the others are small enough to be written anew.
+_CONTINUED = ["places", "link_changes"]
+
 # For each table with keys: its rows as natural key and key.
 _BY_NATURAL_KEY: dict[str, Callable[[Catalog], DataFrame]] = {
     "places": lambda catalog: with_id_form(catalog.places).select("id_form", "place_key"),
@@ -53,11 +58,12 @@ def withdraw(store: CatalogStore, batch_no: int, source: str = "feed") -> None:
         return
     version, deliveries = history
     with scratch_scope(store.spark) as scratch:
-        rebuilt = store.as_of(version, f"{scratch}/catalog")
+        earlier, rebuilt = store.as_of(version), store.as_of(version, f"{scratch}/catalog")
         if deliveries:
             import_deliveries(_in_order(store, deliveries), rebuilt, f"replay-{store.version}")
-        folders = store.stage_all(_with_keys_of(store.catalog(), rebuilt.catalog()))
-    store.commit(replace={**folders, "link_changes": None}, note={"withdraws": (source, batch_no)})
+        folders = store.stage_all(_with_keys_of(store.catalog(), rebuilt, earlier))
+    continued = {table: [*earlier.folders(table), folders[table]] for table in _CONTINUED}
+    store.commit(replace=folders | continued, note={"withdraws": (source, batch_no)})
 
 
 def _history_since(
@@ -100,7 +106,12 @@ def _in_order(store: CatalogStore, deliveries: list[_Delivery]) -> DataFrame:
     return reduce(DataFrame.union, runs).where("batch_no IS NOT NULL")
 
 
-def _with_keys_of(present: Catalog, rebuilt: Catalog) -> dict[str, DataFrame]:
+def _with_keys_of(
+    present: Catalog, replayed: CatalogStore, earlier: CatalogStore
+) -> dict[str, DataFrame]:
+    """The replayed tables under their present keys; of the `_CONTINUED` ones, only what is new."""
+    rebuilt = replayed.catalog()
+
     def changed_keys(table: str) -> DataFrame:
         old, new = (_BY_NATURAL_KEY[table](catalog) for catalog in (rebuilt, present))
         pairs = old.toDF("form", "_key").join(new.toDF("form", "_kept"), "form")
@@ -109,8 +120,13 @@ def _with_keys_of(present: Catalog, rebuilt: Catalog) -> dict[str, DataFrame]:
     finders = (lambda table=table: changed_keys(table) for table in CATALOG_KEYS)
     changes = dict(zip(CATALOG_KEYS, concurrently(present.cities.sparkSession, *finders)))
     tables = {name: rebuilt.table(name) for name in _TABLES}
-    own_keys = [(table, key, table) for table, key in CATALOG_KEYS.items()]
-    for table, column, target in [*own_keys, *CATALOG_LINKS]:
+    tables |= {name: replayed.read_since(name, earlier) for name in _CONTINUED}
+    tables["places"] = _with_place_keys(tables["places"], changes["places"])
+    uses = [(table, key, table) for table, key in CATALOG_KEYS.items()] + CATALOG_LINKS
+    uses += [("link_changes", column, "places") for column in ("place_key", "parent_key")]
+    for table, column, target in uses:
+        if table == target == "places":
+            continue
         rows = tables[table]
         tables[table] = (
             join_table(rows, changes[target].withColumnRenamed("_key", column), column, "left")
@@ -118,3 +134,15 @@ def _with_keys_of(present: Catalog, rebuilt: Catalog) -> dict[str, DataFrame]:
             .select(rows.columns)
         )
     return tables
+
+
+def _with_place_keys(places: DataFrame, changes: DataFrame) -> DataFrame:
+    """Change the key and the parent's key of each place, joining the whole rows only once."""
+    keys = with_parent(places.select("place_key", "parent_key"), changes.toDF("_key", "_kept_link"))
+    kept = join_table(keys, changes.toDF("place_key", "_kept"), "place_key", "left")
+    return (
+        places.join(kept.drop("parent_key"), "place_key")
+        .withColumn("place_key", F.coalesce("_kept", "place_key"))
+        .withColumn("parent_key", F.coalesce("_kept_link", "parent_key"))
+        .select(places.columns)
+    )

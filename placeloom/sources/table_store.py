@@ -75,10 +75,18 @@ class TableStore:
 
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """The committed rows of a table; it is empty until something is committed to it."""
-        schema = schema or self.schemas[table]
-        if not self.folders(table):
+        return self._read(self.folders(table), schema or self.schemas[table])
+
+    def read_since(self, table: str, earlier: TableStore) -> DataFrame:
+        """The rows in those folders of a table that an `earlier` state of the store lacks."""
+        known = set(earlier.folders(table))
+        added = [folder for folder in self.folders(table) if folder not in known]
+        return self._read(added, self.schemas[table])
+
+    def _read(self, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*self.folders(table))
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def new_folder(self, table: str) -> str:
         return f"{self.location}/{table}/{uuid4().hex}"
@@ -96,14 +104,14 @@ class TableStore:
     def commit(
         self,
         append: Mapping[str, str] | None = None,
-        replace: Mapping[str, str | None] | None = None,
+        replace: Mapping[str, str | list[str] | None] | None = None,
         completes: tuple[str, int] | None = None,
         note: Mapping[str, Any] | None = None,
     ) -> None:
         """Add staged folders to some tables and put others in place of a table's present rows."""
         folders = dict(self._state["folders"])
         for table, folder in (replace or {}).items():
-            folders[table] = [folder] if folder else []
+            folders[table] = [folder] if isinstance(folder, str) else list(folder or [])
         for table, folder in (append or {}).items():
             folders[table] = [*folders.get(table, []), folder]
         completed = dict(self._state["completed"])

@@ -6,11 +6,12 @@ from datetime import UTC, datetime
 
 import pytest
 
-from placeloom import Catalog
+from placeloom import Catalog, CatalogStore, import_deliveries, withdraw
 from placeloom.jobs import imports, searches, streams
 from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
 from placeloom.operators.similar_names import Likeness, listings
+from placeloom.operators.views import catalog_listing
 from placeloom.sources.tables import read_table
 from tests.support import delivered, executed_plans, frame, settings, stored, tuples, write_dataset
 
@@ -119,3 +120,20 @@ def test_whole_responses_are_written_where_they_are_put_together(spark, town):
         responses = searches.search_responses(spark, town.folder)
     assert shuffles_of("documents?|response", plans) == 1
     assert [ids_in(row[-1]) for row in tuples(responses)] == 3 * [[f"p{key}" for key in KEYS]]
+
+
+def test_a_withdrawal_rewrites_only_the_places_of_later_deliveries(spark, town, tmp_path):
+    store = CatalogStore(spark, str(tmp_path)).start_from(town.folder)
+    untouched = store.folders("places")
+    moved = frame(spark, "place_feed", [delivered("p101", 2, parent_id="103")])
+    import_deliveries(read_table(spark, town.folder, "place_feed").union(moved), store)
+    keys = set(tuples(store.read("places").select("id", "place_key")))
+    withdraw(store, 1)
+    assert store.folders("places")[:-1] == untouched
+    assert set(tuples(store.read("places").select("id", "place_key"))) < keys
+    assert dict(tuples(catalog_listing(store.catalog()).select("id", "parent_id"))) == {
+        **{f"p{key}": "p100" for key in KEYS},
+        **{str(key): "100" for key in KEYS if key % 2},
+        "p101": "103",
+        "100": None,
+    }
