@@ -137,3 +137,11 @@ def test_a_withdrawal_rewrites_only_the_places_of_later_deliveries(spark, town,
         "p101": "103",
         "100": None,
     }
+
+
+def test_a_found_place_is_shuffled_once_on_its_way_to_a_document(spark, town):
+    cache = searches.response_envelope(spark, town.folder)
+    with executed_plans(spark, "formatted") as plans:
+        [(_, n_requests, *_, response)] = tuples(cache)
+    assert shuffles_of("footprint", plans) == 1
+    assert (n_requests, ids_in(response)) == (3, [f"p{key}" for key in KEYS])
