@@ -35,7 +35,9 @@ def compact(store: CatalogStore) -> DataFrame:
     before = {name: catalog.table(name) for name in CATALOG_SCHEMAS}
     before |= {name: store.read(name) for name in _RECORDS if len(store.folders(name)) > 1}
     n_files = {name: count_files(store.read(name)) for name in CATALOG_SCHEMAS}
-    folders = store.stage_all({name: rows.hint("rebalance") for name, rows in before.items()})
+    # Sorting the places by location already divides them into files by their size.
+    sized = {name: rows.hint("rebalance") for name, rows in before.items() if name != "places"}
+    folders = store.stage_all(before | sized)
     after = {name: store.read_staged(name, folder) for name, folder in folders.items()}
     tallies = {row.table_name: row for row in _compared(before, after).collect()}
     if differing := sorted(name for name, tally in tallies.items() if tally.n_differing):

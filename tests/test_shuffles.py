@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from placeloom import Catalog, CatalogStore, import_deliveries, withdraw
+from placeloom import Catalog, CatalogStore, compact, import_deliveries, withdraw
 from placeloom.jobs import imports, searches, streams
 from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
@@ -145,3 +145,10 @@ def test_a_found_place_is_shuffled_once_on_its_way_to_a_document(spark, town):
         [(_, n_requests, *_, response)] = tuples(cache)
     assert shuffles_of("footprint", plans) == 1
     assert (n_requests, ids_in(response)) == (3, [f"p{key}" for key in KEYS])
+
+
+def test_compaction_shuffles_the_places_only_to_sort_them(spark, town, tmp_path):
+    store = CatalogStore(spark, str(tmp_path)).start_from(town.folder)
+    with executed_plans(spark, "formatted") as plans:
+        compact(store)
+    assert shuffles_of("footprint", plans) == 1
