@@ -12,7 +12,7 @@ from placeloom.models.conflation import Conflation
 from placeloom.operators.joins import BROADCAST_SETTING
 from placeloom.operators.similar_names import Likeness, listings
 from placeloom.operators.views import catalog_listing
-from placeloom.sources.tables import read_table
+from placeloom.sources.tables import read_table, write_table
 from tests.support import delivered, executed_plans, frame, settings, stored, tuples, write_dataset
 
 SHAPE = "POLYGON ((20 10, 20.001 10, 20 10.001, 20 10))"
@@ -152,3 +152,11 @@ def test_compaction_shuffles_the_places_only_to_sort_them(spark, town, tmp_path)
     with executed_plans(spark, "formatted") as plans:
         compact(store)
     assert shuffles_of("footprint", plans) == 1
+
+
+def test_documents_that_responses_share_are_stored_about_once(spark, tmp_path):
+    # Made up for the test: 1.3 MB of digests stand for the documents of each response.
+    documents = "array_join(transform(sequence(1, 20000), n -> sha2(string(n), 256)), ',')"
+    responses = spark.range(5, numPartitions=1).selectExpr(f"concat(id, {documents}) AS response")
+    assert tuples(write_table(responses, str(tmp_path / "out"))) == tuples(responses)
+    assert sum(file.stat().st_size for file in tmp_path.glob("out/part-*")) < 1_300_000
