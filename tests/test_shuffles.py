@@ -160,3 +160,13 @@ def test_documents_that_responses_share_are_stored_about_once(spark, tmp_path):
     responses = spark.range(5, numPartitions=1).selectExpr(f"concat(id, {documents}) AS response")
     assert tuples(write_table(responses, str(tmp_path / "out"))) == tuples(responses)
     assert sum(file.stat().st_size for file in tmp_path.glob("out/part-*")) < 1_300_000
+
+
+def test_documents_go_straight_to_their_lanes_if_the_routes_are_few(spark, town):
+    with settings(spark, {BROADCAST_SETTING: "20000"}):
+        cache = searches.response_envelope(spark, town.folder)
+    with executed_plans(spark, "formatted") as plans:
+        [(*_, response)] = tuples(cache)
+    assert (shuffles_of("footprint", plans), shuffles_of("documents?", plans)) == (0, 1)
+    found = [(place["id"], place["parent_id"]) for place in json.loads(response)["data"]]
+    assert found == [(f"p{key}", "p100") for key in KEYS]
